@@ -1,0 +1,78 @@
+"""Small reshaping steps that many operators share."""
+
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rollmatch.schema import FEED, KEY, ROSTER, SIDES
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack frames by column name; a column that a frame lacks is null there."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def with_prefix(rows: DataFrame, prefix: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Prefix the given column names, or all, so that two sources can lie side by side."""
+    return rows.withColumnsRenamed({name: prefix + name for name in columns or rows.columns})
+
+
+def filled(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows where none of the columns is null. Unlike ``dropna``, this filter reaches the Parquet scan."""
+    return rows.where(reduce(and_, map(F.isnotnull, columns)))
+
+
+def pool(feed: DataFrame, roster: DataFrame, *columns: Column | str) -> DataFrame:
+    """The given columns of both sources' rows, with the ``side`` that each row came from."""
+    return union_all(
+        rows.select(F.lit(side).alias("side"), *columns) for side, rows in ((FEED, feed), (ROSTER, roster))
+    )
+
+
+def count_sides(pooled: DataFrame, *by: Column | str) -> DataFrame:
+    """``feed_rows`` and ``roster_rows`` per group of pooled rows."""
+    return pooled.groupBy(*by).agg(*(F.count_if(F.col("side") == side).alias(f"{side}_rows") for side in SIDES))
+
+
+def tally(feed: DataFrame, roster: DataFrame, *columns: str) -> DataFrame:
+    """``feed_rows`` and ``roster_rows`` for each non-null key and combination of ``columns``.
+
+    Most reports start here instead of with a join. A key with m and n rows stands for m * n pairs, but is
+    counted before the shuffle and costs one row after it.
+    """
+    return count_sides(filled(pool(feed, roster, KEY, *columns), KEY), KEY, *columns)
+
+
+def side_totals() -> list[Column]:
+    """Aggregates that roll a tally up to a coarser group."""
+    return [F.sum(f"{side}_rows").alias(f"{side}_rows") for side in SIDES]
+
+
+def held_by(side: str) -> Column:
+    """Whether a row of a tally occurs in the given source."""
+    return F.col(f"{side}_rows") > 0
+
+
+def held_by_both() -> Column:
+    return held_by(FEED) & held_by(ROSTER)
+
+
+def pair_count() -> Column:
+    """The number of feed-roster pairs that a row of a tally stands for."""
+    return F.col("feed_rows") * F.col("roster_rows")
+
+
+def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's highest row by ``order``, null being lowest. As an aggregate, it shrinks hot keys map-side."""
+    rest = [name for name in rows.columns if name not in key]
+    chosen = rows.groupBy(*key).agg(F.max_by(F.struct(*rest), F.struct(*order)).alias("_last"))
+    return chosen.select(*(name if name in key else f"_last.{name}" for name in rows.columns))
+
+
+def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]]) -> DataFrame:
+    """A handful of constant rows, made inside the JVM."""
+    structs = (F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows)
+    return spark.range(0, 1, numPartitions=1).select(F.inline(F.array(*structs)))

@@ -1,0 +1,195 @@
+"""Joins that stay parallel when one key holds a large share of the rows.
+
+Adaptive execution splits a skewed partition only if both join inputs come straight from a shuffle, and never for
+a full outer join. Most joins here have an aggregate on one side, so they find their hot keys in a sample and
+spread each over several *lanes*. The sample only decides where rows are processed; results are exact without it.
+"""
+
+import math
+from collections.abc import Callable, Hashable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+SAMPLE_FRACTION = 0.01
+MIN_SAMPLED_ROWS = 4
+LANES_PER_PARTITION = 4
+
+MAX_HOT_KEYS = 1024
+"""Bounds what is collected from a sample. Lesser keys are joined plainly, with adaptive execution behind them."""
+
+MAX_BROADCAST_HASHES = 2_000_000
+"""The most key hashes, of eight bytes each, that :func:`key_prefilter` sends to every executor."""
+
+_LEFT_LANE, _RIGHT_LANE = "_left_lane", "_right_lane"
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """For each hot value of the expression ``key``, the number of lanes that its rows are spread over."""
+
+    key: Column
+    lanes: dict[Hashable, int]
+
+    def __bool__(self) -> bool:
+        return bool(self.lanes)
+
+    def is_hot(self) -> Column:
+        return self.key.isin(*self.lanes) if self.lanes else F.lit(False)
+
+    def lane_count(self) -> Column:
+        if not self.lanes:
+            return F.lit(1)
+        counts = F.map_from_arrays(F.lit(list(self.lanes)), F.lit(list(self.lanes.values())))
+        return F.when(self.is_hot(), F.element_at(counts, self.key)).otherwise(1)
+
+    def scatter(self, rows: DataFrame, lane: str) -> DataFrame:
+        """Put each row in one lane of its key.
+
+        The lane depends on the row and its partition, never on row order, so a retried task chooses the same
+        lanes, and exact copies from different partitions still part ways.
+        """
+        spread = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), self.lane_count())
+        return rows.withColumn(lane, F.when(self.is_hot(), spread).otherwise(0))
+
+    def replicate(self, rows: DataFrame, lane: str) -> DataFrame:
+        """Put a copy of each row in every lane of its key."""
+        return rows.withColumn(lane, F.explode(F.sequence(F.lit(0), self.lane_count() - 1)))
+
+    def slice_in_order(self, hot_rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+        """Cut the hot keys' rows into even slices whose numbers, in column ``name``, follow ``order``.
+
+        The cuts are sampled anew in each execution: materialize the result before using it twice.
+        """
+        return hot_rows.repartitionByRange(sum(self.lanes.values()), *order).withColumn(name, F.spark_partition_id())
+
+
+@dataclass(frozen=True)
+class _Sample:
+    """Estimated numbers of rows: in all, and for each frequent key."""
+
+    n_rows: float
+    frequent: dict[Hashable, float]
+
+    def lanes(self, n_lanes: int) -> dict[Hashable, int]:
+        return {key: math.ceil(n_lanes * rows / self.n_rows) for key, rows in self.frequent.items()}
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def find_hot_keys(rows: DataFrame, on: Sequence[str]) -> HotKeys:
+    """The values of ``on``, null included, that would fill more than a quarter of an average shuffle partition."""
+    key = F.xxhash64(*on)
+    return _hot_keys(key, _sample(rows, key).lanes(_lane_budget(rows)))
+
+
+def lookup(
+    rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
+    """Join possibly skewed ``rows`` to ``facts``, which have few rows per key; inner, left, semi or anti.
+
+    Finding the hot keys evaluates ``rows``. If they are costly, pass the ``hot`` keys of a cheaper frame.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A lookup cannot be a {how} join")
+    hot = find_hot_keys(rows, on) if hot is None else hot
+    if not hot:
+        return rows.join(facts, list(on), how)
+    return hot.scatter(rows, _LEFT_LANE).join(hot.replicate(facts, _LEFT_LANE), [*on, _LEFT_LANE], how).drop(_LEFT_LANE)
+
+
+def join_pairs(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Inner join where a key may be hot on either side or on both."""
+    key = F.xxhash64(*on)
+    grid = _Grid.plan(left, right, key)
+    left, right, lanes = grid.lay_out(left, right, on)
+    return left.join(right, [*on, *lanes]).drop(*lanes)
+
+
+def full_outer_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+    """Full outer join on one non-null column, with the flags ``in_left`` and ``in_right``."""
+    grid = _Grid.plan(left, right, F.col(on))
+    left, right, lanes = grid.lay_out(
+        left.withColumn("in_left", F.lit(True)), right.withColumn("in_right", F.lit(True)), [on]
+    )
+    joined = left.join(right, [on, *lanes], "full").drop(*lanes).fillna(False, ["in_left", "in_right"])
+    # A key that is hot on one side was seen there. A copy that met an empty lane has its partners in other lanes.
+    spare_copy = (~F.col("in_left") & grid.left.is_hot()) | (~F.col("in_right") & grid.right.is_hot())
+    return joined.where(~spare_copy)
+
+
+def key_prefilter(rows: DataFrame, on: str) -> Callable[[DataFrame], DataFrame]:
+    """A filter that shrinks a large table to about the keys of ``rows`` while it is scanned, before any shuffle.
+
+    It may let other keys through, and lets all through if ``rows`` are too many to broadcast their hashes.
+    An exact join has to follow.
+    """
+    if rows.count() > MAX_BROADCAST_HASHES:
+        return lambda table: table
+    hashes = F.broadcast(rows.select(F.xxhash64(on).alias("_key_hash")))
+    return lambda table: table.join(hashes, F.xxhash64(on) == F.col("_key_hash"), "left_semi")
+
+
+@dataclass(frozen=True)
+class _Grid:
+    """Lanes for both sides of a join. Each pair of rows meets in exactly one (left lane, right lane) cell."""
+
+    left: HotKeys
+    right: HotKeys
+    multiplies: bool
+
+    @classmethod
+    def plan(cls, left: DataFrame, right: DataFrame, key: Column) -> "_Grid":
+        """Give a key lanes for its share of either input, and cells for its share of the output."""
+        budget = _lane_budget(left)
+        left_sample, right_sample = _sample(left, key), _sample(right, key)
+        left_lanes, right_lanes = left_sample.lanes(budget), right_sample.lanes(budget)
+        shared = {
+            value: (rows, right_sample.frequent[value])
+            for value, rows in left_sample.frequent.items()
+            if value in right_sample.frequent
+        }
+        n_input, n_pairs = left_sample.n_rows + right_sample.n_rows, sum(m * n for m, n in shared.values())
+        for value, (m, n) in shared.items():
+            cells = math.ceil(budget * m * n / (n_input + n_pairs))
+            across = min(cells, math.ceil(math.sqrt(cells * m / n)))
+            left_lanes[value] = max(left_lanes[value], across)
+            right_lanes[value] = max(right_lanes[value], math.ceil(cells / left_lanes[value]))
+        return cls(_hot_keys(key, left_lanes), _hot_keys(key, right_lanes), multiplies=n_pairs > n_input)
+
+    def lay_out(self, left: DataFrame, right: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
+        """Both inputs with their lane columns, and the names of those columns."""
+        lanes = []
+        if self.left:
+            left = self.left.scatter(left, _LEFT_LANE)
+            lanes.append(_LEFT_LANE)
+        if self.right:
+            left, right = self.right.replicate(left, _RIGHT_LANE), self.right.scatter(right, _RIGHT_LANE)
+            lanes.append(_RIGHT_LANE)
+        if self.left:
+            right = self.left.replicate(right, _LEFT_LANE)
+        if self.multiplies:
+            # Spark sizes a join's tasks by their input, and would give a small input with a huge output to few.
+            partitions = shuffle_partitions(left.sparkSession)
+            left, right = (rows.repartition(partitions, *on, *lanes) for rows in (left, right))
+        return left, right, lanes
+
+
+def _lane_budget(rows: DataFrame) -> int:
+    return LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+
+
+def _hot_keys(key: Column, lanes: dict[Hashable, int]) -> HotKeys:
+    return HotKeys(key, {value: count for value, count in lanes.items() if count > 1})
+
+
+def _sample(rows: DataFrame, key: Column) -> _Sample:
+    """Estimate frequencies of a non-null ``key``. The rollup's null row carries the sample's size."""
+    counts = rows.select(key.alias("key")).sample(SAMPLE_FRACTION, seed=0).rollup("key").count()
+    top = counts.where(F.col("count") >= MIN_SAMPLED_ROWS).orderBy(F.desc("count"), "key").limit(MAX_HOT_KEYS + 1)
+    estimates = {value: count / SAMPLE_FRACTION for value, count in top.collect()}
+    return _Sample(estimates.pop(None, 0.0), estimates)
