@@ -8,24 +8,25 @@ read exactly one value on the way, only if the text is one complete JSON value.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-JSON_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+# A string up to its closing quote; if it is invalid, up to the end of the text and without that quote.
+_STRING = r'(?s)"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+(?:(")|.*)'
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
 
 def parse_strictly(text: Column, schema: str) -> Column:
     """The text's value, or null unless the text is exactly one valid JSON value that fits ``schema``."""
-    return _sole_value(text, schema)[0]
+    return _sole_value(text, schema, seal=F.xxhash64(text))[0]
 
 
 def is_valid_json(text: Column) -> Column:
     """One JSON value without raw control characters, unknown escapes or trailing text; false for null."""
-    return _sole_value(text, "string").isNotNull()
+    # Valid strings are emptied first: job titles are member names in a profile, and the parser limits their length.
+    return _sole_value(F.regexp_replace(text, _STRING, '"$1'), "string", seal=F.xxhash64(text)).isNotNull()
 
 
-def _sole_value(text: Column, schema: str) -> Column:
+def _sole_value(text: Column, schema: str, seal: Column) -> Column:
     """An array that holds the text's one value (which may be JSON's null), or null."""
-    seal = F.xxhash64(text)
     sealed = F.concat(F.lit('{"values":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
     parsed = F.from_json(sealed, f"values array<{schema}>, seal bigint, fault string", _STRICT)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rollmatch.functions.strict_json import JSON_STRING_BODY
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 
 
 def raw_token(job: Column | str, company: Column | str) -> Column:
@@ -24,18 +24,17 @@ def needs_escaping(text: Column) -> Column:
 def parse_posts(valid_json: Column) -> Column:
     """A profile's elements as an array of ``(job, company)``, with null in place of elements that are no token.
 
-    Spark hands back nested objects as text, which a string element could imitate. Every string is therefore
-    given a leading mark before parsing, and loses it afterwards.
+    Spark hands back nested objects as text, which a string element could imitate, so every string carries a leading
+    mark while it is parsed. Members are first rewritten as ``"job":<name>,"company":<value>``.
     """
-    marked = F.regexp_replace(valid_json, f'"({JSON_STRING_BODY})"', '"_$1"')
+    marked = F.regexp_replace(valid_json, f'"({_STRING_BODY})"', '"_$1"')
+    labelled = F.regexp_replace(marked, rf'(?<!\\)("_{_STRING_BODY}")\s*:', '"job":$1,"company":')
 
     def post(element: Column) -> Column:
-        member = F.map_entries(F.from_json(element, "map<string,string>"))[0]
+        member = F.from_json(element, "job string, company string")
         return F.when(
-            element.rlike(rf'\A\{{"{JSON_STRING_BODY}":"{JSON_STRING_BODY}"\}}\z'),
-            F.struct(
-                F.substr(member["key"], F.lit(2)).alias("job"), F.substr(member["value"], F.lit(2)).alias("company")
-            ),
+            element.rlike(rf'\A\{{"job":"{_STRING_BODY}","company":"{_STRING_BODY}"\}}\z'),
+            F.struct(*(F.substr(member[name], F.lit(2)).alias(name) for name in ("job", "company"))),
         )
 
-    return F.transform(F.from_json(marked, "array<string>"), post)
+    return F.transform(F.from_json(labelled, "array<string>"), post)

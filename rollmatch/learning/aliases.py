@@ -105,17 +105,17 @@ def _proposals(names: DataFrame, flows: DataFrame) -> DataFrame:
 
 
 def _shortenings(names: DataFrame) -> DataFrame:
-    """Names that are the first words, the initials, or the name without its legal form, of exactly one other name."""
+    """Names that are another's first words, initials, or name without legal form; of several, the commonest one's."""
     base = without_legal_form(F.col("words"))
     initials = F.regexp_replace(base, r"(\S)\S*", "$1")
     forms = F.array(base, initials, *(F.substring_index("words", " ", count) for count in (1, 2, 3)))
-    shortened = names.select(
-        F.explode(F.array_distinct(F.transform(forms, _squeezed))).alias("short"), F.col("name").alias("other_name")
-    ).where((F.length("short") >= 3) & (F.col("short") != F.col("other_name")))
-    owners = shortened.groupBy(F.col("short").alias("name")).agg(
-        F.min("other_name").alias("other_name"), F.count("*").alias("n_owners")
+    shortened = names.select("name", "n_rows", F.explode(F.transform(forms, _squeezed)).alias("short"))
+    owners = (
+        shortened.where((F.length("short") >= 3) & (F.col("short") != F.col("name")))
+        .groupBy("short")
+        .agg(commonest("name", "n_rows"))
     )
-    return owners.where(F.col("n_owners") == 1).join(names, "name", "left_semi").drop("n_owners")
+    return owners.toDF("name", "other_name").join(names, "name", "left_semi")
 
 
 def _with_confidence(proposals: DataFrame, flows: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ class Classifier:
         weight = F.col("weight") if "weight" in examples.columns else F.lit(1.0)
         labelled = filled(examples, "label").select("features", F.col("label").cast("double"), weight.alias("weight"))
         with persisted(labelled):
-            if 0 in _label_counts(labelled):
+            if not all(_label_counts(labelled)):
                 return cls(None)
             learner = LogisticRegression(regParam=regularization, weightCol="weight", maxIter=50, tol=1e-4)
             learner.fit(labelled).save(path)
@@ -52,7 +52,7 @@ def report_quality(held_out: DataFrame, score: str, table: Table) -> None:
     """Store and log the held-out label counts and the area under the ROC curve, null unless both labels occur."""
     labelled = filled(held_out, "label").select(score, F.col("label").cast("double"))
     counts = _label_counts(labelled)
-    area = None if 0 in counts else BinaryClassificationEvaluator(rawPredictionCol=score).evaluate(labelled)
+    area = BinaryClassificationEvaluator(rawPredictionCol=score).evaluate(labelled) if all(counts) else None
     quality = {**counts.asDict(), "area_under_roc": area}
     log.info("Quality on held-out examples: %s", quality)
     row = literal_rows(held_out.sparkSession, [quality])
