@@ -16,8 +16,7 @@ def percent(part: Column, whole: Column) -> Column:
 
 def commonest(value: str, count: str) -> Column:
     """The non-null value with the highest count; on a tie, the first in code point order."""
-    ranked = F.struct((-F.col(count)).alias("rank"), F.col(value).alias("value"))
-    return F.min(F.when(F.col(value).isNotNull(), ranked))["value"]
+    return F.min_by(value, F.when(F.isnotnull(value), F.struct(-F.col(count), value)))
 
 
 def nulls_last(*columns: str) -> Column:

@@ -7,11 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from rollmatch.operators.frames import pair_count, side_totals
-from rollmatch.operators.overlap import ledger_of_jobs, overlap_report
-from rollmatch.operators.pairs import pairs_with_same_job
-from rollmatch.operators.profiles import json_profiles, pair_profiles, tally_posts
-from rollmatch.schema import KEY, PERSON_FIELDS
+from rollmatch.operators.frames import count_sides, pair_count, pool, side_totals, with_prefix
+from rollmatch.operators.groups import Groups, is_matched, key_groups
+from rollmatch.operators.overlap import ledger_of_jobs, overlap_report, shares_job, unmatched_ledger
+from rollmatch.operators.profiles import KEY_TOTALS, json_profiles, pair_profiles
+from rollmatch.schema import FEED_PREFIX, KEY, PERSON_FIELDS
 from rollmatch.sources.profile_csv import read_profiles, write_profiles
 from rollmatch.sources.snapshots import snapshot
 from rollmatch.sources.tables import Table
@@ -76,16 +76,22 @@ def reconcile(
     """
     feed_rows, roster_rows = (source.open(spark, cache, limit, refresh) for source in (feed, roster))
 
-    # The only shuffle of the sources' rows: the report and the profiles both come from this tally.
-    posts = tally_posts(feed_rows, roster_rows)
-    ledger = materialize(ledger_of_jobs(posts.groupBy(KEY, "job").agg(*side_totals())))
+    # The sources' rows are shuffled once. Everything else comes from this tally, where an unmatched key is one row.
+    keys = key_groups(pool(feed_rows, roster_rows, KEY, "job", "company"))
+    post = [F.when(is_matched(), F.col(name)).alias(name) for name in ("job", "company")]
+    tally = materialize(keys.map(lambda rows: count_sides(rows, KEY, *KEY_TOTALS, *post)).rows())
+    matched = tally.where(is_matched())
+
+    jobs = matched.groupBy(KEY, "job").agg(*side_totals())
+    ledger = ledger_of_jobs(jobs).unionByName(unmatched_ledger(tally.where(~is_matched())))
     report = Table(spark, f"{output}/report").replace(overlap_report(ledger)).read()
-    write_profiles(json_profiles(posts) if valid_json else pair_profiles(posts), output, single_file)
 
+    posts = Groups.of(matched, [KEY], keys.hot_keys)
+    write_profiles(json_profiles(posts) if valid_json else pair_profiles(posts), output, single_file)
     profiles = read_profiles(spark, output)
-    result = Reconciliation(
-        report, profiles, _preview(_some_same_job_pairs(feed_rows, roster_rows, ledger)), _preview(profiles)
-    )
+
+    same_job_pairs = _some_same_job_pairs(feed_rows, roster_rows, jobs)
+    result = Reconciliation(report, profiles, _preview(same_job_pairs), _preview(profiles))
     if log.isEnabledFor(logging.INFO):
         log.info("Report: %s", report.first().asDict())
         log.info("Pairs with the same job:\n%s", "\n".join(map(str, result.same_job_preview)))
@@ -93,11 +99,17 @@ def reconcile(
     return result
 
 
-def _some_same_job_pairs(feed: DataFrame, roster: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Enough same-job pairs to fill a preview, from the smallest keys that have any."""
-    smallest = ledger.where(F.col("same_job_pairs") > 0).orderBy(pair_count(), KEY).limit(PREVIEW_ROWS)
-    chosen = F.col(KEY).isin([row[KEY] for row in smallest.collect()])
-    return pairs_with_same_job(feed.where(chosen), roster.where(chosen))
+def _some_same_job_pairs(feed: DataFrame, roster: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Enough same-job pairs to fill a preview, found without shuffling the sources."""
+    chosen, n_pairs = [], 0
+    for shared in jobs.where(shares_job()).orderBy(pair_count(), KEY, "job").take(PREVIEW_ROWS):
+        if n_pairs < PREVIEW_ROWS:
+            chosen.append(F.lit([shared[KEY], shared.job]))
+            n_pairs += shared.feed_rows * shared.roster_rows
+    # Only the last chosen job can have many rows, and this many of them still fill the preview.
+    feed, roster = (rows.where(F.array(KEY, "job").isin(chosen)).limit(2 * PREVIEW_ROWS) for rows in (feed, roster))
+    same = [F.col(name) == F.col(FEED_PREFIX + name) for name in (KEY, "job")]
+    return roster.join(with_prefix(feed, FEED_PREFIX), same)
 
 
 def _preview(rows: DataFrame) -> list[Row]:

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollmatch.operators.comparison import shared_attributes
-from rollmatch.operators.frames import count_sides, held_by_both, literal_rows, with_prefix
-from rollmatch.operators.skew import join_pairs, lookup
+from rollmatch.operators.frames import count_sides, literal_rows, with_prefix
+from rollmatch.operators.groups import is_matched, key_groups
+from rollmatch.operators.skew import join_pairs
 from rollmatch.schema import FEED_PREFIX, KEY, SHARED_ATTRIBUTES, SIDES
 from rollmatch.workspace import materialize
 
@@ -44,10 +45,9 @@ def estimate_agreement_weights(feed: DataFrame, roster: DataFrame, iterations: i
 
 def count_patterns(feed: DataFrame, roster: DataFrame) -> list[int]:
     """The exact number of matched pairs with each agreement pattern, in time linear in the rows."""
-    rows = shared_attributes(feed, roster)
-    crowded = (F.least("feed_rows", "roster_rows") > FEW_ROWS).alias("crowded")
-    matched = materialize(lookup(rows, count_sides(rows, KEY).where(held_by_both()).select(KEY, crowded), [KEY]))
-    joined, counted = _by_joining(matched.where(~F.col("crowded"))), _by_counting(matched.where("crowded"))
+    matched = materialize(key_groups(shared_attributes(feed, roster)).where(is_matched()).rows())
+    crowded = F.least("feed_total", "roster_total") > FEW_ROWS
+    joined, counted = _by_joining(matched.where(~crowded)), _by_counting(matched.where(crowded))
     return [joined[pattern] + counted[pattern] for pattern in _PATTERNS]
 
 

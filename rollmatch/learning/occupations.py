@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from rollmatch.functions.aggregates import commonest, percent
 from rollmatch.functions.text import null_if_empty, plain_words
-from rollmatch.operators.comparison import of_matched_keys
-from rollmatch.operators.frames import count_sides, filled, held_by, held_by_both, pool, side_totals
+from rollmatch.operators.frames import filled, held_by, held_by_both, pool, side_totals
+from rollmatch.operators.groups import matched_tally, with_group_totals
 from rollmatch.operators.near_text import near_pairs
 from rollmatch.operators.overlap import different_job_percent
 from rollmatch.operators.skew import lookup
@@ -47,13 +47,13 @@ def learn_occupations(feed: DataFrame, roster: DataFrame) -> DataFrame:
     groups = marked.groupBy("title_id").agg(F.coalesce(essential, every).alias("group_id"))
 
     grouped = materialize(titles.join(groups, "title_id").select("job", "n_rows", "group_id"))
-    names = grouped.groupBy("group_id").agg(commonest("job", "n_rows").alias("occupation"))
-    return lookup(grouped, names, ["group_id"]).select("job", "occupation", "n_rows")
+    named = with_group_totals(grouped, ["group_id"], occupation=commonest("job", "n_rows"))
+    return named.select("job", "occupation", "n_rows")
 
 
 def change_rate_by_occupation(feed: DataFrame, roster: DataFrame, occupations: DataFrame) -> DataFrame:
     """For each occupation in the feed, its matched people, and how many keep its exact title or just the occupation."""
-    jobs = materialize(count_sides(of_matched_keys(pool(feed, roster, KEY, "job")), KEY, "job"))
+    jobs = materialize(matched_tally(pool(feed, roster, KEY, "job"), "job").rows())
     people = (
         lookup(filled(jobs, "job"), occupations, ["job"])
         .groupBy(KEY, "occupation")

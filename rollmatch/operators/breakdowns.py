@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollmatch.functions.dates import calendar_date
-from rollmatch.operators.comparison import of_matched_keys
-from rollmatch.operators.frames import count_sides, filled, held_by, held_by_both, pool, tally
+from rollmatch.operators.frames import filled, held_by, held_by_both, pool, tally, union_all
 from rollmatch.operators.graph import page_rank
+from rollmatch.operators.groups import Groups, matched_tally, with_group_totals
 from rollmatch.operators.overlap import different_job_percent
-from rollmatch.operators.skew import find_hot_keys, join_pairs, lookup
+from rollmatch.operators.skew import join_pairs
 from rollmatch.schema import FEED, KEY, ROSTER, SIDES, STAND_IN_BIRTHDATE
 from rollmatch.workspace import materialize
 
@@ -17,7 +17,7 @@ ALL = "all"
 
 def transitions(feed: DataFrame, roster: DataFrame, column: str) -> DataFrame:
     """``n_keys`` for each value of ``column`` in the feed and each value that the same key has in the roster."""
-    values = materialize(filled(tally(feed, roster, column), column))
+    values = materialize(_known_values(feed, roster, column))
     before, after = (values.where(held_by(side)).select(KEY, F.col(column).alias(f"{side}_{column}")) for side in SIDES)
     moves = join_pairs(before, after, [KEY])
     return moves.groupBy(f"feed_{column}", f"roster_{column}").agg(F.count("*").alias("n_keys"))
@@ -26,14 +26,13 @@ def transitions(feed: DataFrame, roster: DataFrame, column: str) -> DataFrame:
 def job_transition_shares(feed: DataFrame, roster: DataFrame) -> DataFrame:
     """Matched people by feed title and roster title, with their ``share`` of the feed title's transitions."""
     counts = materialize(transitions(feed, roster, "job"))
-    totals = counts.groupBy("feed_job").agg(F.sum("n_keys").alias("all_keys"))
     share = (F.col("n_keys") / F.col("all_keys")).alias("share")
-    return lookup(counts, totals, ["feed_job"]).select("feed_job", "roster_job", "n_keys", share)
+    return with_group_totals(counts, ["feed_job"], all_keys=F.sum("n_keys")).select(*counts.columns, share)
 
 
 def net_moves(feed: DataFrame, roster: DataFrame) -> DataFrame:
     """For each employer, the matched people that it keeps, loses and gains from the feed to the roster."""
-    employments = count_sides(of_matched_keys(filled(pool(feed, roster, KEY, "company"), "company")), KEY, "company")
+    employments = _known_values(feed, roster, "company")
     return (
         employments.groupBy("company")
         .agg(
@@ -67,11 +66,14 @@ def by_cohort(feed: DataFrame, roster: DataFrame) -> DataFrame:
         F.when(sex.isin("F", "f"), "F").when(sex.isin("M", "m"), "M").otherwise("other").alias("sex_group"),
         F.when(known, F.concat(birthdate.substr(1, 3), F.lit("0"))).otherwise("unknown").alias("decade"),
     )
-    marked = _mark_matches(cohorts, roster)
+
     # A key can be in several cohorts, so subtotals are counted from the keys and not added up from the cohorts.
-    for dimension in ("sex_group", "decade"):
-        marked = marked.withColumn(dimension, F.explode(F.array(dimension, F.lit(ALL))))
-    return _count_people(marked, "sex_group", "decade")
+    def also_in_subtotals(rows: DataFrame) -> DataFrame:
+        for dimension in ("sex_group", "decade"):
+            rows = rows.withColumn(dimension, F.explode(F.array(dimension, F.lit(ALL))))
+        return rows
+
+    return _count_people(_mark_matches(cohorts, roster).map(also_in_subtotals), "sex_group", "decade")
 
 
 def job_mix(feed: DataFrame, roster: DataFrame) -> DataFrame:
@@ -88,18 +90,27 @@ def job_mix(feed: DataFrame, roster: DataFrame) -> DataFrame:
     return jobs.withColumns(shares).withColumn("share_ratio", F.try_divide("roster_share", "feed_share"))
 
 
-def _mark_matches(rows: DataFrame, other: DataFrame) -> DataFrame:
+def _known_values(feed: DataFrame, roster: DataFrame, column: str) -> DataFrame:
+    """The tally by ``column`` of the keys for which both sources know a value of it."""
+    return matched_tally(filled(pool(feed, roster, KEY, column), column), column).rows()
+
+
+def _mark_matches(rows: DataFrame, other: DataFrame) -> Groups:
     """Flag the keyed rows whose key ``other`` holds (``matched``) and holds with the same job (``same_job``)."""
-    rows = filled(rows, KEY)
-    hot = find_hot_keys(rows, [KEY])
-    jobs = filled(other, KEY, "job").select(KEY, "job", F.lit(True).alias("same_job")).distinct()
-    keys = filled(other, KEY).select(KEY, F.lit(True).alias("matched")).distinct()
-    return lookup(lookup(rows, jobs, [KEY, "job"], "left"), keys, [KEY], "left", hot)
+    is_other = F.isnotnull("is_other")
+    pooled = filled(union_all([rows, other.select(KEY, "job", F.lit(True).alias("is_other"))]), KEY)
+    return (
+        Groups.of(pooled, [KEY])
+        .with_totals(matched=F.bool_or(is_other))
+        .with_totals(within=["job"], same_job=F.bool_or(is_other & F.isnotnull("job")))
+        .where(~is_other)
+    )
 
 
-def _count_people(marked: DataFrame, *groups: str) -> DataFrame:
-    people = marked.groupBy(*groups, KEY).agg(*(F.bool_or(flag).alias(flag) for flag in ("matched", "same_job")))
-    return people.groupBy(*groups).agg(
+def _count_people(marked: Groups, *by: str) -> DataFrame:
+    flags = [F.bool_or(flag).alias(flag) for flag in ("matched", "same_job")]
+    people = marked.map(lambda rows: rows.groupBy(KEY, *by).agg(*flags)).rows()
+    return people.groupBy(*by).agg(
         F.count("*").alias("n_keys"),
         F.count_if("matched").alias("matched_keys"),
         F.count_if("same_job").alias("same_job_keys"),

@@ -19,38 +19,20 @@ from rollmatch.operators.frames import (
     tally,
     union_all,
 )
+from rollmatch.operators.groups import is_matched, key_groups, matched_tally
 from rollmatch.operators.near_text import near_pairs
-from rollmatch.operators.skew import lookup
 from rollmatch.schema import FEED, KEY, ROSTER, SHARED_ATTRIBUTES, SIDES
 from rollmatch.workspace import materialize
 
 
-def of_matched_keys(pooled: DataFrame) -> DataFrame:
-    """The pooled rows whose key occurs on both sides."""
-    keyed = filled(pooled, KEY)
-    return lookup(keyed, count_sides(keyed, KEY).where(held_by_both()).select(KEY), [KEY], "left_semi")
-
-
 def shared_attributes(feed: DataFrame, roster: DataFrame) -> DataFrame:
-    """The pooled rows that have a key, with every attribute that both sources hold, as text."""
-    return filled(pool(feed, roster, KEY, *(F.col(name).cast("string") for name in SHARED_ATTRIBUTES)), KEY)
+    """The pooled rows with their key and every attribute that both sources hold, as text."""
+    return pool(feed, roster, KEY, *(F.col(name).cast("string") for name in SHARED_ATTRIBUTES))
 
 
 def agreement_by_attribute(feed: DataFrame, roster: DataFrame) -> DataFrame:
     """Per shared attribute, the matched pairs that agree, differ or lack a value, and the keys that agree."""
-    matched = of_matched_keys(shared_attributes(feed, roster))
-    cells = matched.unpivot(["side", KEY], list(SHARED_ATTRIBUTES), "attribute", "value")
-    known = F.isnotnull("value")
-    feed_known, roster_known = (total(F.when(known, F.col(f"{side}_rows"))) for side in SIDES)
-    keys = (
-        count_sides(cells, KEY, "attribute", "value")
-        .groupBy(KEY, "attribute")
-        .agg(
-            total(F.when(known, pair_count())).alias("equal"),
-            (feed_known * roster_known).alias("comparable"),
-            (F.sum("feed_rows") * F.sum("roster_rows")).alias("pairs"),
-        )
-    )
+    keys = key_groups(shared_attributes(feed, roster)).where(is_matched()).map(_pairs_per_attribute).rows()
     every_attribute = literal_rows(feed.sparkSession, ({"attribute": name} for name in SHARED_ATTRIBUTES))
     agreeing_keys = F.count_if(F.col("equal") > 0)
     return (
@@ -66,13 +48,31 @@ def agreement_by_attribute(feed: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
+def _pairs_per_attribute(pooled: DataFrame) -> DataFrame:
+    """For each key and attribute: all ``pairs``, the ``comparable`` ones with two values, and the ``equal`` ones."""
+    attributes = F.create_map(*(part for name in SHARED_ATTRIBUTES for part in (F.lit(name), name)))
+    cells = pooled.select("side", KEY, F.explode(attributes).alias("attribute", "value"))
+    known = F.isnotnull("value")
+    feed_known, roster_known = (total(F.when(known, F.col(f"{side}_rows"))) for side in SIDES)
+    return (
+        count_sides(cells, KEY, "attribute", "value")
+        .groupBy(KEY, "attribute")
+        .agg(
+            total(F.when(known, pair_count())).alias("equal"),
+            (feed_known * roster_known).alias("comparable"),
+            (F.sum("feed_rows") * F.sum("roster_rows")).alias("pairs"),
+        )
+    )
+
+
 def job_difference_verdicts(feed: DataFrame, roster: DataFrame) -> DataFrame:
     """For each matched key, how close its closest two titles are: identical, cosmetic, typo, different or unknown."""
-    titles = materialize(
-        count_sides(of_matched_keys(pool(feed, roster, KEY, "job")), KEY, "job")
-        .groupBy(KEY, null_if_empty(clean_text("job")).alias("title"))
-        .agg(*side_totals(), F.bool_or(held_by_both()).alias("identical"))
-    )
+
+    def by_cleaned_title(jobs: DataFrame) -> DataFrame:
+        title = null_if_empty(clean_text("job")).alias("title")
+        return jobs.groupBy(KEY, title).agg(*side_totals(), F.bool_or(held_by_both()).alias("identical"))
+
+    titles = materialize(matched_tally(pool(feed, roster, KEY, "job"), "job").map(by_cleaned_title).rows())
     feed_titles, roster_titles = (filled(titles, "title").where(held_by(side)) for side in SIDES)
     typos = near_pairs(feed_titles, roster_titles, "title", within=[KEY]).select(KEY, F.lit(True).alias("typo"))
     titled = F.isnotnull("title")
@@ -88,7 +88,7 @@ def job_difference_verdicts(feed: DataFrame, roster: DataFrame) -> DataFrame:
 
 def post_breaks(feed: DataFrame, roster: DataFrame) -> DataFrame:
     """The posts of matched people that one source holds more often than the other."""
-    posts = count_sides(of_matched_keys(pool(feed, roster, KEY, "job", "company")), KEY, "job", "company")
+    posts = matched_tally(pool(feed, roster, KEY, "job", "company"), "job", "company").rows()
     kind = F.when(~held_by(ROSTER), "missing_in_roster").when(~held_by(FEED), "missing_in_feed")
     return posts.where(F.col("feed_rows") != F.col("roster_rows")).withColumn("kind", kind.otherwise("count_differs"))
 

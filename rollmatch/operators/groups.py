@@ -1,0 +1,82 @@
+"""Giving each row figures of its whole group, with one shuffle for ordinary groups and none for hot ones.
+
+A window is the cheapest way to do this, and it leaves each group in one partition for the steps that follow; but it
+would also give a hot group to one task. So hot groups stay where they are read. They are aggregated map-side, and
+their few totals are broadcast back to them.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from typing import Self
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from rollmatch.operators.frames import count_sides, filled
+from rollmatch.operators.skew import HotKeys, find_hot_keys
+from rollmatch.schema import KEY, SIDES
+
+
+@dataclass(frozen=True)
+class Groups:
+    """Rows grouped by the columns ``on``, null being a value. ``hot`` is None if no group is hot."""
+
+    ordinary: DataFrame
+    hot: DataFrame | None
+    on: Sequence[str]
+    hot_keys: HotKeys
+
+    @classmethod
+    def of(cls, rows: DataFrame, on: Sequence[str], hot_keys: HotKeys | None = None) -> Self:
+        """``rows`` are evaluated several times, so they should come straight from a table."""
+        hot_keys = find_hot_keys(rows, on) if hot_keys is None else hot_keys
+        if not hot_keys:
+            return cls(rows, None, on, hot_keys)
+        is_hot = hot_keys.is_hot()
+        return cls(rows.where(~is_hot), rows.where(is_hot), on, hot_keys)
+
+    def rows(self) -> DataFrame:
+        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
+
+    def map(self, step: Callable[[DataFrame], DataFrame]) -> Self:
+        """Apply a step that treats each group alone. Its aggregates need no further shuffle for ordinary groups."""
+        return replace(self, ordinary=step(self.ordinary), hot=None if self.hot is None else step(self.hot))
+
+    def where(self, condition: Column) -> Self:
+        return self.map(lambda rows: rows.where(condition))
+
+    def with_totals(self, within: Sequence[str] = (), **aggregates: Column) -> Self:
+        """Add aggregates over the row's group, or over the part of it that equals the row in ``within``."""
+        by = [*self.on, *within]
+        window = Window.partitionBy(*by)
+        ordinary = self.ordinary.withColumns({name: value.over(window) for name, value in aggregates.items()})
+        if self.hot is None:
+            return replace(self, ordinary=ordinary)
+        if within:
+            return replace(self, ordinary=ordinary, hot=with_group_totals(self.hot, by, **aggregates))
+        # One row per hot key, of which there are at most MAX_HOT_KEYS.
+        group = F.struct(*by)
+        totals = self.hot.groupBy(group.alias("_group")).agg(*(value.alias(name) for name, value in aggregates.items()))
+        hot = self.hot.join(F.broadcast(totals), group == F.col("_group")).drop("_group")
+        return replace(self, ordinary=ordinary, hot=hot)
+
+
+def with_group_totals(rows: DataFrame, on: Sequence[str], **aggregates: Column) -> DataFrame:
+    """What ``aggregate.over(Window.partitionBy(*on))`` gives, also where one group holds most of the rows."""
+    return Groups.of(rows, on).with_totals(**aggregates).rows()
+
+
+def key_groups(pooled: DataFrame) -> Groups:
+    """Pooled rows by their non-null key, each with the key's ``feed_total`` and ``roster_total`` of rows."""
+    totals = {f"{side}_total": F.count_if(F.col("side") == side) for side in SIDES}
+    return Groups.of(filled(pooled, KEY), [KEY]).with_totals(**totals)
+
+
+def is_matched() -> Column:
+    """Whether a row of :func:`key_groups` has a key that both sources hold."""
+    return F.least("feed_total", "roster_total") > 0
+
+
+def matched_tally(pooled: DataFrame, *columns: str) -> Groups:
+    """``feed_rows`` and ``roster_rows`` for each matched key and combination of ``columns``."""
+    return key_groups(pooled).where(is_matched()).map(lambda rows: count_sides(rows, KEY, *columns))

@@ -5,11 +5,14 @@ often they were delivered does not matter. Past states are never rebuilt one by
 values it sets and -1 for those it replaces, and running sums give the counts of any moment.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollmatch.functions.aggregates import total
 from rollmatch.operators.frames import filled, keep_last, union_all
+from rollmatch.operators.groups import Groups
 from rollmatch.operators.skew import find_hot_keys
 from rollmatch.operators.timeline import Timeline
 from rollmatch.schema import KEY
@@ -29,13 +32,11 @@ def last_changes(changes: DataFrame) -> DataFrame:
 
 def row_versions(roster: DataFrame, changes: DataFrame) -> DataFrame:
     """Each unbroken stretch in which a row had the same key, job and company, with ``valid_from`` and ``valid_to``."""
-    state = F.struct(KEY, "job", "company")
-    steps = changes.select("row_id", *CHANGE_ORDER, F.when(~is_delete(), state).alias("state"))
-    steps = keep_last(steps, ["row_id", "changed_at"], ["change_id"]).drop("change_id")
-    events = union_all([steps, roster.select("row_id", state.alias("state"))])
+    values = (KEY, "job", "company")
+    events = union_all([_states(changes, values), roster.select("row_id", F.struct(*values).alias("state"))])
     present = F.isnotnull("state")
     stretches = (
-        Timeline.of(events, "row_id", ["changed_at"], find_hot_keys(changes, ["row_id"]))
+        Timeline.of(Groups.of(events, ["row_id"], find_hot_keys(changes, ["row_id"])), ["changed_at"])
         .with_previous("previous_state", "state")
         .where(~F.col("state").eqNullSafe(F.col("previous_state")))
         .with_next("valid_to", "changed_at")
@@ -53,9 +54,8 @@ def count_deltas(roster: DataFrame, changes: DataFrame, *columns: str) -> DataFr
     The extract's own rows have a null ``at``. The deltas up to a moment add up to the counts of that moment.
     """
     values = [KEY, *columns]
-    steps = changes.select("row_id", *CHANGE_ORDER, F.when(~is_delete(), F.struct(*values)).alias("state"))
-    steps = keep_last(steps, ["row_id", "changed_at"], ["change_id"])
-    spans = Timeline.of(steps, "row_id", ["changed_at"], find_hot_keys(changes, ["row_id"]))
+    states = Groups.of(_states(changes, values), ["row_id"], find_hot_keys(changes, ["row_id"]))
+    spans = Timeline.of(states, ["changed_at"])
     changed = spans.with_next("until", "changed_at").rows().select("state.*", "changed_at", "until")
     first_changes = changes.groupBy("row_id").agg(F.min("changed_at").alias("until"))
     extracted = roster.join(first_changes, "row_id", "left").select(*values, "until")
@@ -105,10 +105,16 @@ def match_as_of_fetch(records: DataFrame, roster: DataFrame, changes: DataFrame)
     events = materialize(union_all([deltas, fetches]))
     # Deltas have no page_id, so those of an instant come before the fetches of that instant.
     counted = (
-        Timeline.of(events, KEY, ["at", "page_id", "row_no"], find_hot_keys(events, [KEY]))
+        Timeline.of(Groups.of(events, [KEY]), ["at", "page_id", "row_no"])
         .with_running_sum("roster_rows", F.col("delta"))
         .with_running_sum("job_rows", F.col("delta"), within=["job"])
         .rows()
     )
     same_job_rows = F.when(F.isnotnull("job"), F.col("job_rows")).otherwise(0).alias("same_job_rows")
     return filled(counted, "page_id").select("page_id", "row_no", KEY, "roster_rows", same_job_rows)
+
+
+def _states(changes: DataFrame, values: Sequence[str]) -> DataFrame:
+    """The ``state`` of a row after each instant at which it changed: a struct of the values, null if deleted."""
+    steps = changes.select("row_id", *CHANGE_ORDER, F.when(~is_delete(), F.struct(*values)).alias("state"))
+    return keep_last(steps, ["row_id", "changed_at"], ["change_id"]).drop("change_id")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rollmatch.functions.text import clean_text
 from rollmatch.operators.frames import count_sides, filled, held_by, pool
 from rollmatch.operators.graph import connected_components
+from rollmatch.operators.groups import Groups, with_group_totals
 from rollmatch.operators.near_text import near_pairs
 from rollmatch.operators.skew import lookup
 from rollmatch.schema import KEY, SIDES, STAND_IN_BIRTHDATE, STAND_IN_NAME
@@ -52,20 +53,27 @@ def cluster_keys(feed: DataFrame, roster: DataFrame, max_identities: int = 5) ->
     """
     known = ~F.col("name").isin("", STAND_IN_NAME) & ~F.col("birthdate").isin("", STAND_IN_BIRTHDATE)
     rows = filled(pool(feed, roster, KEY, "name", F.col("birthdate").cast("string")), KEY)
-    claims = materialize(rows.select(KEY, F.when(known, F.struct(*IDENTITY)).alias("identity")).distinct())
-    keys = claims.groupBy(KEY).agg(F.count("identity").alias("n_identities"))
-    mailboxes = keys.where(F.col("n_identities") > max_identities)
-    personal = materialize(lookup(filled(claims, "identity").select(KEY, "identity.*"), mailboxes, [KEY], "left_anti"))
+    claims = materialize(
+        Groups.of(rows.select(KEY, F.when(known, F.struct(*IDENTITY)).alias("identity")), [KEY])
+        .map(lambda claimed: claimed.distinct())
+        .with_totals(n_identities=F.count("identity"))
+        .rows()
+    )
+    personal = filled(claims, "identity").where(F.col("n_identities") <= max_identities).select(KEY, "identity.*")
 
     # Linking every key of an identity to its first key connects them as well as linking all pairs would.
-    hubs = personal.groupBy(*IDENTITY).agg(F.min(KEY).alias("dst"), F.count("*").alias("n_keys"))
-    edges = lookup(personal, hubs.where(F.col("n_keys") > 1), IDENTITY).select(F.col(KEY).alias("src"), "dst")
+    edges = with_group_totals(personal, IDENTITY, dst=F.min(KEY)).select(F.col(KEY).alias("src"), "dst")
     members = materialize(connected_components(edges).toDF(KEY, "component"))
-    clusters = members.groupBy("component").agg(F.min(KEY).alias("cluster_key"), F.count("*").alias("cluster_size"))
-    return keys.join(lookup(members, clusters, ["component"]), KEY, "left").select(
-        KEY,
-        F.coalesce("cluster_key", KEY).alias("cluster_key"),
-        F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
+    clusters = with_group_totals(members, ["component"], cluster_key=F.min(KEY), cluster_size=F.count("*"))
+    return (
+        claims.select(KEY)
+        .distinct()
+        .join(clusters, KEY, "left")
+        .select(
+            KEY,
+            F.coalesce("cluster_key", KEY).alias("cluster_key"),
+            F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
+        )
     )
 
 

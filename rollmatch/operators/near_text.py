@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollmatch.operators.frames import union_all
-from rollmatch.operators.skew import join_pairs, lookup
+from rollmatch.operators.groups import with_group_totals
+from rollmatch.operators.skew import join_pairs
 from rollmatch.workspace import materialize
 
 MAX_EDITS = 2
@@ -38,10 +39,10 @@ def near_pairs(left: DataFrame, right: DataFrame, text: str, within: Sequence[st
         rows.select(*within, F.col(text).alias("text"), F.lit(is_left).alias("is_left"))
         for rows, is_left in ((left, True), (right, False))
     )
-    smaller_side = F.least(F.count_if("is_left"), F.count_if(~F.col("is_left")))
+    sized = with_group_totals(texts, within, n_left=F.count_if("is_left"), n_right=F.count_if(~F.col("is_left")))
+    smaller_side = F.least("n_left", "n_right")
     pieces = F.coalesce(*(F.when(smaller_side >= size, n) for size, n in reversed(PIECES_FROM_GROUP_SIZE.items())))
-    groups = texts.groupBy(*within).agg(pieces.alias("pieces")).where(F.isnotnull("pieces"))
-    texts = materialize(lookup(texts, groups, within))
+    texts = materialize(sized.where(smaller_side > 0).select(*texts.columns, pieces.alias("pieces")))
 
     probes = _signatures(texts.where("is_left"), within, "left_text", shifts=(-1, 0, 1))
     index = _signatures(texts.where(~F.col("is_left")), within, "right_text", shifts=(0,))

@@ -32,8 +32,12 @@ def key_ledger(feed: DataFrame, roster: DataFrame) -> DataFrame:
 def ledger_of_jobs(jobs: DataFrame) -> DataFrame:
     """:func:`key_ledger` from a tally by key and job."""
     same_job_pairs = total(F.when(F.isnotnull("job"), pair_count())).alias("same_job_pairs")
-    keys = jobs.groupBy(KEY).agg(*side_totals(), same_job_pairs)
-    return keys.select(KEY, _presence().alias("presence"), "feed_rows", "roster_rows", "same_job_pairs")
+    return _as_ledger(jobs.groupBy(KEY).agg(*side_totals(), same_job_pairs))
+
+
+def unmatched_ledger(keys: DataFrame) -> DataFrame:
+    """:func:`key_ledger` from a tally with one row for each of some keys that only one source holds."""
+    return _as_ledger(keys.withColumn("same_job_pairs", F.lit(0)))
 
 
 def overlap_report(ledger: DataFrame) -> DataFrame:
@@ -140,5 +144,9 @@ def sample_people(rows: DataFrame, fraction: float) -> DataFrame:
     return rows.where(F.isnotnull(KEY) & (draw < fraction * _SAMPLE_RESOLUTION))
 
 
+def _as_ledger(keys: DataFrame) -> DataFrame:
+    return keys.select(KEY, _presence().alias("presence"), "feed_rows", "roster_rows", "same_job_pairs")
+
+
 def _presence() -> Column:
     return presence(held_by(FEED), held_by(ROSTER))

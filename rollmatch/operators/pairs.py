@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollmatch.functions.keys import presence
-from rollmatch.operators.frames import count_sides, filled, held_by, pool, union_all, with_prefix
+from rollmatch.operators.frames import filled, pool, union_all, with_prefix
+from rollmatch.operators.groups import with_group_totals
 from rollmatch.operators.skew import full_outer_join, join_pairs, lookup
-from rollmatch.schema import FEED, FEED_PREFIX, KEY, PERSON_FIELDS, ROSTER
+from rollmatch.schema import FEED_PREFIX, KEY, PERSON_FIELDS, SIDES
 
 _DETAILS = PERSON_FIELDS[1:]
 _FEED_DETAILS = [FEED_PREFIX + name for name in _DETAILS]
@@ -53,8 +54,8 @@ def unknown_to(rows: DataFrame, other: DataFrame) -> DataFrame:
 def mark_presence(feed: DataFrame, roster: DataFrame) -> DataFrame:
     """The rows of both sources, each once, with their ``side`` and the ``presence`` of their key."""
     rows = pool(feed, roster, *PERSON_FIELDS)
-    keys = count_sides(filled(rows, KEY), KEY).select(KEY, presence(held_by(FEED), held_by(ROSTER)).alias("presence"))
-    return lookup(rows, keys, [KEY], "left").select(*rows.columns, "presence")
+    held = with_group_totals(rows, [KEY], **{side: F.bool_or(F.col("side") == side) for side in SIDES})
+    return held.select(*rows.columns, F.when(F.isnotnull(KEY), presence(*map(F.col, SIDES))).alias("presence"))
 
 
 def _keyed_feed(feed: DataFrame) -> DataFrame:

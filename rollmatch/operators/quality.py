@@ -10,7 +10,7 @@ from rollmatch.functions.strict_json import is_valid_json
 from rollmatch.functions.text import clean_text, null_if_empty, without_legal_form, words_only
 from rollmatch.functions.tokens import needs_escaping, raw_token
 from rollmatch.operators.frames import filled, held_by_both, literal_rows, pool, tally, union_all
-from rollmatch.operators.skew import lookup
+from rollmatch.operators.groups import with_group_totals
 from rollmatch.schema import FEED, FEED_FIELDS, KEY, PERSON_FIELDS, ROSTER, SIDES
 from rollmatch.sources.feed import declared_rows, payload_rows, why_unreadable
 from rollmatch.sources.tables import Table
@@ -34,10 +34,9 @@ def audit_pages(pages: DataFrame) -> DataFrame:
         .withColumn("n_declared", F.when(n_rows.isNotNull(), declared_rows(payload)))
         .select("page_id", status.alias("status"), n_rows, n_declared, F.sha2(payload, 256).alias("digest"))
     )
-    originals = checked.groupBy("digest").agg(F.min("page_id").alias("original"), F.count("*").alias("n_pages"))
-    return lookup(checked, originals.where(F.col("n_pages") > 1), ["digest"], "left").select(
-        "page_id", "status", n_rows, n_declared, F.nullif("original", "page_id").alias("repeat_of")
-    )
+    with_original = with_group_totals(checked, ["digest"], original=F.min("page_id"))
+    repeat_of = F.when(F.isnotnull("digest"), F.nullif("original", "page_id")).alias("repeat_of")
+    return with_original.select("page_id", "status", n_rows, n_declared, repeat_of)
 
 
 def profile_columns(feed: DataFrame, roster: DataFrame) -> DataFrame:
@@ -97,18 +96,18 @@ def unsafe_tokens(feed: DataFrame, roster: DataFrame) -> DataFrame:
 
 def with_problems(feed: DataFrame) -> DataFrame:
     """Add ``problems``: the comma-separated faults of each feed row, empty for a sound one."""
-    versions = filled(feed, "id").select(*FEED_FIELDS).distinct().groupBy("id").agg(F.count("*").alias("n_versions"))
+    whole_row = F.struct(*FEED_FIELDS)
+    compared = with_group_totals(feed, ["id"], lowest=F.min(whole_row), highest=F.max(whole_row))
     checks = {
         "bad_key": ~is_valid_key(F.col(KEY)),
         "bad_id": F.isnull("id") | ~F.col("id").rlike(r"\A[0-9]+\z"),
-        "reused_id": F.isnotnull("n_versions"),
+        "reused_id": F.isnotnull("id") & (F.col("lowest") != F.col("highest")),
         "bad_birthdate": F.isnotnull("birthdate") & calendar_date(F.col("birthdate")).isNull(),
         "no_job": null_if_empty("job").isNull(),
         "no_company": null_if_empty("company").isNull(),
     }
     problems = F.concat_ws(",", *(F.when(failed, name) for name, failed in checks.items()))
-    marked = lookup(feed, versions.where(F.col("n_versions") > 1), ["id"], "left")
-    return marked.select(*feed.columns, problems.alias("problems"))
+    return compared.select(*feed.columns, problems.alias("problems"))
 
 
 def split_by_validity(feed: DataFrame, usable: Table, quarantine: Table) -> None:
@@ -171,9 +170,7 @@ def preferred_spellings(feed: DataFrame, roster: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_rows"))
         .withColumn("base_name", without_legal_form(words_only("company")))
     ).where(F.col("base_name") != "")
-    employers = spellings.groupBy("base_name").agg(
-        commonest("company", "n_rows").alias("preferred"), F.count("*").alias("n_spellings")
-    )
-    return lookup(spellings, employers, ["base_name"]).select(
-        "company", "base_name", "preferred", "n_rows", "n_spellings"
+    mapped = with_group_totals(
+        spellings, ["base_name"], preferred=commonest("company", "n_rows"), n_spellings=F.count("*")
     )
+    return mapped.select("company", "base_name", "preferred", "n_rows", "n_spellings")

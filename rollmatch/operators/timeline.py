@@ -1,75 +1,94 @@
-"""Window functions over each key's rows in order, without giving a hot key to one task.
+"""Window functions over each group's rows in order, without giving a hot group to one task.
 
-A hot key's rows are cut into consecutive slices. Windows run inside each slice, and a second window over one
-summary row per slice carries values across the cuts. All other keys form a single slice and need no carry.
+Ordinary groups use plain windows. A hot group's rows are cut into consecutive slices; windows run inside each
+slice, and a second window over one summary row per slice carries values across the cuts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rollmatch.operators.skew import HotKeys
+from rollmatch.operators.groups import Groups
 from rollmatch.workspace import materialize
 
 _SLICE, _CARRY = "_slice", "_carry"
-_UNCUT = -1
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows grouped by the non-null column ``key`` and ordered by ``order``."""
+    """Groups whose rows are ordered by the columns ``order``."""
 
-    sliced: DataFrame
-    key: str
+    groups: Groups
     order: Sequence[str]
-    has_cuts: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, order: Sequence[str], hot: HotKeys) -> "Timeline":
-        sliced = rows.where(~hot.is_hot()).withColumn(_SLICE, F.lit(_UNCUT))
-        if hot:
-            sliced = sliced.unionByName(materialize(hot.slice_in_order(rows.where(hot.is_hot()), [key, *order], _SLICE)))
-        return cls(sliced, key, order, has_cuts=bool(hot))
+    def of(cls, groups: Groups, order: Sequence[str]) -> Self:
+        if groups.hot is not None:
+            sliced = groups.hot_keys.slice_in_order(groups.hot, [*groups.on, *order], _SLICE)
+            groups = replace(groups, hot=materialize(sliced))
+        return cls(groups, order)
 
     def rows(self) -> DataFrame:
-        return self.sliced.drop(_SLICE)
+        return self.groups.map(lambda rows: rows.drop(_SLICE)).rows()
 
-    def where(self, condition: Column) -> "Timeline":
-        return replace(self, sliced=self.sliced.where(condition))
+    def where(self, condition: Column) -> Self:
+        return replace(self, groups=self.groups.where(condition))
 
-    def with_previous(self, name: str, value: str) -> "Timeline":
-        """Add ``value`` of the key's previous row. No two rows of a key may tie in the order."""
+    def with_previous(self, name: str, value: str) -> Self:
+        """Add ``value`` of the group's previous row. No two rows of a group may tie in the order."""
         return self._with_neighbour(name, value, 1, F.max_by(value, F.struct(*self.order)))
 
-    def with_next(self, name: str, value: str) -> "Timeline":
-        """Add ``value`` of the key's next row. No two rows of a key may tie in the order."""
+    def with_next(self, name: str, value: str) -> Self:
+        """Add ``value`` of the group's next row. No two rows of a group may tie in the order."""
         return self._with_neighbour(name, value, -1, F.min_by(value, F.struct(*self.order)))
 
-    def with_running_sum(self, name: str, value: Column, within: Sequence[str] = ()) -> "Timeline":
-        """Add the sum of non-null ``value`` up to this row, over the key's rows that equal it in ``within``."""
-        group = [self.key, *within]
-        inside = F.sum(value).over(self._window(group).rowsBetween(Window.unboundedPreceding, 0))
-        earlier_slices = Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        rows = self._with_carry(group, F.sum(value), F.sum(_CARRY).over(earlier_slices))
-        return replace(self, sliced=rows.withColumn(name, inside + F.coalesce(_CARRY, F.lit(0))).drop(_CARRY))
-
-    def _with_neighbour(self, name: str, value: str, offset: int, at_edge: Column) -> "Timeline":
-        window = self._window([self.key])
-        slices = Window.partitionBy(self.key).orderBy(_SLICE)
-        rows = self._with_carry([self.key], at_edge, F.lag(_CARRY, offset).over(slices))
-        in_slice = F.lag(_SLICE, offset).over(window).isNotNull()
-        neighbour = F.when(in_slice, F.lag(value, offset).over(window)).otherwise(F.col(_CARRY))
-        return replace(self, sliced=rows.withColumn(name, neighbour).drop(_CARRY))
-
-    def _window(self, group: Sequence[str]) -> WindowSpec:
-        return Window.partitionBy(*group, _SLICE).orderBy(*self.order)
-
-    def _with_carry(self, group: Sequence[str], summary: Column, across_slices: Column) -> DataFrame:
-        """Give each row what its slice inherits: a window over the ``summary`` of the group's other slices."""
-        if not self.has_cuts:
-            return self.sliced.withColumn(_CARRY, F.lit(None))
-        on = [*group, _SLICE]
-        summaries = self.sliced.where(F.col(_SLICE) != _UNCUT).groupBy(*on).agg(summary.alias(_CARRY))
-        return self.sliced.join(summaries.withColumn(_CARRY, across_slices), on, "left")
+    def with_running_sum(self, name: str, value: Column, within: Sequence[str] = ()) -> Self:
+        """Add the sum of non-null ``value`` up to this row, over the group's rows that equal it in ``within``."""
+        return self._with_window(
+            name,
+            within,
+            function=lambda rows: F.sum(value).over(rows.rowsBetween(Window.unboundedPreceding, 0)),
+            summary=F.sum(value),
+            carry=lambda slices: F.sum(_CARRY).over(slices) - F.col(_CARRY),
+            combine=lambda inside, _: inside + F.col(_CARRY),
+        )
+
+    def _with_neighbour(self, name: str, value: str, offset: int, at_edge: Column) -> Self:
+        return self._with_window(
+            name,
+            within=(),
+            function=lambda rows: F.lag(value, offset).over(rows),
+            summary=at_edge,
+            carry=lambda slices: F.lag(_CARRY, offset).over(slices),
+            combine=lambda inside, rows: F.nvl2(F.lag(_SLICE, offset).over(rows), inside, _CARRY),
+        )
+
+    def _with_window(
+        self,
+        name: str,
+        within: Sequence[str],
+        function: Callable[[WindowSpec], Column],
+        summary: Column,
+        carry: Callable[[WindowSpec], Column],
+        combine: Callable[[Column, WindowSpec], Column],
+    ) -> Self:
+        """Add the window ``function``.
+
+        Each slice is reduced to its ``summary``. A window over those gives what the slice inherits, its ``carry``,
+        and ``combine`` adds that to the function's value inside the slice.
+        """
+        group = [*self.groups.on, *within]
+        ordinary = self.groups.ordinary.withColumn(name, function(Window.partitionBy(*group).orderBy(*self.order)))
+        hot = self.groups.hot
+        if hot is not None:
+            summaries = hot.groupBy(*group, _SLICE).agg(summary.alias(_CARRY))
+            slice_id = F.struct(*group, _SLICE)
+            inherited = carry(Window.partitionBy(*group).orderBy(_SLICE))
+            carries = summaries.select(slice_id.alias("_slice_id"), inherited.alias(_CARRY))
+            in_slice = Window.partitionBy("_slice_id").orderBy(*self.order)
+            hot = hot.withColumn("_slice_id", slice_id).join(carries, "_slice_id")
+            hot = hot.withColumn(name, combine(function(in_slice), in_slice)).drop("_slice_id", _CARRY)
+        return replace(self, groups=replace(self.groups, ordinary=ordinary, hot=hot))

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from rollmatch.functions.aggregates import percent, total
 from rollmatch.functions.dates import hour_start
-from rollmatch.operators.frames import count_sides, filled, held_by, keep_last, pool, union_all
+from rollmatch.operators.frames import filled, held_by, keep_last, pool, union_all
 from rollmatch.operators.overlap import REPORT_COUNTS, ledger_of_jobs, with_change_rate
-from rollmatch.operators.profiles import json_profiles
+from rollmatch.operators.profiles import json_profiles, matched_posts
 from rollmatch.operators.skew import key_prefilter, lookup
 from rollmatch.schema import BOTH, FEED, FEED_FIELDS, FEED_ONLY, KEY, SIDES
 from rollmatch.sources.feed import page_records
@@ -101,8 +101,8 @@ class CurrentProfiles(PageStreamJob):
         with persisted(landed.distinct().subtract(earlier)) as new_posts:
             self.feed_posts.append(new_posts, commit)
             known = pool(union_all([earlier, new_posts]), near_batch(self.roster_posts), *self.POST)
-            touched = lookup(known, new_posts.select(KEY).distinct(), [KEY], "left_semi")
-            with persisted(count_sides(touched, *self.POST)) as posts:
+            with persisted(lookup(known, new_posts.select(KEY).distinct(), [KEY], "left_semi")) as touched:
+                posts = matched_posts(*(touched.where(F.col("side") == side) for side in SIDES))
                 self.output.upsert(json_profiles(posts), commit)
 
 

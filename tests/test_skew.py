@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rollmatch.operators import skew
+from rollmatch.operators.groups import Groups, with_group_totals
 from rollmatch.operators.timeline import Timeline
 from tests.helpers import bag, frame, plan_of
 
@@ -46,6 +47,13 @@ def test_outer_join_equals_a_plain_join(sides):
     assert bag(skew.full_outer_join(left, right, "k")) == bag(expected)
 
 
+@pytest.mark.parametrize("within", [[], ["odd"]])
+def test_group_totals_equal_a_plain_window(sides, within):
+    rows = sides[0].withColumn("odd", F.nullif(F.col("x") % 2, F.lit(0)))
+    found = Groups.of(rows, ["k"]).with_totals(within, total=F.sum("x")).rows()
+    assert bag(found) == bag(rows.withColumn("total", F.sum("x").over(Window.partitionBy("k", *within))))
+
+
 @pytest.fixture
 def many_partitions(spark):
     before = spark.conf.get("spark.sql.shuffle.partitions")
@@ -71,6 +79,7 @@ def test_key_on_a_third_of_the_rows_is_spread(spark):
     assert largest_share(rows.join(facts, "k")) > 0.33
     assert largest_share(skew.lookup(rows, facts, ["k"])) < 0.08
     assert largest_share(skew.full_outer_join(rows, facts, "k")) < 0.08
+    assert largest_share(with_group_totals(rows, ["k"], n=F.count("*")).where("n > 0")) < 0.1
 
 
 @pytest.mark.usefixtures("many_partitions")
@@ -96,10 +105,10 @@ def test_timeline_equals_plain_windows(spark):
     rows = frame(
         spark,
         "k string, t bigint, label string, kind string, n bigint",
-        [(key, t or None, pick.choice([None, "a", "b"]), pick.choice("xyz"), t % 7 - 3) for t, key in enumerate(keys)],
+        [(key, t or None, pick.choice([None, "a", "b"]), pick.choice([None, "x", "y"]), t % 7 - 3) for t, key in enumerate(keys)],
     )
-    timeline = Timeline.of(rows, "k", ["t"], skew.find_hot_keys(rows, ["k"]))
-    assert timeline.has_cuts
+    timeline = Timeline.of(Groups.of(rows, ["k"]), ["t"])
+    assert timeline.groups.hot is not None
     found = (
         timeline.with_previous("before", "label")
         .where(F.col("n") > 1)
