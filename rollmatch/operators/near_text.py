@@ -33,8 +33,8 @@ def near_pairs(left: DataFrame, right: DataFrame, text: str, within: Sequence[st
     ``left_text``, ``right_text`` and ``distance``.
     """
     if not within:
-        left, right = (rows.withColumn("_group", F.lit(0)) for rows in (left, right))
-        return near_pairs(left, right, text, ["_group"]).drop("_group")
+        left, right = (rows.withColumn("_everything", F.lit(0)) for rows in (left, right))
+        return near_pairs(left, right, text, ["_everything"]).drop("_everything")
     texts = union_all(
         rows.select(*within, F.col(text).alias("text"), F.lit(is_left).alias("is_left"))
         for rows, is_left in ((left, True), (right, False))
