@@ -1,71 +1,71 @@
 """Reconcile a JSON feed of people with a relational roster."""
 
 import argparse
+import inspect
 import json
 import logging
+import time
 from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollmatch.job import Source, reconcile
+from rollmatch.operators.profiles import PAIR_TOKENS, VALID_JSON
 from rollmatch.plans import find_jobs
 from rollmatch.sources.database import DEFAULT_FETCH_SIZE, Database, extract_table
 from rollmatch.sources.feed import land_feed
-from rollmatch.sources.profile_table import load_records
+from rollmatch.sources.profile_csv import ProfileExport
+from rollmatch.sources.profile_table import ProfileTable
 from rollmatch.sources.single_response import ingest_response
 from rollmatch.sources.tables import Table
 
+_CONNECTION_HELP = "JSON file with the JDBC url and properties such as user and password"
+
+log = logging.getLogger("rollmatch")
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A failure is raised, so that the process ends with an error that a scheduler can see."""
     args = _parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("rollmatch").setLevel(args.log_level)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s", filename=args.log_file)
+    log.setLevel(args.log_level)
+    started = time.monotonic()
     args.command(args)
+    log.info("Finished in %.1f s", time.monotonic() - started)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rollmatch", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default the one that spark-submit was given")
     parser.add_argument("--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"])
+    parser.add_argument("--log-file", help="append the log to this file instead of printing it")
     commands = parser.add_subparsers(required=True)
-    connection_help = "JSON file with the JDBC url and properties such as user and password"
+    _define_reconcile(commands.add_parser("reconcile", help="match both sources, report, and export the profiles"))
+    _define_load(commands.add_parser("load", help="load exported profiles into the relational profile table"))
+    _define_run(commands.add_parser("run", help="run a ready-made job over a folder of input tables"))
+    _define_jobs(commands.add_parser("jobs", help="list the ready-made jobs, or describe one"))
+    return parser
 
-    whole = commands.add_parser("reconcile", help="match both sources, report their overlap and export the profiles")
-    whole.set_defaults(command=_reconcile)
-    feed = whole.add_mutually_exclusive_group()
+
+def _define_reconcile(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(command=_reconcile)
+    feed = parser.add_mutually_exclusive_group()
     feed.add_argument("--feed-pages", metavar="PATH", help="Parquet table of landed responses")
     feed.add_argument("--feed-response", metavar="PATH", help="one JSON response, of any size")
-    roster = whole.add_mutually_exclusive_group()
+    roster = parser.add_mutually_exclusive_group()
     roster.add_argument("--roster", metavar="PATH", help="Parquet table of the roster")
-    roster.add_argument("--connection", metavar="FILE", type=Path, help=connection_help)
-    whole.add_argument("--table", default="roster", help="the roster's table in the database")
-    whole.add_argument("--split-by", default="row_id", help="integer column that divides the table among readers")
-    whole.add_argument("--readers", type=int, default=8, help="parallel database connections")
-    whole.add_argument("--fetch-size", type=int, default=DEFAULT_FETCH_SIZE, help="rows per request to the database")
-    whole.add_argument("--output", required=True, help="folder for the report, the profile CSV and the snapshots")
-    whole.add_argument("--cache", action="store_true", help="use the sources' snapshots, and save missing ones")
-    whole.add_argument("--refresh", action="store_true", help="with --cache, save the snapshots anew")
-    whole.add_argument("--limit", type=int, default=0, help="take only this many rows of each source; 0 for all")
-    whole.add_argument("--single-file", action="store_true", help="write the CSV as one file")
-    whole.add_argument("--valid-json", action="store_true", help="escape the profiles, and list each row's post once")
-
-    load = commands.add_parser("load", help="load exported CSV records into the relational profile table")
-    load.set_defaults(command=_load)
-    load.add_argument("records", help="Parquet table of record_id and csv_text")
-    load.add_argument("--connection", metavar="FILE", type=Path, required=True, help=connection_help)
-    load.add_argument("--table", default="profiles")
-    load.add_argument("--quarantine", required=True, help="folder for the rejected records")
-
-    run = commands.add_parser("run", help="run a ready-made job over a folder of input tables")
-    run.set_defaults(command=_run)
-    run.add_argument("job", choices=sorted(find_jobs()), metavar="job")
-    run.add_argument("data_dir")
-    run.add_argument("--output", help="new Parquet folder for the result; without it, the first rows are shown")
-
-    commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(command=_list_jobs)
-    return parser
+    roster.add_argument("--connection", metavar="FILE", type=Path, help=_CONNECTION_HELP)
+    parser.add_argument("--table", default="roster", help="the roster's table in the database")
+    parser.add_argument("--split-by", default="row_id", help="integer or hash column that divides it among readers")
+    parser.add_argument("--readers", type=int, default=8, help="parallel database connections")
+    parser.add_argument("--fetch-size", type=int, default=DEFAULT_FETCH_SIZE, help="rows per request to the database")
+    parser.add_argument("--output", required=True, help="folder for the report, the profile CSV and the snapshots")
+    parser.add_argument("--cache", action="store_true", help="use the sources' snapshots, and save missing ones")
+    parser.add_argument("--refresh", action="store_true", help="with --cache, save the snapshots anew")
+    parser.add_argument("--limit", type=int, default=0, help="take only this many rows of each source; 0 for all")
+    parser.add_argument("--single-file", action="store_true", help="write the CSV as one file")
+    parser.add_argument("--valid-json", action="store_true", help="escape the profiles, and list each row's post once")
 
 
 def _reconcile(args: argparse.Namespace) -> None:
@@ -91,15 +91,40 @@ def _reconcile(args: argparse.Namespace) -> None:
         limit=args.limit,
         refresh=args.refresh,
         single_file=args.single_file,
-        valid_json=args.valid_json,
+        style=VALID_JSON if args.valid_json else PAIR_TOKENS,
     )
     result.report.show()
+    print(f"Profiles: {result.export.folder()}")
+
+
+def _define_load(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(command=_load)
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--export", metavar="FOLDER", help="the output folder of a reconciliation")
+    source.add_argument("--records", metavar="PATH", help="Parquet table of record_id and csv_text")
+    parser.add_argument("--delivery", default="", help="with --records, a name that sets their ids apart from others")
+    parser.add_argument("--connection", metavar="FILE", type=Path, required=True, help=_CONNECTION_HELP)
+    parser.add_argument("--table", default="profiles", help="the table to load; it is created if it is missing")
+    parser.add_argument("--writers", type=int, default=8, help="parallel database connections")
+    parser.add_argument("--quarantine", required=True, help="folder for the rejected records")
 
 
 def _load(args: argparse.Namespace) -> None:
     spark = _session(args)
-    records, quarantine = spark.read.parquet(args.records), Table(spark, args.quarantine)
-    load_records(records, _database(spark, args.connection), args.table, quarantine)
+    table = ProfileTable(_database(spark, args.connection), args.table, args.writers)
+    quarantine = Table(spark, args.quarantine)
+    if args.export:
+        table.load_export(ProfileExport(spark, args.export), quarantine)
+    else:
+        table.load_records(spark.read.parquet(args.records), quarantine, args.delivery)
+    log.info("Rejected records: %d", quarantine.read().count())
+
+
+def _define_run(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(command=_run)
+    parser.add_argument("job", choices=sorted(find_jobs()), metavar="job", help="a name from the list of jobs")
+    parser.add_argument("data_dir", help="folder with the input tables, each as <name>.parquet")
+    parser.add_argument("--output", help="new Parquet folder for the result; without it, the first rows are shown")
 
 
 def _run(args: argparse.Namespace) -> None:
@@ -110,9 +135,17 @@ def _run(args: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
-def _list_jobs(_: argparse.Namespace) -> None:
+def _define_jobs(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(command=_describe_jobs)
+    parser.add_argument("job", nargs="?", choices=sorted(find_jobs()), metavar="job", help="the job to describe")
+
+
+def _describe_jobs(args: argparse.Namespace) -> None:
+    if args.job:
+        print(inspect.getdoc(find_jobs()[args.job]))
+        return
     for name, job in sorted(find_jobs().items()):
-        print(f"{name}: {job.__doc__.splitlines()[0]}")
+        print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
 
 
 def _session(args: argparse.Namespace) -> SparkSession:

@@ -26,7 +26,9 @@ def words_only(text: Column | str) -> Column:
 
 def plain_words(text: Column | str) -> Column:
     """Like :func:`words_only`, but without accents, whether composed or decomposed."""
-    return F.translate(words_only(F.regexp_replace(text, r"\p{Mn}+", "")), _LATIN_LETTERS, _LATIN_BASES)
+    unaccented = F.translate(words_only(F.regexp_replace(text, r"\p{Mn}+", "")), _LATIN_LETTERS, _LATIN_BASES)
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, words_only(text)).otherwise(unaccented)
 
 
 def without_legal_form(words: Column) -> Column:

@@ -7,19 +7,22 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from rollmatch.operators.frames import count_sides, pair_count, pool, side_totals, with_prefix
-from rollmatch.operators.groups import Groups, is_matched, key_groups
+from rollmatch.frames import with_prefix
 from rollmatch.operators.overlap import ledger_of_jobs, overlap_report, shares_job, unmatched_ledger
-from rollmatch.operators.profiles import KEY_TOTALS, json_profiles, pair_profiles
+from rollmatch.operators.profiles import PAIR_TOKENS, Style, profiles_of_posts
+from rollmatch.operators.tallies import KEY_TOTALS, count_sides, is_matched, key_groups, pair_count, pool, side_totals
 from rollmatch.schema import FEED_PREFIX, KEY, PERSON_FIELDS
-from rollmatch.sources.profile_csv import read_profiles, write_profiles
+from rollmatch.sources.profile_csv import ProfileExport
 from rollmatch.sources.snapshots import snapshot
 from rollmatch.sources.tables import Table
-from rollmatch.workspace import materialize
+from rollmatch.workspace import materialize, run_together
 
 PREVIEW_ROWS = 20
 PREVIEW_WIDTH = 200
 
+MAX_ORDINARY_PAIRS = 10_000
+"""A key with more pairs than this is large: its profile is built by many tasks, not gathered in one."""
+
 log = logging.getLogger(__name__)
 
 
@@ -49,13 +52,18 @@ class Source:
 
 @dataclass(frozen=True)
 class Reconciliation:
-    """What a run leaves: the stored one-row report, the profiles as exported, and short previews for display."""
+    """What a run leaves: the stored one-row report, the export of the profiles, and short previews for display."""
 
     report: DataFrame
-    profiles: DataFrame
+    export: ProfileExport
     same_job_preview: list[Row]
     profile_preview: list[Row]
 
+    @property
+    def profiles(self) -> DataFrame:
+        """The profiles as read back from the CSV."""
+        return self.export.read()
+
 
 def reconcile(
     spark: SparkSession,
@@ -67,36 +75,52 @@ def reconcile(
     limit: int = 0,
     refresh: bool = False,
     single_file: bool = False,
-    valid_json: bool = False,
+    style: Style = PAIR_TOKENS,
 ) -> Reconciliation:
     """Match the sources on their key, and replace the report and the profile CSV under ``output``.
 
-    ``cache`` reads the sources' snapshots and saves those that are missing; ``refresh`` saves them anew. Profiles
-    hold one unescaped token per pair of rows, or with ``valid_json`` one escaped object per row.
+    :param cache: read the sources' snapshots, and save those that are missing
+    :param limit: match only this many rows of each source; 0 for all
+    :param refresh: with ``cache``, save the snapshots anew
+    :param single_file: write the CSV as one file instead of one per task
+    :param style: how posts are written in the profiles
     """
-    feed_rows, roster_rows = (source.open(spark, cache, limit, refresh) for source in (feed, roster))
+    feed_rows, roster_rows = run_together(
+        spark, lambda: feed.open(spark, cache, limit, refresh), lambda: roster.open(spark, cache, limit, refresh)
+    )
+    tally = _tally_posts(feed_rows, roster_rows)
+    matched, unmatched = tally.where(is_matched()), tally.where(~is_matched())
+    is_large = F.col("feed_total").cast("double") * F.col("roster_total") > MAX_ORDINARY_PAIRS
+    ordinary, large = matched.where(~is_large), matched.where(is_large)
+    jobs = _tally_jobs(ordinary.repartition(KEY)), _tally_jobs(large)
+    export = ProfileExport(spark, output)
+
+    def store_report() -> DataFrame:
+        ledger = ledger_of_jobs(jobs[0]).union(ledger_of_jobs(jobs[1])).union(unmatched_ledger(unmatched))
+        return Table(spark, f"{output}/report").replace(overlap_report(ledger)).read()
+
+    def export_profiles() -> list[Row]:
+        export.replace(profiles_of_posts(ordinary, large, style), single_file)
+        return _preview(export.read())
+
+    def preview_same_jobs() -> list[Row]:
+        return _preview(_some_same_job_pairs(feed_rows, roster_rows, jobs[0].union(jobs[1])))
+
+    report, profile_preview, same_job_preview = run_together(spark, store_report, export_profiles, preview_same_jobs)
+    result = Reconciliation(report, export, same_job_preview, profile_preview)
+    _log_outcome(result)
+    return result
 
-    # The sources' rows are shuffled once. Everything else comes from this tally, where an unmatched key is one row.
-    keys = key_groups(pool(feed_rows, roster_rows, KEY, "job", "company"))
+
+def _tally_posts(feed: DataFrame, roster: DataFrame) -> DataFrame:
+    """The run's only shuffle of the sources: a stored tally by job and company, where an unmatched key is one row."""
+    keys = key_groups(pool(feed, roster, KEY, "job", "company"))
     post = [F.when(is_matched(), F.col(name)).alias(name) for name in ("job", "company")]
-    tally = materialize(keys.map(lambda rows: count_sides(rows, KEY, *KEY_TOTALS, *post)).rows())
-    matched = tally.where(is_matched())
-
-    jobs = matched.groupBy(KEY, "job").agg(*side_totals())
-    ledger = ledger_of_jobs(jobs).unionByName(unmatched_ledger(tally.where(~is_matched())))
-    report = Table(spark, f"{output}/report").replace(overlap_report(ledger)).read()
-
-    posts = Groups.of(matched, [KEY], keys.hot_keys)
-    write_profiles(json_profiles(posts) if valid_json else pair_profiles(posts), output, single_file)
-    profiles = read_profiles(spark, output)
-
-    same_job_pairs = _some_same_job_pairs(feed_rows, roster_rows, jobs)
-    result = Reconciliation(report, profiles, _preview(same_job_pairs), _preview(profiles))
-    if log.isEnabledFor(logging.INFO):
-        log.info("Report: %s", report.first().asDict())
-        log.info("Pairs with the same job:\n%s", "\n".join(map(str, result.same_job_preview)))
-        log.info("Profiles:\n%s", "\n".join(map(str, result.profile_preview)))
-    return result
+    return materialize(keys.map(lambda rows: count_sides(rows, KEY, *KEY_TOTALS, *post)).rows())
+
+
+def _tally_jobs(posts: DataFrame) -> DataFrame:
+    return posts.groupBy(KEY, "job").agg(*side_totals())
 
 
 def _some_same_job_pairs(feed: DataFrame, roster: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -104,10 +128,13 @@ def _some_same_job_pairs(feed: DataFrame, roster: DataFrame, jobs: DataFrame) ->
     chosen, n_pairs = [], 0
     for shared in jobs.where(shares_job()).orderBy(pair_count(), KEY, "job").take(PREVIEW_ROWS):
         if n_pairs < PREVIEW_ROWS:
-            chosen.append(F.lit([shared[KEY], shared.job]))
+            chosen.append(shared)
             n_pairs += shared.feed_rows * shared.roster_rows
+    is_chosen = F.col(KEY).isin([row[KEY] for row in chosen]) & F.array(KEY, "job").isin(
+        [F.lit([row[KEY], row.job]) for row in chosen]
+    )
     # Only the last chosen job can have many rows, and this many of them still fill the preview.
-    feed, roster = (rows.where(F.array(KEY, "job").isin(chosen)).limit(2 * PREVIEW_ROWS) for rows in (feed, roster))
+    feed, roster = (rows.where(is_chosen).limit(2 * PREVIEW_ROWS) for rows in (feed, roster))
     same = [F.col(name) == F.col(FEED_PREFIX + name) for name in (KEY, "job")]
     return roster.join(with_prefix(feed, FEED_PREFIX), same)
 
@@ -115,3 +142,11 @@ def _some_same_job_pairs(feed: DataFrame, roster: DataFrame, jobs: DataFrame) ->
 def _preview(rows: DataFrame) -> list[Row]:
     """The first rows with long cells shortened, as ``show()`` would print them."""
     return rows.select(*(F.left(name, F.lit(PREVIEW_WIDTH)).alias(name) for name in rows.columns)).take(PREVIEW_ROWS)
+
+
+def _log_outcome(result: Reconciliation) -> None:
+    if not log.isEnabledFor(logging.INFO):
+        return
+    log.info("Report: %s", result.report.first().asDict())
+    log.info("Pairs with the same job:\n%s", "\n".join(map(str, result.same_job_preview)))
+    log.info("Profiles, exported to %s:\n%s", result.export.folder(), "\n".join(map(str, result.profile_preview)))

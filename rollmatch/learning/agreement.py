@@ -9,11 +9,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollmatch.frames import literal_rows, with_prefix
 from rollmatch.operators.comparison import shared_attributes
-from rollmatch.operators.frames import count_sides, literal_rows, with_prefix
-from rollmatch.operators.groups import is_matched, key_groups
-from rollmatch.operators.skew import join_pairs
+from rollmatch.operators.tallies import count_sides, is_matched, key_groups
 from rollmatch.schema import FEED_PREFIX, KEY, SHARED_ATTRIBUTES, SIDES
+from rollmatch.skew.joins import join_pairs
 from rollmatch.workspace import materialize
 
 FEW_ROWS = 16

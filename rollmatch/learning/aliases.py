@@ -9,13 +9,15 @@ kind gives the kind's prior chance, without labels, and each proposal's own peop
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollmatch.frames import filled, keep_last, union_all, with_prefix
 from rollmatch.functions.aggregates import commonest, total
 from rollmatch.functions.text import plain_words, without_legal_form
-from rollmatch.operators.frames import count_sides, filled, keep_last, pool, side_totals, union_all, with_prefix
 from rollmatch.operators.graph import connected_components
 from rollmatch.operators.near_text import near_pairs
-from rollmatch.operators.skew import find_hot_keys, lookup
+from rollmatch.operators.tallies import count_sides, pool, side_totals
 from rollmatch.schema import KEY, SIDES
+from rollmatch.skew.hot_keys import find_hot_keys
+from rollmatch.skew.joins import lookup
 from rollmatch.workspace import materialize
 
 MIN_CONFIDENCE = 0.5
@@ -88,7 +90,7 @@ def _flows(rows: DataFrame) -> DataFrame:
 
 def _proposals(names: DataFrame, flows: DataFrame) -> DataFrame:
     """Each ``name`` with the commoner ``other_name``s that it might stand for, the ``reason``, and their figures."""
-    near = near_pairs(names, names.where(F.col("n_rows") > 1), "name").toDF("name", "other_name", "distance")
+    near = near_pairs(names, "name", F.lit(True), F.col("n_rows") > 1).toDF("name", "other_name", "distance")
     moved = flows.where(F.col("shared_people") >= RENAME_MIN_PEOPLE).select("name", "other_name")
     reasons = {"misspelled": near, "shortened": _shortenings(names), "renamed": moved}
     pairs = materialize(union_all(rows.withColumn("reason", F.lit(reason)) for reason, rows in reasons.items()))

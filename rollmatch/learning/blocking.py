@@ -4,6 +4,8 @@ Records that agree in all traits of some rule form a *block*. A roster row meets
 blocks. In a crowded block most of those meetings would be alike, so there it meets, for every set of further
 traits, records that share exactly those values with it. Whichever record of the block agrees with the row in the
 most traits, one that agrees in at least the same traits is among the candidates.
+
+Only numbers are shuffled here: each record's id, and hashes of its key and traits.
 """
 
 from collections.abc import Iterator, Sequence
@@ -12,10 +14,10 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollmatch.frames import filled, union_all
 from rollmatch.learning.person_features import TRAITS
-from rollmatch.operators.frames import filled, union_all
-from rollmatch.operators.skew import lookup
-from rollmatch.schema import FEED, ROSTER
+from rollmatch.schema import FEED, KEY, ROSTER, SIDES
+from rollmatch.skew.joins import lookup
 from rollmatch.workspace import materialize
 
 RULES = (
@@ -32,48 +34,48 @@ CROWDED_ABOVE = 16
 
 
 def candidate_pairs(feed: DataFrame, roster: DataFrame) -> DataFrame:
-    """Pairs of ``feed`` (``feed_id``, ``feed_key``, traits) and ``roster`` rows; a pair may come once per rule."""
-    feed_blocks, roster_blocks = _in_blocks(feed, FEED), _in_blocks(roster, ROSTER)
-    crowded = materialize(feed_blocks.groupBy("block").count().where(F.col("count") > CROWDED_ABOVE))
+    """The distinct pairs of a ``record_id`` and a ``row_id`` that share a block, but not a key.
+
+    Both inputs have their id, the key, and the struct of :func:`rollmatch.learning.person_features.with_traits`.
+    """
+    records, rows = _in_blocks(feed, FEED, "record_id"), _in_blocks(roster, ROSTER, "row_id")
+    crowded = materialize(records.groupBy("block").count().where(F.col("count") > CROWDED_ABOVE))
     if not crowded.isEmpty():
-        feed_blocks = _refine(lookup(feed_blocks, crowded, ["block"], "left"), FEED)
-        roster_blocks = _refine(lookup(roster_blocks, crowded, ["block"], "left"), ROSTER).drop("count")
-        delegates = _two_keys_per_block(filled(feed_blocks, "count"))
-        feed_blocks = union_all([feed_blocks.where(F.isnull("count")).drop("count"), delegates])
+        records, rows = (_refine(lookup(blocks, crowded, ["block"], "left")) for blocks in (records, rows))
+        records = union_all([records.where(F.isnull("count")), _two_keys_per_block(filled(records, "count"))])
     # Spark does not know that blocks multiply the rows, and might broadcast them.
-    return lookup(roster_blocks, feed_blocks.drop("rule").hint("merge"), ["block"]).drop("block", "rule")
+    records = records.select("block", "record_id", "feed_key").hint("merge")
+    pairs = lookup(rows.select("block", "row_id", "roster_key"), records, ["block"])
+    return pairs.where(F.col("feed_key") != F.col("roster_key")).select("record_id", "row_id").distinct()
+
 
+def _in_blocks(rows: DataFrame, side: str, id_column: str) -> DataFrame:
+    """One row for each record and each ``rule`` whose traits it has, with the ``block``."""
 
-def _in_blocks(rows: DataFrame, side: str) -> DataFrame:
     def block(number: int, traits: Sequence[str]) -> Column:
-        values = [F.col(side)[trait] for trait in traits]
-        return F.when(F.least(*map(F.isnotnull, values)), F.xxhash64(F.lit(number), *values))
+        return F.when(F.least(*map(F.isnotnull, traits)), F.xxhash64(F.lit(number), *traits))
 
+    # A null key equals none, so its stand-in differs between the sides.
+    key = F.when(F.isnull(KEY), SIDES.index(side)).otherwise(F.xxhash64(KEY)).alias(f"{side}_key")
+    traits = (F.when(F.isnotnull(f"{side}.{name}"), F.xxhash64(f"{side}.{name}")).alias(name) for name in TRAITS)
     blocks = F.array(*(block(number, traits) for number, traits in enumerate(RULES)))
-    return filled(rows.select("*", F.posexplode(blocks).alias("rule", "block")), "block")
+    return filled(rows.select(id_column, key, *traits).select("*", F.posexplode(blocks).alias("rule", "block")), "block")
 
 
-def _refine(blocks: DataFrame, side: str) -> DataFrame:
+def _refine(blocks: DataFrame) -> DataFrame:
     """Put each row of a crowded block, which has a ``count``, into one finer block per set of further traits."""
-
-    def finer_blocks(rule: Sequence[str]) -> Column:
-        return F.array(
-            *(
-                F.xxhash64("block", F.lit(number), *(f"{side}.{trait}" for trait in further))
-                for number, further in enumerate(_subsets([trait for trait in TRAITS if trait not in rule]))
-            )
-        )
-
     choices = F.when(F.isnull("count"), F.array("block"))
     for number, rule in enumerate(RULES):
-        choices = choices.when(F.col("rule") == number, finer_blocks(rule))
+        further = _subsets([trait for trait in TRAITS if trait not in rule])
+        finer = (F.xxhash64("block", F.lit(place), *traits) for place, traits in enumerate(further))
+        choices = choices.when(F.col("rule") == number, F.array(*finer))
     return blocks.withColumn("block", F.explode(choices))
 
 
-def _two_keys_per_block(feed_blocks: DataFrame) -> DataFrame:
+def _two_keys_per_block(records: DataFrame) -> DataFrame:
     """The records with the block's lowest and highest key, so that one of them has another key than any roster row."""
-    record = F.struct("feed_key", "feed_id", FEED)
-    ends = feed_blocks.groupBy("block").agg(F.array_distinct(F.array(F.min(record), F.max(record))).alias("records"))
+    record = F.struct("feed_key", "record_id")
+    ends = records.groupBy("block").agg(F.array_distinct(F.array(F.min(record), F.max(record))).alias("records"))
     return ends.select("block", F.inline("records"))
 
 

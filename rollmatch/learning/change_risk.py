@@ -4,13 +4,14 @@ from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollmatch.frames import filled
 from rollmatch.functions.dates import lenient_birthdate
 from rollmatch.functions.text import plain_words
 from rollmatch.learning.classifier import Classifier, report_quality
-from rollmatch.operators.frames import filled, held_by
 from rollmatch.operators.overlap import job_outcomes
-from rollmatch.operators.skew import lookup
+from rollmatch.operators.tallies import held_by
 from rollmatch.schema import FEED, KEY
+from rollmatch.skew.joins import lookup
 from rollmatch.sources.tables import Table
 from rollmatch.workspace import materialize
 

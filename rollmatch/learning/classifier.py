@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from rollmatch.operators.frames import filled, literal_rows
+from rollmatch.frames import filled, literal_rows
 from rollmatch.sources.tables import Table
 from rollmatch.workspace import persisted
 

@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollmatch.frames import filled, keep_last
 from rollmatch.learning.blocking import candidate_pairs
 from rollmatch.learning.classifier import Classifier, report_quality
 from rollmatch.learning.person_features import with_pair_features, with_traits
-from rollmatch.operators.frames import filled, keep_last
-from rollmatch.operators.skew import find_hot_keys, lookup
 from rollmatch.schema import FEED, KEY, ROSTER, SHARED_ATTRIBUTES
+from rollmatch.skew.hot_keys import find_hot_keys
+from rollmatch.skew.joins import key_prefilter, lookup
 from rollmatch.sources.tables import Table
 from rollmatch.workspace import materialize
 
@@ -38,21 +39,24 @@ def propose_links(reviews: DataFrame, feed: DataFrame, roster: DataFrame, folder
 
 def best_links(matcher: Classifier, feed: DataFrame, roster: DataFrame) -> DataFrame:
     """For each roster row, the likeliest feed record that its key does not reach, if it is likely enough."""
-    records = with_traits(filled(feed, "id"), FEED, F.col("id").alias("feed_id"), F.col(KEY).alias("feed_key"))
-    pairs = candidate_pairs(materialize(records), materialize(with_traits(roster, ROSTER, "row_id", KEY)))
-    unmatched = pairs.where(F.coalesce(F.col(KEY) != F.col("feed_key"), F.lit(True)))
-    scored = matcher.score(with_pair_features(unmatched), "score").select("row_id", "feed_id", "score")
+    records = with_traits(filled(feed, "id"), FEED, F.col("id").alias("feed_id"), KEY).distinct()
+    records = materialize(records.withColumn("record_id", F.xxhash64("feed_id", KEY, FEED)))
+    rows = materialize(with_traits(roster, ROSTER, "row_id", KEY))
+    candidates = materialize(candidate_pairs(records, rows))
+    pairs = lookup(candidates, records.drop(KEY), ["record_id"]).join(rows.drop(KEY), "row_id")
+    scored = matcher.score(with_pair_features(pairs), "score").select("row_id", "feed_id", "score")
     return keep_last(scored, ["row_id"], ["score", "feed_id"]).where(F.col("score") >= LINK_THRESHOLD)
 
 
 def _examples(reviews: DataFrame, feed: DataFrame, roster: DataFrame) -> DataFrame:
     """The reviews whose two records exist, with ``features``. Of feed rows that share an id, a fixed one is used."""
-    reviewed = lookup(feed.withColumnRenamed("id", "feed_id"), reviews.select("feed_id").distinct(), ["feed_id"])
-    records = keep_last(reviewed.select("feed_id", *SHARED_ATTRIBUTES), ["feed_id"], SHARED_ATTRIBUTES)
+    records = feed.select(F.col("id").alias("feed_id"), *SHARED_ATTRIBUTES)
+    records = keep_last(key_prefilter(reviews, "feed_id")(records), ["feed_id"], SHARED_ATTRIBUTES)
+    rows = key_prefilter(reviews, "row_id")(roster.select("row_id", *SHARED_ATTRIBUTES))
     pairs = lookup(reviews, with_traits(records, FEED, "feed_id"), ["feed_id"])
-    pairs = lookup(pairs, roster.select("row_id", *SHARED_ATTRIBUTES), ["row_id"], hot=find_hot_keys(reviews, ["row_id"]))
-    kept = ("review_id", is_held_out().alias("held_out"), F.col("same_person").alias("label"), FEED)
-    return materialize(with_pair_features(with_traits(pairs, ROSTER, *kept)))
+    pairs = lookup(pairs, with_traits(rows, ROSTER, "row_id"), ["row_id"], hot=find_hot_keys(reviews, ["row_id"]))
+    examples = with_pair_features(pairs).withColumns({"held_out": is_held_out(), "label": F.col("same_person")})
+    return materialize(examples.select("review_id", "held_out", "label", "features"))
 
 
 def _train(examples: DataFrame, folder: str) -> Classifier:

@@ -8,14 +8,15 @@ Titles that end up with the same words are one occupation.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollmatch.frames import filled
 from rollmatch.functions.aggregates import commonest, percent
 from rollmatch.functions.text import null_if_empty, plain_words
-from rollmatch.operators.frames import filled, held_by, held_by_both, pool, side_totals
-from rollmatch.operators.groups import matched_tally, with_group_totals
 from rollmatch.operators.near_text import near_pairs
 from rollmatch.operators.overlap import different_job_percent
-from rollmatch.operators.skew import lookup
+from rollmatch.operators.tallies import held_by, held_by_both, matched_tally, pool, side_totals
 from rollmatch.schema import FEED, KEY
+from rollmatch.skew.groups import with_group_totals
+from rollmatch.skew.joins import lookup
 from rollmatch.workspace import materialize
 
 MISSPELLING_RATIO = 10
@@ -76,7 +77,7 @@ def change_rate_by_occupation(feed: DataFrame, roster: DataFrame, occupations: D
 def _misspellings(uses: DataFrame) -> DataFrame:
     """Rare words with the ``replacement`` they are a slip of: one edit from four letters on, two from five."""
     vocabulary = materialize(uses.groupBy("word").agg(F.sum("n_rows").alias("n_rows")))
-    near = near_pairs(vocabulary, vocabulary.where(F.col("n_rows") >= MISSPELLING_RATIO), "word")
+    near = near_pairs(vocabulary, "word", F.lit(True), F.col("n_rows") >= MISSPELLING_RATIO)
     slips = near.toDF("word", "replacement", "distance").where(F.length("replacement") >= F.col("distance") + 3)
     return (
         slips.join(vocabulary, "word")

@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames, independent of where the data is kept."""
+"""The steps of a reconciliation as functions over DataFrames.
+
+A function that takes both sources takes the feed first. None of them knows a path: the few that maintain a stored
+table are handed that table.
+"""

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollmatch.frames import filled, union_all
 from rollmatch.functions.dates import calendar_date
-from rollmatch.operators.frames import filled, held_by, held_by_both, pool, tally, union_all
 from rollmatch.operators.graph import page_rank
-from rollmatch.operators.groups import Groups, matched_tally, with_group_totals
 from rollmatch.operators.overlap import different_job_percent
-from rollmatch.operators.skew import join_pairs
+from rollmatch.operators.tallies import held_by, held_by_both, matched_tally, pool, tally
 from rollmatch.schema import FEED, KEY, ROSTER, SIDES, STAND_IN_BIRTHDATE
+from rollmatch.skew.groups import Groups, with_group_totals
+from rollmatch.skew.joins import join_pairs
 from rollmatch.workspace import materialize
 
 ALL = "all"
@@ -96,13 +97,15 @@ def _known_values(feed: DataFrame, roster: DataFrame, column: str) -> DataFrame:
 
 
 def _mark_matches(rows: DataFrame, other: DataFrame) -> Groups:
-    """Flag the keyed rows whose key ``other`` holds (``matched``) and holds with the same job (``same_job``)."""
+    """Flag the distinct keyed rows whose key ``other`` holds (``matched``) and holds with their job (``same_job``)."""
     is_other = F.isnotnull("is_other")
     pooled = filled(union_all([rows, other.select(KEY, "job", F.lit(True).alias("is_other"))]), KEY)
     return (
         Groups.of(pooled, [KEY])
-        .with_totals(matched=F.bool_or(is_other))
+        .map_ordinary(lambda ordinary: ordinary.repartition(KEY))
+        .map_hot(lambda hot: materialize(hot.distinct()))
         .with_totals(within=["job"], same_job=F.bool_or(is_other & F.isnotnull("job")))
+        .with_totals(matched=F.bool_or(is_other))
         .where(~is_other)
     )
 

@@ -3,24 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollmatch.frames import filled, keep_last, literal_rows, union_all
 from rollmatch.functions.aggregates import nulls_last, percent, total
 from rollmatch.functions.keys import presence
 from rollmatch.functions.text import clean_text, null_if_empty
-from rollmatch.operators.frames import (
+from rollmatch.operators.near_text import near_pairs
+from rollmatch.operators.tallies import (
     count_sides,
-    filled,
     held_by,
     held_by_both,
-    keep_last,
-    literal_rows,
+    is_matched,
+    key_groups,
+    matched_tally,
     pair_count,
     pool,
     side_totals,
     tally,
-    union_all,
 )
-from rollmatch.operators.groups import is_matched, key_groups, matched_tally
-from rollmatch.operators.near_text import near_pairs
 from rollmatch.schema import FEED, KEY, ROSTER, SHARED_ATTRIBUTES, SIDES
 from rollmatch.workspace import materialize
 
@@ -73,8 +72,8 @@ def job_difference_verdicts(feed: DataFrame, roster: DataFrame) -> DataFrame:
         return jobs.groupBy(KEY, title).agg(*side_totals(), F.bool_or(held_by_both()).alias("identical"))
 
     titles = materialize(matched_tally(pool(feed, roster, KEY, "job"), "job").map(by_cleaned_title).rows())
-    feed_titles, roster_titles = (filled(titles, "title").where(held_by(side)) for side in SIDES)
-    typos = near_pairs(feed_titles, roster_titles, "title", within=[KEY]).select(KEY, F.lit(True).alias("typo"))
+    near = near_pairs(filled(titles, "title"), "title", held_by(FEED), held_by(ROSTER), within=[KEY])
+    typos = near.select(KEY, F.lit(True).alias("typo"))
     titled = F.isnotnull("title")
     verdict = (
         F.when(~F.bool_or(titled & held_by(FEED)) | ~F.bool_or(titled & held_by(ROSTER)), "unknown")

@@ -1,16 +1,23 @@
 """Iterative graph algorithms on an edge table with the columns ``src`` and ``dst``.
 
-Every iteration is written to the shared folder, so plans stay short and a lost executor costs one iteration at most.
+Their state is regularly written to the shared folder, so plans stay short and a lost executor costs little.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollmatch.frames import union_all
 from rollmatch.functions.aggregates import total
-from rollmatch.operators.frames import union_all
-from rollmatch.operators.skew import find_hot_keys, lookup
+from rollmatch.skew.groups import with_group_totals
+from rollmatch.skew.hot_keys import find_hot_keys
+from rollmatch.skew.joins import lookup
 from rollmatch.workspace import materialize
 
+ITERATIONS_PER_WRITE = 5
+"""PageRank iterations that run as one query, and so share one shuffle of the edges."""
+
+_EVERY_NODE = -1
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of an undirected graph a ``component``, named after one of its nodes.
@@ -22,16 +29,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges = materialize(_simple_edges(edges))
     while not edges.isEmpty():
-        ends = edges.select(F.explode(F.array("src", "dst")).alias("node"), "src", "dst")
-        src, dst = (
-            F.struct(F.xxhash64(F.lit(len(merges)), end).alias("rank"), F.col(end).alias("node"))
-            for end in ("src", "dst")
-        )
-        leaders = materialize(ends.groupBy("node").agg(F.min(F.least(src, dst))["node"].alias("component")))
+        ends = edges.withColumn("node", F.explode(F.array("src", "dst")))
+        lowest = F.min(F.least(_ranked("src", seed=len(merges)), _ranked("dst", seed=len(merges))))
+        leaders = materialize(ends.groupBy("node").agg(lowest["node"].alias("component")))
         merges.append(leaders)
-        for end, hot in [(end, find_hot_keys(edges, [end])) for end in ("src", "dst")]:
-            edges = lookup(edges, leaders.toDF(end, f"new_{end}"), [end], hot=hot)
-        edges = materialize(_simple_edges(edges.select("new_src", "new_dst").toDF("src", "dst")))
+        edges = materialize(_simple_edges(_rename_ends(edges, leaders)))
 
     components = merges.pop() if merges else edges.toDF("node", "component")
     for leaders in reversed(merges):
@@ -41,31 +43,63 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
-    """Weighted PageRank from a uniform start: each ``node`` with its ``score``, ``weight_in`` and ``weight_out``.
+    """PageRank by edge ``weight`` from a uniform start: each ``node``, its ``score``, ``weight_in`` and ``weight_out``.
 
     A node without outgoing edges passes its score evenly to all nodes, so the scores add up to 1.
     """
     edges = materialize(edges)
-    ends = union_all(
-        edges.select(F.col(end).alias("node"), F.col("weight").alias(name))
-        for end, name in (("dst", "weight_in"), ("src", "weight_out"))
+    ends = edges.select(F.stack(F.lit(2), "dst", "weight", F.lit(None), "src", F.lit(None), "weight"))
+    nodes = materialize(
+        ends.toDF("node", "weight_in", "weight_out")
+        .groupBy("node")
+        .agg(total("weight_in").alias("weight_in"), total("weight_out").alias("weight_out"))
+        .withColumn("id", F.monotonically_increasing_id())
     )
-    nodes = materialize(ends.groupBy("node").agg(*(total(name).alias(name) for name in ("weight_in", "weight_out"))))
     n_nodes = max(nodes.count(), 1)
-    hot = find_hot_keys(edges, ["src"])
-    links = lookup(edges, nodes.withColumnRenamed("node", "src"), ["src"], hot=hot)
-    links = materialize(links.select("src", "dst", (damping * F.col("weight") / F.col("weight_out")).alias("share")))
-
-    # A score is what the node received over its edges plus a base that is equal for all nodes.
-    base = 1 / n_nodes
-    received = nodes.select("node", F.lit(0.0).alias("received")).limit(0)
-    for _ in range(iterations):
-        flows = lookup(links, received.toDF("src", "received"), ["src"], "left", hot)
-        passed = F.col("share") * (F.coalesce("received", F.lit(0.0)) + base)
-        received = materialize(flows.groupBy(F.col("dst").alias("node")).agg(F.sum(passed).alias("received")))
-        base = (1 - received.select(total("received")).first()[0]) / n_nodes
-    score = (F.coalesce("received", F.lit(0.0)) + base).alias("score")
-    return nodes.join(received, "node", "left").select("node", score, "weight_in", "weight_out")
+    links = materialize(_links(edges, nodes, n_nodes, damping))
+    hot = find_hot_keys(links, ["src"])
+
+    is_common = F.col("id") == _EVERY_NODE
+    restart = F.when(is_common, (1 - damping) / n_nodes).otherwise(0.0)
+    held = edges.sparkSession.range(_EVERY_NODE, 0, numPartitions=1).withColumn("value", F.lit(1 / n_nodes))
+    for iteration in range(1, iterations + 1):
+        flows = lookup(links, held.toDF("src", "value"), ["src"], hot=hot).withColumnRenamed("dst", "id")
+        held = flows.groupBy("id").agg((F.sum(F.col("share") * F.col("value")) + restart).alias("value"))
+        if iteration % ITERATIONS_PER_WRITE == 0 or iteration == iterations:
+            held = materialize(held)
+    common = held.where(is_common).select(total("value")).first()[0]
+    score = (F.coalesce("value", F.lit(0.0)) + common).alias("score")
+    return nodes.join(held, "id", "left").select("node", score, "weight_in", "weight_out")
+
+
+def _links(edges: DataFrame, nodes: DataFrame, n_nodes: int, damping: float) -> DataFrame:
+    """The ``share`` of its value that each node id passes to another in an iteration.
+
+    A score is what the node received over its edges, plus a part that is equal for all nodes. One extra node holds
+    that common part and passes it on in every node's stead. So an iteration is a join and a sum, and never has to
+    stop for a total over all nodes.
+    """
+    outgoing = with_group_totals(edges, ["src"], weight_out=F.sum("weight"))
+    shares = outgoing.select("src", "dst", (damping * F.col("weight") / F.col("weight_out")).alias("share"))
+    dead_ends = nodes.where(F.col("weight_out") == 0).select(
+        F.col("id").alias("src"), F.lit(_EVERY_NODE).alias("dst"), F.lit(damping / n_nodes).alias("share")
+    )
+    own = union_all([_rename_ends(materialize(shares), nodes.select("node", "id")), dead_ends])
+    with_common = own.withColumn("src", F.explode(F.array("src", F.lit(_EVERY_NODE))))
+    return with_common.groupBy("src", "dst").agg(F.sum("share").alias("share"))
+
+
+def _rename_ends(edges: DataFrame, names: DataFrame) -> DataFrame:
+    """Replace both ends of each stored edge; ``names`` has one row per node, with its old and its new name."""
+    hot = find_hot_keys(edges.select(F.explode(F.array("src", "dst")).alias("node")), ["node"])
+    for end in ("src", "dst"):
+        named = lookup(edges, names.toDF(end, "new_name"), [end], hot=hot.found_in([end]))
+        edges = named.withColumn(end, F.col("new_name")).drop("new_name")
+    return edges
+
+
+def _ranked(end: str, seed: int) -> Column:
+    return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:

@@ -10,12 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollmatch.frames import filled, keep_last, union_all
 from rollmatch.functions.aggregates import total
-from rollmatch.operators.frames import filled, keep_last, union_all
-from rollmatch.operators.groups import Groups
-from rollmatch.operators.skew import find_hot_keys
-from rollmatch.operators.timeline import Timeline
 from rollmatch.schema import KEY
+from rollmatch.skew.groups import Groups
+from rollmatch.skew.hot_keys import find_hot_keys
+from rollmatch.skew.timeline import Timeline
 from rollmatch.workspace import materialize
 
 CHANGE_ORDER = ("changed_at", "change_id")

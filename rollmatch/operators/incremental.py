@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollmatch.frames import filled, union_all
 from rollmatch.functions.keys import presence
-from rollmatch.operators.frames import filled, held_by, held_by_both, union_all
 from rollmatch.operators.history import CHANGE_ORDER, is_delete, last_changes
 from rollmatch.operators.overlap import job_outcomes
-from rollmatch.operators.skew import key_prefilter
+from rollmatch.operators.tallies import held_by, held_by_both
 from rollmatch.schema import ABSENT, FEED, KEY, PERSON_FIELDS, ROSTER
+from rollmatch.skew.joins import key_prefilter
 from rollmatch.sources.tables import KeyedTable
 from rollmatch.workspace import materialize
 

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollmatch.frames import filled
 from rollmatch.functions.text import clean_text
-from rollmatch.operators.frames import count_sides, filled, held_by, pool
 from rollmatch.operators.graph import connected_components
-from rollmatch.operators.groups import Groups, with_group_totals
 from rollmatch.operators.near_text import near_pairs
-from rollmatch.operators.skew import lookup
-from rollmatch.schema import KEY, SIDES, STAND_IN_BIRTHDATE, STAND_IN_NAME
+from rollmatch.operators.tallies import count_sides, held_by, pool
+from rollmatch.schema import FEED, KEY, ROSTER, STAND_IN_BIRTHDATE, STAND_IN_NAME
+from rollmatch.skew.groups import Groups, with_group_totals
+from rollmatch.skew.joins import lookup
 from rollmatch.workspace import materialize
 
 IDENTITY = ("name", "birthdate")
@@ -37,7 +38,7 @@ def near_identity_links(feed: DataFrame, roster: DataFrame) -> DataFrame:
     scopes = F.array_compact(F.array(F.lit("*"), F.concat(F.lit("="), KEY)))
     pooled = pool(_identified(feed), _identified(roster), *IDENTITY, F.explode(scopes).alias("scope"))
     names = materialize(count_sides(pooled, *IDENTITY, "scope"))
-    near = near_pairs(*(names.where(held_by(side)) for side in SIDES), "name", within=["birthdate", "scope"])
+    near = near_pairs(names, "name", held_by(FEED), held_by(ROSTER), within=["birthdate", "scope"])
     return near.groupBy(
         F.col("birthdate").cast("date").alias("birthdate"),
         F.col("left_text").alias("feed_name"),

@@ -1,90 +1,112 @@
 """An exact join on edit distance that does not compare all texts of a group with each other.
 
-Cut a text into pieces. Two edits touch at most two of them, so a near text equals it once those two pieces are
-blanked out. Every text gets one *signature* per choice of two pieces, and only texts that share a signature are
-compared. With three pieces this is the filter of Li, Deng, Wang and Feng ("Pass-Join", 2011). More pieces leave
-more of the text in each signature, which keeps large groups selective. No choice of pieces loses a pair.
+Cut a text into three pieces. Two edits leave one of them untouched, so a near text holds that piece at about the
+same place (Li, Deng, Wang and Feng, "Pass-Join", 2011). Only texts that fall into one *bucket* in this way need to be
+compared. A bucket can still be crowded, as when thousands of names begin alike. But what remains of two near texts
+without their common piece is near again, so a crowded bucket is divided by the pieces of those remainders, and so on
+until every bucket is small on one side. No step loses a pair.
 """
 
-from collections.abc import Iterator, Sequence
-from itertools import combinations, product
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollmatch.operators.frames import union_all
-from rollmatch.operators.groups import with_group_totals
-from rollmatch.operators.skew import join_pairs
+from rollmatch.frames import union_all
+from rollmatch.skew.groups import with_group_totals
+from rollmatch.skew.hot_keys import spread
+from rollmatch.skew.joins import join_pairs
 from rollmatch.workspace import materialize
 
 MAX_EDITS = 2
 
-PIECES_FROM_GROUP_SIZE = {1: 0, 17: 3, 2000: 8}
-"""Pieces per text, by the number of texts on the group's smaller side. With so few that it is cheaper to compare
-each text with all of them than to make its signatures, texts are not cut at all."""
+FEW_TEXTS = 48
+"""With this few texts on one side of a bucket, comparing them all is cheaper than dividing the bucket."""
 
-_UNCUT = (0, 0, 0, 0)
+_HEAD, _MIDDLE, _TAIL = _PIECES = range(MAX_EDITS + 1)
 
+# Where an untouched piece of a right text can lie in a left text: (piece, growth of the text, shift of the piece).
+_PLACEMENTS = [
+    *((_HEAD, growth, 0) for growth in range(-2, 3)),
+    *((_MIDDLE, before + after, before) for before in (-1, 0, 1) for after in (-1, 0, 1)),
+    *((_TAIL, growth, growth) for growth in range(-2, 3)),
+]
 
-def near_pairs(left: DataFrame, right: DataFrame, text: str, within: Sequence[str] = ()) -> DataFrame:
+
+def near_pairs(rows: DataFrame, text: str, left: Column, right: Column, within: Sequence[str] = ()) -> DataFrame:
     """All pairs of a left and a right ``text`` of one group that are 1 or 2 edits of a code point apart.
 
-    Each input holds a text at most once per group, and no nulls. The result has the ``within`` columns,
-    ``left_text``, ``right_text`` and ``distance``.
+    ``rows`` hold a text at most once per group, and no nulls. The conditions ``left`` and ``right`` tell on which
+    sides it takes part. The result has the ``within`` columns, ``left_text``, ``right_text`` and ``distance``.
     """
-    if not within:
-        left, right = (rows.withColumn("_everything", F.lit(0)) for rows in (left, right))
-        return near_pairs(left, right, text, ["_everything"]).drop("_everything")
-    texts = union_all(
-        rows.select(*within, F.col(text).alias("text"), F.lit(is_left).alias("is_left"))
-        for rows, is_left in ((left, True), (right, False))
+    entries = rows.select(
+        *within,
+        F.col(text).alias("text"),
+        left.alias("in_left"),
+        right.alias("in_right"),
+        F.xxhash64(F.lit(0), *within).alias("bucket"),
     )
-    sized = with_group_totals(texts, within, n_left=F.count_if("is_left"), n_right=F.count_if(~F.col("is_left")))
-    smaller_side = F.least("n_left", "n_right")
-    pieces = F.coalesce(*(F.when(smaller_side >= size, n) for size, n in reversed(PIECES_FROM_GROUP_SIZE.items())))
-    texts = materialize(sized.where(smaller_side > 0).select(*texts.columns, pieces.alias("pieces")))
-
-    probes = _signatures(texts.where("is_left"), within, "left_text", shifts=(-1, 0, 1))
-    index = _signatures(texts.where(~F.col("is_left")), within, "right_text", shifts=(0,))
-    # Spark does not know that signatures multiply the rows, and might broadcast them.
-    candidates = join_pairs(probes, index.hint("merge"), [*within, "signature"])
+    # A remainder that is shorter than three pieces cannot be divided, but then few right texts can share it.
+    crowded = (F.least("n_left", "n_right") > FEW_TEXTS) & F.coalesce(F.col("length") >= len(_PIECES), F.lit(True))
+    undivided = {"remainder": F.col("text"), "length": F.lit(None).cast("int")}
+    levels = [materialize(_in_shared_buckets(entries)).withColumns(undivided)]
+    while not levels[-1].where(crowded).isEmpty():
+        levels.append(materialize(_divide(levels[-1].where(crowded), within)))
+
+    settled = union_all(levels).where(~crowded)
+    lefts = settled.where("in_left").select("bucket", *within, F.col("text").alias("left_text"))
+    rights = settled.where("in_right").select("bucket", *within, F.col("text").alias("right_text"))
     distance = F.levenshtein("left_text", "right_text", MAX_EDITS).alias("distance")
-    return candidates.select(*within, "left_text", "right_text", distance).where(F.col("distance") > 0).distinct()
+    return (
+        join_pairs(lefts, rights, ["bucket", *within])
+        .select(*within, "left_text", "right_text", distance)
+        .where(F.col("distance") > 0)
+        .distinct()
+    )
 
 
-def _signatures(texts: DataFrame, within: Sequence[str], name: str, shifts: Sequence[int]) -> DataFrame:
-    """One row per text and signature. ``shifts`` are the changes of length that a blanked piece may have had."""
-    layouts = F.coalesce(
-        *(F.when(F.col("pieces") == n, _as_array(_layouts(n, shifts))) for n in PIECES_FROM_GROUP_SIZE.values())
-    )
-    laid_out = texts.select("*", F.inline(layouts).alias("first", "second", "middle_shift", "end_shift"))
-    first, second = F.col("first"), F.col("second")
-    length = F.length("text") - F.col("end_shift")
-
-    def kept(from_piece: Column | int, to_piece: Column, shift: Column | int) -> Column:
-        start, end = (F.floor(length * piece / F.col("pieces")).cast("int") for piece in (from_piece, to_piece))
-        return F.substr("text", start + shift + 1, end - start)
-
-    signature = F.xxhash64(
-        length,
-        first,
-        second,
-        kept(0, first, 0),
-        kept(first + 1, second, F.col("middle_shift")),
-        kept(second + 1, F.col("pieces"), F.col("end_shift")),
-    )
-    return laid_out.select(
-        *within, F.col("text").alias(name), F.when(F.col("pieces") > 0, signature).otherwise(0).alias("signature")
-    )
+def _in_shared_buckets(entries: DataFrame, **totals: Column) -> DataFrame:
+    """The entries whose bucket holds a left text and another, right text; with ``n_left``, ``n_right`` and ``totals``."""
+    sizes = {"n_left": F.count_if("in_left"), "n_right": F.count_if("in_right"), "n_texts": F.count("*")}
+    sized = with_group_totals(entries, ["bucket"], **sizes, **totals)
+    return sized.where((F.least("n_left", "n_right") > 0) & (F.col("n_texts") > 1)).drop("n_texts")
 
 
-def _layouts(pieces: int, shifts: Sequence[int]) -> Iterator[tuple[int, int, int, int]]:
-    """The two blanked pieces, and how far the text between them and the text after them have moved."""
-    if not pieces:
-        yield _UNCUT
-    for (first, second), one, other in product(combinations(range(pieces), 2), shifts, shifts):
-        yield first, second, one if second > first + 1 else 0, one + other
+def _divide(crowded: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Move each entry into one finer bucket for every piece that its ``remainder`` may share with a near one.
 
+    ``length`` is that of the bucket's right remainders. It is null before the first division, where they differ.
+    """
+    placements = F.expr(f"array({', '.join(f'struct{placement}' for placement in _PLACEMENTS)})")
+    piece, growth, shift = F.col("piece"), F.col("growth"), F.col("shift")
+    length = F.length("remainder") - growth
+    is_own_place = (growth == 0) & (shift == 0)
+    placed = (
+        spread(crowded, "text")
+        .select("*", F.inline(placements).alias("piece", "growth", "shift"))
+        .where((F.col("in_left") | is_own_place) & (length >= 0) & (F.coalesce("length", length) == length))
+    )
+
+    def border(number: Column | int) -> Column:
+        return F.floor(length * number / len(_PIECES)).cast("int")
+
+    start, end = border(piece) + shift, border(piece + 1) + shift
+    entries = placed.where((start >= 0) & (end <= F.length("remainder"))).select(
+        *within,
+        "text",
+        "in_left",
+        (F.col("in_right") & is_own_place).alias("in_right"),
+        F.xxhash64("bucket", length, piece, F.substr("remainder", start + 1, end - start)).alias("bucket"),
+        F.concat(F.left("remainder", start), F.substr("remainder", end + 1)).alias("remainder"),
+        (length - (end - start)).alias("length"),
+        piece,
+        F.xxhash64(F.left("remainder", border(_MIDDLE))).alias("head"),
+        F.xxhash64(F.right("remainder", length - border(_TAIL))).alias("tail"),
+    )
 
-def _as_array(layouts: Iterator[tuple[int, int, int, int]]) -> Column:
-    return F.expr(f"array({', '.join(f'struct{layout}' for layout in sorted(set(layouts)))})")
+    # Texts with one head already meet in its bucket, and so do texts with one tail. Without this rule, a long common
+    # stretch would double the entries at every division.
+    extremes = dict(min_head=F.min("head"), max_head=F.max("head"), min_tail=F.min("tail"), max_tail=F.max("tail"))
+    heads_differ, tails_differ = F.col("min_head") != F.col("max_head"), F.col("min_tail") != F.col("max_tail")
+    needed = (piece == _HEAD) | (heads_differ & ((piece == _TAIL) | tails_differ))
+    return _in_shared_buckets(entries, **extremes).where(needed).drop("piece", "head", "tail", *extremes)

@@ -3,19 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollmatch.frames import literal_rows, union_all
 from rollmatch.functions.aggregates import percent, total
 from rollmatch.functions.keys import presence
-from rollmatch.operators.frames import (
-    count_sides,
-    held_by,
-    held_by_both,
-    literal_rows,
-    pair_count,
-    pool,
-    side_totals,
-    tally,
-    union_all,
-)
+from rollmatch.operators.tallies import count_sides, held_by, held_by_both, pair_count, pool, side_totals, tally
 from rollmatch.schema import BOTH, FEED, KEY, PRESENCES, ROSTER, SIDES
 
 NO_KEY = "no_key"

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollmatch.frames import filled, union_all, with_prefix
 from rollmatch.functions.keys import presence
-from rollmatch.operators.frames import filled, pool, union_all, with_prefix
-from rollmatch.operators.groups import with_group_totals
-from rollmatch.operators.skew import full_outer_join, join_pairs, lookup
+from rollmatch.operators.tallies import pool
 from rollmatch.schema import FEED_PREFIX, KEY, PERSON_FIELDS, SIDES
+from rollmatch.skew.groups import with_group_totals
+from rollmatch.skew.joins import full_outer_join, join_pairs, lookup
 
 _DETAILS = PERSON_FIELDS[1:]
 _FEED_DETAILS = [FEED_PREFIX + name for name in _DETAILS]

@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollmatch.frames import filled, literal_rows, union_all
 from rollmatch.functions.aggregates import commonest, nulls_last, total
 from rollmatch.functions.dates import calendar_date
 from rollmatch.functions.keys import clean_key, is_valid_key, key_format
+from rollmatch.functions.payloads import declared_rows, payload_rows, why_unreadable
 from rollmatch.functions.strict_json import is_valid_json
 from rollmatch.functions.text import clean_text, null_if_empty, without_legal_form, words_only
 from rollmatch.functions.tokens import needs_escaping, raw_token
-from rollmatch.operators.frames import filled, held_by_both, literal_rows, pool, tally, union_all
-from rollmatch.operators.groups import with_group_totals
+from rollmatch.operators.tallies import held_by_both, pool, tally
 from rollmatch.schema import FEED, FEED_FIELDS, KEY, PERSON_FIELDS, ROSTER, SIDES
-from rollmatch.sources.feed import declared_rows, payload_rows, why_unreadable
+from rollmatch.skew.groups import with_group_totals
 from rollmatch.sources.tables import Table
 from rollmatch.workspace import materialize, persisted
 

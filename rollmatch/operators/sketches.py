@@ -7,7 +7,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollmatch.operators.frames import filled, pool
+from rollmatch.frames import filled
+from rollmatch.operators.tallies import pool
 from rollmatch.schema import FEED, KEY, ROSTER, SIDES
 
 MERGE_GROUPS = 512

@@ -6,7 +6,7 @@ from rollmatch.learning import matcher, occupations
 from rollmatch.learning.agreement import estimate_agreement_weights
 from rollmatch.learning.aliases import resolve_companies
 from rollmatch.learning.change_risk import score_change_risk
-from rollmatch.operators.skew import lookup
+from rollmatch.skew.joins import lookup
 from rollmatch.sources.dataset import read_sides, read_table
 from rollmatch.sources.tables import Table
 from rollmatch.workspace import run_folder

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollmatch.frames import with_prefix
 from rollmatch.job import Source, reconcile
 from rollmatch.operators import overlap, pairs
-from rollmatch.operators.frames import with_prefix
 from rollmatch.plans.shared_sql import BOTH_SOURCES, PAGE_RECORDS, REPORT_OF_FEED
 from rollmatch.schema import FEED_PREFIX, PERSON_FIELDS
-from rollmatch.sources.dataset import read_sides, read_table
+from rollmatch.sources.dataset import read_sides, read_table, table_path
 from rollmatch.sources.feed import land_feed
 from rollmatch.sources.tables import Table
 from rollmatch.workspace import run_folder
@@ -37,7 +37,7 @@ FROM tokens GROUP BY emd5
 def reconcile_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the job with caching, which saves the roster's snapshot; return the report of a rerun from snapshots alone."""
     output = run_folder(spark, "cached-reconciliation")
-    feed = Source(snapshot_path=f"{data_dir}/feed_people.parquet")
+    feed = Source(snapshot_path=table_path(data_dir, "feed_people"))
     roster_snapshot = f"{output}/roster_snapshot"
     reconcile(spark, feed, Source(lambda: read_table(spark, data_dir, "roster"), roster_snapshot), output, cache=True)
     return reconcile(spark, feed, Source(snapshot_path=roster_snapshot), output, cache=True).report
@@ -53,7 +53,7 @@ OVERLAP_REPORT_SQL = f"WITH feed AS (FROM feed_people), {REPORT_OF_FEED} FROM re
 
 def reconcile_trial_run(spark: SparkSession, data_dir: str, limit: int = 500) -> DataFrame:
     """Match only ``limit`` rows of each source (0 for all) and show each row's presence. Snapshots stay whole."""
-    feed = Source(snapshot_path=f"{data_dir}/feed_people.parquet")
+    feed = Source(snapshot_path=table_path(data_dir, "feed_people"))
     roster = Source(lambda: read_table(spark, data_dir, "roster"), run_folder(spark, "roster-snapshot"))
     return pairs.mark_presence(*(source.open(spark, cache=True, limit=limit) for source in (feed, roster)))
 

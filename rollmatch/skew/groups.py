@@ -12,9 +12,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollmatch.operators.frames import count_sides, filled
-from rollmatch.operators.skew import HotKeys, find_hot_keys
-from rollmatch.schema import KEY, SIDES
+from rollmatch.skew.hot_keys import HotKeys, find_hot_keys
 
 
 @dataclass(frozen=True)
@@ -24,23 +22,31 @@ class Groups:
     ordinary: DataFrame
     hot: DataFrame | None
     on: Sequence[str]
-    hot_keys: HotKeys
 
     @classmethod
     def of(cls, rows: DataFrame, on: Sequence[str], hot_keys: HotKeys | None = None) -> Self:
-        """``rows`` are evaluated several times, so they should come straight from a table."""
+        """Set the hot groups apart. ``rows`` are evaluated more than once, so they should be cheap to read."""
         hot_keys = find_hot_keys(rows, on) if hot_keys is None else hot_keys
         if not hot_keys:
-            return cls(rows, None, on, hot_keys)
+            return cls(rows, None, on)
         is_hot = hot_keys.is_hot()
-        return cls(rows.where(~is_hot), rows.where(is_hot), on, hot_keys)
+        return cls(rows.where(~is_hot), rows.where(is_hot), on)
 
     def rows(self) -> DataFrame:
         return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
 
     def map(self, step: Callable[[DataFrame], DataFrame]) -> Self:
-        """Apply a step that treats each group alone. Its aggregates need no further shuffle for ordinary groups."""
-        return replace(self, ordinary=step(self.ordinary), hot=None if self.hot is None else step(self.hot))
+        """Apply a step that treats each group alone.
+
+        Once the ordinary groups have been shuffled, its aggregates and windows do not shuffle them again.
+        """
+        return self.map_ordinary(step).map_hot(step)
+
+    def map_ordinary(self, step: Callable[[DataFrame], DataFrame]) -> Self:
+        return replace(self, ordinary=step(self.ordinary))
+
+    def map_hot(self, step: Callable[[DataFrame], DataFrame]) -> Self:
+        return self if self.hot is None else replace(self, hot=step(self.hot))
 
     def where(self, condition: Column) -> Self:
         return self.map(lambda rows: rows.where(condition))
@@ -50,15 +56,9 @@ class Groups:
         by = [*self.on, *within]
         window = Window.partitionBy(*by)
         ordinary = self.ordinary.withColumns({name: value.over(window) for name, value in aggregates.items()})
-        if self.hot is None:
-            return replace(self, ordinary=ordinary)
-        if within:
-            return replace(self, ordinary=ordinary, hot=with_group_totals(self.hot, by, **aggregates))
-        # One row per hot key, of which there are at most MAX_HOT_KEYS.
-        group = F.struct(*by)
-        totals = self.hot.groupBy(group.alias("_group")).agg(*(value.alias(name) for name, value in aggregates.items()))
-        hot = self.hot.join(F.broadcast(totals), group == F.col("_group")).drop("_group")
-        return replace(self, ordinary=ordinary, hot=hot)
+        # A hot group can have any number of parts, of which again only some are hot.
+        add_totals = with_group_totals if within else _with_broadcast_totals
+        return replace(self, ordinary=ordinary).map_hot(lambda hot: add_totals(hot, by, **aggregates))
 
 
 def with_group_totals(rows: DataFrame, on: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -66,17 +66,9 @@ def with_group_totals(rows: DataFrame, on: Sequence[str], **aggregates: Column)
     return Groups.of(rows, on).with_totals(**aggregates).rows()
 
 
-def key_groups(pooled: DataFrame) -> Groups:
-    """Pooled rows by their non-null key, each with the key's ``feed_total`` and ``roster_total`` of rows."""
-    totals = {f"{side}_total": F.count_if(F.col("side") == side) for side in SIDES}
-    return Groups.of(filled(pooled, KEY), [KEY]).with_totals(**totals)
-
-
-def is_matched() -> Column:
-    """Whether a row of :func:`key_groups` has a key that both sources hold."""
-    return F.least("feed_total", "roster_total") > 0
-
-
-def matched_tally(pooled: DataFrame, *columns: str) -> Groups:
-    """``feed_rows`` and ``roster_rows`` for each matched key and combination of ``columns``."""
-    return key_groups(pooled).where(is_matched()).map(lambda rows: count_sides(rows, KEY, *columns))
+def _with_broadcast_totals(hot_rows: DataFrame, on: Sequence[str], **aggregates: Column) -> DataFrame:
+    """The broadcast has one row per hot group, and a sample names at most ``MAX_HOT_KEYS`` of those."""
+    group = F.struct(*on)
+    totals = hot_rows.groupBy(*on).agg(*(value.alias(name) for name, value in aggregates.items()))
+    totals = totals.select(group.alias("_group"), *aggregates)
+    return hot_rows.join(F.broadcast(totals), group == F.col("_group")).drop("_group")

@@ -11,12 +11,22 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rollmatch.operators.groups import Groups
+from rollmatch.skew.groups import Groups
+from rollmatch.skew.hot_keys import shuffle_partitions
 from rollmatch.workspace import materialize
 
 _SLICE, _CARRY = "_slice", "_carry"
 
 
+def slice_in_order(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Cut rows into even slices, one per partition, whose numbers in the column ``name`` follow ``order``.
+
+    The cuts are sampled anew in each execution: materialize the result before using it twice.
+    """
+    slices = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
+    return slices.withColumn(name, F.spark_partition_id())
+
+
 @dataclass(frozen=True)
 class Timeline:
     """Groups whose rows are ordered by the columns ``order``."""
@@ -26,13 +36,10 @@ class Timeline:
 
     @classmethod
     def of(cls, groups: Groups, order: Sequence[str]) -> Self:
-        if groups.hot is not None:
-            sliced = groups.hot_keys.slice_in_order(groups.hot, [*groups.on, *order], _SLICE)
-            groups = replace(groups, hot=materialize(sliced))
-        return cls(groups, order)
+        return cls(groups.map_hot(lambda hot: materialize(slice_in_order(hot, [*groups.on, *order], _SLICE))), order)
 
     def rows(self) -> DataFrame:
-        return self.groups.map(lambda rows: rows.drop(_SLICE)).rows()
+        return self.groups.map_hot(lambda hot: hot.drop(_SLICE)).rows()
 
     def where(self, condition: Column) -> Self:
         return replace(self, groups=self.groups.where(condition))

@@ -2,11 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollmatch import files
 from rollmatch.schema import TABLE_SCHEMAS
 
+RAW_TEXT_TABLES = {"feed_pages": "page_id", "load_records": "record_id"}
+"""The tables whose rows take far longer to parse than to read, each with its unique column."""
+
+_SPLIT_BYTES = 128 << 20
+
+
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return _on_every_core(rows, data_dir, name)
 
 
 def read_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -18,4 +29,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_batch_bytes:
     """The table's files as a stream; a backlog is cut into batches of about ``max_batch_bytes``."""
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", max_batch_bytes)
     # A file stream refuses the path of a single file, but takes a pattern that matches one.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return _on_every_core(reader.parquet(table_path(data_dir, f"{{{name}}}")), data_dir, name)
+
+
+def _on_every_core(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Deal out raw text that lies in too few and too small files to occupy the cluster. Other input is not shuffled."""
+    if name not in RAW_TEXT_TABLES:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_files, n_bytes = files.count_and_size(rows.sparkSession, table_path(data_dir, name))
+    return rows.repartition(cores, RAW_TEXT_TABLES[name]) if n_files + n_bytes // _SPLIT_BYTES < cores else rows

@@ -7,34 +7,12 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollmatch.functions.strict_json import is_valid_json, parse_strictly
-from rollmatch.operators.frames import with_prefix
+from rollmatch.frames import with_prefix
+from rollmatch.functions.payloads import payload_rows, why_unreadable
 from rollmatch.schema import FEED_FIELDS, FEED_PREFIX
 from rollmatch.sources.tables import Table
 from rollmatch.workspace import persisted
 
-ROWS_SCHEMA = f"array<struct<{', '.join(f'{field}: string' for field in FEED_FIELDS)}>>"
-
-
-def payload_rows(payload: Column) -> Column:
-    """The response's rows with eight string fields each, or null if the payload is unreadable.
-
-    A payload is readable if it is one valid JSON object whose ``rows`` is an array of objects. Missing fields are
-    null, unknown ones are dropped, and values that are not strings become their compact JSON text.
-    """
-    rows = parse_strictly(payload, f"struct<rows: {ROWS_SCHEMA}>")["rows"]
-    return F.transform(F.array(rows), lambda parsed: F.when(F.forall(parsed, F.isnotnull), parsed))[0]
-
-
-def declared_rows(payload: Column) -> Column:
-    """The response's ``num_rows``; null unless that is a JSON integer that fits 64 bits."""
-    return parse_strictly(payload, "struct<num_rows: bigint>")["num_rows"]
-
-
-def why_unreadable(payload: Column) -> Column:
-    """For an unreadable payload: ``no_rows`` if it is JSON of another shape, else ``not_json``."""
-    return F.when(is_valid_json(payload), "no_rows").otherwise("not_json")
-
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add each page's ``rows``. The payload is kept only where it is unreadable, for the quarantine."""

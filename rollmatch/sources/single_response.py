@@ -9,11 +9,11 @@ strictly. A separator that also occurs in a nested array of objects makes the in
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollmatch.frames import with_prefix
 from rollmatch.functions.aggregates import total
+from rollmatch.functions.payloads import ROWS_SCHEMA
 from rollmatch.functions.strict_json import parse_strictly
-from rollmatch.operators.frames import with_prefix
 from rollmatch.schema import FEED_PREFIX
-from rollmatch.sources.feed import ROWS_SCHEMA
 from rollmatch.sources.tables import Table
 from rollmatch.workspace import persisted
 

@@ -1,12 +1,14 @@
 """Parquet tables that a stopped job never leaves half changed.
 
-Every write goes to a new subfolder, ``<first commit>-<last commit>-<random>``, and counts only once its marker
-file exists. Nothing is overwritten or deleted, so readers are never disturbed; :meth:`Table.superseded` lists
-what a retention job may remove. A table has one writer at a time.
+Spark's own ``overwrite`` deletes the old files before it writes the new ones, and its ``append`` repeats rows when
+a job is run again. Here every write goes to a new subfolder, ``<first commit>-<last commit>-<random>``, and counts
+only once its marker file exists. Nothing is overwritten or deleted, so readers are never disturbed;
+:meth:`Table.superseded` lists what a retention job may remove. A table has one writer at a time.
 """
 
 import json
 import math
+import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple, Self
 from uuid import uuid4
@@ -15,19 +17,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollmatch.operators.frames import keep_last
-from rollmatch.sources import files
+from rollmatch import files
+from rollmatch.frames import keep_last
 
 MARKER = "_COMMITTED"
+"""The file that finishes a write. It holds the schema, so that an empty table can be read too."""
+
 COMPACTION_FAN_IN = 8
 
 Check = Callable[[DataFrame], None]
 
-_COMMIT = "_commit"
-_DELETED = "_deleted"
+_FOLDER_NAME = re.compile(r"(\d+)-(\d+)-[0-9a-f]+")
+_COMMIT, _DELETED = "_commit", "_deleted"
 
 
 class _Part(NamedTuple):
+    """A subfolder with the rows of the commits from ``first`` to ``last``."""
+
     first: int
     last: int
     path: str
@@ -38,7 +44,7 @@ class Table:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
 
     def exists(self, before: int | None = None) -> bool:
         return bool(self._live_parts(before))
@@ -47,20 +53,24 @@ class Table:
         """The current rows, or those of the time just before the given commit."""
         return self._scan(self._live_parts(before))
 
+    def folders(self) -> list[str]:
+        """The subfolders that make up the current table, for tools that read the files themselves."""
+        return [part.path for part in self._live_parts()]
+
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), check: Check | None = None) -> Self:
         """Make ``rows``, which may be computed from the table itself, the whole table.
 
         ``check`` is given the rows as they were written. If it raises, the table stays as it was.
         """
-        self._write(rows, 0, self._next_commit(), partition_by, check)
+        self._commit(rows, 0, self._next_commit(), partition_by, check)
         return self
 
     def append(self, rows: DataFrame, commit: int | None = None) -> Self:
-        """Add rows. A stream passes its batch id as ``commit``; a batch that comes again is then skipped."""
+        """Add rows. A stream passes its batch number as ``commit``; a batch that comes again is then skipped."""
         upcoming = self._next_commit()
         commit = upcoming if commit is None else commit
         if commit >= upcoming:
-            self._write(rows, commit, commit)
+            self._commit(rows, commit, commit)
             self._compact_recent(commit)
         return self
 
@@ -68,7 +78,7 @@ class Table:
         """Rewrite the commits from ``since`` on as one folder. The table's content stays the same."""
         parts = [part for part in self._live_parts() if part.first >= since]
         if len(parts) > 1:
-            self._write(self._scan(parts), parts[-1].first, parts[0].last)
+            self._commit(self._scan(parts), parts[-1].first, parts[0].last)
         return self
 
     def superseded(self) -> list[str]:
@@ -76,8 +86,8 @@ class Table:
 
         Folders of unfinished writes are among them, so ask only while the table's writer is idle.
         """
-        needed = {part.path for part in self._live_parts() + self._live_parts(before=self._next_commit() - 1)}
-        return sorted(set(files.matching(self.spark, self._part_pattern())) - needed)
+        needed = self._live_parts() + self._live_parts(before=self._next_commit() - 1)
+        return sorted(part.path for part in self._all_parts() if part not in needed)
 
     def _compact_recent(self, commit: int) -> None:
         """Fold every 8 commits into one folder, every 64 again, and so on: few folders for few rewrites per row."""
@@ -87,19 +97,15 @@ class Table:
         if span > 1:
             self.compact(since=commit + 1 - span)
 
-    def _part_pattern(self) -> str:
-        return f"{self.path}/[0-9]*-[0-9]*-*"
+    def _all_parts(self) -> list[_Part]:
+        names = map(_FOLDER_NAME.fullmatch, files.names_in(self.spark, self.path))
+        return [_Part(int(name[1]), int(name[2]), f"{self.path}/{name[0]}") for name in names if name]
 
     def _live_parts(self, before: int | None = None) -> list[_Part]:
         """The fewest finished folders that hold each commit once, newest first."""
-        finished = []
-        for marker in files.matching(self.spark, f"{self._part_pattern()}/{MARKER}"):
-            folder = marker.removesuffix(f"/{MARKER}")
-            first, last, _ = folder.rpartition("/")[2].split("-")
-            finished.append(_Part(int(first), int(last), folder))
         live, bound = [], math.inf if before is None else before
-        for part in sorted(finished, key=lambda part: (-part.last, part.first)):
-            if part.last < bound:
+        for part in sorted(self._all_parts(), key=lambda part: (-part.last, part.first)):
+            if part.last < bound and files.exists(self.spark, f"{part.path}/{MARKER}"):
                 live.append(part)
                 bound = part.first
         return live
@@ -112,21 +118,27 @@ class Table:
         if not parts:
             raise FileNotFoundError(f"No finished table at {self.path}")
         schema = StructType.fromJson(json.loads(files.read_text(self.spark, f"{parts[0].path}/{MARKER}")))
-        return self.spark.read.schema(schema).parquet(*(part.path for part in parts)).select(*schema.names)
+        return self._read_files([part.path for part in parts], schema)
 
-    def _stored_form(self, rows: DataFrame, commit: int) -> DataFrame:
-        return rows
-
-    def _write(
+    def _commit(
         self, rows: DataFrame, first: int, last: int, partition_by: Sequence[str] = (), check: Check | None = None
     ) -> None:
         folder = f"{self.path}/{first:08d}-{last:08d}-{uuid4().hex[:12]}"
         rows = self._stored_form(rows, last)
-        rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+        self._write_files(rows, folder, partition_by)
         if check:
-            check(self.spark.read.schema(rows.schema).parquet(folder))
+            check(self._read_files([folder], rows.schema))
         files.publish_text(self.spark, f"{folder}/{MARKER}", rows.schema.json())
 
+    def _stored_form(self, rows: DataFrame, commit: int) -> DataFrame:
+        return rows
+
+    def _write_files(self, rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
+        rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+
+    def _read_files(self, folders: list[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*folders).select(*schema.names)
+
 
 class KeyedTable(Table):
     """A table with one row per key. An upsert writes only its own rows; reading and compacting merge them in.
@@ -145,7 +157,9 @@ class KeyedTable(Table):
 
     def upsert(self, rows: DataFrame, commit: int | None = None, delete_flag: str | None = None) -> Self:
         """Set the keys of ``rows``, which hold each at most once; delete those whose column ``delete_flag`` is true."""
-        return self.append(rows.withColumnRenamed(delete_flag, _DELETED) if delete_flag else rows, commit)
+        if delete_flag:
+            rows = rows.fillna({delete_flag: False}).withColumnRenamed(delete_flag, _DELETED)
+        return self.append(rows, commit)
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         rows = super()._scan(parts)

@@ -55,8 +55,8 @@ class StreamJob(ABC):
     def _table(self, name: str) -> Table:
         return Table(self.spark, f"{self.folder}/{name}")
 
-    def _keyed_table(self, name: str, key: str, newest: Sequence[str] = ()) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", [key], newest)
+    def _keyed_table(self, name: str, key: Sequence[str], newest: Sequence[str] = ()) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", key, newest)
 
     def _prepared(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A digest of a fixed input, computed at the first start and not again for each batch or restart."""

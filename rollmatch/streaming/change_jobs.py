@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollmatch.functions.aggregates import total
+from rollmatch.frames import filled, keep_last, union_all
 from rollmatch.functions.dates import day_number
 from rollmatch.functions.keys import presence
-from rollmatch.operators.frames import filled, keep_last, tally, union_all
 from rollmatch.operators.history import CHANGE_ORDER, is_delete, last_changes
-from rollmatch.operators.skew import join_pairs, key_prefilter
+from rollmatch.operators.tallies import tally
 from rollmatch.schema import ABSENT, KEY
+from rollmatch.skew.joins import join_pairs, key_prefilter
 from rollmatch.sources.feed import page_records, parse_pages, unreadable_pages
 from rollmatch.sources.tables import Table
 from rollmatch.streaming.base import StreamJob, state_before
@@ -21,8 +21,8 @@ class RosterPresence(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, feed: DataFrame, roster: DataFrame):
         super().__init__(spark, folder)
-        self.output = self._keyed_table("presence", KEY)
-        self.changed_rows = self._keyed_table("changed_rows", "row_id", CHANGE_ORDER)
+        self.output = self._keyed_table("presence", [KEY])
+        self.changed_rows = self._keyed_table("changed_rows", ["row_id"], CHANGE_ORDER)
         self.extract = roster.select("row_id", KEY)
         self.extract_counts = self._prepared("extract_counts", lambda: tally(feed, roster))
 
@@ -85,7 +85,8 @@ class FeedChangePairs(StreamJob):
             .withColumn("day", day_number(F.col("changed_at")))
             .distinct()
         )
-        unseen = delivered.join(self._logged_near(self.change_log, delivered, delivered, commit), "change_id", "left_anti")
+        logged = self._logged_near(self.change_log, delivered, delivered, commit)
+        unseen = delivered.join(logged, "change_id", "left_anti")
         with persisted(parse_pages(filled(batch, "page").select("page.*"))) as pages, persisted(unseen) as changes:
             records = (
                 filled(page_records(pages), KEY)

@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollmatch.frames import filled, keep_last, union_all
 from rollmatch.functions.aggregates import percent, total
 from rollmatch.functions.dates import hour_start
-from rollmatch.operators.frames import filled, held_by, keep_last, pool, union_all
 from rollmatch.operators.overlap import REPORT_COUNTS, ledger_of_jobs, with_change_rate
-from rollmatch.operators.profiles import json_profiles, matched_posts
-from rollmatch.operators.skew import key_prefilter, lookup
+from rollmatch.operators.profiles import VALID_JSON, Profiles, profiles_of_posts
+from rollmatch.operators.tallies import held_by, is_matched
 from rollmatch.schema import BOTH, FEED, FEED_FIELDS, FEED_ONLY, KEY, SIDES
+from rollmatch.skew.groups import Groups
+from rollmatch.skew.joins import key_prefilter
 from rollmatch.sources.feed import page_records
 from rollmatch.streaming.base import PageStreamJob, state_before
-from rollmatch.workspace import persisted
+from rollmatch.workspace import materialize, persisted
 
 
 class CurrentFeed(PageStreamJob):
@@ -22,7 +24,7 @@ class CurrentFeed(PageStreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.output = self._keyed_table("records", "id", self.NEWEST)
+        self.output = self._keyed_table("records", ["id"], self.NEWEST)
         self.records_without_id = self._table("records_without_id")
 
     def apply_pages(self, pages: DataFrame, commit: int) -> None:
@@ -84,26 +86,58 @@ class RunningReport(PageStreamJob):
 
 
 class CurrentProfiles(PageStreamJob):
-    """Each matched key's distinct posts as JSON arrays. A batch rebuilds only the keys to which it adds a post."""
+    """Each matched key's distinct posts as JSON arrays. A batch rebuilds only the keys to which it adds a post.
+
+    A profile that outgrows a row moves, in parts, to the table ``oversized``.
+    """
 
     POST = (KEY, "job", "company")
 
     def __init__(self, spark: SparkSession, folder: str, roster: DataFrame):
         super().__init__(spark, folder)
-        self.output = self._keyed_table("profiles", KEY)
+        self.output = self._keyed_table("profiles", [KEY])
+        self.oversized = self._keyed_table("oversized_profiles", [KEY, "side", "part_no"])
         self.feed_posts = self._table("feed_posts")
         self.roster_posts = self._prepared("roster_posts", lambda: filled(roster, KEY).select(*self.POST).distinct())
 
     def apply_pages(self, pages: DataFrame, commit: int) -> None:
         landed = filled(page_records(pages), KEY).select(*self.POST)
+        with persisted(self._known_posts(landed, commit)) as posts:
+            self.feed_posts.append(posts.where("is_new").select(*self.POST), commit)
+            touched = (
+                Groups.of(posts, [KEY])
+                .with_totals(feed_total=F.sum("feed_rows"), roster_total=F.sum("roster_rows"), gains=F.max("is_new"))
+                .where(is_matched() & F.col("gains"))
+                .map_hot(materialize)
+            )
+            self._store(profiles_of_posts(touched.ordinary, touched.hot, VALID_JSON), commit)
+
+    def _known_posts(self, landed: DataFrame, commit: int) -> DataFrame:
+        """A tally, with every count 0 or 1, of the posts of at least the batch's keys; ``is_new`` marks its additions."""
         near_batch = key_prefilter(landed, KEY)
-        earlier = near_batch(state_before(self.feed_posts, commit, landed))
-        with persisted(landed.distinct().subtract(earlier)) as new_posts:
-            self.feed_posts.append(new_posts, commit)
-            known = pool(union_all([earlier, new_posts]), near_batch(self.roster_posts), *self.POST)
-            with persisted(lookup(known, new_posts.select(KEY).distinct(), [KEY], "left_semi")) as touched:
-                posts = matched_posts(*(touched.where(F.col("side") == side) for side in SIDES))
-                self.output.upsert(json_profiles(posts), commit)
+        origins = {
+            "batch": landed,
+            "earlier": near_batch(state_before(self.feed_posts, commit, landed)),
+            "roster": near_batch(self.roster_posts),
+        }
+        origin = F.col("origin")
+        return (
+            union_all(posts.withColumn("origin", F.lit(name)) for name, posts in origins.items())
+            .groupBy(*self.POST)
+            .agg(
+                F.bool_or(origin != "roster").cast("int").alias("feed_rows"),
+                F.bool_or(origin == "roster").cast("int").alias("roster_rows"),
+                (F.bool_or(origin == "batch") & ~F.bool_or(origin == "earlier")).alias("is_new"),
+            )
+        )
+
+    def _store(self, profiles: Profiles, commit: int) -> None:
+        if profiles.oversized is None:
+            self.output.upsert(profiles.whole, commit)
+            return
+        parts = self.oversized.upsert(profiles.oversized, commit).read()
+        moved = parts.select(KEY, F.lit(True).alias("moved")).distinct()
+        self.output.upsert(union_all([profiles.whole, moved]), commit, delete_flag="moved")
 
 
 class HourlyMatchRate(PageStreamJob):
@@ -113,7 +147,7 @@ class HourlyMatchRate(PageStreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, roster: DataFrame):
         super().__init__(spark, folder)
-        self.output = self._keyed_table("hours", "hour_start")
+        self.output = self._keyed_table("hours", ["hour_start"])
         self.roster_keys = self._prepared("roster_keys", lambda: filled(roster, KEY).select(KEY).distinct())
 
     def apply_pages(self, pages: DataFrame, commit: int) -> None:

@@ -2,13 +2,17 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 from uuid import uuid4
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from rollmatch import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -30,14 +34,15 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage by writing them to the shared folder.
+    """Compute ``rows`` once and cut their lineage, by writing them to a new folder that lasts as long as the application.
 
     Unlike ``checkpoint()``, a Parquet table gives later steps column pruning, filter pushdown and true sizes.
     """
     spark = rows.sparkSession
-    path = run_folder(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = run_folder(spark, "step")
+    rows.write.parquet(folder, mode="errorifexists")
+    files.remove_at_exit(spark, folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
@@ -48,3 +53,13 @@ def persisted(rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DIS
         yield rows
     finally:
         rows.unpersist()
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once, so that each fills the cores that the others leave idle; return their results.
+
+    The steps belong to the caller's job group. If one fails, its error is raised once the others have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

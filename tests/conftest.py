@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from rollmatch.operators import skew
+from rollmatch import skew
 from tests.awkward import awkward_tables
 from tests.helpers import write_tables
 

@@ -7,11 +7,11 @@ from datetime import date, datetime
 from pyspark.sql import functions as F
 
 from rollmatch.functions.dates import calendar_date, hour_start, lenient_birthdate
+from rollmatch.functions.payloads import payload_rows
 from rollmatch.functions.strict_csv import split_record
 from rollmatch.functions.strict_json import is_valid_json
 from rollmatch.functions.text import clean_text, plain_words
 from rollmatch.functions.tokens import json_token, parse_posts
-from rollmatch.sources.feed import payload_rows
 from tests.helpers import frame
 
 

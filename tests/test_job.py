@@ -8,7 +8,6 @@ import pytest
 from rollmatch.cli import main
 from rollmatch.job import Source, reconcile
 from rollmatch.sources.database import embedded_database
-from rollmatch.sources.profile_csv import read_profiles
 from rollmatch.sources.tables import Table
 from tests.helpers import bag, frame, page, people, write_tables
 

@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rollmatch.operators import skew
-from rollmatch.operators.groups import Groups, with_group_totals
-from rollmatch.operators.timeline import Timeline
+from rollmatch import skew
+from rollmatch.skew.groups import Groups, with_group_totals
+from rollmatch.skew.timeline import Timeline
 from tests.helpers import bag, frame, plan_of
 
 pytestmark = pytest.mark.usefixtures("no_broadcasts")

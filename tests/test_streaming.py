@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rollmatch import files
 from rollmatch.plans import streams
-from rollmatch.sources import files, tables
+from rollmatch.sources import tables
 from rollmatch.sources.dataset import read_table, stream_table
 from rollmatch.streaming.change_jobs import FeedChangePairs, RosterPresence
 from rollmatch.streaming.feed_jobs import CurrentFeed, CurrentProfiles, HourlyMatchRate, RunningReport

@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from rollmatch.sources import files
+from rollmatch import files
 from rollmatch.sources.snapshots import snapshot
 from rollmatch.sources.tables import KeyedTable, Table
 from rollmatch.workspace import materialize, persisted, shared_folder
