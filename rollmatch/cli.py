@@ -6,6 +6,7 @@ import json
 import logging
 import time
 from collections.abc import Sequence
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from rollmatch.job import Source, reconcile
 from rollmatch.operators.profiles import PAIR_TOKENS, VALID_JSON
 from rollmatch.plans import find_jobs
+from rollmatch.schema import FEED, ROSTER
 from rollmatch.sources.database import DEFAULT_FETCH_SIZE, Database, extract_table
 from rollmatch.sources.feed import land_feed
 from rollmatch.sources.profile_csv import ProfileExport
 from rollmatch.sources.profile_table import ProfileTable
 from rollmatch.sources.single_response import ingest_response
-from rollmatch.sources.tables import Table
+from rollmatch.sources.tables import Store, Table
 
 _CONNECTION_HELP = "JSON file with the JDBC url and properties such as user and password"
 
@@ -70,22 +72,23 @@ def _define_reconcile(parser: argparse.ArgumentParser) -> None:
 
 def _reconcile(args: argparse.Namespace) -> None:
     spark = _session(args)
+    store = Store(spark, args.output)
 
     def load_feed() -> DataFrame:
         if args.feed_pages:
-            return land_feed(spark.read.parquet(args.feed_pages), args.output)
-        return ingest_response(spark, args.feed_response, Table(spark, f"{args.output}/feed"), prefix="")
+            return land_feed(spark.read.parquet(args.feed_pages), store)
+        return ingest_response(spark, args.feed_response, store.table(FEED), prefix="")
 
     def load_roster() -> DataFrame:
         if args.roster:
             return spark.read.parquet(args.roster)
-        database, extract = _database(spark, args.connection), Table(spark, f"{args.output}/roster")
+        database, extract = _database(spark, args.connection), store.table(ROSTER)
         return extract_table(database, args.table, extract, args.split_by, args.readers, args.fetch_size)
 
     result = reconcile(
         spark,
-        Source(load_feed if args.feed_pages or args.feed_response else None, f"{args.output}/snapshots/feed"),
-        Source(load_roster if args.roster or args.connection else None, f"{args.output}/snapshots/roster"),
+        Source(load_feed if args.feed_pages or args.feed_response else None, store.path_of("snapshots/feed")),
+        Source(load_roster if args.roster or args.connection else None, store.path_of("snapshots/roster")),
         args.output,
         cache=args.cache,
         limit=args.limit,
@@ -125,10 +128,16 @@ def _define_run(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("job", choices=sorted(find_jobs()), metavar="job", help="a name from the list of jobs")
     parser.add_argument("data_dir", help="folder with the input tables, each as <name>.parquet")
     parser.add_argument("--output", help="new Parquet folder for the result; without it, the first rows are shown")
+    parser.add_argument("--folder", help="where a job that stores tables keeps them from run to run")
 
 
 def _run(args: argparse.Namespace) -> None:
-    result = find_jobs()[args.job](_session(args), args.data_dir)
+    job = find_jobs()[args.job]
+    if args.folder:
+        if "folder" not in inspect.signature(job).parameters:
+            raise SystemExit(f"{args.job} stores no tables, so it takes no --folder")
+        job = partial(job, folder=args.folder)
+    result = job(_session(args), args.data_dir)
     if args.output:
         result.write.parquet(args.output)
     else:

@@ -58,6 +58,12 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"Could not create {path}")
 
 
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that this application created."""
+    file_system, location = _resolve(spark, own_folder)
+    file_system.delete(location, True)
+
+
 def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a folder that this application created removed when the application ends."""
     file_system, location = _resolve(spark, own_folder)

@@ -13,9 +13,11 @@ def calendar_date(text: Column) -> Column:
 
 def lenient_birthdate(value: Column) -> Column:
     """A birthdate however the sources write it (ISO, with a time, ``dd/MM/yyyy``); null if unknown or impossible."""
-    iso = F.regexp_replace(value.cast("string"), r"\A\s*([0-9]{2})/([0-9]{2})/([0-9]{4})", "$3-$2-$1")
-    date = F.regexp_extract(iso, "[0-9]{4}-[0-9]{2}-[0-9]{2}", 0).try_cast("date")
-    return F.nullif(date, F.lit(STAND_IN_BIRTHDATE).cast("date"))
+    text = value.cast("string")
+    year_first = F.regexp_replace(text, r"\A\s*([0-9]{2})/([0-9]{2})/([0-9]{4})", "$3-$2-$1")
+    looks_iso = (F.length(text) == len("yyyy-MM-dd")) & (text.substr(5, 1) == "-")
+    iso = F.when(looks_iso, text).otherwise(F.regexp_substr(year_first, F.lit("[0-9]{4}-[0-9]{2}-[0-9]{2}")))
+    return F.nullif(iso, F.lit(STAND_IN_BIRTHDATE)).try_cast("date")
 
 
 def hour_start(instant: Column) -> Column:

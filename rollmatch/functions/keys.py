@@ -21,7 +21,9 @@ def fits_key_column(key: Column | str) -> Column:
 
 def clean_key(key: Column | str) -> Column:
     """The key without blanks at its ends and with A-Z in lower case."""
-    return F.translate(F.btrim(key, F.lit(BLANKS)), string.ascii_uppercase, string.ascii_lowercase)
+    trimmed = F.btrim(key, F.lit(BLANKS))
+    lowered = F.translate(trimmed, string.ascii_uppercase, string.ascii_lowercase)
+    return F.coalesce(F.when(F.rlike(key, F.lit(f"[A-Z{BLANKS}]")), lowered), key)
 
 
 def key_format(key: Column) -> Column:
@@ -29,8 +31,8 @@ def key_format(key: Column) -> Column:
     cleaned = clean_key(key)
     return (
         F.when(key.isNull(), "missing")
-        .when(cleaned == "", "blank")
         .when(is_valid_key(key), "valid")
+        .when(cleaned == "", "blank")
         .when(is_valid_key(cleaned), "repairable")
         .when(F.length(key) > MAX_KEY_LENGTH, "too_long")
         .otherwise("malformed")

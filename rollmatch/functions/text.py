@@ -16,7 +16,9 @@ _LATIN_BASES = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _LA
 
 def clean_text(text: Column | str) -> Column:
     """Lower case, with each run of blanks made one space and none left at the ends. Accents stay."""
-    return F.trim(F.regexp_replace(F.lower(text), f"[{BLANKS}]+", " "))
+    # Few texts need the regular expression, and looking for its cases costs far less than running it.
+    untidy = F.greatest(*(F.contains(text, F.lit(blanks)) for blanks in ("  ", *BLANKS.strip(" "))))
+    return F.trim(F.lower(F.coalesce(F.when(untidy, F.regexp_replace(text, f"[{BLANKS}]+", " ")), text)))
 
 
 def words_only(text: Column | str) -> Column:

@@ -8,21 +8,18 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rollmatch.frames import with_prefix
-from rollmatch.operators.overlap import ledger_of_jobs, overlap_report, shares_job, unmatched_ledger
-from rollmatch.operators.profiles import PAIR_TOKENS, Style, profiles_of_posts
-from rollmatch.operators.tallies import KEY_TOTALS, count_sides, is_matched, key_groups, pair_count, pool, side_totals
+from rollmatch.operators.overlap import report_of_groups, shared_jobs
+from rollmatch.operators.profiles import PAIR_TOKENS, Style, profiles_of_groups
+from rollmatch.operators.tallies import is_matched, key_groups, pool
 from rollmatch.schema import FEED_PREFIX, KEY, PERSON_FIELDS
 from rollmatch.sources.profile_csv import ProfileExport
 from rollmatch.sources.snapshots import snapshot
-from rollmatch.sources.tables import Table
+from rollmatch.sources.tables import Store
 from rollmatch.workspace import materialize, run_together
 
 PREVIEW_ROWS = 20
 PREVIEW_WIDTH = 200
 
-MAX_ORDINARY_PAIRS = 10_000
-"""A key with more pairs than this is large: its profile is built by many tasks, not gathered in one."""
-
 log = logging.getLogger(__name__)
 
 
@@ -88,45 +85,30 @@ def reconcile(
     feed_rows, roster_rows = run_together(
         spark, lambda: feed.open(spark, cache, limit, refresh), lambda: roster.open(spark, cache, limit, refresh)
     )
-    tally = _tally_posts(feed_rows, roster_rows)
-    matched, unmatched = tally.where(is_matched()), tally.where(~is_matched())
-    is_large = F.col("feed_total").cast("double") * F.col("roster_total") > MAX_ORDINARY_PAIRS
-    ordinary, large = matched.where(~is_large), matched.where(is_large)
-    jobs = _tally_jobs(ordinary.repartition(KEY)), _tally_jobs(large)
+    keys = key_groups(pool(feed_rows, roster_rows, KEY, "job", "company"), "job", "company")
     export = ProfileExport(spark, output)
-
-    def store_report() -> DataFrame:
-        ledger = ledger_of_jobs(jobs[0]).union(ledger_of_jobs(jobs[1])).union(unmatched_ledger(unmatched))
-        return Table(spark, f"{output}/report").replace(overlap_report(ledger)).read()
-
-    def export_profiles() -> list[Row]:
-        export.replace(profiles_of_posts(ordinary, large, style), single_file)
-        return _preview(export.read())
-
-    def preview_same_jobs() -> list[Row]:
-        return _preview(_some_same_job_pairs(feed_rows, roster_rows, jobs[0].union(jobs[1])))
-
-    report, profile_preview, same_job_preview = run_together(spark, store_report, export_profiles, preview_same_jobs)
-    result = Reconciliation(report, export, same_job_preview, profile_preview)
+    # This is the run's only shuffle of the sources. The report, the profiles and the preview all start from it.
+    with keys.map_ordinary(_without_unmatched_posts).computed() as keys:
+        report, same_job_preview, _ = run_together(
+            spark,
+            lambda: Store(spark, output).save("report", report_of_groups(keys)),
+            lambda: _preview(_some_same_job_pairs(feed_rows, roster_rows, shared_jobs(keys))),
+            lambda: export.replace(profiles_of_groups(keys.where(is_matched()), style), single_file),
+        )
+    result = Reconciliation(report, export, same_job_preview, _preview(export.read()))
     _log_outcome(result)
     return result
 
 
-def _tally_posts(feed: DataFrame, roster: DataFrame) -> DataFrame:
-    """The run's only shuffle of the sources: a stored tally by job and company, where an unmatched key is one row."""
-    keys = key_groups(pool(feed, roster, KEY, "job", "company"))
-    post = [F.when(is_matched(), F.col(name)).alias(name) for name in ("job", "company")]
-    return materialize(keys.map(lambda rows: count_sides(rows, KEY, *KEY_TOTALS, *post)).rows())
-
-
-def _tally_jobs(posts: DataFrame) -> DataFrame:
-    return posts.groupBy(KEY, "job").agg(*side_totals())
+def _without_unmatched_posts(rows: DataFrame) -> DataFrame:
+    """Rows of unmatched keys are only counted, so their text need not take room in the cache."""
+    return rows.withColumns({name: F.when(is_matched(), F.col(name)) for name in ("job", "company")})
 
 
 def _some_same_job_pairs(feed: DataFrame, roster: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Enough same-job pairs to fill a preview, found without shuffling the sources."""
+    """Enough pairs of some of the shared ``jobs`` to fill a preview, found without shuffling the sources."""
     chosen, n_pairs = [], 0
-    for shared in jobs.where(shares_job()).orderBy(pair_count(), KEY, "job").take(PREVIEW_ROWS):
+    for shared in jobs.take(PREVIEW_ROWS):
         if n_pairs < PREVIEW_ROWS:
             chosen.append(shared)
             n_pairs += shared.feed_rows * shared.roster_rows

@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollmatch.frames import literal_rows, with_prefix
-from rollmatch.operators.comparison import shared_attributes
-from rollmatch.operators.tallies import count_sides, is_matched, key_groups
-from rollmatch.schema import FEED_PREFIX, KEY, SHARED_ATTRIBUTES, SIDES
+from rollmatch.operators.comparison import matched_attributes
+from rollmatch.operators.tallies import KEY_TOTALS, ROW_COUNTS, held_by, pair_count, roll_up
+from rollmatch.schema import FEED, KEY, ROSTER, SHARED_ATTRIBUTES
+from rollmatch.skew.groups import Groups
 from rollmatch.skew.joins import join_pairs
-from rollmatch.workspace import materialize
+from rollmatch.workspace import run_together
 
 FEW_ROWS = 16
 """A key with at most this many rows on one side is joined; that costs no more than counting its sixteen subsets."""
@@ -45,17 +46,29 @@ def estimate_agreement_weights(feed: DataFrame, roster: DataFrame, iterations: i
 
 def count_patterns(feed: DataFrame, roster: DataFrame) -> list[int]:
     """The exact number of matched pairs with each agreement pattern, in time linear in the rows."""
-    matched = materialize(key_groups(shared_attributes(feed, roster)).where(is_matched()).rows())
-    crowded = F.least("feed_total", "roster_total") > FEW_ROWS
-    joined, counted = _by_joining(matched.where(~crowded)), _by_counting(matched.where(crowded))
+    crowded = F.least(*KEY_TOTALS) > FEW_ROWS
+    with matched_attributes(feed, roster).computed() as matched:
+        joined, counted = run_together(
+            feed.sparkSession,
+            lambda: _by_joining(matched.where(~crowded)),
+            lambda: _by_counting(matched.where(crowded).rows()),
+        )
     return [joined[pattern] + counted[pattern] for pattern in _PATTERNS]
 
 
-def _by_joining(rows: DataFrame) -> list[int]:
-    feed, roster = (rows.where(F.col("side") == side).select(KEY, *SHARED_ATTRIBUTES) for side in SIDES)
-    pairs = join_pairs(roster, with_prefix(feed, FEED_PREFIX, SHARED_ATTRIBUTES), [KEY])
-    pattern = sum(F.when(F.col(name) == F.col(FEED_PREFIX + name), bit).otherwise(0) for name, bit in _BITS.items())
-    return _per_pattern(pairs.groupBy(pattern).count())
+def _by_joining(keys: Groups) -> list[int]:
+    def side_of(rows: DataFrame, side: str) -> DataFrame:
+        own = rows.where(held_by(side)).select(KEY, f"{side}_rows", *SHARED_ATTRIBUTES)
+        return with_prefix(own, f"{side}_", SHARED_ATTRIBUTES)
+
+    # Both sides of an ordinary key already lie in one partition.
+    pairs = (
+        keys.map_ordinary(lambda rows: side_of(rows, FEED).join(side_of(rows, ROSTER).hint("merge"), KEY))
+        .map_hot(lambda rows: join_pairs(side_of(rows, FEED), side_of(rows, ROSTER), [KEY]))
+        .rows()
+    )
+    bits = (F.when(F.col(f"feed_{name}") == F.col(f"roster_{name}"), bit).otherwise(0) for name, bit in _BITS.items())
+    return _per_pattern(pairs.groupBy(sum(bits)).agg(F.sum(pair_count())))
 
 
 def _by_counting(rows: DataFrame) -> list[int]:
@@ -64,9 +77,10 @@ def _by_counting(rows: DataFrame) -> list[int]:
     def values_in(subset: int) -> Column:
         return F.array(F.lit(""), *(name for name, bit in _BITS.items() if subset & bit))
 
-    subsets = rows.select("side", KEY, F.posexplode(F.array(*map(values_in, _PATTERNS))).alias("subset", "values"))
-    groups = count_sides(subsets.where(~F.exists("values", F.isnull)), KEY, "subset", "values")
-    pairs = _per_pattern(groups.groupBy("subset").agg(F.sum(F.col("feed_rows").cast("decimal(19)") * F.col("roster_rows"))))
+    each_subset = F.posexplode(F.array(*map(values_in, _PATTERNS))).alias("subset", "values")
+    subsets = rows.select(KEY, *ROW_COUNTS, each_subset).where(~F.exists("values", F.isnull))
+    n_pairs = F.sum(F.col("feed_rows").cast("decimal(19)") * F.col("roster_rows"))
+    pairs = _per_pattern(roll_up(subsets, KEY, "subset", "values").groupBy("subset").agg(n_pairs))
     # Inclusion and exclusion turn "agrees on at least" into "agrees on exactly".
     for bit in _BITS.values():
         for pattern in _PATTERNS:

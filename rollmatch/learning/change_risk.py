@@ -12,7 +12,7 @@ from rollmatch.operators.overlap import job_outcomes
 from rollmatch.operators.tallies import held_by
 from rollmatch.schema import FEED, KEY
 from rollmatch.skew.joins import lookup
-from rollmatch.sources.tables import Table
+from rollmatch.sources.tables import Store
 from rollmatch.workspace import materialize
 
 HASHED_FEATURES = 1 << 12
@@ -24,11 +24,11 @@ def is_held_out() -> Column:
     return F.col(KEY).substr(-1, 1).isin("0", "1", "2")
 
 
-def score_change_risk(feed: DataFrame, roster: DataFrame, folder: str) -> DataFrame:
+def score_change_risk(feed: DataFrame, roster: DataFrame, store: Store) -> DataFrame:
     """Each feed key's known outcome ``job_differs``, whether it is ``held_out``, and its ``risk``.
 
     The model sees single feed rows, weighted so that each key counts once, and a key's risk is the mean over its
-    rows; no key's rows are ever gathered. The model and its held-out quality are saved in ``folder``.
+    rows; no key's rows are ever gathered. The model and its held-out quality are saved in ``store``.
     """
     outcomes = (
         job_outcomes(feed, roster)
@@ -36,10 +36,11 @@ def score_change_risk(feed: DataFrame, roster: DataFrame, folder: str) -> DataFr
         .select(KEY, F.when(F.col("jobs_known"), ~F.col("same_job")).alias("label"), "feed_rows")
     )
     rows = lookup(filled(feed, KEY).select(KEY, "job", "birthdate", "sex"), outcomes, [KEY])
-    examples = materialize(_with_features(rows).select(KEY, "label", "features", (1 / F.col("feed_rows")).alias("weight")))
-    model = Classifier.train(examples.where(~is_held_out()), f"{folder}/model", REGULARIZATION)
+    weight = (1 / F.col("feed_rows")).alias("weight")
+    examples = materialize(_with_features(rows).select(KEY, "label", "features", weight))
+    model = Classifier.train(examples.where(~is_held_out()), store, REGULARIZATION)
     risks = materialize(model.score(examples, "risk").groupBy(KEY, "label").agg(F.avg("risk").alias("risk")))
-    report_quality(risks.where(is_held_out()), "risk", Table(feed.sparkSession, f"{folder}/quality"))
+    report_quality(risks.where(is_held_out()), "risk", store)
     return risks.select(KEY, F.col("label").alias("job_differs"), is_held_out().alias("held_out"), "risk")
 
 

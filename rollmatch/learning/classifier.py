@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -10,8 +11,9 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rollmatch.frames import filled, literal_rows
-from rollmatch.sources.tables import Table
-from rollmatch.workspace import persisted
+from rollmatch.sources.commits import Commits
+from rollmatch.sources.tables import Store
+from rollmatch.workspace import materialize
 
 UNINFORMED_CHANCE = 0.5
 
@@ -25,20 +27,29 @@ class Classifier:
     model: LogisticRegressionModel | None
 
     @classmethod
-    def train(cls, examples: DataFrame, path: str, regularization: float) -> "Classifier":
-        """Fit on the labelled examples, by their ``weight`` if they have one. Returns the model as saved at ``path``."""
-        weight = F.col("weight") if "weight" in examples.columns else F.lit(1.0)
-        labelled = filled(examples, "label").select("features", F.col("label").cast("double"), weight.alias("weight"))
-        with persisted(labelled):
-            if not all(_label_counts(labelled)):
-                return cls(None)
-            learner = LogisticRegression(regParam=regularization, weightCol="weight", maxIter=50, tol=1e-4)
-            learner.fit(labelled).save(path)
-        return cls.load(path)
+    def train(cls, examples: DataFrame, store: Store, regularization: float) -> Self:
+        """Fit on the labelled examples, by their ``weight`` if they have one; return the model as it was saved.
+
+        Equal examples are merged into one of their total weight first, so each iteration reads far fewer rows.
+        """
+        weight = F.sum("weight" if "weight" in examples.columns else F.lit(1.0)).alias("weight")
+        label = F.col("label").cast("double").alias("label")
+        distinct = materialize(filled(examples, "label").groupBy("features", label).agg(weight))
+        if not all(_label_counts(distinct)):
+            return cls(None)
+        model = LogisticRegression(regParam=regularization, weightCol="weight", maxIter=50, tol=1e-4).fit(distinct)
+        versions = _model_versions(store)
+        with versions.writing(0, versions.upcoming()) as folder:
+            model.save(folder)
+        return cls.load(store)
 
     @classmethod
-    def load(cls, path: str) -> "Classifier":
-        return cls(LogisticRegressionModel.load(path))
+    def load(cls, store: Store) -> Self:
+        """The model that was last trained into the store."""
+        saved = _model_versions(store).live()
+        if not saved:
+            raise FileNotFoundError(f"No saved model in {store.path}")
+        return cls(LogisticRegressionModel.load(saved[0].path))
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Replace ``features`` with the column ``name``, the estimated chance that the label is true."""
@@ -48,7 +59,7 @@ class Classifier:
         return self.model.transform(rows).select(*kept, vector_to_array(F.col("probability"))[1].alias(name))
 
 
-def report_quality(held_out: DataFrame, score: str, table: Table) -> None:
+def report_quality(held_out: DataFrame, score: str, store: Store) -> None:
     """Store and log the held-out label counts and the area under the ROC curve, null unless both labels occur."""
     labelled = filled(held_out, "label").select(score, F.col("label").cast("double"))
     counts = _label_counts(labelled)
@@ -56,7 +67,11 @@ def report_quality(held_out: DataFrame, score: str, table: Table) -> None:
     quality = {**counts.asDict(), "area_under_roc": area}
     log.info("Quality on held-out examples: %s", quality)
     row = literal_rows(held_out.sparkSession, [quality])
-    table.replace(row.withColumn("area_under_roc", F.col("area_under_roc").cast("double")))
+    store.table("quality").replace(row.withColumn("area_under_roc", F.col("area_under_roc").cast("double")))
+
+
+def _model_versions(store: Store) -> Commits:
+    return Commits(store.spark, store.path_of("model"))
 
 
 def _label_counts(labelled: DataFrame) -> Row:

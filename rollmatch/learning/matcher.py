@@ -9,8 +9,9 @@ from rollmatch.learning.classifier import Classifier, report_quality
 from rollmatch.learning.person_features import with_pair_features, with_traits
 from rollmatch.schema import FEED, KEY, ROSTER, SHARED_ATTRIBUTES
 from rollmatch.skew.hot_keys import find_hot_keys
-from rollmatch.skew.joins import key_prefilter, lookup
-from rollmatch.sources.tables import Table
+from rollmatch.skew.joins import lookup
+from rollmatch.skew.prefilter import Prefilter
+from rollmatch.sources.tables import Store
 from rollmatch.workspace import materialize
 
 REGULARIZATION = 0.002
@@ -22,19 +23,19 @@ def is_held_out() -> Column:
     return F.col("row_id") % 5 == 0
 
 
-def score_reviews(reviews: DataFrame, feed: DataFrame, roster: DataFrame, folder: str) -> DataFrame:
-    """Train a matcher and score every reviewed pair. The model and its held-out quality are saved in ``folder``."""
+def score_reviews(reviews: DataFrame, feed: DataFrame, roster: DataFrame, store: Store) -> DataFrame:
+    """Train a matcher and score every reviewed pair. The model and its held-out quality are saved in ``store``."""
     examples = _examples(reviews, feed, roster)
-    scored = _train(examples, folder).score(examples, "score")
-    report_quality(scored.where("held_out"), "score", Table(reviews.sparkSession, f"{folder}/quality"))
+    scored = _train(examples, store).score(examples, "score")
+    report_quality(scored.where("held_out"), "score", store)
     return scored.select("review_id", "held_out", "score")
 
 
-def propose_links(reviews: DataFrame, feed: DataFrame, roster: DataFrame, folder: str) -> DataFrame:
-    """Train a matcher and run :func:`best_links` with it. The model and the links are saved in ``folder``."""
-    matcher = _train(_examples(reviews.where(~is_held_out()), feed, roster), folder)
+def propose_links(reviews: DataFrame, feed: DataFrame, roster: DataFrame, store: Store) -> DataFrame:
+    """Train a matcher and run :func:`best_links` with it. The model and the links are saved in ``store``."""
+    matcher = _train(_examples(reviews.where(~is_held_out()), feed, roster), store)
     links = best_links(matcher, feed, roster if matcher.model else roster.limit(0))
-    return Table(reviews.sparkSession, f"{folder}/links").replace(links).read()
+    return store.save("links", links)
 
 
 def best_links(matcher: Classifier, feed: DataFrame, roster: DataFrame) -> DataFrame:
@@ -51,13 +52,13 @@ def best_links(matcher: Classifier, feed: DataFrame, roster: DataFrame) -> DataF
 def _examples(reviews: DataFrame, feed: DataFrame, roster: DataFrame) -> DataFrame:
     """The reviews whose two records exist, with ``features``. Of feed rows that share an id, a fixed one is used."""
     records = feed.select(F.col("id").alias("feed_id"), *SHARED_ATTRIBUTES)
-    records = keep_last(key_prefilter(reviews, "feed_id")(records), ["feed_id"], SHARED_ATTRIBUTES)
-    rows = key_prefilter(reviews, "row_id")(roster.select("row_id", *SHARED_ATTRIBUTES))
+    records = keep_last(Prefilter.of(reviews, "feed_id").near(records), ["feed_id"], SHARED_ATTRIBUTES)
+    rows = Prefilter.of(reviews, "row_id").near(roster.select("row_id", *SHARED_ATTRIBUTES))
     pairs = lookup(reviews, with_traits(records, FEED, "feed_id"), ["feed_id"])
     pairs = lookup(pairs, with_traits(rows, ROSTER, "row_id"), ["row_id"], hot=find_hot_keys(reviews, ["row_id"]))
     examples = with_pair_features(pairs).withColumns({"held_out": is_held_out(), "label": F.col("same_person")})
     return materialize(examples.select("review_id", "held_out", "label", "features"))
 
 
-def _train(examples: DataFrame, folder: str) -> Classifier:
-    return Classifier.train(examples.where(~F.col("held_out")), f"{folder}/model", REGULARIZATION)
+def _train(examples: DataFrame, store: Store) -> Classifier:
+    return Classifier.train(examples.where(~F.col("held_out")), store, REGULARIZATION)

@@ -9,7 +9,7 @@ from rollmatch.functions.keys import presence
 from rollmatch.functions.text import clean_text, null_if_empty
 from rollmatch.operators.near_text import near_pairs
 from rollmatch.operators.tallies import (
-    count_sides,
+    ROW_COUNTS,
     held_by,
     held_by_both,
     is_matched,
@@ -17,21 +17,24 @@ from rollmatch.operators.tallies import (
     matched_tally,
     pair_count,
     pool,
+    roll_up,
     side_totals,
     tally,
 )
 from rollmatch.schema import FEED, KEY, ROSTER, SHARED_ATTRIBUTES, SIDES
+from rollmatch.skew.groups import Groups
 from rollmatch.workspace import materialize
 
 
-def shared_attributes(feed: DataFrame, roster: DataFrame) -> DataFrame:
-    """The pooled rows with their key and every attribute that both sources hold, as text."""
-    return pool(feed, roster, KEY, *(F.col(name).cast("string") for name in SHARED_ATTRIBUTES))
+def matched_attributes(feed: DataFrame, roster: DataFrame) -> Groups:
+    """The ``key_groups`` of the matched keys, with every attribute that both sources hold, as text."""
+    pooled = pool(feed, roster, KEY, *(F.col(name).cast("string") for name in SHARED_ATTRIBUTES))
+    return key_groups(pooled, *SHARED_ATTRIBUTES).where(is_matched())
 
 
 def agreement_by_attribute(feed: DataFrame, roster: DataFrame) -> DataFrame:
     """Per shared attribute, the matched pairs that agree, differ or lack a value, and the keys that agree."""
-    keys = key_groups(shared_attributes(feed, roster)).where(is_matched()).map(_pairs_per_attribute).rows()
+    keys = matched_attributes(feed, roster).map(_pairs_per_attribute).rows()
     every_attribute = literal_rows(feed.sparkSession, ({"attribute": name} for name in SHARED_ATTRIBUTES))
     agreeing_keys = F.count_if(F.col("equal") > 0)
     return (
@@ -47,14 +50,14 @@ def agreement_by_attribute(feed: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_per_attribute(pooled: DataFrame) -> DataFrame:
+def _pairs_per_attribute(counted: DataFrame) -> DataFrame:
     """For each key and attribute: all ``pairs``, the ``comparable`` ones with two values, and the ``equal`` ones."""
     attributes = F.create_map(*(part for name in SHARED_ATTRIBUTES for part in (F.lit(name), name)))
-    cells = pooled.select("side", KEY, F.explode(attributes).alias("attribute", "value"))
+    cells = counted.select(KEY, *ROW_COUNTS, F.explode(attributes).alias("attribute", "value"))
     known = F.isnotnull("value")
     feed_known, roster_known = (total(F.when(known, F.col(f"{side}_rows"))) for side in SIDES)
     return (
-        count_sides(cells, KEY, "attribute", "value")
+        roll_up(cells, KEY, "attribute", "value")
         .groupBy(KEY, "attribute")
         .agg(
             total(F.when(known, pair_count())).alias("equal"),
@@ -117,7 +120,8 @@ def best_records(feed: DataFrame, roster: DataFrame) -> DataFrame:
         ["updated_at", "row_id"],
     )
     feed_fields = ("name", "job", "company", "address")
-    first = filled(feed, KEY).groupBy(KEY).agg(F.min_by(F.struct(*feed_fields), nulls_last("id", *feed_fields)).alias(FEED))
+    first_row = F.min_by(F.struct(*feed_fields), nulls_last("id", *feed_fields))
+    first = filled(feed, KEY).groupBy(KEY).agg(first_row.alias(FEED))
     from_feed = F.isnull(ROSTER) | (F.isnull("roster.job") & F.isnotnull("feed.job"))
     return newest.join(first, KEY, "full").select(
         KEY,

@@ -3,16 +3,22 @@
 Their state is regularly written to the shared folder, so plans stay short and a lost executor costs little.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollmatch.frames import union_all
+from rollmatch.frames import literal_rows, union_all
 from rollmatch.functions.aggregates import total
 from rollmatch.skew.groups import with_group_totals
 from rollmatch.skew.hot_keys import find_hot_keys
 from rollmatch.skew.joins import lookup
 from rollmatch.workspace import materialize
 
+FEW_EDGES = 100_000
+"""Once contraction has left this few edges, one task finishes them sooner than another iteration would start."""
+
 ITERATIONS_PER_WRITE = 5
 """PageRank iterations that run as one query, and so share one shuffle of the edges."""
 
@@ -28,20 +34,42 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     edges = materialize(_simple_edges(edges))
-    while not edges.isEmpty():
+    while not merges or edges.count() > FEW_EDGES:
         ends = edges.withColumn("node", F.explode(F.array("src", "dst")))
         lowest = F.min(F.least(_ranked("src", seed=len(merges)), _ranked("dst", seed=len(merges))))
         leaders = materialize(ends.groupBy("node").agg(lowest["node"].alias("component")))
         merges.append(leaders)
         edges = materialize(_simple_edges(_rename_ends(edges, leaders)))
 
-    components = merges.pop() if merges else edges.toDF("node", "component")
+    components = materialize(_components_of_few(edges))
     for leaders in reversed(merges):
         merged_later = lookup(leaders, components.toDF("component", "final"), ["component"], "left")
         components = merged_later.select("node", F.coalesce("final", "component").alias("component"))
     return components
 
 
+def _components_of_few(edges: DataFrame) -> DataFrame:
+    """Union-find over at most :data:`FEW_EDGES` edges."""
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parent, schema = {}, None
+
+        def root(node: object) -> object:
+            while parent.setdefault(node, node) != node:
+                parent[node] = parent[parent[node]]
+                node = parent[node]
+            return node
+
+        for batch in batches:
+            schema = batch.schema
+            for src, dst in zip(*batch.to_pydict().values(), strict=True):
+                parent[root(src)] = root(dst)
+        if parent:
+            yield pa.record_batch([list(parent), [root(node) for node in parent]], schema=schema)
+
+    return edges.coalesce(1).mapInArrow(label, edges.schema).toDF("node", "component")
+
+
 def page_rank(edges: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
     """PageRank by edge ``weight`` from a uniform start: each ``node``, its ``score``, ``weight_in`` and ``weight_out``.
 
@@ -84,7 +112,9 @@ def _links(edges: DataFrame, nodes: DataFrame, n_nodes: int, damping: float) ->
     dead_ends = nodes.where(F.col("weight_out") == 0).select(
         F.col("id").alias("src"), F.lit(_EVERY_NODE).alias("dst"), F.lit(damping / n_nodes).alias("share")
     )
-    own = union_all([_rename_ends(materialize(shares), nodes.select("node", "id")), dead_ends])
+    # Without dead ends, only this loop keeps the extra node in the result of an iteration.
+    loop = literal_rows(edges.sparkSession, [{"src": _EVERY_NODE, "dst": _EVERY_NODE, "share": 0.0}])
+    own = union_all([_rename_ends(materialize(shares), nodes.select("node", "id")), dead_ends, loop])
     with_common = own.withColumn("src", F.explode(F.array("src", F.lit(_EVERY_NODE))))
     return with_common.groupBy("src", "dst").agg(F.sum("share").alias("share"))
 

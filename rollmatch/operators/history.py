@@ -15,6 +15,7 @@ from rollmatch.functions.aggregates import total
 from rollmatch.schema import KEY
 from rollmatch.skew.groups import Groups
 from rollmatch.skew.hot_keys import find_hot_keys
+from rollmatch.skew.prefilter import Prefilter
 from rollmatch.skew.timeline import Timeline
 from rollmatch.workspace import materialize
 
@@ -31,9 +32,11 @@ def last_changes(changes: DataFrame) -> DataFrame:
 
 
 def row_versions(roster: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each unbroken stretch in which a row had the same key, job and company, with ``valid_from`` and ``valid_to``."""
+    """Each unbroken stretch in which a row kept its key, job and company, with ``valid_from`` and ``valid_to``."""
     values = (KEY, "job", "company")
-    events = union_all([_states(changes, values), roster.select("row_id", F.struct(*values).alias("state"))])
+    changed = Prefilter.of(changes, "row_id")
+    extracted = changed.near(roster).select("row_id", F.struct(*values).alias("state"))
+    events = union_all([_states(changes, values), extracted])
     present = F.isnotnull("state")
     stretches = (
         Timeline.of(Groups.of(events, ["row_id"], find_hot_keys(changes, ["row_id"])), ["changed_at"])
@@ -43,9 +46,10 @@ def row_versions(roster: DataFrame, changes: DataFrame) -> DataFrame:
         .with_running_sum("version_no", present.cast("int"))
         .rows()
     )
-    return stretches.where(present).select(
+    versions = stretches.where(present).select(
         "row_id", F.col("version_no").cast("int"), "state.*", F.col("changed_at").alias("valid_from"), "valid_to"
     )
+    return union_all([versions, changed.apart(roster).select("row_id", F.lit(1).alias("version_no"), *values)])
 
 
 def count_deltas(roster: DataFrame, changes: DataFrame, *columns: str) -> DataFrame:
@@ -98,14 +102,16 @@ def daily_overlap(feed: DataFrame, roster: DataFrame, changes: DataFrame) -> Dat
 
 def match_as_of_fetch(records: DataFrame, roster: DataFrame, changes: DataFrame) -> DataFrame:
     """For each keyed feed record, the roster's rows with its key, and with its job too, when it was fetched."""
-    deltas = count_deltas(roster, changes, "job").groupBy(KEY, "job", "at").agg(F.sum("delta").alias("delta"))
-    fetches = filled(records, KEY).select(
-        "page_id", "row_no", KEY, "job", F.col("fetched_at").alias("at"), F.lit(0).alias("delta")
-    )
-    events = materialize(union_all([deltas, fetches]))
+    fetches = materialize(filled(records, KEY).select("page_id", "row_no", KEY, "job", F.col("fetched_at").alias("at")))
+    deltas = Prefilter.of(fetches, KEY).near(count_deltas(roster, changes, "job"))
+    hot_keys = find_hot_keys(union_all(rows.select(KEY) for rows in (fetches, roster, changes)), [KEY])
     # Deltas have no page_id, so those of an instant come before the fetches of that instant.
+    order = ["at", "page_id", "row_no"]
+    events = Groups.of(union_all([deltas, fetches.withColumn("delta", F.lit(0))]), [KEY], hot_keys).map_hot(
+        lambda hot: hot.groupBy(KEY, "job", *order).agg(F.sum("delta").alias("delta"))
+    )
     counted = (
-        Timeline.of(Groups.of(events, [KEY]), ["at", "page_id", "row_no"])
+        Timeline.of(events, order)
         .with_running_sum("roster_rows", F.col("delta"))
         .with_running_sum("job_rows", F.col("delta"), within=["job"])
         .rows()

@@ -9,7 +9,7 @@ from rollmatch.operators.history import CHANGE_ORDER, is_delete, last_changes
 from rollmatch.operators.overlap import job_outcomes
 from rollmatch.operators.tallies import held_by, held_by_both
 from rollmatch.schema import ABSENT, FEED, KEY, PERSON_FIELDS, ROSTER
-from rollmatch.skew.joins import key_prefilter
+from rollmatch.skew.prefilter import Prefilter
 from rollmatch.sources.tables import KeyedTable
 from rollmatch.workspace import materialize
 
@@ -58,7 +58,7 @@ def update_statuses(statuses: KeyedTable, feed: DataFrame, roster: DataFrame, ch
     final = materialize(last_changes(changes.select("row_id", KEY, "job", "op", *CHANGE_ORDER)))
     replaced = roster.join(final, "row_id", "left_semi")
     touched = materialize(filled(union_all(rows.select(KEY) for rows in (changes, replaced)), KEY).distinct())
-    near_touched = key_prefilter(touched, KEY)
+    near_touched = Prefilter.of(touched, KEY).near
 
     roster_now = union_all([near_touched(roster).join(final, "row_id", "left_anti"), final.where(~is_delete())])
     moved = materialize(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollmatch.frames import filled
+from rollmatch.frames import filled, union_all
 from rollmatch.functions.text import clean_text
 from rollmatch.operators.graph import connected_components
 from rollmatch.operators.near_text import near_pairs
@@ -11,6 +11,7 @@ from rollmatch.operators.tallies import count_sides, held_by, pool
 from rollmatch.schema import FEED, KEY, ROSTER, STAND_IN_BIRTHDATE, STAND_IN_NAME
 from rollmatch.skew.groups import Groups, with_group_totals
 from rollmatch.skew.joins import lookup
+from rollmatch.skew.prefilter import Prefilter
 from rollmatch.workspace import materialize
 
 IDENTITY = ("name", "birthdate")
@@ -32,19 +33,18 @@ def exact_identity_links(feed: DataFrame, roster: DataFrame) -> DataFrame:
 def near_identity_links(feed: DataFrame, roster: DataFrame) -> DataFrame:
     """Cleaned feed and roster names with one birthdate that are 1 or 2 edits apart, and whether they share a key.
 
-    Each name is searched among all of its birthdate (scope ``*``) and again among those of its key (``=`` and the
-    key). The second search answers ``shares_key`` without multiplying a name's keys by its neighbours.
+    The names that were found are searched once more, each among those of its own key. That answers ``shares_key``
+    without multiplying a common name's keys by its neighbours.
     """
-    scopes = F.array_compact(F.array(F.lit("*"), F.concat(F.lit("="), KEY)))
-    pooled = pool(_identified(feed), _identified(roster), *IDENTITY, F.explode(scopes).alias("scope"))
-    names = materialize(count_sides(pooled, *IDENTITY, "scope"))
-    near = near_pairs(names, "name", held_by(FEED), held_by(ROSTER), within=["birthdate", "scope"])
-    return near.groupBy(
-        F.col("birthdate").cast("date").alias("birthdate"),
-        F.col("left_text").alias("feed_name"),
-        F.col("right_text").alias("roster_name"),
-        "distance",
-    ).agg(F.bool_or(F.col("scope") != "*").alias("shares_key"))
+    people = pool(_identified(feed), _identified(roster), KEY, *IDENTITY)
+    near = materialize(_near_names(people, "birthdate"))
+    found = near.select("birthdate", F.explode(F.array("feed_name", "roster_name")).alias("name"))
+    under_one_key = _near_names(Prefilter.of(found, *IDENTITY).near(filled(people, KEY)), "birthdate", KEY)
+    return (
+        union_all([near, under_one_key])
+        .groupBy(F.col("birthdate").cast("date").alias("birthdate"), "feed_name", "roster_name", "distance")
+        .agg((F.count(KEY) > 0).alias("shares_key"))
+    )
 
 
 def cluster_keys(feed: DataFrame, roster: DataFrame, max_identities: int = 5) -> DataFrame:
@@ -56,28 +56,32 @@ def cluster_keys(feed: DataFrame, roster: DataFrame, max_identities: int = 5) ->
     rows = filled(pool(feed, roster, KEY, "name", F.col("birthdate").cast("string")), KEY)
     claims = materialize(
         Groups.of(rows.select(KEY, F.when(known, F.struct(*IDENTITY)).alias("identity")), [KEY])
+        .map_ordinary(lambda ordinary: ordinary.repartition(KEY))
         .map(lambda claimed: claimed.distinct())
-        .with_totals(n_identities=F.count("identity"))
+        .with_totals(n_identities=F.count("identity"), first_identity=F.min("identity"))
         .rows()
+        .select(KEY, "identity.*", "n_identities", F.equal_null("identity", "first_identity").alias("stands_for_key"))
     )
-    personal = filled(claims, "identity").where(F.col("n_identities") <= max_identities).select(KEY, "identity.*")
+    personal = filled(claims, "name").where(F.col("n_identities") <= max_identities).select(KEY, *IDENTITY)
 
     # Linking every key of an identity to its first key connects them as well as linking all pairs would.
     edges = with_group_totals(personal, IDENTITY, dst=F.min(KEY)).select(F.col(KEY).alias("src"), "dst")
     members = materialize(connected_components(edges).toDF(KEY, "component"))
     clusters = with_group_totals(members, ["component"], cluster_key=F.min(KEY), cluster_size=F.count("*"))
-    return (
-        claims.select(KEY)
-        .distinct()
-        .join(clusters, KEY, "left")
-        .select(
-            KEY,
-            F.coalesce("cluster_key", KEY).alias("cluster_key"),
-            F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
-        )
+    keys = claims.where("stands_for_key").join(clusters, KEY, "left")
+    return keys.select(
+        KEY,
+        F.coalesce("cluster_key", KEY).alias("cluster_key"),
+        F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
     )
 
 
+def _near_names(people: DataFrame, *within: str) -> DataFrame:
+    names = materialize(count_sides(people, *within, "name"))
+    near = near_pairs(names, "name", held_by(FEED), held_by(ROSTER), within)
+    return near.withColumnsRenamed({"left_text": "feed_name", "right_text": "roster_name"})
+
+
 def _identified(rows: DataFrame) -> DataFrame:
     """The rows that have a real name and birthdate, with the name cleaned and the birthdate as text."""
     cleaned = rows.withColumns({"name": clean_text("name"), "birthdate": F.col("birthdate").cast("string")})

@@ -7,6 +7,7 @@ without their common piece is near again, so a crowded bucket is divided by the
 until every bucket is small on one side. No step loses a pair.
 """
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,7 @@ from rollmatch.workspace import materialize
 
 MAX_EDITS = 2
 
-FEW_TEXTS = 48
+FEW_TEXTS = 256
 """With this few texts on one side of a bucket, comparing them all is cheaper than dividing the bucket."""
 
 _HEAD, _MIDDLE, _TAIL = _PIECES = range(MAX_EDITS + 1)
@@ -53,20 +54,34 @@ def near_pairs(rows: DataFrame, text: str, left: Column, right: Column, within:
     while not levels[-1].where(crowded).isEmpty():
         levels.append(materialize(_divide(levels[-1].where(crowded), within)))
 
-    settled = union_all(levels).where(~crowded)
-    lefts = settled.where("in_left").select("bucket", *within, F.col("text").alias("left_text"))
-    rights = settled.where("in_right").select("bucket", *within, F.col("text").alias("right_text"))
-    distance = F.levenshtein("left_text", "right_text", MAX_EDITS).alias("distance")
+    return _compare(union_all(levels).where(~crowded), within)
+
+
+def _compare(settled: DataFrame, within: Sequence[str]) -> DataFrame:
+    """The near pairs inside buckets that are small on one side.
+
+    An edit takes at most one letter out of a text's set of letters and adds at most one. Comparing those sets as
+    bits rules out nearly all pairs before their distance is computed.
+    """
+    alphabet = enumerate(string.ascii_lowercase + string.digits)
+    letters = F.expr(" | ".join(f"IF(contains(text, '{letter}'), {1 << place}L, 0L)" for place, letter in alphabet))
+    lefts, rights = (
+        settled.where(f"in_{side}").select("bucket", *within, F.col("text").alias(f"{side}_text"), letters.alias(side))
+        for side in ("left", "right")
+    )
+    common = F.bit_count(F.col("left").bitwiseAND(F.col("right")))
     return (
         join_pairs(lefts, rights, ["bucket", *within])
-        .select(*within, "left_text", "right_text", distance)
+        .where(F.greatest(F.bit_count("left"), F.bit_count("right")) - common <= MAX_EDITS)
+        .withColumn("distance", F.levenshtein("left_text", "right_text", MAX_EDITS))
         .where(F.col("distance") > 0)
+        .select(*within, "left_text", "right_text", "distance")
         .distinct()
     )
 
 
 def _in_shared_buckets(entries: DataFrame, **totals: Column) -> DataFrame:
-    """The entries whose bucket holds a left text and another, right text; with ``n_left``, ``n_right`` and ``totals``."""
+    """The entries whose bucket holds a left text and a different right one, with its sizes and ``totals``."""
     sizes = {"n_left": F.count_if("in_left"), "n_right": F.count_if("in_right"), "n_texts": F.count("*")}
     sized = with_group_totals(entries, ["bucket"], **sizes, **totals)
     return sized.where((F.least("n_left", "n_right") > 0) & (F.col("n_texts") > 1)).drop("n_texts")

@@ -6,8 +6,20 @@ from pyspark.sql import functions as F
 from rollmatch.frames import literal_rows, union_all
 from rollmatch.functions.aggregates import percent, total
 from rollmatch.functions.keys import presence
-from rollmatch.operators.tallies import count_sides, held_by, held_by_both, pair_count, pool, side_totals, tally
+from rollmatch.operators.tallies import (
+    KEY_TOTALS,
+    count_sides,
+    held_by,
+    held_by_both,
+    is_matched,
+    pair_count,
+    pool,
+    roll_up,
+    side_totals,
+    tally,
+)
 from rollmatch.schema import BOTH, FEED, KEY, PRESENCES, ROSTER, SIDES
+from rollmatch.skew.groups import Groups
 
 NO_KEY = "no_key"
 REPORT_COUNTS = (*(f"{name}_keys" for name in PRESENCES), "same_job_pairs")
@@ -23,18 +35,27 @@ def key_ledger(feed: DataFrame, roster: DataFrame) -> DataFrame:
 def ledger_of_jobs(jobs: DataFrame) -> DataFrame:
     """:func:`key_ledger` from a tally by key and job."""
     same_job_pairs = total(F.when(F.isnotnull("job"), pair_count())).alias("same_job_pairs")
-    return _as_ledger(jobs.groupBy(KEY).agg(*side_totals(), same_job_pairs))
-
-
-def unmatched_ledger(keys: DataFrame) -> DataFrame:
-    """:func:`key_ledger` from a tally with one row for each of some keys that only one source holds."""
-    return _as_ledger(keys.withColumn("same_job_pairs", F.lit(0)))
+    keys = jobs.groupBy(KEY).agg(*side_totals(), same_job_pairs)
+    return keys.select(KEY, _presence().alias("presence"), "feed_rows", "roster_rows", "same_job_pairs")
 
 
 def overlap_report(ledger: DataFrame) -> DataFrame:
     """The one-row report: keys per presence class, same-job pairs and the percentage of different jobs."""
-    keys = (F.count_if(F.col("presence") == name).alias(f"{name}_keys") for name in PRESENCES)
-    return with_change_rate(ledger.agg(*keys, total("same_job_pairs").alias("same_job_pairs")))
+    return _add_up(ledger.withColumn("n_keys", F.lit(1)))
+
+
+def report_of_groups(keys: Groups) -> DataFrame:
+    """:func:`overlap_report` from ``key_groups`` with a job column, without shuffling them again."""
+    # A key's rows add up to its totals, so dividing the rows by the totals counts the keys.
+    n_keys = F.expr("sum(feed_rows + roster_rows) DIV (feed_total + roster_total)").alias("n_keys")
+    sizes = keys.rows().groupBy(*KEY_TOTALS).agg(n_keys)
+    classes = sizes.select(presence(F.col("feed_total") > 0, F.col("roster_total") > 0).alias("presence"), "n_keys")
+    return _add_up(union_all([classes, shared_jobs(keys).select(pair_count().alias("same_job_pairs"))]))
+
+
+def shared_jobs(keys: Groups) -> DataFrame:
+    """From ``key_groups`` with a job column, the tally of the titles that both sources give a key."""
+    return keys.where(is_matched()).map(lambda rows: roll_up(rows, KEY, "job")).rows().where(shares_job())
 
 
 def with_change_rate(report: DataFrame) -> DataFrame:
@@ -135,8 +156,9 @@ def sample_people(rows: DataFrame, fraction: float) -> DataFrame:
     return rows.where(F.isnotnull(KEY) & (draw < fraction * _SAMPLE_RESOLUTION))
 
 
-def _as_ledger(keys: DataFrame) -> DataFrame:
-    return keys.select(KEY, _presence().alias("presence"), "feed_rows", "roster_rows", "same_job_pairs")
+def _add_up(figures: DataFrame) -> DataFrame:
+    keys = (total(F.when(F.col("presence") == name, F.col("n_keys"))).alias(f"{name}_keys") for name in PRESENCES)
+    return with_change_rate(figures.agg(*keys, total("same_job_pairs").alias("same_job_pairs")))
 
 
 def _presence() -> Column:

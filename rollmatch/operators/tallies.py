@@ -1,7 +1,7 @@
 """Tallies: both sources' rows counted per key and per combination of some columns.
 
 Most reports start with a tally instead of a join. A key with m feed rows and n roster rows stands for m * n pairs,
-but its rows are counted before the shuffle, and any figure about its pairs follows from the counts.
+but any figure about its pairs follows from the counts ``feed_rows`` and ``roster_rows``, so no pair is ever formed.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,7 @@ from rollmatch.frames import filled, union_all
 from rollmatch.schema import FEED, KEY, ROSTER, SIDES
 from rollmatch.skew.groups import Groups
 
+ROW_COUNTS = ("feed_rows", "roster_rows")
 KEY_TOTALS = ("feed_total", "roster_total")
 
 
@@ -30,15 +31,24 @@ def tally(feed: DataFrame, roster: DataFrame, *columns: str) -> DataFrame:
     return count_sides(filled(pool(feed, roster, KEY, *columns), KEY), KEY, *columns)
 
 
-def matched_tally(pooled: DataFrame, *columns: str) -> Groups:
-    """``feed_rows`` and ``roster_rows`` for each key that both sources hold and each combination of ``columns``."""
-    return key_groups(pooled).where(is_matched()).map(lambda rows: count_sides(rows, KEY, *columns))
+def key_groups(pooled: DataFrame, *columns: str) -> Groups:
+    """Like :func:`tally`, with the ``feed_total`` and ``roster_total`` of the whole key on every row.
+
+    Hot keys are counted up before the shuffle. That would hardly shrink an ordinary key, so each of its rows stays
+    a row, with a count of 1 on its own side.
+    """
+    ones = [(F.col("side") == side).cast("bigint").alias(f"{side}_rows") for side in SIDES]
+    counted = (
+        Groups.of(filled(pooled, KEY), [KEY])
+        .map_ordinary(lambda rows: rows.select(KEY, *columns, *ones))
+        .map_hot(lambda rows: count_sides(rows, KEY, *columns))
+    )
+    return counted.with_totals(feed_total=F.sum("feed_rows"), roster_total=F.sum("roster_rows"))
 
 
-def key_groups(pooled: DataFrame) -> Groups:
-    """Pooled rows by their non-null key, each with the key's ``feed_total`` and ``roster_total`` of rows."""
-    totals = {f"{side}_total": F.count_if(F.col("side") == side) for side in SIDES}
-    return Groups.of(filled(pooled, KEY), [KEY]).with_totals(**totals)
+def matched_tally(pooled: DataFrame, *columns: str) -> Groups:
+    """:func:`tally` of only the keys that both sources hold."""
+    return key_groups(pooled, *columns).where(is_matched()).map(lambda rows: roll_up(rows, KEY, *columns))
 
 
 def is_matched() -> Column:
@@ -46,9 +56,14 @@ def is_matched() -> Column:
     return F.least(*KEY_TOTALS) > 0
 
 
+def roll_up(counted: DataFrame, *by: Column | str) -> DataFrame:
+    """A tally by coarser groups."""
+    return counted.groupBy(*by).agg(*side_totals())
+
+
 def side_totals() -> list[Column]:
-    """Aggregates that roll a tally up to a coarser group."""
-    return [F.sum(f"{side}_rows").alias(f"{side}_rows") for side in SIDES]
+    """The aggregates of :func:`roll_up`, for use beside others."""
+    return [F.sum(name).alias(name) for name in ROW_COUNTS]
 
 
 def held_by(side: str) -> Column:

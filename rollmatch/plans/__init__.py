@@ -1,8 +1,11 @@
 """Ready-made jobs over a folder of input tables.
 
-Every public function takes ``(spark, data_dir)`` and returns a DataFrame. A job that stores tables puts
-them in a new folder under the shared folder (see :mod:`rollmatch.workspace`). Where plain SQL can state
-a job's result, a ``*_SQL`` constant in DuckDB's dialect stands beside the job, and the tests compare the two.
+Every public function takes ``(spark, data_dir)`` and returns a DataFrame. A job that stores tables also takes a
+``folder`` for them. Given the same folder again, it replaces, updates or resumes what it left there; given none, it
+starts afresh under the shared folder (see :mod:`rollmatch.workspace`).
+
+Where plain SQL can state a job's result, a ``*_SQL`` constant in DuckDB's dialect stands beside the job, and the
+tests compare the two.
 """
 
 import importlib

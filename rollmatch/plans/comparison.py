@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollmatch.operators import comparison
 from rollmatch.plans.shared_sql import BOTH_SOURCES
 from rollmatch.sources.dataset import read_sides
-from rollmatch.sources.tables import Table
-from rollmatch.workspace import run_folder
+from rollmatch.sources.tables import Store
 
 
 def attribute_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +39,8 @@ def employment_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 POST_BREAKS_SQL = f"""
 WITH {BOTH_SOURCES}
-SELECT emd5, job, company, count(*) FILTER (side = 'feed') AS feed_rows, count(*) FILTER (side = 'roster') AS roster_rows,
+SELECT emd5, job, company,
+       count(*) FILTER (side = 'feed') AS feed_rows, count(*) FILTER (side = 'roster') AS roster_rows,
        CASE WHEN roster_rows = 0 THEN 'missing_in_roster' WHEN feed_rows = 0 THEN 'missing_in_feed'
             ELSE 'count_differs' END AS kind
 FROM both_sources SEMI JOIN feed_people USING (emd5) SEMI JOIN roster USING (emd5)
@@ -48,10 +48,9 @@ GROUP BY emd5, job, company HAVING feed_rows <> roster_rows
 """
 
 
-def master_people(spark: SparkSession, data_dir: str) -> DataFrame:
+def master_people(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Merge both sources into one stored list with a single best record per key."""
-    people = comparison.best_records(*read_sides(spark, data_dir))
-    return Table(spark, run_folder(spark, "people")).replace(people).read()
+    return Store(spark, folder).save("people", comparison.best_records(*read_sides(spark, data_dir)))
 
 
 BEST_RECORDS_SQL = """

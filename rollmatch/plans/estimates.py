@@ -8,25 +8,23 @@ from rollmatch.operators import sketches
 from rollmatch.operators.overlap import key_ledger, sample_people
 from rollmatch.schema import SIDES
 from rollmatch.sources.dataset import read_sides
-from rollmatch.sources.tables import Table
-from rollmatch.workspace import run_folder
+from rollmatch.sources.tables import Store
 
 
-def approx_overlap_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_overlap_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Estimate the sources' overlap from one small stored sketch of each, without bringing their rows together."""
-    return sketches.estimate_overlap(*_stored_summaries(spark, data_dir, sketches.key_sketch))
+    return sketches.estimate_overlap(*_stored_summaries(Store(spark, folder), data_dir, sketches.key_sketch))
 
 
-def approx_people_per_company(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_people_per_company(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Estimate each employer's distinct people in each source and in both, by merging stored sketches."""
-    return sketches.estimate_people(*_stored_summaries(spark, data_dir, sketches.company_sketches))
+    return sketches.estimate_people(*_stored_summaries(Store(spark, folder), data_dir, sketches.company_sketches))
 
 
-def approx_key_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_key_screen(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Screen the feed's keys against a stored Bloom filter of the roster, to set aside people who are surely new."""
     feed, roster = read_sides(spark, data_dir)
-    stored = Table(spark, run_folder(spark, "roster-filter")).replace(sketches.bloom_table(roster))
-    return sketches.screen_keys(feed, stored.read())
+    return sketches.screen_keys(feed, Store(spark, folder).save("roster_filter", sketches.bloom_table(roster)))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,10 +37,7 @@ def sampled_reconciliation(spark: SparkSession, data_dir: str, fraction: float =
     return key_ledger(*(sample_people(rows, fraction) for rows in read_sides(spark, data_dir)))
 
 
-def _stored_summaries(
-    spark: SparkSession, data_dir: str, summarize: Callable[[DataFrame], DataFrame]
-) -> list[DataFrame]:
+def _stored_summaries(store: Store, data_dir: str, summarize: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
     """Summarize each source alone, and read the summaries back from their tables."""
-    folder = run_folder(spark, "summaries")
-    sources = zip(SIDES, read_sides(spark, data_dir), strict=True)
-    return [Table(spark, f"{folder}/{side}").replace(summarize(rows)).read() for side, rows in sources]
+    sources = zip(SIDES, read_sides(store.spark, data_dir), strict=True)
+    return [store.save(f"{side}_{summarize.__name__}", summarize(rows)) for side, rows in sources]

@@ -8,8 +8,7 @@ from rollmatch.plans.shared_sql import PAGE_RECORDS, ROSTER_AFTER
 from rollmatch.schema import KEY
 from rollmatch.sources.dataset import read_sides, read_table
 from rollmatch.sources.feed import page_records, parse_pages
-from rollmatch.sources.tables import KeyedTable, Table
-from rollmatch.workspace import run_folder
+from rollmatch.sources.tables import Store
 
 _ROW_STATES = """
 row_events AS (
@@ -24,10 +23,11 @@ row_states AS (
 )"""
 
 
-def roster_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the roster and bring it up to date by merging its change log, instead of extracting it again."""
-    mirror = RosterMirror(spark, run_folder(spark, "roster"))
-    mirror.load(read_table(spark, data_dir, "roster"))
+def roster_apply_changes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Store the roster once, and bring it up to date by merging its change log, instead of extracting it again."""
+    mirror = RosterMirror(spark, Store(spark, folder).path_of("roster_mirror"))
+    if not mirror.table.exists():
+        mirror.load(read_table(spark, data_dir, "roster"))
     mirror.merge(read_table(spark, data_dir, "roster_changes"))
     return mirror.read()
 
@@ -35,10 +35,10 @@ def roster_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 CURRENT_ROSTER_SQL = f"WITH {ROSTER_AFTER} FROM roster_after"
 
 
-def roster_job_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def roster_job_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the history of each roster row's key, job and company, with the time in which each version held."""
     versions = history.row_versions(*(read_table(spark, data_dir, name) for name in ("roster", "roster_changes")))
-    return Table(spark, run_folder(spark, "history")).replace(versions).read()
+    return Store(spark, folder).save("history", versions)
 
 
 ROW_VERSIONS_SQL = f"""
@@ -55,10 +55,12 @@ GROUP BY ALL
 """
 
 
-def reconcile_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each key's status, update it from the change log, and list the people whose status changed."""
+def reconcile_incremental(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Store each key's status once, update it from the change log, and list the people whose status changed."""
     feed, roster = read_sides(spark, data_dir)
-    statuses = KeyedTable(spark, run_folder(spark, "statuses"), [KEY]).replace(key_statuses(feed, roster))
+    statuses = Store(spark, folder).keyed_table("statuses", [KEY])
+    if not statuses.exists():
+        statuses.replace(key_statuses(feed, roster))
     return update_statuses(statuses, feed, roster, read_table(spark, data_dir, "roster_changes"))
 
 

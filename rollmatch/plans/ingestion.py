@@ -5,17 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from rollmatch.operators.comparison import snapshot_differences
 from rollmatch.operators.quality import audit_pages
 from rollmatch.plans.shared_sql import PAGE_RECORDS
+from rollmatch.schema import FEED
 from rollmatch.sources.dataset import read_table
-from rollmatch.sources.feed import ingest_pages, reload_snapshot
-from rollmatch.sources.tables import Table
-from rollmatch.workspace import run_folder
+from rollmatch.sources.feed import ingest_pages, land_feed
+from rollmatch.sources.snapshots import snapshot
+from rollmatch.sources.tables import Store
 
 
-def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the records of all readable responses under prefixed names, and quarantine the other responses."""
-    folder = run_folder(spark, "feed")
-    pages = read_table(spark, data_dir, "feed_pages")
-    return ingest_pages(pages, Table(spark, f"{folder}/rows"), Table(spark, f"{folder}/unreadable_pages"))
+    return ingest_pages(read_table(spark, data_dir, "feed_pages"), Store(spark, folder))
 
 
 FEED_ROWS_SQL = f"""
@@ -26,19 +25,21 @@ FROM page_records
 """
 
 
-def feed_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_snapshot_refresh(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Replace a stored copy of the feed's snapshot from the landed responses, and list the keys that differ."""
-    folder = run_folder(spark, "feed-refresh")
-    stored = Table(spark, f"{folder}/snapshot").replace(read_table(spark, data_dir, "feed_people"))
-    old = stored.read()
-    new = reload_snapshot(read_table(spark, data_dir, "feed_pages"), stored, Table(spark, f"{folder}/unreadable_pages"))
-    return snapshot_differences(old, new)
+    store = Store(spark, folder)
+    old = snapshot(spark, store.path_of(FEED), lambda: read_table(spark, data_dir, "feed_people"))
+    return snapshot_differences(old, land_feed(read_table(spark, data_dir, "feed_pages"), store))
 
 
 SNAPSHOT_DIFFERENCES_SQL = f"""
 WITH {PAGE_RECORDS},
-stale AS (SELECT emd5, count(*) AS n, list_sort(list(DISTINCT [name, job, company])) AS held FROM feed_people GROUP BY 1),
-fresh AS (SELECT emd5, count(*) AS n, list_sort(list(DISTINCT [name, job, company])) AS held FROM page_records GROUP BY 1)
+stale AS (
+    SELECT emd5, count(*) AS n, list_sort(list(DISTINCT [name, job, company])) AS held FROM feed_people GROUP BY emd5
+),
+fresh AS (
+    SELECT emd5, count(*) AS n, list_sort(list(DISTINCT [name, job, company])) AS held FROM page_records GROUP BY emd5
+)
 SELECT emd5, CASE WHEN stale.n IS NULL THEN 'added' WHEN fresh.n IS NULL THEN 'removed' ELSE 'changed' END AS change,
        coalesce(stale.n, 0) AS old_rows, coalesce(fresh.n, 0) AS new_rows
 FROM stale FULL JOIN fresh USING (emd5)

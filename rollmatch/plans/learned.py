@@ -8,8 +8,7 @@ from rollmatch.learning.aliases import resolve_companies
 from rollmatch.learning.change_risk import score_change_risk
 from rollmatch.skew.joins import lookup
 from rollmatch.sources.dataset import read_sides, read_table
-from rollmatch.sources.tables import Table
-from rollmatch.workspace import run_folder
+from rollmatch.sources.tables import Store
 
 
 def agreement_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,34 +16,34 @@ def agreement_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_agreement_weights(*read_sides(spark, data_dir))
 
 
-def learned_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_pair_scores(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Learn from clerks' verdicts whether two records are one person, and score every reviewed pair."""
     reviews = read_table(spark, data_dir, "link_reviews")
-    return matcher.score_reviews(reviews, *read_sides(spark, data_dir), run_folder(spark, "matcher"))
+    return matcher.score_reviews(reviews, *read_sides(spark, data_dir), Store(spark, folder))
 
 
-def learned_link_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_link_unmatched(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Use the learned matcher to link roster rows to feed records across the whole sources, where the key fails."""
     reviews = read_table(spark, data_dir, "link_reviews")
-    return matcher.propose_links(reviews, *read_sides(spark, data_dir), run_folder(spark, "links"))
+    return matcher.propose_links(reviews, *read_sides(spark, data_dir), Store(spark, folder))
 
 
-def learned_job_change_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_job_change_risk(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Learn when a feed title tends to differ from the roster's, and score every feed person, matched or not."""
-    return score_change_risk(*read_sides(spark, data_dir), run_folder(spark, "change-risk"))
+    return score_change_risk(*read_sides(spark, data_dir), Store(spark, folder))
 
 
-def learned_job_title_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_job_title_groups(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Group job titles into occupations: one row per title, with its occupation's change rates beside it.
 
     ``different_job_percent`` compares titles as written, and ``different_occupation_percent`` their occupations.
     """
     feed, roster = read_sides(spark, data_dir)
-    titles = Table(spark, run_folder(spark, "occupations")).replace(occupations.learn_occupations(feed, roster)).read()
+    titles = Store(spark, folder).save("occupations", occupations.learn_occupations(feed, roster))
     rated = lookup(titles, occupations.change_rate_by_occupation(feed, roster, titles), ["occupation"], "left")
     return rated.fillna(0, ["matched_keys", "same_job_keys", "same_occupation_keys"])
 
 
-def learned_company_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_company_aliases(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store a map from every misspelled, shortened or renamed employer to one canonical company."""
-    return Table(spark, run_folder(spark, "aliases")).replace(resolve_companies(*read_sides(spark, data_dir))).read()
+    return Store(spark, folder).save("aliases", resolve_companies(*read_sides(spark, data_dir)))

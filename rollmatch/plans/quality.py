@@ -6,8 +6,7 @@ from rollmatch.operators import quality
 from rollmatch.plans.shared_sql import BOTH_SOURCES
 from rollmatch.schema import KEY
 from rollmatch.sources.dataset import read_sides, read_table
-from rollmatch.sources.tables import Table
-from rollmatch.workspace import run_folder
+from rollmatch.sources.tables import Store
 
 
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +22,8 @@ WITH cells AS (
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
 ),
 wanted AS (
-    SELECT 'feed' AS side, unnest(['address', 'birthdate', 'company', 'emd5', 'id', 'job', 'name', 'sex']) AS column_name
+    SELECT 'feed' AS side,
+           unnest(['address', 'birthdate', 'company', 'emd5', 'id', 'job', 'name', 'sex']) AS column_name
     UNION ALL
     SELECT 'roster', unnest(['emd5', 'name', 'job', 'company'])
 )
@@ -55,11 +55,11 @@ GROUP BY ALL
 """
 
 
-def feed_row_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_row_validation(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Split the feed into a table of usable rows and a quarantine; return the quarantined rows with their problems."""
-    folder = run_folder(spark, "validated-feed")
-    quarantine = Table(spark, f"{folder}/quarantine")
-    quality.split_by_validity(read_table(spark, data_dir, "feed_people"), Table(spark, f"{folder}/usable"), quarantine)
+    store = Store(spark, folder)
+    quarantine = store.table("quarantined_rows")
+    quality.split_by_validity(read_table(spark, data_dir, "feed_people"), store.table("usable_rows"), quarantine)
     return quarantine.read().select("id", KEY, "birthdate", "job", "company", "problems")
 
 
@@ -140,9 +140,8 @@ PREFERRED_SPELLINGS_SQL = rf"""
 WITH {BOTH_SOURCES},
 spellings AS (
     SELECT company, count(*) AS n_rows, [lower(word) FOR word IN regexp_extract_all(company, '[\pL\p{{Nd}}]+')] AS words,
-           array_to_string(
-               CASE WHEN len(words) > 1 AND words[-1] IN ('ltd', 'inc', 'llc', 'plc', 'co') THEN words[:-2] ELSE words END,
-               ' ') AS base_name
+           len(words) > 1 AND words[-1] IN ('ltd', 'inc', 'llc', 'plc', 'co') AS has_legal_form,
+           array_to_string(CASE WHEN has_legal_form THEN words[:-2] ELSE words END, ' ') AS base_name
     FROM both_sources GROUP BY company
 )
 SELECT company, base_name, first(company) OVER (PARTITION BY base_name ORDER BY n_rows DESC, company) AS preferred,

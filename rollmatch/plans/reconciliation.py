@@ -9,16 +9,15 @@ from rollmatch.plans.shared_sql import BOTH_SOURCES, PAGE_RECORDS, REPORT_OF_FEE
 from rollmatch.schema import FEED_PREFIX, PERSON_FIELDS
 from rollmatch.sources.dataset import read_sides, read_table, table_path
 from rollmatch.sources.feed import land_feed
-from rollmatch.sources.tables import Table
-from rollmatch.workspace import run_folder
+from rollmatch.sources.tables import Store
 
 
-def reconcile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_sources(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Run the whole job from the landed responses and the roster; return the profiles as read back from the CSV."""
-    output = run_folder(spark, "reconciliation")
-    feed = Source(lambda: land_feed(read_table(spark, data_dir, "feed_pages"), output))
+    store = Store(spark, folder)
+    feed = Source(lambda: land_feed(read_table(spark, data_dir, "feed_pages"), store))
     roster = Source(lambda: read_table(spark, data_dir, "roster"))
-    return reconcile(spark, feed, roster, output).profiles
+    return reconcile(spark, feed, roster, store.path).profiles
 
 
 PAIR_PROFILES_SQL = f"""
@@ -34,13 +33,12 @@ FROM tokens GROUP BY emd5
 """
 
 
-def reconcile_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the job with caching, which saves the roster's snapshot; return the report of a rerun from snapshots alone."""
-    output = run_folder(spark, "cached-reconciliation")
-    feed = Source(snapshot_path=table_path(data_dir, "feed_people"))
-    roster_snapshot = f"{output}/roster_snapshot"
-    reconcile(spark, feed, Source(lambda: read_table(spark, data_dir, "roster"), roster_snapshot), output, cache=True)
-    return reconcile(spark, feed, Source(snapshot_path=roster_snapshot), output, cache=True).report
+def reconcile_from_snapshots(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Run the job with caching, which saves the roster's snapshot; return the report of a rerun from snapshots only."""
+    store = Store(spark, folder)
+    feed, roster = _cached_sources(store, data_dir)
+    reconcile(spark, feed, roster, store.path, cache=True)
+    return reconcile(spark, feed, Source(snapshot_path=roster.snapshot_path), store.path, cache=True).report
 
 
 def reconcile_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,11 +49,16 @@ def reconcile_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 OVERLAP_REPORT_SQL = f"WITH feed AS (FROM feed_people), {REPORT_OF_FEED} FROM report"
 
 
-def reconcile_trial_run(spark: SparkSession, data_dir: str, limit: int = 500) -> DataFrame:
+def reconcile_trial_run(spark: SparkSession, data_dir: str, folder: str | None = None, limit: int = 500) -> DataFrame:
     """Match only ``limit`` rows of each source (0 for all) and show each row's presence. Snapshots stay whole."""
-    feed = Source(snapshot_path=table_path(data_dir, "feed_people"))
-    roster = Source(lambda: read_table(spark, data_dir, "roster"), run_folder(spark, "roster-snapshot"))
-    return pairs.mark_presence(*(source.open(spark, cache=True, limit=limit) for source in (feed, roster)))
+    sources = _cached_sources(Store(spark, folder), data_dir)
+    return pairs.mark_presence(*(source.open(spark, cache=True, limit=limit) for source in sources))
+
+
+def _cached_sources(store: Store, data_dir: str) -> tuple[Source, Source]:
+    """The feed's table is a snapshot already; the roster's is saved in the store."""
+    roster = Source(lambda: read_table(store.spark, data_dir, "roster"), store.path_of("snapshots/roster"))
+    return Source(snapshot_path=table_path(data_dir, "feed_people")), roster
 
 
 def reconcile_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +124,9 @@ def presence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PRESENCE_COUNTS_SQL = f"""
 WITH {BOTH_SOURCES},
-joined AS (SELECT coalesce(emd5, feed_emd5) AS emd5, coalesce(presence, 'no_key') AS presence FROM ({SIDE_BY_SIDE_SQL})),
+joined AS (
+    SELECT coalesce(emd5, feed_emd5) AS emd5, coalesce(presence, 'no_key') AS presence FROM ({SIDE_BY_SIDE_SQL})
+),
 classed AS (
     SELECT side, s.emd5, presence
     FROM both_sources s JOIN (SELECT DISTINCT * FROM joined) j ON s.emd5 IS NOT DISTINCT FROM j.emd5
@@ -148,10 +153,10 @@ FROM feed_people f JOIN roster r USING (emd5)
 """
 
 
-def key_status_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_status_ledger(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store each key's outcome, partitioned by presence, so that every figure of the report can be traced."""
     ledger = overlap.key_ledger(*read_sides(spark, data_dir))
-    return Table(spark, run_folder(spark, "ledger")).replace(ledger, partition_by=["presence"]).read()
+    return Store(spark, folder).save("ledger", ledger, partition_by=["presence"])
 
 
 KEY_LEDGER_SQL = f"""

@@ -1,17 +1,17 @@
-"""The streaming jobs, run until they have caught up with what has landed."""
+"""The streaming jobs, run until they have caught up with what has landed. On the same ``folder``, they resume."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollmatch.plans.shared_sql import JSON_PROFILES_OF_POSTS, PAGE_RECORDS, REPORT_OF_FEED, ROSTER_AFTER
 from rollmatch.sources.dataset import read_sides, read_table, stream_table
+from rollmatch.sources.tables import Store
 from rollmatch.streaming.change_jobs import FeedChangePairs, RosterPresence
 from rollmatch.streaming.feed_jobs import CurrentFeed, CurrentProfiles, HourlyMatchRate, RunningReport
-from rollmatch.workspace import run_folder
 
 
-def stream_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep a table of the feed's current records as responses land, late and retried ones included."""
-    return CurrentFeed(spark, run_folder(spark, "current-feed")).catch_up(stream_table(spark, data_dir, "feed_pages"))
+    return CurrentFeed(Store(spark, folder)).catch_up(stream_table(spark, data_dir, "feed_pages"))
 
 
 CURRENT_FEED_SQL = f"""
@@ -21,18 +21,18 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, page_id DES
 """
 
 
-def stream_reconcile_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reconcile_metrics(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep the overlap and job change report current while responses stream in."""
-    job = RunningReport(spark, run_folder(spark, "running-report"), read_table(spark, data_dir, "roster"))
+    job = RunningReport(Store(spark, folder), read_table(spark, data_dir, "roster"))
     return job.catch_up(stream_table(spark, data_dir, "feed_pages"))
 
 
 PAGES_REPORT_SQL = f"WITH {PAGE_RECORDS}, feed AS (FROM page_records), {REPORT_OF_FEED} FROM report"
 
 
-def stream_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_profile_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep each matched person's JSON profiles of distinct posts current as responses land."""
-    job = CurrentProfiles(spark, run_folder(spark, "current-profiles"), read_table(spark, data_dir, "roster"))
+    job = CurrentProfiles(Store(spark, folder), read_table(spark, data_dir, "roster"))
     return job.catch_up(stream_table(spark, data_dir, "feed_pages"))
 
 
@@ -45,9 +45,9 @@ FROM json_profiles
 """
 
 
-def stream_hourly_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_match_rate(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Watch the feed's health by hour: unreadable responses, rows delivered, and the share that the roster knows."""
-    job = HourlyMatchRate(spark, run_folder(spark, "hourly-match-rate"), read_table(spark, data_dir, "roster"))
+    job = HourlyMatchRate(Store(spark, folder), read_table(spark, data_dir, "roster"))
     return job.catch_up(stream_table(spark, data_dir, "feed_pages"))
 
 
@@ -61,9 +61,9 @@ FROM feed_pages p LEFT JOIN readable_pages USING (page_id) LEFT JOIN marked USIN
 """
 
 
-def stream_roster_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_roster_presence(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Follow the roster's changes and keep each affected person's presence current, through deletes and new keys."""
-    job = RosterPresence(spark, run_folder(spark, "roster-presence"), *read_sides(spark, data_dir))
+    job = RosterPresence(Store(spark, folder), *read_sides(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "roster_changes"))
 
 
@@ -77,9 +77,9 @@ FROM affected LEFT JOIN roster_after USING (emd5) WHERE emd5 IS NOT NULL GROUP B
 """
 
 
-def stream_feed_change_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_change_pairs(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Pair each fetched record with the roster changes to its key within a day, and flag conflicting titles."""
-    job = FeedChangePairs(spark, run_folder(spark, "feed-change-pairs"))
+    job = FeedChangePairs(Store(spark, folder))
     pages, changes = (stream_table(spark, data_dir, name) for name in ("feed_pages", "roster_changes"))
     return job.catch_up(job.interleave(pages, changes))
 

@@ -5,7 +5,8 @@ would also give a hot group to one task. So hot groups stay where they are read.
 their few totals are broadcast back to them.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollmatch.skew.hot_keys import HotKeys, find_hot_keys
+from rollmatch.workspace import materialize, persisted, run_together
 
 
 @dataclass(frozen=True)
@@ -35,6 +37,13 @@ class Groups:
     def rows(self) -> DataFrame:
         return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
 
+    @contextmanager
+    def computed(self) -> Iterator[Self]:
+        """Compute the groups once for all actions in the block. A cache, unlike a table, keeps the partitioning."""
+        with persisted(self.ordinary) as cached:
+            stored, _ = run_together(cached.sparkSession, lambda: self.map_hot(materialize), cached.count)
+            yield stored
+
     def map(self, step: Callable[[DataFrame], DataFrame]) -> Self:
         """Apply a step that treats each group alone.
 

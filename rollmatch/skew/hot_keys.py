@@ -14,6 +14,9 @@ SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 4
 LANES_PER_PARTITION = 4
 
+MIN_HOT_ROWS = 20_000
+"""One task handles fewer rows than this sooner than the extra steps for a hot key would start."""
+
 MAX_HOT_KEYS = 1024
 """Bounds what is collected from a sample. Any further key holds under a thousandth of the rows."""
 
@@ -88,8 +91,12 @@ def find_hot_keys(rows: DataFrame, on: Sequence[str]) -> HotKeys:
     """The values of ``on``, null included, that would fill more than a quarter of an average shuffle partition."""
     key = F.xxhash64(*on)
     sample, budget = sample_keys(key, rows), lane_budget(rows.sparkSession)
-    lanes = {value: math.ceil(budget * n_rows / sample.n_rows) for value, (n_rows,) in sample.frequent.items()}
-    return HotKeys.among(key, lanes)
+    sizes = {value: n_rows for value, (n_rows,) in sample.frequent.items() if is_worth_splitting(n_rows)}
+    return HotKeys.among(key, {value: math.ceil(budget * n_rows / sample.n_rows) for value, n_rows in sizes.items()})
+
+
+def is_worth_splitting(n_rows: float) -> bool:
+    return n_rows >= MIN_HOT_ROWS
 
 
 def lane_budget(spark: SparkSession) -> int:

@@ -1,17 +1,14 @@
 """Equi-joins that give the plain join's rows, with each hot key's share of the work spread over many tasks."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollmatch.skew.hot_keys import HotKeys, find_hot_keys, lane_budget, sample_keys, spread
-
-MAX_BROADCAST_HASHES = 2_000_000
-"""The most key hashes, of eight bytes each, that :func:`key_prefilter` sends to every executor."""
+from rollmatch.skew.hot_keys import HotKeys, find_hot_keys, is_worth_splitting, lane_budget, sample_keys, spread
 
 _LEFT_LANE, _RIGHT_LANE = "_left_lane", "_right_lane"
 
@@ -45,18 +42,6 @@ def full_outer_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
     return joined.where(~spare_copy).fillna(False, ["in_left", "in_right"])
 
 
-def key_prefilter(rows: DataFrame, on: str) -> Callable[[DataFrame], DataFrame]:
-    """A filter that shrinks a large table to about the keys of ``rows`` while it is scanned, before any shuffle.
-
-    It may let other keys through, and lets all through if ``rows`` are too many to broadcast their hashes.
-    An exact join has to follow.
-    """
-    if rows.count() > MAX_BROADCAST_HASHES:
-        return lambda table: table
-    hashes = F.broadcast(rows.select(F.xxhash64(on).alias("_key_hash")))
-    return lambda table: table.join(hashes, F.xxhash64(on) == F.col("_key_hash"), "left_semi")
-
-
 @dataclass(frozen=True)
 class _Grid:
     """Lanes for both sides of a join. Each pair of rows meets in exactly one (left lane, right lane) cell."""
@@ -69,9 +54,10 @@ class _Grid:
     def plan(cls, left: DataFrame, right: DataFrame, key: Column) -> Self:
         """Give a key with m and n rows lanes for its share of the input, and cells for its share of the output."""
         sample, budget = sample_keys(key, left, right), lane_budget(left.sparkSession)
-        n_pairs = sum(m * n for m, n in sample.frequent.values())
+        sizes = {value: (m, n) for value, (m, n) in sample.frequent.items() if is_worth_splitting(m + n + m * n)}
+        n_pairs = sum(m * n for m, n in sizes.values())
         left_lanes, right_lanes = {}, {}
-        for value, (m, n) in sample.frequent.items():
+        for value, (m, n) in sizes.items():
             across, down = math.ceil(budget * m / sample.n_rows), math.ceil(budget * n / sample.n_rows)
             if m and n:
                 cells = math.ceil(budget * m * n / (sample.n_rows + n_pairs))

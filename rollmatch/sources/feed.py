@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from rollmatch.frames import with_prefix
 from rollmatch.functions.payloads import payload_rows, why_unreadable
-from rollmatch.schema import FEED_FIELDS, FEED_PREFIX
-from rollmatch.sources.tables import Table
+from rollmatch.schema import FEED, FEED_FIELDS, FEED_PREFIX
+from rollmatch.sources.tables import Store
 from rollmatch.workspace import persisted
 
+PAGE_QUARANTINE = "unreadable_pages"
+"""The table in which every job that reads pages sets aside those it cannot read."""
+
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add each page's ``rows``. The payload is kept only where it is unreadable, for the quarantine."""
@@ -35,27 +38,21 @@ def unreadable_pages(parsed_pages: DataFrame) -> DataFrame:
     return parsed_pages.where(F.isnull("rows")).select("page_id", "fetched_at", reason, "payload")
 
 
-def ingest_pages(pages: DataFrame, target: Table, quarantine: Table) -> DataFrame:
-    """Replace ``target`` with the pages' records: ``page_id``, ``row_no`` and the fields under prefixed names."""
-    with _screened(pages, quarantine) as records:
-        return target.replace(with_prefix(records.drop("fetched_at"), FEED_PREFIX, FEED_FIELDS)).read()
-
-
-def reload_snapshot(pages: DataFrame, target: Table, quarantine: Table) -> DataFrame:
-    """Replace ``target`` with the feed as the operators take it: the eight fields of the pages' records."""
-    with _screened(pages, quarantine) as records:
-        return target.replace(records.select(*FEED_FIELDS)).read()
+def ingest_pages(pages: DataFrame, store: Store) -> DataFrame:
+    """Replace the table ``feed_rows`` with the pages' records: ``page_id``, ``row_no`` and the prefixed fields."""
+    with _screened(pages, store) as records:
+        return store.save("feed_rows", with_prefix(records.drop("fetched_at"), FEED_PREFIX, FEED_FIELDS))
 
 
-def land_feed(pages: DataFrame, folder: str) -> DataFrame:
-    """:func:`reload_snapshot` into the tables ``feed`` and ``unreadable_pages`` of a job's output folder."""
-    spark = pages.sparkSession
-    return reload_snapshot(pages, Table(spark, f"{folder}/feed"), Table(spark, f"{folder}/unreadable_pages"))
+def land_feed(pages: DataFrame, store: Store) -> DataFrame:
+    """Replace the table ``feed`` with the feed as the operators take it: the eight fields of the pages' records."""
+    with _screened(pages, store) as records:
+        return store.save(FEED, records.select(*FEED_FIELDS))
 
 
 @contextmanager
-def _screened(pages: DataFrame, quarantine: Table) -> Iterator[DataFrame]:
-    """Parse each page once, replace ``quarantine`` with the unreadable ones, and give the others' records."""
+def _screened(pages: DataFrame, store: Store) -> Iterator[DataFrame]:
+    """Parse each page once, replace the store's quarantine with the unreadable ones, and give the others' records."""
     with persisted(parse_pages(pages), StorageLevel.DISK_ONLY) as parsed:
-        quarantine.replace(unreadable_pages(parsed))
+        store.table(PAGE_QUARANTINE).replace(unreadable_pages(parsed))
         yield page_records(parsed)

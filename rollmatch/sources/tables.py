@@ -1,73 +1,54 @@
-"""Parquet tables that a stopped job never leaves half changed.
-
-Spark's own ``overwrite`` deletes the old files before it writes the new ones, and its ``append`` repeats rows when
-a job is run again. Here every write goes to a new subfolder, ``<first commit>-<last commit>-<random>``, and counts
-only once its marker file exists. Nothing is overwritten or deleted, so readers are never disturbed;
-:meth:`Table.superseded` lists what a retention job may remove. A table has one writer at a time.
-"""
+"""Parquet tables that a stopped job never leaves half changed, and a repeated one never changes twice."""
 
 import json
-import math
-import re
 from collections.abc import Callable, Sequence
-from typing import NamedTuple, Self
-from uuid import uuid4
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rollmatch import files
 from rollmatch.frames import keep_last
-
-MARKER = "_COMMITTED"
-"""The file that finishes a write. It holds the schema, so that an empty table can be read too."""
+from rollmatch.skew.prefilter import Prefilter
+from rollmatch.sources.commits import Commits, Part
+from rollmatch.workspace import run_folder
 
 COMPACTION_FAN_IN = 8
 
 Check = Callable[[DataFrame], None]
 
-_FOLDER_NAME = re.compile(r"(\d+)-(\d+)-[0-9a-f]+")
 _COMMIT, _DELETED = "_commit", "_deleted"
 
 
-class _Part(NamedTuple):
-    """A subfolder with the rows of the commits from ``first`` to ``last``."""
-
-    first: int
-    last: int
-    path: str
-
-
 class Table:
     """A table that is replaced as a whole or appended to."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.path = path
+        self.commits = Commits(spark, path)
 
     def exists(self, before: int | None = None) -> bool:
-        return bool(self._live_parts(before))
+        return bool(self.commits.live(before))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those of the time just before the given commit."""
-        return self._scan(self._live_parts(before))
-
-    def folders(self) -> list[str]:
-        """The subfolders that make up the current table, for tools that read the files themselves."""
-        return [part.path for part in self._live_parts()]
+        parts = self.commits.live(before)
+        if not parts:
+            raise FileNotFoundError(f"No finished table at {self.path}")
+        return self._scan(parts)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), check: Check | None = None) -> Self:
         """Make ``rows``, which may be computed from the table itself, the whole table.
 
         ``check`` is given the rows as they were written. If it raises, the table stays as it was.
         """
-        self._commit(rows, 0, self._next_commit(), partition_by, check)
+        self._commit(rows, 0, self.commits.upcoming(), partition_by, check)
         return self
 
     def append(self, rows: DataFrame, commit: int | None = None) -> Self:
         """Add rows. A stream passes its batch number as ``commit``; a batch that comes again is then skipped."""
-        upcoming = self._next_commit()
+        upcoming = self.commits.upcoming()
         commit = upcoming if commit is None else commit
         if commit >= upcoming:
             self._commit(rows, commit, commit)
@@ -76,19 +57,11 @@ class Table:
 
     def compact(self, since: int = 0) -> Self:
         """Rewrite the commits from ``since`` on as one folder. The table's content stays the same."""
-        parts = [part for part in self._live_parts() if part.first >= since]
+        parts = [part for part in self.commits.live() if part.first >= since]
         if len(parts) > 1:
             self._commit(self._scan(parts), parts[-1].first, parts[0].last)
         return self
 
-    def superseded(self) -> list[str]:
-        """Folders needed neither by the current table nor by a stream that repeats its last batch.
-
-        Folders of unfinished writes are among them, so ask only while the table's writer is idle.
-        """
-        needed = self._live_parts() + self._live_parts(before=self._next_commit() - 1)
-        return sorted(part.path for part in self._all_parts() if part not in needed)
-
     def _compact_recent(self, commit: int) -> None:
         """Fold every 8 commits into one folder, every 64 again, and so on: few folders for few rewrites per row."""
         span = 1
@@ -97,38 +70,19 @@ class Table:
         if span > 1:
             self.compact(since=commit + 1 - span)
 
-    def _all_parts(self) -> list[_Part]:
-        names = map(_FOLDER_NAME.fullmatch, files.names_in(self.spark, self.path))
-        return [_Part(int(name[1]), int(name[2]), f"{self.path}/{name[0]}") for name in names if name]
-
-    def _live_parts(self, before: int | None = None) -> list[_Part]:
-        """The fewest finished folders that hold each commit once, newest first."""
-        live, bound = [], math.inf if before is None else before
-        for part in sorted(self._all_parts(), key=lambda part: (-part.last, part.first)):
-            if part.last < bound and files.exists(self.spark, f"{part.path}/{MARKER}"):
-                live.append(part)
-                bound = part.first
-        return live
-
-    def _next_commit(self) -> int:
-        parts = self._live_parts()
-        return parts[0].last + 1 if parts else 0
-
-    def _scan(self, parts: list[_Part]) -> DataFrame:
-        if not parts:
-            raise FileNotFoundError(f"No finished table at {self.path}")
-        schema = StructType.fromJson(json.loads(files.read_text(self.spark, f"{parts[0].path}/{MARKER}")))
+    def _scan(self, parts: list[Part]) -> DataFrame:
+        schema = StructType.fromJson(json.loads(self.commits.note_of(parts[0])))
         return self._read_files([part.path for part in parts], schema)
 
     def _commit(
         self, rows: DataFrame, first: int, last: int, partition_by: Sequence[str] = (), check: Check | None = None
     ) -> None:
-        folder = f"{self.path}/{first:08d}-{last:08d}-{uuid4().hex[:12]}"
         rows = self._stored_form(rows, last)
-        self._write_files(rows, folder, partition_by)
-        if check:
-            check(self._read_files([folder], rows.schema))
-        files.publish_text(self.spark, f"{folder}/{MARKER}", rows.schema.json())
+        # The schema is noted with the commit, so that an empty table can be read too.
+        with self.commits.writing(first, last, note=rows.schema.json()) as folder:
+            self._write_files(rows, folder, partition_by)
+            if check:
+                check(self._read_files([folder], rows.schema))
 
     def _stored_form(self, rows: DataFrame, commit: int) -> DataFrame:
         return rows
@@ -156,15 +110,42 @@ class KeyedTable(Table):
         return super().read(before).where(~F.col(_DELETED)).drop(_DELETED, _COMMIT)
 
     def upsert(self, rows: DataFrame, commit: int | None = None, delete_flag: str | None = None) -> Self:
-        """Set the keys of ``rows``, which hold each at most once; delete those whose column ``delete_flag`` is true."""
+        """Set the keys of ``rows``, which hold each at most once; delete those whose ``delete_flag`` column is true."""
         if delete_flag:
             rows = rows.fillna({delete_flag: False}).withColumnRenamed(delete_flag, _DELETED)
         return self.append(rows, commit)
 
-    def _scan(self, parts: list[_Part]) -> DataFrame:
-        rows = super()._scan(parts)
-        return keep_last(rows, self.key, [*self.newest, _COMMIT]) if len(parts) > 1 else rows
+    def _scan(self, parts: list[Part]) -> DataFrame:
+        """The oldest part is usually most of the table. Its rows that no upsert touched are not shuffled."""
+        oldest = super()._scan(parts[-1:])
+        if len(parts) == 1:
+            return oldest
+        upserts = super()._scan(parts[:-1])
+        touched = Prefilter.of(upserts, *self.key)
+        merged = keep_last(touched.near(oldest).unionByName(upserts), self.key, [*self.newest, _COMMIT])
+        return touched.apart(oldest).unionByName(merged)
 
     def _stored_form(self, rows: DataFrame, commit: int) -> DataFrame:
         defaults = {_DELETED: F.lit(False), _COMMIT: F.lit(commit).cast("bigint")}
         return rows.withColumns({name: value for name, value in defaults.items() if name not in rows.columns})
+
+
+class Store:
+    """The folder in which a job keeps its tables. Without a path, it is a new one under the shared folder."""
+
+    def __init__(self, spark: SparkSession, path: str | None = None):
+        self.spark = spark
+        self.path = path.rstrip("/") if path else run_folder(spark, "tables")
+
+    def path_of(self, name: str) -> str:
+        return f"{self.path}/{name}"
+
+    def table(self, name: str) -> Table:
+        return Table(self.spark, self.path_of(name))
+
+    def keyed_table(self, name: str, key: Sequence[str], newest: Sequence[str] = ()) -> KeyedTable:
+        return KeyedTable(self.spark, self.path_of(name), key, newest)
+
+    def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Replace the table ``name`` with ``rows``, and return what was saved."""
+        return self.table(name).replace(rows, partition_by).read()

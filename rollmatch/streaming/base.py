@@ -6,25 +6,24 @@ its own commit number and writes under that number, so repeating it after a stop
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from rollmatch.sources.feed import parse_pages, unreadable_pages
+from rollmatch.sources.feed import PAGE_QUARANTINE, parse_pages, unreadable_pages
 from rollmatch.sources.snapshots import snapshot
-from rollmatch.sources.tables import KeyedTable, Table
-from rollmatch.workspace import persisted
+from rollmatch.sources.tables import Store, Table
+from rollmatch.workspace import persisted, short_lived_steps
 
 
 class StreamJob(ABC):
-    """A job whose checkpoint and tables lie together in ``folder``. Started on the same folder, it resumes."""
+    """A job whose checkpoint and tables lie together in ``store``. Started on the same store, it resumes."""
 
     output: Table
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
+    def __init__(self, store: Store):
+        self.store = store
 
     @abstractmethod
     def apply(self, batch: DataFrame, commit: int) -> None:
@@ -38,8 +37,8 @@ class StreamJob(ABC):
         """Process a batch ``every`` interval, such as ``"5 minutes"``; without one, stop once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            stream.writeStream.foreachBatch(lambda batch, batch_id: self.apply(batch, batch_id + 1))
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            stream.writeStream.foreachBatch(self._process)
+            .option("checkpointLocation", self.store.path_of("checkpoint"))
             .trigger(**trigger)
             .start()
         )
@@ -49,26 +48,24 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         if not self.output.exists():
             # Nothing has landed yet. Commit 0 is kept free for the empty state.
-            self.apply(self.spark.createDataFrame([], stream.schema), 0)
+            self.apply(self.store.spark.createDataFrame([], stream.schema), 0)
         return self.result()
 
-    def _table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}")
-
-    def _keyed_table(self, name: str, key: Sequence[str], newest: Sequence[str] = ()) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", key, newest)
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        with short_lived_steps(self.store.spark):
+            self.apply(batch, batch_id + 1)
 
     def _prepared(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A digest of a fixed input, computed at the first start and not again for each batch or restart."""
-        return snapshot(self.spark, f"{self.folder}/{name}", build)
+        return snapshot(self.store.spark, self.store.path_of(name), build)
 
 
 class PageStreamJob(StreamJob):
     """A job over landed feed pages. Each payload is parsed once; unreadable ones go to ``quarantine``."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.quarantine = self._table("unreadable_pages")
+    def __init__(self, store: Store):
+        super().__init__(store)
+        self.quarantine = store.table(PAGE_QUARANTINE)
 
     @abstractmethod
     def apply_pages(self, pages: DataFrame, commit: int) -> None:

@@ -1,6 +1,6 @@
 """Jobs over the stream of roster changes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollmatch.frames import filled, keep_last, union_all
@@ -9,9 +9,10 @@ from rollmatch.functions.keys import presence
 from rollmatch.operators.history import CHANGE_ORDER, is_delete, last_changes
 from rollmatch.operators.tallies import tally
 from rollmatch.schema import ABSENT, KEY
-from rollmatch.skew.joins import join_pairs, key_prefilter
-from rollmatch.sources.feed import page_records, parse_pages, unreadable_pages
-from rollmatch.sources.tables import Table
+from rollmatch.skew.joins import join_pairs
+from rollmatch.skew.prefilter import Prefilter
+from rollmatch.sources.feed import PAGE_QUARANTINE, page_records, parse_pages, unreadable_pages
+from rollmatch.sources.tables import Store, Table
 from rollmatch.streaming.base import StreamJob, state_before
 from rollmatch.workspace import persisted
 
@@ -19,10 +20,10 @@ from rollmatch.workspace import persisted
 class RosterPresence(StreamJob):
     """The number of roster rows and the presence of each key that a change has affected."""
 
-    def __init__(self, spark: SparkSession, folder: str, feed: DataFrame, roster: DataFrame):
-        super().__init__(spark, folder)
-        self.output = self._keyed_table("presence", [KEY])
-        self.changed_rows = self._keyed_table("changed_rows", ["row_id"], CHANGE_ORDER)
+    def __init__(self, store: Store, feed: DataFrame, roster: DataFrame):
+        super().__init__(store)
+        self.output = store.keyed_table("presence", [KEY])
+        self.changed_rows = store.keyed_table("changed_rows", ["row_id"], CHANGE_ORDER)
         self.extract = roster.select("row_id", KEY)
         self.extract_counts = self._prepared("extract_counts", lambda: tally(feed, roster))
 
@@ -38,7 +39,7 @@ class RosterPresence(StreamJob):
 
     def _row_moves(self, incoming: DataFrame, commit: int) -> DataFrame:
         """A ``delta`` for the key that each changed row had and the one it gets; 0 where the change came too late."""
-        near_batch = key_prefilter(incoming, "row_id")
+        near_batch = Prefilter.of(incoming, "row_id").near
         known = union_all(map(near_batch, (self.extract, state_before(self.changed_rows, commit, incoming))))
         current = keep_last(known, ["row_id"], CHANGE_ORDER).select(
             "row_id", F.col(KEY).alias("old_key"), F.struct(*CHANGE_ORDER).alias("old_change")
@@ -48,7 +49,7 @@ class RosterPresence(StreamJob):
         return incoming.join(current, "row_id", "left").select(moves)
 
     def _presence_after(self, key_deltas: DataFrame, commit: int) -> DataFrame:
-        near_batch = key_prefilter(key_deltas, KEY)
+        near_batch = Prefilter.of(key_deltas, KEY).near
         stored = state_before(self.output, commit, self.extract_counts).select(KEY, "roster_rows")
         known = key_deltas.join(near_batch(self.extract_counts), KEY, "left").join(
             near_batch(stored).withColumnRenamed("roster_rows", "stored_rows"), KEY, "left"
@@ -66,12 +67,12 @@ class FeedChangePairs(StreamJob):
     so each pair is appended once, by the batch that completes it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.output = self._table("pairs")
-        self.quarantine = self._table("unreadable_pages")
-        self.record_log = self._table("records")
-        self.change_log = self._table("changes")
+    def __init__(self, store: Store):
+        super().__init__(store)
+        self.output = store.table("pairs")
+        self.quarantine = store.table(PAGE_QUARANTINE)
+        self.record_log = store.table("records")
+        self.change_log = store.table("changes")
 
     @staticmethod
     def interleave(pages: DataFrame, changes: DataFrame) -> DataFrame:
@@ -107,7 +108,7 @@ class FeedChangePairs(StreamJob):
         if not log.exists(before=commit):
             return like.limit(0)
         first_day, last_day = rows.select(F.min("day") - 1, F.max("day") + 1).first()
-        return key_prefilter(rows, KEY)(log.read(before=commit).where(F.col("day").between(first_day, last_day)))
+        return Prefilter.of(rows, KEY).near(log.read(before=commit).where(F.col("day").between(first_day, last_day)))
 
     @staticmethod
     def _pair(records: DataFrame, changes: DataFrame) -> DataFrame:

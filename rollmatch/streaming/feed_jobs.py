@@ -1,18 +1,19 @@
 """Jobs over the stream of landed feed pages, against a fixed roster."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollmatch.frames import filled, keep_last, union_all
 from rollmatch.functions.aggregates import percent, total
 from rollmatch.functions.dates import hour_start
 from rollmatch.operators.overlap import REPORT_COUNTS, ledger_of_jobs, with_change_rate
-from rollmatch.operators.profiles import VALID_JSON, Profiles, profiles_of_posts
+from rollmatch.operators.profiles import VALID_JSON, Profiles, profiles_of_groups
 from rollmatch.operators.tallies import held_by, is_matched
 from rollmatch.schema import BOTH, FEED, FEED_FIELDS, FEED_ONLY, KEY, SIDES
 from rollmatch.skew.groups import Groups
-from rollmatch.skew.joins import key_prefilter
+from rollmatch.skew.prefilter import Prefilter
 from rollmatch.sources.feed import page_records
+from rollmatch.sources.tables import Store
 from rollmatch.streaming.base import PageStreamJob, state_before
 from rollmatch.workspace import materialize, persisted
 
@@ -22,10 +23,10 @@ class CurrentFeed(PageStreamJob):
 
     NEWEST = ("fetched_at", "page_id", "row_no")
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.output = self._keyed_table("records", ["id"], self.NEWEST)
-        self.records_without_id = self._table("records_without_id")
+    def __init__(self, store: Store):
+        super().__init__(store)
+        self.output = store.keyed_table("records", ["id"], self.NEWEST)
+        self.records_without_id = store.table("records_without_id")
 
     def apply_pages(self, pages: DataFrame, commit: int) -> None:
         records = page_records(pages)
@@ -40,17 +41,17 @@ class CurrentFeed(PageStreamJob):
 class RunningReport(PageStreamJob):
     """The overlap and job change report over all pages so far. Each batch stores one more row of it."""
 
-    def __init__(self, spark: SparkSession, folder: str, roster: DataFrame):
-        super().__init__(spark, folder)
-        self.output = self._table("reports")
-        self.feed_keys = self._table("feed_keys")
+    def __init__(self, store: Store, roster: DataFrame):
+        super().__init__(store)
+        self.output = store.table("reports")
+        self.feed_keys = store.table("feed_keys")
         self.roster_jobs = self._prepared(
             "roster_jobs", lambda: filled(roster, KEY).groupBy(KEY, "job").agg(F.count("*").alias("roster_rows"))
         )
 
     def apply_pages(self, pages: DataFrame, commit: int) -> None:
         records = filled(page_records(pages), KEY).select(KEY, "job", F.lit(1).alias("feed_rows"))
-        near_batch = key_prefilter(records, KEY)
+        near_batch = Prefilter.of(records, KEY).near
         jobs = (
             union_all([records, near_batch(self.roster_jobs)])
             .groupBy(KEY, "job")
@@ -93,11 +94,11 @@ class CurrentProfiles(PageStreamJob):
 
     POST = (KEY, "job", "company")
 
-    def __init__(self, spark: SparkSession, folder: str, roster: DataFrame):
-        super().__init__(spark, folder)
-        self.output = self._keyed_table("profiles", [KEY])
-        self.oversized = self._keyed_table("oversized_profiles", [KEY, "side", "part_no"])
-        self.feed_posts = self._table("feed_posts")
+    def __init__(self, store: Store, roster: DataFrame):
+        super().__init__(store)
+        self.output = store.keyed_table("profiles", [KEY])
+        self.oversized = store.keyed_table("oversized_profiles", [KEY, "side", "part_no"])
+        self.feed_posts = store.table("feed_posts")
         self.roster_posts = self._prepared("roster_posts", lambda: filled(roster, KEY).select(*self.POST).distinct())
 
     def apply_pages(self, pages: DataFrame, commit: int) -> None:
@@ -110,11 +111,11 @@ class CurrentProfiles(PageStreamJob):
                 .where(is_matched() & F.col("gains"))
                 .map_hot(materialize)
             )
-            self._store(profiles_of_posts(touched.ordinary, touched.hot, VALID_JSON), commit)
+            self._store(profiles_of_groups(touched, VALID_JSON), commit)
 
     def _known_posts(self, landed: DataFrame, commit: int) -> DataFrame:
-        """A tally, with every count 0 or 1, of the posts of at least the batch's keys; ``is_new`` marks its additions."""
-        near_batch = key_prefilter(landed, KEY)
+        """A tally, in counts of 0 or 1, of the posts of at least the batch's keys; ``is_new`` marks its additions."""
+        near_batch = Prefilter.of(landed, KEY).near
         origins = {
             "batch": landed,
             "earlier": near_batch(state_before(self.feed_posts, commit, landed)),
@@ -145,9 +146,9 @@ class HourlyMatchRate(PageStreamJob):
 
     COUNTS = ("n_pages", "bad_pages", "n_rows", "matched_rows")
 
-    def __init__(self, spark: SparkSession, folder: str, roster: DataFrame):
-        super().__init__(spark, folder)
-        self.output = self._keyed_table("hours", ["hour_start"])
+    def __init__(self, store: Store, roster: DataFrame):
+        super().__init__(store)
+        self.output = store.keyed_table("hours", ["hour_start"])
         self.roster_keys = self._prepared("roster_keys", lambda: filled(roster, KEY).select(KEY).distinct())
 
     def apply_pages(self, pages: DataFrame, commit: int) -> None:
@@ -162,7 +163,7 @@ class HourlyMatchRate(PageStreamJob):
         records = filled(page_records(pages), KEY)
         # Counting first leaves a hot key one row per hour, so the join is not skewed.
         key_hours = records.groupBy(hour, KEY).agg(F.count("*").alias("matched_rows"))
-        matched = key_hours.join(key_prefilter(records, KEY)(self.roster_keys), KEY, "left_semi").drop(KEY)
+        matched = key_hours.join(Prefilter.of(records, KEY).near(self.roster_keys), KEY, "left_semi").drop(KEY)
         hours = (
             union_all([delivered, matched, state_before(self.output, commit, matched)])
             .groupBy("hour_start")

@@ -5,6 +5,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 from uuid import uuid4
 
@@ -15,6 +16,8 @@ from rollmatch import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_short_lived_folders: ContextVar[list[str] | None] = ContextVar("short_lived_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without naming one."""
@@ -22,29 +25,52 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="rollmatch-"))
     return context.getCheckpointDir()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this application's own process."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A path nobody has used yet. All paths of one application share a parent, which can be expired as a whole."""
     return f"{shared_folder(spark)}/rollmatch-{spark.sparkContext.applicationId}/{name}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage, by writing them to a new folder that lasts as long as the application.
+    """Compute ``rows`` once and cut their lineage, by writing them to a new folder under the shared one.
 
     Unlike ``checkpoint()``, a Parquet table gives later steps column pruning, filter pushdown and true sizes.
+    It is removed when the application ends, or earlier inside :func:`short_lived_steps`.
     """
     spark = rows.sparkSession
     folder = run_folder(spark, "step")
     rows.write.parquet(folder, mode="errorifexists")
-    files.remove_at_exit(spark, folder)
+    short_lived = _short_lived_folders.get()
+    if short_lived is None:
+        files.remove_at_exit(spark, folder)
+    else:
+        short_lived.append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def short_lived_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove what :func:`materialize` writes in the block when the block ends, so that a stream piles up nothing."""
+    folders = []
+    token = _short_lived_folders.set(folders)
+    try:
+        yield
+    finally:
+        _short_lived_folders.reset(token)
+        for folder in folders:
+            files.remove(spark, folder)
+
+
 @contextmanager
 def persisted(rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions inside the block. The lineage stays, so lost blocks are recomputed."""
@@ -61,5 +87,5 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     The steps belong to the caller's job group. If one fails, its error is raised once the others have ended.
     """
     with ThreadPoolExecutor(len(steps)) as threads:
-        running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [threads.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

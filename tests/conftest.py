@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from rollmatch import skew
+from rollmatch.skew import hot_keys
 from tests.awkward import awkward_tables
 from tests.helpers import write_tables
 
@@ -11,10 +11,15 @@ from tests.helpers import write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session in a time zone with clock changes, which no result may depend on."""
+    # The tests run thousands of tiny queries, on which the JVM's optimizing compiler only loses time.
+    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    java_options += f" -Dderby.system.home={tmp_path_factory.mktemp('derby')}"
     session = (
         SparkSession.builder.master("local[4]")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={tmp_path_factory.mktemp('derby')}")
+        .config("spark.driver.extraJavaOptions", java_options)
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.sql.codegen.cache.maxEntries", 5000)
         .config("spark.sql.shuffle.partitions", 4)
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.python.sql.dataFrameDebugging.enabled", False)
@@ -30,7 +35,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def eager_splitting(monkeypatch):
     """Look for hot keys in all rows, so that tables of a hundred rows take the paths meant for billions."""
-    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(hot_keys, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(hot_keys, "MIN_HOT_ROWS", 0)
 
 
 @pytest.fixture

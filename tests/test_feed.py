@@ -7,9 +7,9 @@ import pytest
 from rollmatch.operators.quality import split_by_validity
 from rollmatch.schema import FEED_FIELDS
 from rollmatch.sources.dataset import read_table
-from rollmatch.sources.feed import ingest_pages, page_records, parse_pages
+from rollmatch.sources.feed import PAGE_QUARANTINE, ingest_pages, page_records, parse_pages
 from rollmatch.sources.single_response import BrokenResponseError, ingest_response
-from rollmatch.sources.tables import Table
+from rollmatch.sources.tables import Store, Table
 from tests.awkward import awkward_tables
 from tests.helpers import bag, frame, page, plan_of
 
@@ -73,11 +73,12 @@ def test_broken_single_response_saves_nothing(ingest, tmp_path, text):
     assert not (tmp_path / "target").exists()
 
 
-def test_unreadable_pages_are_quarantined_whole(spark, tables):
-    pages = [page(1, [{"id": 17}]), page(2, '{"rows":[{"id":1},'), page(3, '{"error":"busy"}'), page(4, None), page(5, [])]
-    saved = ingest_pages(frame(spark, "feed_pages", pages), *tables)
+def test_unreadable_pages_are_quarantined_whole(spark):
+    payloads = [[{"id": 17}], '{"rows":[{"id":1},', '{"error":"busy"}', None, []]
+    pages, store = [page(number, payload) for number, payload in enumerate(payloads, 1)], Store(spark)
+    saved = ingest_pages(frame(spark, "feed_pages", pages), store)
     assert bag(saved.select("page_id", "row_no", "feed_id")) == bag([(1, 1, "17")])
-    assert bag(tables[1].read().select("page_id", "reason", "payload")) == bag(
+    assert bag(store.table(PAGE_QUARANTINE).read().select("page_id", "reason", "payload")) == bag(
         [(2, "not_json", pages[1]["payload"]), (3, "no_rows", pages[2]["payload"]), (4, "not_json", None)]
     )
 

@@ -1,11 +1,15 @@
 from collections import defaultdict
 from itertools import pairwise
 
+import pytest
+
 from rollmatch.operators import graph
 from tests.helpers import frame
 
 
-def test_long_chain_and_large_star_take_few_iterations(spark, monkeypatch):
+@pytest.mark.parametrize("few_edges", [0, graph.FEW_EDGES])
+def test_long_chain_and_large_star_take_few_iterations(spark, monkeypatch, few_edges):
+    monkeypatch.setattr(graph, "FEW_EDGES", few_edges)
     chain, star = [f"c{n:04d}" for n in range(2000)], [f"s{n}" for n in range(3000)]
     edges = [*pairwise(chain), *((leaf, "hub") for leaf in star), ("a", "b"), ("b", "a"), ("b", "b")]
     writes, materialize = [], graph.materialize

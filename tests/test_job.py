@@ -2,12 +2,15 @@
 
 import json
 import logging
+from pathlib import Path
 
 import pytest
 
 from rollmatch.cli import main
 from rollmatch.job import Source, reconcile
+from rollmatch.operators.profiles import VALID_JSON
 from rollmatch.sources.database import embedded_database
+from rollmatch.sources.profile_csv import ProfileExport
 from rollmatch.sources.tables import Table
 from tests.helpers import bag, frame, page, people, write_tables
 
@@ -34,7 +37,7 @@ def test_tokens_repeat_per_pair_unless_valid_json_is_asked_for(run):
     result = run(FEED, ROSTER)
     assert bag(result.report) == bag([(1, 1, 1, 0, 100.0)])
     assert bag(result.profiles) == bag([("1", feed_json, '[{"Clerk":"Z Plc"},{"Clerk":"Z Plc"}]')])
-    assert bag(run(FEED, ROSTER, valid_json=True).profiles) == bag([("1", feed_json, '[{"Clerk":"Z Plc"}]')])
+    assert bag(run(FEED, ROSTER, style=VALID_JSON).profiles) == bag([("1", feed_json, '[{"Clerk":"Z Plc"}]')])
 
 
 def test_repeated_keys_can_make_the_percentage_negative(run):
@@ -61,15 +64,17 @@ def test_report_and_previews_of_twenty_rows_are_logged(run, caplog):
     assert caplog.text.count("roster_json") == caplog.text.count("feed_company") == 20
 
 
-def test_csv_replaces_earlier_output_and_nothing_else(run, tmp_path):
+def test_csv_replaces_earlier_output_and_what_a_stopped_run_left(run, tmp_path):
     run(ROSTER, ROSTER)
-    export = tmp_path / "profiles_csv"
-    (export / "_temporary").mkdir()
-    (export / "part-left-over.csv").write_text("9,[],[")
+    stopped = tmp_path / "profiles_csv" / "00000000-00000001-0123456789ab"
+    (stopped / "_temporary").mkdir(parents=True)
+    (stopped / "part-left-over.csv").write_text("9,[],[")
     (tmp_path / "notes.txt").write_text("mine")
-    run(FEED[1:], ROSTER, single_file=True)
+    result = run(FEED[1:], ROSTER, single_file=True)
+    export = Path(result.export.folder())
     (file,) = export.glob("*.csv")
     assert file.read_text() == r'1,"[{\"Baker\":\"Y Inc\"}]","[{\"Clerk\":\"Z Plc\"}]"' + "\n"
+    assert result.profiles.count() == 1
     assert not (export / "_temporary").exists()
     assert (tmp_path / "notes.txt").exists()
 
@@ -96,11 +101,11 @@ def test_command_line_reconciles_a_response_with_a_database_and_loads_records(sp
         connection.write_text(json.dumps({"url": database.url}))
         sources = f"--feed-response {response} --connection {connection} --table staff --split-by n"
         main(f"reconcile {sources} --output {output} --cache".split())
-        main(f"load {records} --connection {connection} --quarantine {tmp_path}/rejected".split())
+        main(f"load --records {records} --connection {connection} --quarantine {tmp_path}/rejected".split())
         assert database.count("profiles") == 1
     main(f"reconcile --output {output} --cache".split())
     assert bag(Table(spark, f"{output}/report").read()) == bag([(1, 1, 1, 1, 0.0)])
-    assert bag(read_profiles(spark, output)) == bag([("2", '[{"Cook":"X Ltd"}]', '[{"Cook":"W"}]')])
+    assert bag(ProfileExport(spark, output).read()) == bag([("2", '[{"Cook":"X Ltd"}]', '[{"Cook":"W"}]')])
 
 
 def test_command_line_runs_jobs_over_a_folder(spark, tmp_path, capsys):

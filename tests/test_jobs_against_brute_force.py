@@ -115,7 +115,7 @@ def test_agreement_weights(spark, data_dir):
 
 @pytest.mark.parametrize("limit", [100, 0])
 def test_trial_run_matches_only_the_rows_it_takes(spark, data_dir, limit):
-    taken = reconcile_trial_run(spark, data_dir, limit).collect()
+    taken = reconcile_trial_run(spark, data_dir, limit=limit).collect()
     for side, table in (("feed", "feed_people"), ("roster", "roster")):
         source = bag([row[name] for name in PERSON_FIELDS] for row in read_rows(data_dir, table))
         own = [row for row in taken if row.side == side]

@@ -12,7 +12,7 @@ from rollmatch.learning.classifier import Classifier
 from rollmatch.learning.person_features import with_traits
 from rollmatch.plans import learned
 from rollmatch.sources.dataset import read_sides, read_table
-from rollmatch.sources.tables import Table
+from rollmatch.sources.tables import Store
 from tests.helpers import bag, frame, people, read_rows, write_tables
 
 
@@ -24,26 +24,26 @@ def area_under_roc(scored):
 
 
 @pytest.fixture(scope="module")
-def trained(spark, large_sample_dir, tmp_path_factory):
-    """The scores of the large sample's reviews, and the folder with the model."""
-    folder = str(tmp_path_factory.mktemp("matcher"))
+def trained(spark, large_sample_dir):
+    """The scores of the large sample's reviews, and the store with the model."""
+    store = Store(spark)
     reviews = read_table(spark, large_sample_dir, "link_reviews")
-    return matcher.score_reviews(reviews, *read_sides(spark, large_sample_dir), folder).collect(), folder
+    return matcher.score_reviews(reviews, *read_sides(spark, large_sample_dir), store).collect(), store
 
 
-def test_pair_scores_rank_held_out_verdicts(spark, large_sample_dir, trained):
-    scores, folder = trained
+def test_pair_scores_rank_held_out_verdicts(large_sample_dir, trained):
+    scores, store = trained
     verdicts = {row["review_id"]: row["same_person"] for row in read_rows(large_sample_dir, "link_reviews")}
     area = area_under_roc([(row.score, verdicts[row.review_id]) for row in scores if row.held_out])
     assert area > 0.95
-    assert Table(spark, f"{folder}/quality").read().first().area_under_roc == pytest.approx(area, abs=0.005)
+    assert store.table("quality").read().first().area_under_roc == pytest.approx(area, abs=0.005)
 
 
-def test_held_out_verdicts_and_keys_do_not_affect_scores(spark, large_sample_dir, trained, tmp_path):
+def test_held_out_verdicts_and_keys_do_not_affect_scores(spark, large_sample_dir, trained):
     reviews = read_table(spark, large_sample_dir, "link_reviews")
     flipped = reviews.withColumn("same_person", F.col("same_person") != (F.col("row_id") % 5 == 0))
     keyless = (rows.withColumn("emd5", F.lit("")) for rows in read_sides(spark, large_sample_dir))
-    scores = {row.review_id: row.score for row in matcher.score_reviews(flipped, *keyless, str(tmp_path)).collect()}
+    scores = {row.review_id: row.score for row in matcher.score_reviews(flipped, *keyless, Store(spark)).collect()}
     assert scores == pytest.approx({row.review_id: row.score for row in trained[0]}, abs=1e-4)
 
 
@@ -106,12 +106,13 @@ def test_crowded_block_costs_linear_work_and_keeps_the_best_match(spark, trained
     roster = [dict(row_id=n, emd5="f0", name="Ann Lee", birthdate=date(1980, 1, 2), job=f"job {n}") for n in range(size)]
     feed, roster = frame(spark, "feed_people", feed), frame(spark, "roster", roster)
     candidates = blocking.candidate_pairs(
-        with_traits(feed, "feed", F.col("id").alias("feed_id"), F.col("emd5").alias("feed_key")),
-        with_traits(roster, "roster", "row_id"),
+        with_traits(feed, "feed", F.col("id").cast("bigint").alias("record_id"), "emd5"),
+        with_traits(roster, "roster", "row_id", "emd5"),
     )
     assert candidates.count() < 30 * size
-    assert candidates.where("feed_id = string(row_id)").select("row_id").distinct().count() == size
-    links = matcher.best_links(Classifier.load(f"{trained[1]}/model"), feed, roster).collect()
+    # Record 0 has the roster rows' own key, so it is no candidate.
+    assert bag(candidates.where("record_id = row_id").select("row_id")) == bag((n,) for n in range(1, size))
+    links = matcher.best_links(Classifier.load(trained[1]), feed, roster).collect()
     assert len(links) == size
     assert "0" not in {link.feed_id for link in links}
 

@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollmatch.operators import near_text
 from tests.helpers import bag, edit_distance, frame
@@ -19,10 +20,10 @@ def variants(pick, stems, count):
     return sorted(texts)
 
 
-@pytest.mark.parametrize("pieces", sorted(near_text.PIECES_FROM_GROUP_SIZE.values()))
-def test_no_number_of_pieces_loses_a_pair(spark, monkeypatch, pieces):
-    monkeypatch.setattr(near_text, "PIECES_FROM_GROUP_SIZE", {1: pieces})
-    pick = random.Random(pieces)
+@pytest.mark.parametrize("few_texts", [2, 12, 48, 1000])
+def test_no_depth_of_division_loses_a_pair(spark, monkeypatch, few_texts):
+    monkeypatch.setattr(near_text, "FEW_TEXTS", few_texts)
+    pick = random.Random(few_texts)
     stems = ["".join(pick.choices(LETTERS, k=length)) for length in (0, 1, 2, 3, 5, 7, 8, 9, 16, 31)]
     left, right = variants(pick, stems, 400), variants(pick, stems, 400)
     distances = (
@@ -32,6 +33,8 @@ def test_no_number_of_pieces_loses_a_pair(spark, monkeypatch, pieces):
         if group == other_group and abs(len(one) - len(other)) <= 2
     )
     expected = [pair for pair in distances if pair[-1] in (1, 2)]
-    found = near_text.near_pairs(*(frame(spark, "g string, t string", rows) for rows in (left, right)), "t", ["g"])
+    texts = [(*text, text in left, text in right) for text in {*left, *right}]
+    rows = frame(spark, "g string, t string, l boolean, r boolean", texts)
+    found = near_text.near_pairs(rows, "t", F.col("l"), F.col("r"), ["g"])
     assert len(expected) > 1000
     assert bag(found) == bag(expected)

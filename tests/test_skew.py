@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rollmatch import skew
+from rollmatch.skew import joins, prefilter
 from rollmatch.skew.groups import Groups, with_group_totals
+from rollmatch.skew.prefilter import Prefilter
 from rollmatch.skew.timeline import Timeline
 from tests.helpers import bag, frame, plan_of
 
@@ -28,23 +29,23 @@ def sides(spark, eager_splitting):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(sides, how):
     left, right = sides
-    assert bag(skew.lookup(left, right, ["k"], how)) == bag(left.join(right, "k", how))
+    assert bag(joins.lookup(left, right, ["k"], how)) == bag(left.join(right, "k", how))
 
 
 def test_lookup_refuses_joins_that_would_repeat_facts(sides):
     with pytest.raises(ValueError, match="full"):
-        skew.lookup(*sides, ["k"], "full")
+        joins.lookup(*sides, ["k"], "full")
 
 
 def test_pair_join_equals_a_plain_join(sides):
     left, right = sides
-    assert bag(skew.join_pairs(left, right, ["k"])) == bag(left.join(right, "k"))
+    assert bag(joins.join_pairs(left, right, ["k"])) == bag(left.join(right, "k"))
 
 
 def test_outer_join_equals_a_plain_join(sides):
     left, right = (rows.where("k IS NOT NULL") for rows in sides)
     expected = left.join(right, "k", "full").select("k", "x", F.isnotnull("x"), "y", F.isnotnull("y"))
-    assert bag(skew.full_outer_join(left, right, "k")) == bag(expected)
+    assert bag(joins.full_outer_join(left, right, "k")) == bag(expected)
 
 
 @pytest.mark.parametrize("within", [[], ["odd"]])
@@ -77,8 +78,8 @@ def numbers_with_hot_key(spark, size, every, name):
 def test_key_on_a_third_of_the_rows_is_spread(spark):
     rows, facts = numbers_with_hot_key(spark, 60_000, 3, "x"), spark.range(60_000).toDF("k")
     assert largest_share(rows.join(facts, "k")) > 0.33
-    assert largest_share(skew.lookup(rows, facts, ["k"])) < 0.08
-    assert largest_share(skew.full_outer_join(rows, facts, "k")) < 0.08
+    assert largest_share(joins.lookup(rows, facts, ["k"])) < 0.08
+    assert largest_share(joins.full_outer_join(rows, facts, "k")) < 0.08
     assert largest_share(with_group_totals(rows, ["k"], n=F.count("*")).where("n > 0")) < 0.1
 
 
@@ -86,16 +87,17 @@ def test_key_on_a_third_of_the_rows_is_spread(spark):
 def test_key_with_few_rows_but_most_pairs_is_spread(spark):
     left, right = (numbers_with_hot_key(spark, 200_000, 150, name) for name in "xy")
     assert largest_share(left.join(right, "k")) > 0.85
-    assert largest_share(skew.join_pairs(left, right, ["k"])) < 0.12
+    assert largest_share(joins.join_pairs(left, right, ["k"])) < 0.12
 
 
 def test_prefilter_broadcasts_only_below_its_bound(spark, monkeypatch):
     table, wanted = spark.range(100), spark.range(10)
-    assert skew.key_prefilter(wanted, "id")(table).count() == 10
-    monkeypatch.setattr(skew, "MAX_BROADCAST_HASHES", 9)
-    unfiltered = skew.key_prefilter(wanted, "id")(table)
-    assert unfiltered.count() == 100
-    assert "Broadcast" not in plan_of(unfiltered)
+    fitting = Prefilter.of(wanted, "id")
+    assert (fitting.near(table).count(), fitting.apart(table).count()) == (10, 90)
+    monkeypatch.setattr(prefilter, "MAX_BROADCAST_HASHES", 9)
+    too_many = Prefilter.of(wanted, "id")
+    assert (too_many.near(table).count(), too_many.apart(table).count()) == (100, 0)
+    assert "Broadcast" not in plan_of(too_many.near(table))
 
 
 @pytest.mark.usefixtures("eager_splitting")

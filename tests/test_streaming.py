@@ -11,6 +11,7 @@ from rollmatch import files
 from rollmatch.plans import streams
 from rollmatch.sources import tables
 from rollmatch.sources.dataset import read_table, stream_table
+from rollmatch.sources.tables import Store
 from rollmatch.streaming.change_jobs import FeedChangePairs, RosterPresence
 from rollmatch.streaming.feed_jobs import CurrentFeed, CurrentProfiles, HourlyMatchRate, RunningReport
 from tests.awkward import UNREADABLE_PAYLOADS
@@ -42,7 +43,7 @@ def test_result_survives_batching_and_stops(spark, awkward_dir, tmp_path, monkey
         random.Random(5).shuffle(rows)
 
     def restart():
-        job = job_type(spark, f"{tmp_path}/job", *(read_table(spark, awkward_dir, name) for name in fixed))
+        job = job_type(Store(spark, f"{tmp_path}/job"), *(read_table(spark, awkward_dir, name) for name in fixed))
         inputs = [stream_table(spark, str(tmp_path), name, max_batch_bytes=1) for name in streamed]
         job.catch_up(job.interleave(*inputs) if len(inputs) > 1 else inputs[0])
         return job
@@ -75,7 +76,8 @@ def test_result_survives_batching_and_stops(spark, awkward_dir, tmp_path, monkey
 
 def test_report_exists_before_any_page_and_follows_the_pages(spark, tmp_path):
     (tmp_path / "feed_pages.parquet").mkdir()
-    job = RunningReport(spark, f"{tmp_path}/job", frame(spark, "roster", people(("a", "Cook", "X"), ("b", "Cook", "X"))))
+    roster = frame(spark, "roster", people(("a", "Cook", "X"), ("b", "Cook", "X")))
+    job = RunningReport(Store(spark, f"{tmp_path}/job"), roster)
     pages = stream_table(spark, str(tmp_path), "feed_pages")
     assert bag(job.catch_up(pages)) == bag([(0, 0, 2, 0, None)])
     land(tmp_path, "feed_pages", 0, [page(1, [{"emd5": "a", "job": "Cook"}, {"emd5": "c"}])])
@@ -84,7 +86,7 @@ def test_report_exists_before_any_page_and_follows_the_pages(spark, tmp_path):
 
 def test_running_job_keeps_the_newer_record_and_sets_aside_those_without_id(spark, tmp_path):
     land(tmp_path, "feed_pages", 0, [page(1, [{"id": 17, "job": "new"}, {"job": "nobody"}], hours=5)])
-    job = CurrentFeed(spark, f"{tmp_path}/job")
+    job = CurrentFeed(Store(spark, f"{tmp_path}/job"))
     query = job.start(stream_table(spark, str(tmp_path), "feed_pages"), every="100 milliseconds")
     try:
         query.processAllAvailable()

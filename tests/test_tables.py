@@ -57,7 +57,7 @@ def test_repeated_commits_add_nothing_and_compaction_loses_nothing(spark, tmp_pa
     for commit in range(16):
         for _ in range(2):
             table.append(spark.range(commit, commit + 1), commit)
-    for folder in table.superseded():
+    for folder in table.commits.superseded():
         shutil.rmtree(urlparse(folder).path)
     assert ids(table.read()) == list(range(16))
     assert ids(table.read(before=15)) == list(range(15))
