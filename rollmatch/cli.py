@@ -47,6 +47,7 @@ def _parser() -> argparse.ArgumentParser:
     _define_load(commands.add_parser("load", help="load exported profiles into the relational profile table"))
     _define_run(commands.add_parser("run", help="run a ready-made job over a folder of input tables"))
     _define_jobs(commands.add_parser("jobs", help="list the ready-made jobs, or describe one"))
+    _define_superseded(commands.add_parser("superseded", help="list the old table versions that may be removed"))
     return parser
 
 
@@ -87,8 +88,8 @@ def _reconcile(args: argparse.Namespace) -> None:
 
     result = reconcile(
         spark,
-        Source(load_feed if args.feed_pages or args.feed_response else None, store.path_of("snapshots/feed")),
-        Source(load_roster if args.roster or args.connection else None, store.path_of("snapshots/roster")),
+        Source(load_feed if args.feed_pages or args.feed_response else None, store.path_of("feed_snapshot")),
+        Source(load_roster if args.roster or args.connection else None, store.path_of("roster_snapshot")),
         args.output,
         cache=args.cache,
         limit=args.limit,
@@ -157,6 +158,16 @@ def _describe_jobs(args: argparse.Namespace) -> None:
         print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
 
 
+def _define_superseded(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(command=_list_superseded)
+    parser.add_argument("folder", help="the folder of a job that is not running")
+
+
+def _list_superseded(args: argparse.Namespace) -> None:
+    for path in Store(_session(args), args.folder).superseded():
+        print(path)
+
+
 def _session(args: argparse.Namespace) -> SparkSession:
     builder = SparkSession.builder.appName("rollmatch")
     return (builder.master(args.master) if args.master else builder).getOrCreate()

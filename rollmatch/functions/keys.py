@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rollmatch.functions.text import BLANKS
-from rollmatch.schema import BOTH, FEED_ONLY, MAX_KEY_LENGTH, ROSTER_ONLY
+from rollmatch.schema import ABSENT, BOTH, DIFFERENT_JOB, FEED_ONLY, MAX_KEY_LENGTH, ROSTER_ONLY, SAME_JOB
 
 
 def is_valid_key(key: Column) -> Column:
@@ -42,3 +42,9 @@ def key_format(key: Column) -> Column:
 def presence(in_feed: Column, in_roster: Column, neither: str | None = None) -> Column:
     """Name the sources that hold a key."""
     return F.when(in_feed & in_roster, BOTH).when(in_feed, FEED_ONLY).when(in_roster, ROSTER_ONLY).otherwise(neither)
+
+
+def key_status(in_feed: Column, in_roster: Column, shares_job: Column) -> Column:
+    """Like :func:`presence`, but a key of both sources is same_job or different_job, and one of neither is absent."""
+    by_job = F.when(shares_job, SAME_JOB).when(in_feed & in_roster, DIFFERENT_JOB)
+    return by_job.otherwise(presence(in_feed, in_roster, ABSENT))

@@ -9,13 +9,13 @@ from rollmatch.schema import FEED_FIELDS
 ROWS_SCHEMA = f"array<struct<{', '.join(f'{field}: string' for field in FEED_FIELDS)}>>"
 
 
-def payload_rows(payload: Column) -> Column:
-    """The response's rows with eight string fields each, or null if the payload is unreadable.
+def payload_rows(payload: Column, schema: str = ROWS_SCHEMA) -> Column:
+    """The response's rows, by default with eight string fields each, or null if the payload is unreadable.
 
     A payload is readable if it is one valid JSON object whose ``rows`` is an array of objects. Missing fields are
     null, unknown ones are dropped, and values that are not strings become their compact JSON text.
     """
-    rows = parse_strictly(payload, f"struct<rows: {ROWS_SCHEMA}>")["rows"]
+    rows = parse_strictly(payload, f"struct<rows: {schema}>")["rows"]
     return F.transform(F.array(rows), lambda parsed: F.when(F.forall(parsed, F.isnotnull), parsed))[0]
 
 

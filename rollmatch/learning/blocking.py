@@ -59,7 +59,8 @@ def _in_blocks(rows: DataFrame, side: str, id_column: str) -> DataFrame:
     key = F.when(F.isnull(KEY), SIDES.index(side)).otherwise(F.xxhash64(KEY)).alias(f"{side}_key")
     traits = (F.when(F.isnotnull(f"{side}.{name}"), F.xxhash64(f"{side}.{name}")).alias(name) for name in TRAITS)
     blocks = F.array(*(block(number, traits) for number, traits in enumerate(RULES)))
-    return filled(rows.select(id_column, key, *traits).select("*", F.posexplode(blocks).alias("rule", "block")), "block")
+    hashed = rows.select(id_column, key, *traits)
+    return filled(hashed.select("*", F.posexplode(blocks).alias("rule", "block")), "block")
 
 
 def _refine(blocks: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The chance that a feed person's job title differs from the roster's, learned from the matched people."""
 
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +18,9 @@ from rollmatch.workspace import materialize
 HASHED_FEATURES = 1 << 12
 REGULARIZATION = 0.05
 
+AGE_BANDS = (5, 20)
+"""Widths in years. The wide bands let the narrow ones share what they learn."""
+
 
 def is_held_out() -> Column:
     """The keys that end in 0, 1 or 2: about a fifth of all hashes."""
@@ -45,23 +48,19 @@ def score_change_risk(feed: DataFrame, roster: DataFrame, store: Store) -> DataF
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
-    """Age, the title's words, signs that the title is carelessly written, sex, and having several rows."""
+    """The title's words, signs that it is carelessly written, age bands, sex, and having several rows."""
     job, birth_year = F.col("job"), F.col("birth_year")
     flags = {
         "#no birthdate": birth_year.isNull(),
         "#several rows": F.col("feed_rows") > 1,
-        "#odd case": job.rlike(r"(?s).\p{Lu}"),
-        "#odd marks": job.rlike(r'\A\s|\s\s|\s\z|[\t\n"\\]'),
+        "#odd case": F.substr(job, F.lit(2)) != F.lower(F.substr(job, F.lit(2))),
+        "#odd marks": (job != F.trim(job)) | job.contains("  ") | job.rlike(r'[\t\r\n"\\]'),
     }
-    terms = F.concat(
-        F.split(F.coalesce(plain_words(job), F.lit("")), " "),
-        F.array_compact(F.array(F.concat(F.lit("#sex "), "sex"), *(F.when(flag, name) for name, flag in flags.items()))),
-    )
-    described = rows.withColumn("birth_year", F.year(lenient_birthdate(F.col("birthdate")))).withColumns(
-        {
-            "terms": F.array_distinct(terms),
-            "generation": F.when(birth_year.between(1900, 2100), (birth_year - 1975) / 25).otherwise(0.0),
-        }
+    traits = F.array(
+        F.concat(F.lit("#sex "), "sex"),
+        *(F.concat(F.lit(f"#born {years} "), F.floor(birth_year / years)) for years in AGE_BANDS),
+        *(F.when(flag, name) for name, flag in flags.items()),
     )
-    hashed = HashingTF(inputCol="terms", outputCol="hashed_terms", numFeatures=HASHED_FEATURES).transform(described)
-    return VectorAssembler(inputCols=["generation", "hashed_terms"], outputCol="features").transform(hashed)
+    terms = F.array_union(F.split(F.coalesce(plain_words(job), F.lit("")), " "), F.array_compact(traits))
+    described = rows.withColumn("birth_year", F.year(lenient_birthdate(F.col("birthdate")))).withColumn("terms", terms)
+    return HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES).transform(described)

@@ -11,19 +11,24 @@ from rollmatch.schema import FEED, ROSTER, STAND_IN_NAME
 TRAITS = ("given", "family", "birthdate", "job", "company")
 TYPO_EDITS = 2
 
+_TEXTS = ("name", "job", "company")
+
 
 def with_traits(rows: DataFrame, side: str, *kept: Column | str) -> DataFrame:
     """The ``kept`` columns and a struct, named after the side, of the cleaned :data:`TRAITS`; unknown ones are null."""
-    given_first = F.regexp_replace("name", r"(?s)\A([^,]*),(.*)\z", "$2 $1")
-    named = rows.withColumn("words", F.nullif(null_if_empty(plain_words(given_first)), F.lit(STAND_IN_NAME.lower())))
+    name = F.col("name")
+    given_first = F.when(name.contains(","), F.regexp_replace(name, r"(?s)\A([^,]*),(.*)\z", "$2 $1")).otherwise(name)
+    # Each text is cleaned in a step of its own, so that the expressions that use it twice do not clean it twice.
+    cleaned = rows.withColumn("name", given_first).withColumns({text: plain_words(text) for text in _TEXTS})
+    known_name = F.when(~name.isin("", STAND_IN_NAME.lower()), name)
     traits = F.struct(
-        F.substring_index("words", " ", 1).alias("given"),
-        F.substring_index("words", " ", -1).alias("family"),
+        F.substring_index(known_name, " ", 1).alias("given"),
+        F.substring_index(known_name, " ", -1).alias("family"),
         lenient_birthdate(F.col("birthdate")).alias("birthdate"),
-        null_if_empty(plain_words("job")).alias("job"),
-        null_if_empty(without_legal_form(plain_words("company"))).alias("company"),
+        null_if_empty("job").alias("job"),
+        null_if_empty(without_legal_form(F.col("company"))).alias("company"),
     )
-    return named.select(*kept, traits.alias(side))
+    return cleaned.select(*kept, traits.alias(side))
 
 
 def with_pair_features(pairs: DataFrame) -> DataFrame:

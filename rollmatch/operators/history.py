@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from rollmatch.frames import filled, keep_last, union_all
 from rollmatch.functions.aggregates import total
-from rollmatch.schema import KEY
+from rollmatch.functions.keys import key_status
+from rollmatch.schema import ABSENT, KEY, SAME_JOB
 from rollmatch.skew.groups import Groups
 from rollmatch.skew.hot_keys import find_hot_keys
 from rollmatch.skew.prefilter import Prefilter
@@ -31,6 +32,11 @@ def last_changes(changes: DataFrame) -> DataFrame:
     return keep_last(changes, ["row_id"], CHANGE_ORDER)
 
 
+def row_timelines(events: DataFrame, changes: DataFrame, order: Sequence[str]) -> Timeline:
+    """Each roster row's events in order. Which rows have very many is read from the log, where that is cheap."""
+    return Timeline.of(Groups.of(events, ["row_id"], find_hot_keys(changes, ["row_id"])), order)
+
+
 def row_versions(roster: DataFrame, changes: DataFrame) -> DataFrame:
     """Each unbroken stretch in which a row kept its key, job and company, with ``valid_from`` and ``valid_to``."""
     values = (KEY, "job", "company")
@@ -39,11 +45,11 @@ def row_versions(roster: DataFrame, changes: DataFrame) -> DataFrame:
     events = union_all([_states(changes, values), extracted])
     present = F.isnotnull("state")
     stretches = (
-        Timeline.of(Groups.of(events, ["row_id"], find_hot_keys(changes, ["row_id"])), ["changed_at"])
+        row_timelines(events, changes, ["changed_at"])
         .with_previous("previous_state", "state")
         .where(~F.col("state").eqNullSafe(F.col("previous_state")))
         .with_next("valid_to", "changed_at")
-        .with_running_sum("version_no", present.cast("int"))
+        .with_running_sums(version_no=present.cast("int"))
         .rows()
     )
     versions = stretches.where(present).select(
@@ -58,8 +64,7 @@ def count_deltas(roster: DataFrame, changes: DataFrame, *columns: str) -> DataFr
     The extract's own rows have a null ``at``. The deltas up to a moment add up to the counts of that moment.
     """
     values = [KEY, *columns]
-    states = Groups.of(_states(changes, values), ["row_id"], find_hot_keys(changes, ["row_id"]))
-    spans = Timeline.of(states, ["changed_at"])
+    spans = row_timelines(_states(changes, values), changes, ["changed_at"])
     changed = spans.with_next("until", "changed_at").rows().select("state.*", "changed_at", "until")
     first_changes = changes.groupBy("row_id").agg(F.min("changed_at").alias("until"))
     extracted = roster.join(first_changes, "row_id", "left").select(*values, "until")
@@ -104,22 +109,54 @@ def match_as_of_fetch(records: DataFrame, roster: DataFrame, changes: DataFrame)
     """For each keyed feed record, the roster's rows with its key, and with its job too, when it was fetched."""
     fetches = materialize(filled(records, KEY).select("page_id", "row_no", KEY, "job", F.col("fetched_at").alias("at")))
     deltas = Prefilter.of(fetches, KEY).near(count_deltas(roster, changes, "job"))
-    hot_keys = find_hot_keys(union_all(rows.select(KEY) for rows in (fetches, roster, changes)), [KEY])
     # Deltas have no page_id, so those of an instant come before the fetches of that instant.
     order = ["at", "page_id", "row_no"]
-    events = Groups.of(union_all([deltas, fetches.withColumn("delta", F.lit(0))]), [KEY], hot_keys).map_hot(
+    events = _by_key(union_all([deltas, fetches.withColumn("delta", F.lit(0))]), fetches, roster, changes).map_hot(
         lambda hot: hot.groupBy(KEY, "job", *order).agg(F.sum("delta").alias("delta"))
     )
     counted = (
         Timeline.of(events, order)
-        .with_running_sum("roster_rows", F.col("delta"))
-        .with_running_sum("job_rows", F.col("delta"), within=["job"])
+        .with_running_sums(roster_rows=F.col("delta"))
+        .with_running_sums(within=["job"], job_rows=F.col("delta"))
         .rows()
     )
     same_job_rows = F.when(F.isnotnull("job"), F.col("job_rows")).otherwise(0).alias("same_job_rows")
     return filled(counted, "page_id").select("page_id", "row_no", KEY, "roster_rows", same_job_rows)
 
 
+def open_breaks(feed: DataFrame, roster: DataFrame, changes: DataFrame) -> DataFrame:
+    """The keys on which the sources disagree after all changes, with their ``status`` and ``since`` when it has held.
+
+    ``since`` is null for a status as old as the extract. ``n_turns`` counts how often the status has changed.
+    """
+    in_feed = filled(feed, KEY).select(KEY, "job", F.lit(1).alias("feed_delta"))
+    events = union_all([count_deltas(roster, changes, "job").withColumnRenamed("delta", "roster_delta"), in_feed])
+    sums = [total(name).alias(name) for name in ("feed_delta", "roster_delta")]
+    shared_delta = total(F.when(F.col("job_in_feed"), F.col("roster_delta"))).alias("shared_delta")
+    moments = (
+        _by_key(events, feed, roster, changes)
+        .map_ordinary(lambda ordinary: ordinary.repartition(KEY))
+        .map_hot(lambda hot: materialize(hot.groupBy(KEY, "job", "at").agg(*sums)))
+        .with_totals(within=["job"], job_in_feed=F.bool_or(F.isnotnull("job") & (F.col("feed_delta") > 0)))
+        .map(lambda rows: rows.groupBy(KEY, "at").agg(*sums, shared_delta))
+    )
+    counts = ("feed", "roster", "shared")
+    timeline = Timeline.of(moments, ["at"]).with_running_sums(**{name: F.col(f"{name}_delta") for name in counts})
+    after = key_status(*(F.col(name) > 0 for name in counts))
+    before = key_status(*(F.col(name) > F.col(f"{name}_delta") for name in counts))
+
+    def latest(turns: DataFrame) -> DataFrame:
+        status = F.max_by(after, F.struct("at")).alias("status")
+        return turns.groupBy(KEY).agg(status, F.max("at").alias("since"), F.count("at").alias("n_turns"))
+
+    return timeline.groups.where(after != before).map(latest).rows().where(~F.col("status").isin(SAME_JOB, ABSENT))
+
+
+def _by_key(events: DataFrame, *sources: DataFrame) -> Groups:
+    """Group events by key. The hot keys are read from the tables that the events come from, where that is cheap."""
+    return Groups.of(events, [KEY], find_hot_keys(union_all(rows.select(KEY) for rows in sources), [KEY]))
+
+
 def _states(changes: DataFrame, values: Sequence[str]) -> DataFrame:
     """The ``state`` of a row after each instant at which it changed: a struct of the values, null if deleted."""
     steps = changes.select("row_id", *CHANGE_ORDER, F.when(~is_delete(), F.struct(*values)).alias("state"))

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollmatch.frames import filled, union_all
-from rollmatch.functions.keys import presence
+from rollmatch.functions.keys import key_status
 from rollmatch.operators.history import CHANGE_ORDER, is_delete, last_changes
 from rollmatch.operators.overlap import job_outcomes
-from rollmatch.operators.tallies import held_by, held_by_both
+from rollmatch.operators.tallies import held_by
 from rollmatch.schema import ABSENT, FEED, KEY, PERSON_FIELDS, ROSTER
 from rollmatch.skew.prefilter import Prefilter
 from rollmatch.sources.tables import KeyedTable
@@ -41,11 +41,7 @@ class RosterMirror:
 
 def key_statuses(feed: DataFrame, roster: DataFrame) -> DataFrame:
     """Each key's ``status``: same_job, different_job, feed_only or roster_only."""
-    status = (
-        F.when(F.col("same_job"), "same_job")
-        .when(held_by_both(), "different_job")
-        .otherwise(presence(held_by(FEED), held_by(ROSTER)))
-    )
+    status = key_status(held_by(FEED), held_by(ROSTER), F.col("same_job"))
     return job_outcomes(feed, roster).select(KEY, status.alias("status"))
 
 

@@ -1,15 +1,18 @@
 """Matching by name and birthdate, for people whose key is missing or differs between the sources."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollmatch.frames import filled, union_all
-from rollmatch.functions.text import clean_text
+from rollmatch.functions.aggregates import percent
+from rollmatch.functions.keys import clean_key
+from rollmatch.functions.text import clean_text, null_if_empty
 from rollmatch.operators.graph import connected_components
 from rollmatch.operators.near_text import near_pairs
 from rollmatch.operators.tallies import count_sides, held_by, pool
 from rollmatch.schema import FEED, KEY, ROSTER, STAND_IN_BIRTHDATE, STAND_IN_NAME
 from rollmatch.skew.groups import Groups, with_group_totals
+from rollmatch.skew.hot_keys import find_hot_keys
 from rollmatch.skew.joins import lookup
 from rollmatch.skew.prefilter import Prefilter
 from rollmatch.workspace import materialize
@@ -30,6 +33,27 @@ def exact_identity_links(feed: DataFrame, roster: DataFrame) -> DataFrame:
     return linked.where(~F.col(KEY).eqNullSafe(F.col("feed_emd5"))).select("row_id", KEY, "feed_emd5")
 
 
+def match_rule_yields(feed: DataFrame, roster: DataFrame) -> DataFrame:
+    """For ever looser rules, the roster rows that each is the first to find in the feed, and the share found so far."""
+    rules = {"key": F.col(KEY), "cleaned_key": null_if_empty(clean_key(KEY)), "name_and_birthdate": _identity()}
+    known, rows = (source.select(*(value.alias(rule) for rule, value in rules.items())) for source in (feed, roster))
+    marked = rows.withColumn("first_step", F.lit(None).cast("int"))
+    for step, rule in enumerate(rules, 1):
+        finds = filled(known, rule).select(rule).distinct().withColumn("step", F.lit(step))
+        found = lookup(marked, finds, [rule], "left", hot=find_hot_keys(rows, [rule]))
+        marked = found.withColumn("first_step", F.coalesce("first_step", "step")).drop(rule, "step")
+
+    def figures(step: int, rule: str) -> Column:
+        return F.struct(
+            F.lit(step).alias("step"),
+            F.lit(rule).alias("rule"),
+            F.count_if(F.col("first_step") == step).alias("rows_found"),
+            percent(F.count_if(F.col("first_step") <= step), F.count("*")).alias("found_so_far_percent"),
+        )
+
+    return marked.select(F.inline(F.array(*(figures(step, rule) for step, rule in enumerate(rules, 1)))))
+
+
 def near_identity_links(feed: DataFrame, roster: DataFrame) -> DataFrame:
     """Cleaned feed and roster names with one birthdate that are 1 or 2 edits apart, and whether they share a key.
 
@@ -54,6 +78,7 @@ def cluster_keys(feed: DataFrame, roster: DataFrame, max_identities: int = 5) ->
     """
     known = ~F.col("name").isin("", STAND_IN_NAME) & ~F.col("birthdate").isin("", STAND_IN_BIRTHDATE)
     rows = filled(pool(feed, roster, KEY, "name", F.col("birthdate").cast("string")), KEY)
+    is_personal = F.col("n_identities") <= max_identities
     claims = materialize(
         Groups.of(rows.select(KEY, F.when(known, F.struct(*IDENTITY)).alias("identity")), [KEY])
         .map_ordinary(lambda ordinary: ordinary.repartition(KEY))
@@ -61,8 +86,9 @@ def cluster_keys(feed: DataFrame, roster: DataFrame, max_identities: int = 5) ->
         .with_totals(n_identities=F.count("identity"), first_identity=F.min("identity"))
         .rows()
         .select(KEY, "identity.*", "n_identities", F.equal_null("identity", "first_identity").alias("stands_for_key"))
+        .where(is_personal | F.col("stands_for_key"))
     )
-    personal = filled(claims, "name").where(F.col("n_identities") <= max_identities).select(KEY, *IDENTITY)
+    personal = filled(claims, "name").where(is_personal).select(KEY, *IDENTITY)
 
     # Linking every key of an identity to its first key connects them as well as linking all pairs would.
     edges = with_group_totals(personal, IDENTITY, dst=F.min(KEY)).select(F.col(KEY).alias("src"), "dst")
@@ -84,5 +110,18 @@ def _near_names(people: DataFrame, *within: str) -> DataFrame:
 
 def _identified(rows: DataFrame) -> DataFrame:
     """The rows that have a real name and birthdate, with the name cleaned and the birthdate as text."""
-    cleaned = rows.withColumns({"name": clean_text("name"), "birthdate": F.col("birthdate").cast("string")})
-    return cleaned.where(~F.col("name").isin("", STAND_IN_NAME.lower()) & (F.col("birthdate") != STAND_IN_BIRTHDATE))
+    return rows.where(_has_identity()).withColumns(_identity_columns())
+
+
+def _identity() -> Column:
+    """The cleaned name and the birthdate as one value; null unless both are real."""
+    return F.when(_has_identity(), F.concat_ws("\n", *_identity_columns().values()))
+
+
+def _has_identity() -> Column:
+    name, birthdate = _identity_columns().values()
+    return ~name.isin("", STAND_IN_NAME.lower()) & (birthdate != STAND_IN_BIRTHDATE)
+
+
+def _identity_columns() -> dict[str, Column]:
+    return {"name": clean_text("name"), "birthdate": F.col("birthdate").cast("string")}

@@ -7,7 +7,6 @@ from rollmatch.frames import filled, literal_rows, union_all
 from rollmatch.functions.aggregates import commonest, nulls_last, total
 from rollmatch.functions.dates import calendar_date
 from rollmatch.functions.keys import clean_key, is_valid_key, key_format
-from rollmatch.functions.payloads import declared_rows, payload_rows, why_unreadable
 from rollmatch.functions.strict_json import is_valid_json
 from rollmatch.functions.text import clean_text, null_if_empty, without_legal_form, words_only
 from rollmatch.functions.tokens import needs_escaping, raw_token
@@ -18,28 +17,6 @@ from rollmatch.sources.tables import Table
 from rollmatch.workspace import materialize, persisted
 
 
-def audit_pages(pages: DataFrame) -> DataFrame:
-    """Each page's ``status``, its counted and declared rows, and the earlier page that it repeats, if any.
-
-    Retries are recognised by the SHA-256 of the payload, so no payload is shuffled.
-    """
-    payload, n_rows, n_declared = F.col("payload"), F.col("n_rows"), F.col("n_declared")
-    status = (
-        F.when(n_rows.isNull(), why_unreadable(payload))
-        .when(n_declared.isNull(), "undeclared")
-        .when(n_declared != n_rows, "count_mismatch")
-        .otherwise("ok")
-    )
-    checked = materialize(
-        pages.withColumn("n_rows", F.array_size(payload_rows(payload)).cast("bigint"))
-        .withColumn("n_declared", F.when(n_rows.isNotNull(), declared_rows(payload)))
-        .select("page_id", status.alias("status"), n_rows, n_declared, F.sha2(payload, 256).alias("digest"))
-    )
-    with_original = with_group_totals(checked, ["digest"], original=F.min("page_id"))
-    repeat_of = F.when(F.isnotnull("digest"), F.nullif("original", "page_id")).alias("repeat_of")
-    return with_original.select("page_id", "status", n_rows, n_declared, repeat_of)
-
-
 def profile_columns(feed: DataFrame, roster: DataFrame) -> DataFrame:
     """Gaps, exact variety, and the longest and commonest value of each text column, in one scan per source."""
     profiled = {FEED: (feed, FEED_FIELDS), ROSTER: (roster, PERSON_FIELDS)}

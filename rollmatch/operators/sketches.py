@@ -27,7 +27,8 @@ BLOOM_KEYS_PER_BLOCK = 32
 
 def key_sketch(rows: DataFrame) -> DataFrame:
     """One row with a theta ``sketch`` of the source's distinct keys."""
-    partial = _merge_groups(rows).groupBy("merge_group").agg(F.theta_sketch_agg(_key_hash(), THETA_LG_ENTRIES).alias("sketch"))
+    sketch = F.theta_sketch_agg(_key_hash(), THETA_LG_ENTRIES).alias("sketch")
+    partial = _merge_groups(rows).groupBy("merge_group").agg(sketch)
     return partial.agg(F.theta_union_agg("sketch", THETA_LG_ENTRIES).alias("sketch"))
 
 
@@ -115,7 +116,8 @@ def _merge_groups(rows: DataFrame) -> DataFrame:
 
 def _side_by_side(pooled: DataFrame, *by: str) -> DataFrame:
     """Turn one sketch row per side into one sketch column per side."""
-    return pooled.groupBy(*by).agg(*(F.max(F.when(F.col("side") == side, F.col("sketch"))).alias(side) for side in SIDES))
+    sketches = (F.max(F.when(F.col("side") == side, F.col("sketch"))).alias(side) for side in SIDES)
+    return pooled.groupBy(*by).agg(*sketches)
 
 
 def _bloom_block(n_blocks: int) -> Column:

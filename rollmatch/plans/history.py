@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollmatch.operators import history
+from rollmatch.operators.deliveries import audit_changes
 from rollmatch.operators.incremental import RosterMirror, key_statuses, update_statuses
 from rollmatch.plans.shared_sql import PAGE_RECORDS, ROSTER_AFTER
 from rollmatch.schema import KEY
@@ -116,3 +117,54 @@ SELECT page_id, row_no, f.emd5, count(r.row_id) AS roster_rows, count(*) FILTER
 FROM page_records f LEFT JOIN row_states r ON f.emd5 = r.emd5 AND since <= fetched_at AND fetched_at < until
 WHERE f.emd5 IS NOT NULL GROUP BY ALL
 """
+
+
+def break_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The people on whom the sources disagree now, and since when, so that old breaks are worked on first."""
+    return history.open_breaks(*read_sides(spark, data_dir), read_table(spark, data_dir, "roster_changes"))
+
+
+OPEN_BREAKS_SQL = f"""
+WITH {_ROW_STATES},
+moments AS (
+    SELECT emd5, TIMESTAMP '-infinity' AS moment FROM feed_people
+    UNION SELECT emd5, since FROM row_states
+    UNION SELECT emd5, until FROM row_states WHERE isfinite(until)
+),
+statuses AS (
+    SELECT m.emd5, moment,
+           CASE WHEN bool_or(f.job = r.job) THEN 'same_job'
+                WHEN count(f.emd5) > 0 THEN if(count(r.emd5) > 0, 'different_job', 'feed_only')
+                ELSE if(count(r.emd5) > 0, 'roster_only', 'absent') END AS status
+    FROM moments m LEFT JOIN feed_people f ON f.emd5 = m.emd5
+                   LEFT JOIN row_states r ON r.emd5 = m.emd5 AND since <= moment AND moment < until
+    WHERE m.emd5 IS NOT NULL GROUP BY m.emd5, moment
+),
+turns AS (FROM statuses QUALIFY status <> lag(status, 1, 'absent') OVER (PARTITION BY emd5 ORDER BY moment))
+SELECT emd5, arg_max(status, moment) AS status, nullif(max(moment), TIMESTAMP '-infinity') AS since,
+       count(*) FILTER (isfinite(moment)) AS n_turns
+FROM turns GROUP BY emd5 HAVING arg_max(turns.status, moment) NOT IN ('same_job', 'absent')
+"""
+
+
+def change_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the change log day by day for repeated and late deliveries, and for signs that it lost changes."""
+    return audit_changes(read_table(spark, data_dir, "roster"), read_table(spark, data_dir, "roster_changes"))
+
+
+CHANGE_AUDIT_SQL = """
+WITH events AS (
+    SELECT row_id, changed_at, change_id, op, arrived_at, count(*) AS copies,
+           CASE WHEN op <> 'D' THEN to_json([emd5, name, job, company, birthdate::VARCHAR]) END AS state
+    FROM roster_changes GROUP BY ALL
+    UNION ALL BY NAME
+    SELECT row_id, to_json([emd5, name, job, company, birthdate::VARCHAR]) AS state FROM roster
+)
+SELECT changed_at::DATE AS change_date, count(*) AS n_changes, sum(copies - 1)::BIGINT AS repeated_deliveries,
+       count(*) FILTER (arrived_at >= changed_at + INTERVAL 1 HOUR) AS late_changes,
+       count(*) FILTER (op = 'I' AND met IS NOT NULL) AS inserts_of_present_rows,
+       count(*) FILTER (op <> 'I' AND met IS NULL) AS changes_to_absent_rows,
+       count(*) FILTER (state = met) AS changes_without_effect
+FROM (SELECT *, lag(state) OVER (PARTITION BY row_id ORDER BY changed_at NULLS FIRST, change_id) AS met FROM events)
+WHERE change_id IS NOT NULL GROUP BY change_date
+"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollmatch.operators.comparison import snapshot_differences
-from rollmatch.operators.quality import audit_pages
+from rollmatch.operators.deliveries import audit_pages, count_fields
 from rollmatch.plans.shared_sql import PAGE_RECORDS
 from rollmatch.schema import FEED
 from rollmatch.sources.dataset import read_table
@@ -68,3 +68,22 @@ SELECT page_id,
        CASE WHEN payload IS NOT NULL THEN nullif(min(page_id) OVER (PARTITION BY payload), page_id) END AS repeat_of
 FROM feed_pages LEFT JOIN counted USING (page_id)
 """
+
+
+def feed_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the fields that responses really carry, to notice when the fixed schema drops or misses one."""
+    return count_fields(read_table(spark, data_dir, "feed_pages"))
+
+
+FIELD_COUNTS_SQL = f"""
+WITH {PAGE_RECORDS},
+carried AS (
+    SELECT fetched_at, unnest(list_distinct(json_keys(element))) AS field
+    FROM (SELECT fetched_at, unnest(elements) AS element FROM readable_pages)
+),
+expected AS (SELECT unnest(['address', 'birthdate', 'company', 'emd5', 'id', 'job', 'name', 'sex']) AS field)
+SELECT field, count(expected.field) > 0 AS in_schema, count(fetched_at) AS rows_with,
+       (SELECT count(*) FROM page_records) - rows_with AS rows_without,
+       min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at
+FROM carried FULL JOIN expected USING (field) GROUP BY 1
+"""

@@ -3,18 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollmatch.operators import linking
-from rollmatch.plans.shared_sql import BOTH_SOURCES
+from rollmatch.plans.shared_sql import BOTH_SOURCES, CLEAN_KEY
 from rollmatch.sources.dataset import read_sides
 
+_CLEANED_NAMES = r"""
+f AS (SELECT *, trim(regexp_replace(lower(name), '[ \t\r\n]+', ' ', 'g'), ' ') AS cleaned FROM feed_people),
+r AS (SELECT *, trim(regexp_replace(lower(name), '[ \t\r\n]+', ' ', 'g'), ' ') AS cleaned FROM roster)"""
+
 
 def name_birthdate_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link roster rows with a missing or different key to the one feed person of the same name and birthdate."""
     return linking.exact_identity_links(*read_sides(spark, data_dir))
 
 
-IDENTITY_LINKS_SQL = r"""
-WITH f AS (SELECT *, trim(regexp_replace(lower(name), '[ \t\r\n]+', ' ', 'g'), ' ') AS cleaned FROM feed_people),
-r AS (SELECT *, trim(regexp_replace(lower(name), '[ \t\r\n]+', ' ', 'g'), ' ') AS cleaned FROM roster)
+IDENTITY_LINKS_SQL = f"""
+WITH {_CLEANED_NAMES}
 SELECT row_id, r.emd5, min(f.emd5) AS feed_emd5
 FROM r JOIN f ON f.cleaned = r.cleaned AND f.birthdate = r.birthdate::VARCHAR
 WHERE r.cleaned NOT IN ('', 'unknown') AND f.birthdate <> '1900-01-01'
@@ -22,6 +25,29 @@ GROUP BY row_id, r.emd5 HAVING count(DISTINCT f.emd5) = 1 AND r.emd5 IS DISTINCT
 """
 
 
+def match_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many more roster rows each looser rule finds in the feed: the key, the cleaned key, name and birthdate."""
+    return linking.match_rule_yields(*read_sides(spark, data_dir))
+
+
+RULE_YIELDS_SQL = f"""
+WITH {_CLEANED_NAMES},
+found AS (
+    SELECT CASE WHEN emd5 IN (SELECT emd5 FROM f) THEN 1
+                WHEN nullif({CLEAN_KEY}, '') IN (SELECT {CLEAN_KEY} FROM f) THEN 2
+                WHEN cleaned NOT IN ('', 'unknown') AND birthdate <> DATE '1900-01-01'
+                 AND EXISTS (FROM f WHERE f.cleaned = r.cleaned AND f.birthdate = r.birthdate::VARCHAR) THEN 3
+           END AS first_step
+    FROM r
+)
+SELECT step, rule, count(first_step) AS rows_found,
+       sum(rows_found) OVER (ORDER BY step) / nullif((SELECT count(*) FROM roster), 0) * 100 AS found_so_far_percent
+FROM (VALUES (1, 'key'), (2, 'cleaned_key'), (3, 'name_and_birthdate')) rules(step, rule)
+LEFT JOIN found ON first_step = step
+GROUP BY step, rule
+"""
+
+
 def similar_name_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """People whom the sources spell slightly differently: the same birthdate, and names one or two edits apart."""
     return linking.near_identity_links(*read_sides(spark, data_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollmatch.operators import quality
-from rollmatch.plans.shared_sql import BOTH_SOURCES
+from rollmatch.plans.shared_sql import BOTH_SOURCES, CLEAN_KEY
 from rollmatch.schema import KEY
 from rollmatch.sources.dataset import read_sides, read_table
 from rollmatch.sources.tables import Store
@@ -113,13 +113,9 @@ def normalized_key_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.matches_gained_by_cleaning(*read_sides(spark, data_dir))
 
 
-GAINED_MATCHES_SQL = rf"""
+GAINED_MATCHES_SQL = f"""
 WITH {BOTH_SOURCES},
-cleaned AS (
-    SELECT side, emd5, translate(trim(emd5, e' \t\r\n'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
-                           AS clean_key
-    FROM both_sources WHERE clean_key <> ''
-),
+cleaned AS (SELECT side, emd5, {CLEAN_KEY} AS clean_key FROM both_sources WHERE clean_key <> ''),
 marked AS (
     SELECT *, count(DISTINCT side) OVER (PARTITION BY emd5) = 2 AS matched,
               count(DISTINCT side) OVER (PARTITION BY clean_key) = 2 AND NOT matched AS gained
@@ -139,7 +135,8 @@ def company_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 PREFERRED_SPELLINGS_SQL = rf"""
 WITH {BOTH_SOURCES},
 spellings AS (
-    SELECT company, count(*) AS n_rows, [lower(word) FOR word IN regexp_extract_all(company, '[\pL\p{{Nd}}]+')] AS words,
+    SELECT company, count(*) AS n_rows,
+           [lower(word) FOR word IN regexp_extract_all(company, '[\pL\p{{Nd}}]+')] AS words,
            len(words) > 1 AND words[-1] IN ('ltd', 'inc', 'llc', 'plc', 'co') AS has_legal_form,
            array_to_string(CASE WHEN has_legal_form THEN words[:-2] ELSE words END, ' ') AS base_name
     FROM both_sources GROUP BY company

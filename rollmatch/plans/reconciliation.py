@@ -57,7 +57,7 @@ def reconcile_trial_run(spark: SparkSession, data_dir: str, folder: str | None =
 
 def _cached_sources(store: Store, data_dir: str) -> tuple[Source, Source]:
     """The feed's table is a snapshot already; the roster's is saved in the store."""
-    roster = Source(lambda: read_table(store.spark, data_dir, "roster"), store.path_of("snapshots/roster"))
+    roster = Source(lambda: read_table(store.spark, data_dir, "roster"), store.path_of("roster_snapshot"))
     return Source(snapshot_path=table_path(data_dir, "feed_people")), roster
 
 

@@ -1,4 +1,4 @@
-"""Named subqueries, in DuckDB's dialect, that the SQL statements of several jobs have in common."""
+"""Named subqueries and expressions, in DuckDB's dialect, that the SQL statements of several jobs have in common."""
 
 PAGE_RECORDS = """
 readable_pages AS (
@@ -23,6 +23,8 @@ both_sources AS (
     SELECT 'roster', emd5, name, job, company, birthdate::VARCHAR FROM roster
 )"""
 
+CLEAN_KEY = r"translate(trim(emd5, e' \t\r\n'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
 ROSTER_AFTER = """
 roster_after AS (
     SELECT * FROM roster WHERE row_id NOT IN (SELECT row_id FROM roster_changes)

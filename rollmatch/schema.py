@@ -8,7 +8,7 @@ MAX_KEY_LENGTH = 50
 
 FEED, ROSTER = SIDES = ("feed", "roster")
 BOTH, FEED_ONLY, ROSTER_ONLY = PRESENCES = ("both", "feed_only", "roster_only")
-ABSENT = "absent"
+SAME_JOB, DIFFERENT_JOB, ABSENT = "same_job", "different_job", "absent"
 
 FEED_PREFIX = "feed_"
 FEED_FIELDS = ("address", "birthdate", "company", KEY, "id", "job", "name", "sex")

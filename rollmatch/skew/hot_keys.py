@@ -15,7 +15,8 @@ MIN_SAMPLED_ROWS = 4
 LANES_PER_PARTITION = 4
 
 MIN_HOT_ROWS = 20_000
-"""One task handles fewer rows than this sooner than the extra steps for a hot key would start."""
+DOMINANT_SHARE = 0.2
+"""A key is not worth extra steps if it has both fewer rows and a smaller share of all rows than this."""
 
 MAX_HOT_KEYS = 1024
 """Bounds what is collected from a sample. Any further key holds under a thousandth of the rows."""
@@ -69,13 +70,16 @@ class KeySample:
     n_rows: float
     frequent: dict[Hashable, list[float]]
 
+    def is_worth_splitting(self, key_rows: float) -> bool:
+        return is_much_for_one_task(key_rows) or key_rows >= DOMINANT_SHARE * self.n_rows
+
 
 def sample_keys(key: Column, *frames: DataFrame) -> KeySample:
     """Estimate the frequencies of a non-null ``key`` in one pass that reads only the key's columns."""
     tagged = union_all(rows.select(key.alias("key"), F.lit(n).alias("frame")) for n, rows in enumerate(frames))
     per_frame = F.array(*(F.count_if(F.col("frame") == n) / SAMPLE_FRACTION for n in range(len(frames))))
     top = (
-        tagged.sample(SAMPLE_FRACTION, seed=0)
+        tagged.sample(fraction=SAMPLE_FRACTION, seed=0)
         .rollup("key")
         .agg(F.count("*").alias("n_sampled"), per_frame.alias("estimates"))
         .where(F.col("n_sampled") >= MIN_SAMPLED_ROWS)
@@ -91,11 +95,11 @@ def find_hot_keys(rows: DataFrame, on: Sequence[str]) -> HotKeys:
     """The values of ``on``, null included, that would fill more than a quarter of an average shuffle partition."""
     key = F.xxhash64(*on)
     sample, budget = sample_keys(key, rows), lane_budget(rows.sparkSession)
-    sizes = {value: n_rows for value, (n_rows,) in sample.frequent.items() if is_worth_splitting(n_rows)}
+    sizes = {value: n_rows for value, (n_rows,) in sample.frequent.items() if sample.is_worth_splitting(n_rows)}
     return HotKeys.among(key, {value: math.ceil(budget * n_rows / sample.n_rows) for value, n_rows in sizes.items()})
 
 
-def is_worth_splitting(n_rows: float) -> bool:
+def is_much_for_one_task(n_rows: float) -> bool:
     return n_rows >= MIN_HOT_ROWS
 
 

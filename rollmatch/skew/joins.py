@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollmatch.skew.hot_keys import HotKeys, find_hot_keys, is_worth_splitting, lane_budget, sample_keys, spread
+from rollmatch.skew.hot_keys import HotKeys, find_hot_keys, lane_budget, sample_keys, spread
 
 _LEFT_LANE, _RIGHT_LANE = "_left_lane", "_right_lane"
 
@@ -54,7 +54,7 @@ class _Grid:
     def plan(cls, left: DataFrame, right: DataFrame, key: Column) -> Self:
         """Give a key with m and n rows lanes for its share of the input, and cells for its share of the output."""
         sample, budget = sample_keys(key, left, right), lane_budget(left.sparkSession)
-        sizes = {value: (m, n) for value, (m, n) in sample.frequent.items() if is_worth_splitting(m + n + m * n)}
+        sizes = {value: (m, n) for value, (m, n) in sample.frequent.items() if sample.is_worth_splitting(m + n + m * n)}
         n_pairs = sum(m * n for m, n in sizes.values())
         left_lanes, right_lanes = {}, {}
         for value, (m, n) in sizes.items():

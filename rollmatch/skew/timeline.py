@@ -4,7 +4,7 @@ Ordinary groups use plain windows. A hot group's rows are cut into consecutive s
 slice, and a second window over one summary row per slice carries values across the cuts.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -15,7 +15,7 @@ from rollmatch.skew.groups import Groups
 from rollmatch.skew.hot_keys import shuffle_partitions
 from rollmatch.workspace import materialize
 
-_SLICE, _CARRY = "_slice", "_carry"
+_SLICE, _SLICE_ID = "_slice", "_slice_id"
 
 
 def slice_in_order(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -27,6 +27,47 @@ def slice_in_order(rows: DataFrame, order: Sequence[str], name: str) -> DataFram
     return slices.withColumn(name, F.spark_partition_id())
 
 
+@dataclass(frozen=True)
+class _SlicedFunction:
+    """A window function, and how to put it together from the slices of a hot group."""
+
+    over_rows: Callable[[WindowSpec], Column]
+    """The function itself."""
+
+    summary: Column
+    """The aggregate that reduces a slice to what other slices need of it."""
+
+    carry: Callable[[Column, WindowSpec], Column]
+    """What a slice inherits, from the summaries and the window over the group's slices."""
+
+    in_slice: Callable[[Column, WindowSpec], Column]
+    """The function's value, from that inheritance and the window over the slice's rows."""
+
+
+def _running_sum(value: Column) -> _SlicedFunction:
+    def over_rows(rows: WindowSpec) -> Column:
+        return F.sum(value).over(rows.rowsBetween(Window.unboundedPreceding, 0))
+
+    return _SlicedFunction(
+        over_rows,
+        summary=F.sum(value),
+        carry=lambda summary, slices: F.sum(summary).over(slices) - summary,
+        in_slice=lambda carry, rows: carry + over_rows(rows),
+    )
+
+
+def _neighbour(value: str, offset: int, at_edge: Column) -> _SlicedFunction:
+    def over_rows(rows: WindowSpec) -> Column:
+        return F.lag(value, offset).over(rows)
+
+    return _SlicedFunction(
+        over_rows,
+        summary=at_edge,
+        carry=lambda summary, slices: F.lag(summary, offset).over(slices),
+        in_slice=lambda carry, rows: F.nvl2(F.lag(_SLICE, offset).over(rows), over_rows(rows), carry),
+    )
+
+
 @dataclass(frozen=True)
 class Timeline:
     """Groups whose rows are ordered by the columns ``order``."""
@@ -46,56 +87,31 @@ class Timeline:
 
     def with_previous(self, name: str, value: str) -> Self:
         """Add ``value`` of the group's previous row. No two rows of a group may tie in the order."""
-        return self._with_neighbour(name, value, 1, F.max_by(value, F.struct(*self.order)))
+        return self._with_functions({name: _neighbour(value, 1, F.max_by(value, F.struct(*self.order)))})
 
     def with_next(self, name: str, value: str) -> Self:
         """Add ``value`` of the group's next row. No two rows of a group may tie in the order."""
-        return self._with_neighbour(name, value, -1, F.min_by(value, F.struct(*self.order)))
-
-    def with_running_sum(self, name: str, value: Column, within: Sequence[str] = ()) -> Self:
-        """Add the sum of non-null ``value`` up to this row, over the group's rows that equal it in ``within``."""
-        return self._with_window(
-            name,
-            within,
-            function=lambda rows: F.sum(value).over(rows.rowsBetween(Window.unboundedPreceding, 0)),
-            summary=F.sum(value),
-            carry=lambda slices: F.sum(_CARRY).over(slices) - F.col(_CARRY),
-            combine=lambda inside, _: inside + F.col(_CARRY),
-        )
-
-    def _with_neighbour(self, name: str, value: str, offset: int, at_edge: Column) -> Self:
-        return self._with_window(
-            name,
-            within=(),
-            function=lambda rows: F.lag(value, offset).over(rows),
-            summary=at_edge,
-            carry=lambda slices: F.lag(_CARRY, offset).over(slices),
-            combine=lambda inside, rows: F.nvl2(F.lag(_SLICE, offset).over(rows), inside, _CARRY),
-        )
-
-    def _with_window(
-        self,
-        name: str,
-        within: Sequence[str],
-        function: Callable[[WindowSpec], Column],
-        summary: Column,
-        carry: Callable[[WindowSpec], Column],
-        combine: Callable[[Column, WindowSpec], Column],
-    ) -> Self:
-        """Add the window ``function``.
-
-        Each slice is reduced to its ``summary``. A window over those gives what the slice inherits, its ``carry``,
-        and ``combine`` adds that to the function's value inside the slice.
-        """
+        return self._with_functions({name: _neighbour(value, -1, F.min_by(value, F.struct(*self.order)))})
+
+    def with_running_sums(self, within: Sequence[str] = (), **values: Column) -> Self:
+        """Add sums of non-null values up to this row, over the group's rows that equal it in ``within``."""
+        return self._with_functions({name: _running_sum(value) for name, value in values.items()}, within)
+
+    def _with_functions(self, functions: Mapping[str, _SlicedFunction], within: Sequence[str] = ()) -> Self:
         group = [*self.groups.on, *within]
-        ordinary = self.groups.ordinary.withColumn(name, function(Window.partitionBy(*group).orderBy(*self.order)))
-        hot = self.groups.hot
-        if hot is not None:
-            summaries = hot.groupBy(*group, _SLICE).agg(summary.alias(_CARRY))
-            slice_id = F.struct(*group, _SLICE)
-            inherited = carry(Window.partitionBy(*group).orderBy(_SLICE))
-            carries = summaries.select(slice_id.alias("_slice_id"), inherited.alias(_CARRY))
-            in_slice = Window.partitionBy("_slice_id").orderBy(*self.order)
-            hot = hot.withColumn("_slice_id", slice_id).join(carries, "_slice_id")
-            hot = hot.withColumn(name, combine(function(in_slice), in_slice)).drop("_slice_id", _CARRY)
-        return replace(self, groups=replace(self.groups, ordinary=ordinary, hot=hot))
+        slice_id = F.struct(*group, _SLICE)
+        group_rows = Window.partitionBy(*group).orderBy(*self.order)
+        group_slices = Window.partitionBy(*group).orderBy(_SLICE)
+        slice_rows = Window.partitionBy(_SLICE_ID).orderBy(*self.order)
+
+        def plainly(rows: DataFrame) -> DataFrame:
+            return rows.withColumns({name: how.over_rows(group_rows) for name, how in functions.items()})
+
+        def by_slices(rows: DataFrame) -> DataFrame:
+            summaries = rows.groupBy(*group, _SLICE).agg(*(how.summary.alias(name) for name, how in functions.items()))
+            carries = (how.carry(F.col(name), group_slices).alias(name) for name, how in functions.items())
+            inherited = summaries.select(slice_id.alias(_SLICE_ID), *carries)
+            values = {name: how.in_slice(F.col(name), slice_rows) for name, how in functions.items()}
+            return rows.withColumn(_SLICE_ID, slice_id).join(inherited, _SLICE_ID).withColumns(values).drop(_SLICE_ID)
+
+        return replace(self, groups=self.groups.map_ordinary(plainly).map_hot(by_slices))

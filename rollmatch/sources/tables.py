@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rollmatch import files
 from rollmatch.frames import keep_last
 from rollmatch.skew.prefilter import Prefilter
 from rollmatch.sources.commits import Commits, Part
@@ -149,3 +150,8 @@ class Store:
     def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table ``name`` with ``rows``, and return what was saved."""
         return self.table(name).replace(rows, partition_by).read()
+
+    def superseded(self) -> list[str]:
+        """The subfolders of the store's tables that no run needs any more. Ask only while the job is idle."""
+        tables = (self.table(name) for name in sorted(files.names_in(self.spark, self.path)))
+        return [folder for table in tables for folder in table.commits.superseded()]

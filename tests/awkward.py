@@ -1,6 +1,5 @@
 """Small tables in which almost every row is odd. All people, keys and corrupted texts are made up for the tests."""
 
-import json
 import random
 from datetime import date
 
@@ -26,8 +25,8 @@ HOURS = [0, 0, 1.5, 23.9999999997, 24, 24, 25.5, 26.5, 48, 120, 121]
 
 UNREADABLE_PAYLOADS = [None, "", " ", "<html>busy</html>", '{"rows":[{"id":1},{"id"', '{"rows":[]} x', "null", "[]"]
 UNREADABLE_PAYLOADS += ['{"rows":null}', '{"rows":{}}', '{"rows":[{},7]}', '{"rows":[null]}', "{'rows':[]}", "", None]
-ODD_PAYLOADS = ['{"rows":[]}', '{"rows":[],"num_rows":"0"}', '{"rows":[{}],"num_rows":1.0}', '{"num_rows":-2,"rows":[{}]}']
-ODD_PAYLOADS += ['{"rows":[{"num_rows":1,"EMD5":"x"}],"num_rows":9223372036854775808}']
+ODD_PAYLOADS = ['{"rows":[]}', '{"rows":[],"num_rows":"0"}', '{"rows":[{}],"num_rows":1.0}']
+ODD_PAYLOADS += ['{"num_rows":-2,"rows":[{}]}', '{"rows":[{"num_rows":1,"EMD5":"x"}],"num_rows":9223372036854775808}']
 ODD_PAYLOADS += [' {"rows": [{"id": 5, "emd5": 12, "job": true, "address": {"box": [1, 2]}}], "num_rows": 1}\n']
 
 ODD_RECORDS = ["", ",,", "emd5,feed_json,roster_json", "a,[]", "a,[],[],", 'a,"[],[]', 'a"b,[],[]', '"a"b,[],[]']

@@ -5,19 +5,16 @@ from pyspark.sql import SparkSession
 
 from rollmatch.skew import hot_keys
 from tests.awkward import awkward_tables
-from tests.helpers import write_tables
+from tests.helpers import settings, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session in a time zone with clock changes, which no result may depend on."""
-    # The tests run thousands of tiny queries, on which the JVM's optimizing compiler only loses time.
-    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-    java_options += f" -Dderby.system.home={tmp_path_factory.mktemp('derby')}"
     session = (
         SparkSession.builder.master("local[4]")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", java_options)
+        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={tmp_path_factory.mktemp('derby')}")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.codegen.cache.maxEntries", 5000)
         .config("spark.sql.shuffle.partitions", 4)
@@ -42,9 +39,13 @@ def eager_splitting(monkeypatch):
 @pytest.fixture
 def no_broadcasts(spark):
     """Shuffle every join, as large inputs would."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield
+
+
+@pytest.fixture(scope="session")
+def small_sample_dir():
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
 
 
 @pytest.fixture(scope="session")

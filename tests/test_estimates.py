@@ -40,7 +40,8 @@ def assert_overlap_is_close(found, feed, roster, both):
 
 def test_overlap(spark, data_dir):
     feed, roster = key_counts(data_dir)
-    assert_overlap_is_close(estimates.approx_overlap_counts(spark, data_dir), len(feed), len(roster), len(feed & roster))
+    found = estimates.approx_overlap_counts(spark, data_dir)
+    assert_overlap_is_close(found, len(feed), len(roster), len(feed & roster))
 
 
 def test_overlap_of_a_million_keys_from_small_sketches(spark, tmp_path):
@@ -101,7 +102,8 @@ def test_heavy_keys_at_the_threshold_among_many_rare_ones(spark):
 
 
 def test_sample_keeps_whole_people_in_proportion(spark, data_dir):
-    ledger, sample = key_ledger(*read_sides(spark, data_dir)).collect(), estimates.sampled_reconciliation(spark, data_dir).collect()
+    ledger = key_ledger(*read_sides(spark, data_dir)).collect()
+    sample = estimates.sampled_reconciliation(spark, data_dir).collect()
     assert bag(sample) <= bag(ledger)
     for presence in PRESENCES:
         n_keys, n_sampled = (sum(row.presence == presence for row in rows) for rows in (ledger, sample))

@@ -11,9 +11,10 @@ from rollmatch.sources.feed import PAGE_QUARANTINE, ingest_pages, page_records,
 from rollmatch.sources.single_response import BrokenResponseError, ingest_response
 from rollmatch.sources.tables import Store, Table
 from tests.awkward import awkward_tables
-from tests.helpers import bag, frame, page, plan_of
+from tests.helpers import bag, frame, page, plan_of, settings
 
 LOOKALIKES = ["},{", '},{"', '"},{"emd5":"', '{"rows":[', '"}],"num_rows":1}', "\\", '\\"},{', "}, {", "}]}", "{{[["]
+LAYOUTS = [dict(separators=(",", ":"), ensure_ascii=False), {}, dict(indent=1, sort_keys=True)]
 ROWS = awkward_tables()["feed_people"] + [dict.fromkeys(FEED_FIELDS, text) for text in LOOKALIKES]
 
 
@@ -31,16 +32,15 @@ def ingest(spark, tmp_path, tables):
         path.write_text(text, encoding="utf-8")
         return ingest_response(spark, str(path), tables[0])
 
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 4096)
-    yield run
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4096}):
+        yield run
 
 
 def fields_of(rows):
     return bag([row.get(field) for field in FEED_FIELDS] for row in rows)
 
 
-@pytest.mark.parametrize("layout", [dict(separators=(",", ":"), ensure_ascii=False), {}, dict(indent=1, sort_keys=True)])
+@pytest.mark.parametrize("layout", LAYOUTS)
 def test_single_response_is_read_exactly_by_many_tasks(ingest, layout):
     saved = ingest(json.dumps({"rows": ROWS, "num_rows": len(ROWS)}, **layout) + "\n")
     assert bag(saved) == fields_of(ROWS)

@@ -109,7 +109,8 @@ def test_text_cleaning(spark):
 
 def test_dates(spark):
     strict = {"2024-02-29": date(2024, 2, 29), "0001-01-01": date(1, 1, 1)}
-    strict |= dict.fromkeys(["2023-02-29", "0000-01-01", "2024-2-29", "2024-02-29\n", " 2024-02-29", "２０２４-02-29", None])
+    strict |= dict.fromkeys(["2023-02-29", "0000-01-01", "2024-2-29", None])
+    strict |= dict.fromkeys(["2024-02-29\n", " 2024-02-29", "２０２４-02-29"])
     assert evaluate(spark, calendar_date, strict) == strict
     lenient = dict.fromkeys(["1980-03-04", "04/03/1980", "1980-03-04T00:00:00"], date(1980, 3, 4))
     lenient |= dict.fromkeys(["1900-01-01", "31/02/1980", "", None])

@@ -50,7 +50,8 @@ def test_held_out_verdicts_and_keys_do_not_affect_scores(spark, large_sample_dir
 def test_every_review_with_both_records_is_scored_once(spark, data_dir):
     feed_ids = {row["id"] for row in read_rows(data_dir, "feed_people")}
     row_ids = {row["row_id"] for row in read_rows(data_dir, "roster")}
-    usable = [row for row in read_rows(data_dir, "link_reviews") if row["feed_id"] in feed_ids and row["row_id"] in row_ids]
+    reviews = read_rows(data_dir, "link_reviews")
+    usable = [row for row in reviews if row["feed_id"] in feed_ids and row["row_id"] in row_ids]
     found = learned.learned_pair_scores(spark, data_dir).collect()
     assert bag(row[:2] for row in found) == bag((row["review_id"], row["row_id"] % 5 == 0) for row in usable)
     assert all(0 <= row.score <= 1 for row in found)
@@ -101,9 +102,9 @@ def test_links_hit_true_held_out_reviews_and_few_false_ones(spark, large_sample_
 
 
 def test_crowded_block_costs_linear_work_and_keeps_the_best_match(spark, trained):
-    size = 600
+    size, born = 600, date(1980, 1, 2)
     feed = [dict(id=str(n), emd5=f"f{n}", name="Ann Lee", birthdate="1980-01-02", job=f"job {n}") for n in range(size)]
-    roster = [dict(row_id=n, emd5="f0", name="Ann Lee", birthdate=date(1980, 1, 2), job=f"job {n}") for n in range(size)]
+    roster = [dict(row_id=n, emd5="f0", name="Ann Lee", birthdate=born, job=f"job {n}") for n in range(size)]
     feed, roster = frame(spark, "feed_people", feed), frame(spark, "roster", roster)
     candidates = blocking.candidate_pairs(
         with_traits(feed, "feed", F.col("id").cast("bigint").alias("record_id"), "emd5"),

@@ -10,7 +10,7 @@ from rollmatch.skew import joins, prefilter
 from rollmatch.skew.groups import Groups, with_group_totals
 from rollmatch.skew.prefilter import Prefilter
 from rollmatch.skew.timeline import Timeline
-from tests.helpers import bag, frame, plan_of
+from tests.helpers import bag, frame, plan_of, settings
 
 pytestmark = pytest.mark.usefixtures("no_broadcasts")
 
@@ -57,12 +57,8 @@ def test_group_totals_equal_a_plain_window(sides, within):
 
 @pytest.fixture
 def many_partitions(spark):
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", 32)
-    spark.conf.set("spark.sql.adaptive.enabled", False)
-    yield
-    spark.conf.set("spark.sql.shuffle.partitions", before)
-    spark.conf.unset("spark.sql.adaptive.enabled")
+    with settings(spark, {"spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.enabled": False}):
+        yield
 
 
 def largest_share(rows):
@@ -71,7 +67,8 @@ def largest_share(rows):
 
 
 def numbers_with_hot_key(spark, size, every, name):
-    return spark.range(size).select(F.when(F.col("id") % every > 0, F.col("id")).otherwise(0).alias("k"), F.col("id").alias(name))
+    key = F.when(F.col("id") % every > 0, F.col("id")).otherwise(0)
+    return spark.range(size).select(key.alias("k"), F.col("id").alias(name))
 
 
 @pytest.mark.usefixtures("many_partitions")
@@ -107,7 +104,10 @@ def test_timeline_equals_plain_windows(spark):
     rows = frame(
         spark,
         "k string, t bigint, label string, kind string, n bigint",
-        [(key, t or None, pick.choice([None, "a", "b"]), pick.choice([None, "x", "y"]), t % 7 - 3) for t, key in enumerate(keys)],
+        [
+            (key, t or None, pick.choice([None, "a", "b"]), pick.choice([None, "x", "y"]), t % 7 - 3)
+            for t, key in enumerate(keys)
+        ],
     )
     timeline = Timeline.of(Groups.of(rows, ["k"]), ["t"])
     assert timeline.groups.hot is not None
@@ -115,7 +115,7 @@ def test_timeline_equals_plain_windows(spark):
         timeline.with_previous("before", "label")
         .where(F.col("n") > 1)
         .with_next("after", "label")
-        .with_running_sum("by_kind", F.col("n"), within=["kind"])
+        .with_running_sums(within=["kind"], by_kind=F.col("n"), place=F.lit(1))
         .rows()
     )
     window = Window.partitionBy("k").orderBy("t")
@@ -124,5 +124,6 @@ def test_timeline_equals_plain_windows(spark):
         .where(F.col("n") > 1)
         .withColumn("after", F.lead("label").over(window))
         .withColumn("by_kind", F.sum("n").over(window.partitionBy("k", "kind")))
+        .withColumn("place", F.row_number().over(window.partitionBy("k", "kind")))
     )
     assert bag(found.select(*expected.columns)) == bag(expected)

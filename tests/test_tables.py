@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rollmatch import files
 from rollmatch.sources.snapshots import snapshot
 from rollmatch.sources.tables import KeyedTable, Table
-from rollmatch.workspace import materialize, persisted, shared_folder
+from rollmatch.workspace import materialize, persisted, run_together, shared_folder, short_lived_steps
 from tests.helpers import bag, frame, plan_of
 
 
@@ -107,6 +107,16 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(urlparse(path).path.startswith(urlparse(shared_folder(spark)).path) for path in written)
 
 
+def test_short_lived_steps_are_removed_and_others_stay(spark):
+    lasting = materialize(spark.range(3))
+    with short_lived_steps(spark):
+        steps = [materialize(lasting), *run_together(spark, lambda: materialize(lasting))]
+        paths = [path for rows in steps for path in rows.inputFiles()]
+        assert all(files.exists(spark, path) for path in paths)
+    assert not any(files.exists(spark, path) for path in paths)
+    assert ids(lasting) == [0, 1, 2]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
