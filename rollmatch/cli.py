@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollmatch.job import Source, reconcile
 from rollmatch.operators.profiles import PAIR_TOKENS, VALID_JSON
 from rollmatch.plans import find_jobs
-from rollmatch.schema import FEED, ROSTER
+from rollmatch.schema import SIDES
 from rollmatch.sources.database import DEFAULT_FETCH_SIZE, Database, extract_table
 from rollmatch.sources.feed import land_feed
 from rollmatch.sources.profile_csv import ProfileExport
@@ -74,22 +74,23 @@ def _define_reconcile(parser: argparse.ArgumentParser) -> None:
 def _reconcile(args: argparse.Namespace) -> None:
     spark = _session(args)
     store = Store(spark, args.output)
+    feed_table, roster_table = (f"{side}_snapshot" if args.cache else side for side in SIDES)
 
     def load_feed() -> DataFrame:
         if args.feed_pages:
-            return land_feed(spark.read.parquet(args.feed_pages), store)
-        return ingest_response(spark, args.feed_response, store.table(FEED), prefix="")
+            return land_feed(spark.read.parquet(args.feed_pages), store, feed_table)
+        return ingest_response(spark, args.feed_response, store.table(feed_table), prefix="")
 
     def load_roster() -> DataFrame:
         if args.roster:
             return spark.read.parquet(args.roster)
-        database, extract = _database(spark, args.connection), store.table(ROSTER)
+        database, extract = _database(spark, args.connection), store.table(roster_table)
         return extract_table(database, args.table, extract, args.split_by, args.readers, args.fetch_size)
 
     result = reconcile(
         spark,
-        Source(load_feed if args.feed_pages or args.feed_response else None, store.path_of("feed_snapshot")),
-        Source(load_roster if args.roster or args.connection else None, store.path_of("roster_snapshot")),
+        Source(load_feed if args.feed_pages or args.feed_response else None, store.path_of(feed_table)),
+        Source(load_roster if args.roster or args.connection else None, store.path_of(roster_table)),
         args.output,
         cache=args.cache,
         limit=args.limit,

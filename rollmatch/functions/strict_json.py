@@ -2,7 +2,8 @@
 
 ``from_json`` stops reading after the first value, so it accepts trailing text. Here the text is embedded in a
 document that ends with a seal, the text's own hash. The parser reaches the right seal without an error, having
-read exactly one value on the way, only if the text is one complete JSON value.
+read exactly one value on the way, only if the text is one complete JSON value. Values nested about a thousand
+levels deep are refused.
 """
 
 from pyspark.sql import Column
@@ -11,7 +12,13 @@ from pyspark.sql import functions as F
 # A string up to its closing quote; if it is invalid, up to the end of the text and without that quote.
 _STRING = r'(?s)"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+(?:(")|.*)'
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNumLen": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
+    "columnNameOfCorruptRecord": "fault",
+}
 
 
 def parse_strictly(text: Column, schema: str) -> Column:

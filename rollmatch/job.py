@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from rollmatch.schema import FEED_PREFIX, KEY, PERSON_FIELDS
 from rollmatch.sources.profile_csv import ProfileExport
 from rollmatch.sources.snapshots import snapshot
 from rollmatch.sources.tables import Store
-from rollmatch.workspace import materialize, run_together
+from rollmatch.workspace import materialize, run_together, short_lived_steps
 
 PREVIEW_ROWS = 20
 PREVIEW_WIDTH = 200
@@ -82,22 +83,25 @@ def reconcile(
     :param single_file: write the CSV as one file instead of one per task
     :param style: how posts are written in the profiles
     """
-    feed_rows, roster_rows = run_together(
-        spark, lambda: feed.open(spark, cache, limit, refresh), lambda: roster.open(spark, cache, limit, refresh)
-    )
-    keys = key_groups(pool(feed_rows, roster_rows, KEY, "job", "company"), "job", "company")
-    export = ProfileExport(spark, output)
+    with short_lived_steps(spark):
+        sides = run_together(spark, *(partial(source.open, spark, cache, limit, refresh) for source in (feed, roster)))
+        result = _match(*sides, Store(spark, output), style, single_file)
+    _log_outcome(result)
+    return result
+
+
+def _match(feed: DataFrame, roster: DataFrame, store: Store, style: Style, single_file: bool) -> Reconciliation:
+    grouped = key_groups(pool(feed, roster, KEY, "job", "company"), "job", "company")
+    export = ProfileExport(store.spark, store.path)
     # This is the run's only shuffle of the sources. The report, the profiles and the preview all start from it.
-    with keys.map_ordinary(_without_unmatched_posts).computed() as keys:
+    with grouped.map_ordinary(_without_unmatched_posts).computed() as keys:
         report, same_job_preview, _ = run_together(
-            spark,
-            lambda: Store(spark, output).save("report", report_of_groups(keys)),
-            lambda: _preview(_some_same_job_pairs(feed_rows, roster_rows, shared_jobs(keys))),
+            store.spark,
+            lambda: store.save("report", report_of_groups(keys)),
+            lambda: _preview(_some_same_job_pairs(feed, roster, shared_jobs(keys))),
             lambda: export.replace(profiles_of_groups(keys.where(is_matched()), style), single_file),
         )
-    result = Reconciliation(report, export, same_job_preview, _preview(export.read()))
-    _log_outcome(result)
-    return result
+    return Reconciliation(report, export, same_job_preview, _preview(export.read()))
 
 
 def _without_unmatched_posts(rows: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from rollmatch.operators.tallies import count_sides, pool, side_totals
 from rollmatch.schema import KEY, SIDES
 from rollmatch.skew.hot_keys import find_hot_keys
 from rollmatch.skew.joins import lookup
-from rollmatch.workspace import materialize
+from rollmatch.workspace import materialize, run_together
 
 MIN_CONFIDENCE = 0.5
 
@@ -36,12 +36,7 @@ def resolve_companies(feed: DataFrame, roster: DataFrame) -> DataFrame:
     renamed.
     """
     rows = filled(pool(feed, roster, KEY, "company"), "company")
-    spellings = materialize(
-        count_sides(rows, "company").withColumns(
-            {"name": _squeezed(plain_words("company")), "n_rows": F.col("feed_rows") + F.col("roster_rows")}
-        )
-    ).where(F.col("name") != "")
-    flows = materialize(_flows(rows))
+    spellings, flows = run_together(feed.sparkSession, lambda: _spellings(rows), lambda: materialize(_flows(rows)))
     names = spellings.groupBy("name").agg(
         *side_totals(), F.sum("n_rows").alias("n_rows"), plain_words(commonest("company", "n_rows")).alias("words")
     )
@@ -71,6 +66,12 @@ def _squeezed(words: Column) -> Column:
     return F.replace(words, F.lit(" "))
 
 
+def _spellings(rows: DataFrame) -> DataFrame:
+    """The tally of each ``company`` that has a word, with its ``name``: its letters and digits alone."""
+    described = {"name": _squeezed(plain_words("company")), "n_rows": F.col("feed_rows") + F.col("roster_rows")}
+    return materialize(count_sides(rows, "company").withColumns(described)).where(F.col("name") != "")
+
+
 def _flows(rows: DataFrame) -> DataFrame:
     """``shared_people`` between a ``name`` in one source and an ``other_name`` in the other, in both directions.
 

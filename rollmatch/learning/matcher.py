@@ -12,7 +12,7 @@ from rollmatch.skew.hot_keys import find_hot_keys
 from rollmatch.skew.joins import lookup
 from rollmatch.skew.prefilter import Prefilter
 from rollmatch.sources.tables import Store
-from rollmatch.workspace import materialize
+from rollmatch.workspace import materialize, run_together, short_lived_steps
 
 REGULARIZATION = 0.002
 LINK_THRESHOLD = 0.5
@@ -32,20 +32,28 @@ def score_reviews(reviews: DataFrame, feed: DataFrame, roster: DataFrame, store:
 
 
 def propose_links(reviews: DataFrame, feed: DataFrame, roster: DataFrame, store: Store) -> DataFrame:
-    """Train a matcher and run :func:`best_links` with it. The model and the links are saved in ``store``."""
-    matcher = _train(_examples(reviews.where(~is_held_out()), feed, roster), store)
-    links = best_links(matcher, feed, roster if matcher.model else roster.limit(0))
-    return store.save("links", links)
+    """Train a matcher and search both whole sources with it. The model and the links are saved in ``store``."""
+    with short_lived_steps(store.spark):
+        matcher, pairs = run_together(
+            store.spark,
+            lambda: _train(_examples(reviews.where(~is_held_out()), feed, roster), store),
+            lambda: pairs_to_score(feed, roster),
+        )
+        return store.save("links", best_links(matcher, pairs if matcher.model else pairs.limit(0)))
 
 
-def best_links(matcher: Classifier, feed: DataFrame, roster: DataFrame) -> DataFrame:
-    """For each roster row, the likeliest feed record that its key does not reach, if it is likely enough."""
+def pairs_to_score(feed: DataFrame, roster: DataFrame) -> DataFrame:
+    """The ``features`` of each ``row_id`` and ``feed_id`` that may be one person, although no key joins them."""
     records = with_traits(filled(feed, "id"), FEED, F.col("id").alias("feed_id"), KEY).distinct()
     records = materialize(records.withColumn("record_id", F.xxhash64("feed_id", KEY, FEED)))
     rows = materialize(with_traits(roster, ROSTER, "row_id", KEY))
     candidates = materialize(candidate_pairs(records, rows))
-    pairs = lookup(candidates, records.drop(KEY), ["record_id"]).join(rows.drop(KEY), "row_id")
-    scored = matcher.score(with_pair_features(pairs), "score").select("row_id", "feed_id", "score")
+    return with_pair_features(lookup(candidates, records.drop(KEY), ["record_id"]).join(rows.drop(KEY), "row_id"))
+
+
+def best_links(matcher: Classifier, pairs: DataFrame) -> DataFrame:
+    """For each roster row, the likeliest of its :func:`pairs_to_score`, if that is likely enough."""
+    scored = matcher.score(pairs, "score").select("row_id", "feed_id", "score")
     return keep_last(scored, ["row_id"], ["score", "feed_id"]).where(F.col("score") >= LINK_THRESHOLD)
 
 

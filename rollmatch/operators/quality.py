@@ -14,7 +14,7 @@ from rollmatch.operators.tallies import held_by_both, pool, tally
 from rollmatch.schema import FEED, FEED_FIELDS, KEY, PERSON_FIELDS, ROSTER, SIDES
 from rollmatch.skew.groups import with_group_totals
 from rollmatch.sources.tables import Table
-from rollmatch.workspace import materialize, persisted
+from rollmatch.workspace import materialize, short_lived_steps
 
 
 def profile_columns(feed: DataFrame, roster: DataFrame) -> DataFrame:
@@ -91,7 +91,8 @@ def with_problems(feed: DataFrame) -> DataFrame:
 def split_by_validity(feed: DataFrame, usable: Table, quarantine: Table) -> None:
     """Put every feed row into exactly one of the two tables; quarantined rows keep their ``problems``."""
     sound = F.col("problems") == ""
-    with persisted(with_problems(feed)) as judged:
+    with short_lived_steps(feed.sparkSession):
+        judged = materialize(with_problems(feed))
         usable.replace(judged.where(sound).drop("problems"))
         quarantine.replace(judged.where(~sound))
 

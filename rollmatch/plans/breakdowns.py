@@ -8,7 +8,11 @@ from rollmatch.sources.dataset import read_sides
 
 
 def job_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Matched people by their title in the feed and their title in the roster: which job changes are common."""
+    """Matched people by their title in the feed and their title in the roster: which job changes are common.
+
+    One row per two titles, equal ones included. A person with several titles counts in each combination, and each
+    feed title's shares add up to 1.
+    """
     return breakdowns.job_transition_shares(*read_sides(spark, data_dir))
 
 
@@ -20,7 +24,11 @@ FROM (SELECT f.job AS feed_job, r.job AS roster_job, count(DISTINCT emd5) AS n_k
 
 
 def company_net_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The matched people that each employer keeps, loses and gains between the feed and the roster."""
+    """The matched people that each employer keeps, loses and gains between the feed and the roster.
+
+    One row per employer. The feed is read as before and the roster as after, and only people with an employer in both
+    count.
+    """
     return breakdowns.net_moves(*read_sides(spark, data_dir))
 
 
@@ -37,12 +45,19 @@ FROM (SELECT emd5, company, list(DISTINCT side) AS sides FROM employed GROUP BY
 
 
 def company_move_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank employers by how strongly they draw matched people from other sought-after employers."""
+    """Rank employers by how strongly they draw matched people from other sought-after employers.
+
+    One row per employer that gains or loses someone. ``score`` is PageRank over the moves, after 20 iterations with
+    damping 0.85, and adds up to 1.
+    """
     return breakdowns.rank_employers(*read_sides(spark, data_dir))
 
 
 def reconcile_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each roster employer, how many of its people the feed covers and how many have another title there."""
+    """For each roster employer, how many of its people the feed covers and how many have another title there.
+
+    Rows without a company form a group of their own. A person with several employers counts for each.
+    """
     return breakdowns.by_company(*read_sides(spark, data_dir))
 
 
@@ -55,7 +70,11 @@ FROM roster r LEFT JOIN feed_people f ON f.emd5 = r.emd5 WHERE r.emd5 IS NOT NUL
 
 
 def reconcile_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overlap and job agreement by the feed's sex and birth decade, with subtotals: whom the roster misses."""
+    """Overlap and job agreement by the feed's sex and birth decade, with subtotals: whom the roster misses.
+
+    ``all`` marks a subtotal. A person whose records disagree falls into several cohorts, but counts once in any row.
+    Birthdates that are not real ISO dates after 1900-01-01 are unknown.
+    """
     return breakdowns.by_cohort(*read_sides(spark, data_dir))
 
 
@@ -73,7 +92,11 @@ FROM f LEFT JOIN roster r ON f.emd5 = r.emd5 GROUP BY CUBE (sex, born) HAVING n_
 
 
 def job_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mix of job titles in the two whole sources: which titles one of them over-represents."""
+    """The mix of job titles in the two whole sources: which titles one of them over-represents.
+
+    One row per title, counting people whether matched or not. A ``share_ratio`` over 1 means that the title weighs
+    more in the roster.
+    """
     return breakdowns.job_mix(*read_sides(spark, data_dir))
 
 

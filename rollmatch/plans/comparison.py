@@ -9,7 +9,11 @@ from rollmatch.sources.tables import Store
 
 
 def attribute_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often matched records agree, differ or lack a value, for every field that both sources hold."""
+    """How often matched records agree, differ or lack a value, for every field that both sources hold.
+
+    One row each for name, job, company and birthdate. ``agreeing_percent`` is the share of matched keys with at least
+    one agreeing pair.
+    """
     return comparison.agreement_by_attribute(*read_sides(spark, data_dir))
 
 
@@ -28,12 +32,20 @@ GROUP BY attribute
 
 
 def cosmetic_job_differences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each matched person, tell a real job change from a difference of case, spacing or a typo."""
+    """For each matched person, tell a real job change from a difference of case, spacing or a typo.
+
+    The ``verdict`` is that of the person's closest two titles: identical, cosmetic, typo (up to two edits) or
+    different. It is unknown if a source has no title.
+    """
     return comparison.job_difference_verdicts(*read_sides(spark, data_dir))
 
 
 def employment_differences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The breaks between the sources: each post of a matched person that one holds more often than the other."""
+    """The breaks between the sources: each post of a matched person that one holds more often than the other.
+
+    One row per key, job and company, null being a value. Its ``kind`` is missing_in_feed, missing_in_roster or
+    count_differs.
+    """
     return comparison.post_breaks(*read_sides(spark, data_dir))
 
 
@@ -49,7 +61,11 @@ GROUP BY emd5, job, company HAVING feed_rows <> roster_rows
 
 
 def master_people(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Merge both sources into one stored list with a single best record per key."""
+    """Merge both sources into one stored list with a single best record per key.
+
+    The most recently updated roster row leads. The feed adds the address, and the name or the post where that row
+    lacks it. Job and company always come from one row, whose side is ``post_source``.
+    """
     return Store(spark, folder).save("people", comparison.best_records(*read_sides(spark, data_dir)))
 
 

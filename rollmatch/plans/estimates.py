@@ -12,28 +12,46 @@ from rollmatch.sources.tables import Store
 
 
 def approx_overlap_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Estimate the sources' overlap from one small stored sketch of each, without bringing their rows together."""
+    """Estimate the sources' overlap from one small stored sketch of each, without bringing their rows together.
+
+    One row each for feed, roster, either, both, feed_only and roster_only. The error is usually under 1% of the keys
+    in either source.
+    """
     return sketches.estimate_overlap(*_stored_summaries(Store(spark, folder), data_dir, sketches.key_sketch))
 
 
 def approx_people_per_company(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Estimate each employer's distinct people in each source and in both, by merging stored sketches."""
+    """Estimate each employer's distinct people in each source and in both, by merging stored sketches.
+
+    One row per employer. Small counts are all but exact, and large ones are usually within 2%.
+    """
     return sketches.estimate_people(*_stored_summaries(Store(spark, folder), data_dir, sketches.company_sketches))
 
 
 def approx_key_screen(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Screen the feed's keys against a stored Bloom filter of the roster, to set aside people who are surely new."""
+    """Screen the feed's keys against a stored Bloom filter of the roster, to set aside people who are surely new.
+
+    One row per feed key. ``maybe_in_roster`` is true for every key of the roster, and for about one in a thousand of
+    the others. The filter takes about two bytes per key.
+    """
     feed, roster = read_sides(spark, data_dir)
     return sketches.screen_keys(feed, Store(spark, folder).save("roster_filter", sketches.bloom_table(roster)))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot keys on half a percent or more of a source's rows, before they skew the match."""
+    """Spot keys on half a percent or more of a source's rows, before they skew the match.
+
+    One row per source and such key. The estimate is off by at most 0.05% of the source's rows, so keys just under the
+    threshold may appear too.
+    """
     return sketches.heavy_keys(*read_sides(spark, data_dir))
 
 
 def sampled_reconciliation(spark: SparkSession, data_dir: str, fraction: float = 0.1) -> DataFrame:
-    """Reconcile a sample of the people, the same in both sources. Unlike a row limit, it keeps the true overlap."""
+    """Reconcile a sample of the people, the same in both sources. Unlike a row limit, it keeps the true overlap.
+
+    The rows are those of ``key_status_ledger`` for the chosen keys, which are the same in every run.
+    """
     return key_ledger(*(sample_people(rows, fraction) for rows in read_sides(spark, data_dir)))
 
 

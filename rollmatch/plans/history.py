@@ -25,7 +25,10 @@ row_states AS (
 
 
 def roster_apply_changes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Store the roster once, and bring it up to date by merging its change log, instead of extracting it again."""
+    """Store the roster once, and bring it up to date by merging its change log, instead of extracting it again.
+
+    The result is the roster after each row's latest change. Merging a change again, or late, does no harm.
+    """
     mirror = RosterMirror(spark, Store(spark, folder).path_of("roster_mirror"))
     if not mirror.table.exists():
         mirror.load(read_table(spark, data_dir, "roster"))
@@ -37,7 +40,11 @@ CURRENT_ROSTER_SQL = f"WITH {ROSTER_AFTER} FROM roster_after"
 
 
 def roster_job_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Store the history of each roster row's key, job and company, with the time in which each version held."""
+    """Store the history of each roster row's key, job and company, with the time in which each version held.
+
+    One row per version. A change that alters none of the three starts no version; a return after a delete does.
+    ``valid_from`` is null for the extract's version, and ``valid_to`` for the current one.
+    """
     versions = history.row_versions(*(read_table(spark, data_dir, name) for name in ("roster", "roster_changes")))
     return Store(spark, folder).save("history", versions)
 
@@ -57,7 +64,11 @@ GROUP BY ALL
 
 
 def reconcile_incremental(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Store each key's status once, update it from the change log, and list the people whose status changed."""
+    """Store each key's status once, update it from the change log, and list the people whose status changed.
+
+    A status is same_job, different_job, feed_only, roster_only or absent. Only the keys that the log touches are
+    judged again, and the stored statuses end as a full run would leave them.
+    """
     feed, roster = read_sides(spark, data_dir)
     statuses = Store(spark, folder).keyed_table("statuses", [KEY])
     if not statuses.exists():
@@ -86,7 +97,10 @@ FROM statuses GROUP BY emd5 HAVING status_before <> status_after
 
 
 def daily_overlap_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill the overlap counts for the end of each day of the change log."""
+    """Backfill the overlap counts for the end of each day of the change log.
+
+    One row per day from the first change to the last, quiet days included. The feed is taken as fixed.
+    """
     return history.daily_overlap(*read_sides(spark, data_dir), read_table(spark, data_dir, "roster_changes"))
 
 
@@ -106,7 +120,11 @@ GROUP BY report_date
 
 
 def reconcile_as_of_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each fetched record with the roster as it stood then, so that later edits are no disagreement."""
+    """Compare each fetched record with the roster as it stood then, so that later edits are no disagreement.
+
+    One row per record with a key: how many roster rows had that key at the moment of the fetch, and how many of them
+    had its job.
+    """
     pages, roster, changes = (read_table(spark, data_dir, name) for name in ("feed_pages", "roster", "roster_changes"))
     return history.match_as_of_fetch(page_records(parse_pages(pages)), roster, changes)
 
@@ -120,7 +138,11 @@ WHERE f.emd5 IS NOT NULL GROUP BY ALL
 
 
 def break_aging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The people on whom the sources disagree now, and since when, so that old breaks are worked on first."""
+    """The people on whom the sources disagree now, and since when, so that old breaks are worked on first.
+
+    One row per key that is feed_only, roster_only or different_job after all changes. ``since`` is null if that was
+    so at the extract already, and a high ``n_turns`` shows a record that goes back and forth.
+    """
     return history.open_breaks(*read_sides(spark, data_dir), read_table(spark, data_dir, "roster_changes"))
 
 
@@ -148,7 +170,11 @@ FROM turns GROUP BY emd5 HAVING arg_max(turns.status, moment) NOT IN ('same_job'
 
 
 def change_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the change log day by day for repeated and late deliveries, and for signs that it lost changes."""
+    """Check the change log day by day for repeated and late deliveries, and for signs that it lost changes.
+
+    One row per day with changes. Inserts of rows that exist, and other changes to rows that do not, suggest that it
+    is time for a new extract.
+    """
     return audit_changes(read_table(spark, data_dir, "roster"), read_table(spark, data_dir, "roster_changes"))
 
 

@@ -13,7 +13,11 @@ from rollmatch.sources.tables import Store
 
 
 def feed_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Store the records of all readable responses under prefixed names, and quarantine the other responses."""
+    """Store the records of all readable responses under prefixed names, and quarantine the other responses.
+
+    One row per record, identified by ``page_id`` and its place ``row_no``. All eight fields are text. A response that
+    is cut off gives no record at all, and a retried one gives its records again.
+    """
     return ingest_pages(read_table(spark, data_dir, "feed_pages"), Store(spark, folder))
 
 
@@ -26,7 +30,11 @@ FROM page_records
 
 
 def feed_snapshot_refresh(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Replace a stored copy of the feed's snapshot from the landed responses, and list the keys that differ."""
+    """Replace a stored copy of the feed's snapshot from the landed responses, and list the keys that differ.
+
+    A key was added, removed, or changed in its set of name, job and company; a different number of repeats is no
+    change. The first run starts from the feed's table, later ones from what the run before stored.
+    """
     store = Store(spark, folder)
     old = snapshot(spark, store.path_of(FEED), lambda: read_table(spark, data_dir, "feed_people"))
     return snapshot_differences(old, land_feed(read_table(spark, data_dir, "feed_pages"), store))
@@ -48,7 +56,11 @@ WHERE emd5 IS NOT NULL AND stale.held IS DISTINCT FROM fresh.held
 
 
 def feed_page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every landed response against its declared row count, and spot retries."""
+    """Check every landed response against its declared row count, and spot retries.
+
+    One row per page. Its ``status`` is the first that applies of not_json, no_rows, undeclared, count_mismatch and
+    ok. ``repeat_of`` names the lowest page with the same payload.
+    """
     return audit_pages(read_table(spark, data_dir, "feed_pages"))
 
 
@@ -71,7 +83,10 @@ FROM feed_pages LEFT JOIN counted USING (page_id)
 
 
 def feed_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the fields that responses really carry, to notice when the fixed schema drops or misses one."""
+    """Count the fields that responses really carry, to notice when the fixed schema drops or misses one.
+
+    One row per field name that is expected or occurs, with the first and last fetch that carried it.
+    """
     return count_fields(read_table(spark, data_dir, "feed_pages"))
 
 

@@ -12,24 +12,40 @@ from rollmatch.sources.tables import Store
 
 
 def agreement_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate, without labels, the share of key matches that are one person and what each field says about it."""
+    """Estimate, without labels, the share of key matches that are one person and what each field says about it.
+
+    One row per shared field. The further ``agree_if_same`` lies above ``agree_if_other``, the more an agreement in
+    that field counts.
+    """
     return estimate_agreement_weights(*read_sides(spark, data_dir))
 
 
 def learned_pair_scores(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Learn from clerks' verdicts whether two records are one person, and score every reviewed pair."""
+    """Learn from clerks' verdicts whether two records are one person, and score every reviewed pair.
+
+    One row per review whose two records exist. The ``score`` rests on name, birthdate, job and company alone. A fifth
+    of the reviews is ``held_out``; the model and its quality on them are saved.
+    """
     reviews = read_table(spark, data_dir, "link_reviews")
     return matcher.score_reviews(reviews, *read_sides(spark, data_dir), Store(spark, folder))
 
 
 def learned_link_unmatched(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Use the learned matcher to link roster rows to feed records across the whole sources, where the key fails."""
+    """Use the learned matcher to link roster rows to feed records across the whole sources, where the key fails.
+
+    At most one row per roster row: the likeliest feed record with another key or none, if its ``score`` is at least
+    one half. The model and the links are saved.
+    """
     reviews = read_table(spark, data_dir, "link_reviews")
     return matcher.propose_links(reviews, *read_sides(spark, data_dir), Store(spark, folder))
 
 
 def learned_job_change_risk(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Learn when a feed title tends to differ from the roster's, and score every feed person, matched or not."""
+    """Learn when a feed title tends to differ from the roster's, and score every feed person, matched or not.
+
+    One row per feed key. The ``risk`` rests on the feed's records alone, and ``job_differs`` is the outcome where it
+    is known. The model and its quality on the ``held_out`` keys are saved.
+    """
     return score_change_risk(*read_sides(spark, data_dir), Store(spark, folder))
 
 
@@ -45,5 +61,9 @@ def learned_job_title_groups(spark: SparkSession, data_dir: str, folder: str | N
 
 
 def learned_company_aliases(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Store a map from every misspelled, shortened or renamed employer to one canonical company."""
+    """Store a map from every misspelled, shortened or renamed employer to one canonical company.
+
+    One row per spelling that has a word, with the ``reason`` and the ``confidence``. Likeness of names proposes an
+    alias, and the people whom the two names share across the sources confirm it.
+    """
     return Store(spark, folder).save("aliases", resolve_companies(*read_sides(spark, data_dir)))

@@ -12,7 +12,11 @@ r AS (SELECT *, trim(regexp_replace(lower(name), '[ \t\r\n]+', ' ', 'g'), ' ') A
 
 
 def name_birthdate_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link roster rows with a missing or different key to the one feed person of the same name and birthdate."""
+    """Link roster rows with a missing or different key to the one feed person of the same name and birthdate.
+
+    One row per linked roster row. Case and spacing of names are ignored, stand-in names and dates link nothing, and
+    neither does an identity that several feed keys share.
+    """
     return linking.exact_identity_links(*read_sides(spark, data_dir))
 
 
@@ -26,7 +30,10 @@ GROUP BY row_id, r.emd5 HAVING count(DISTINCT f.emd5) = 1 AND r.emd5 IS DISTINCT
 
 
 def match_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many more roster rows each looser rule finds in the feed: the key, the cleaned key, name and birthdate."""
+    """How many more roster rows each looser rule finds in the feed: the key, the cleaned key, name and birthdate.
+
+    One row per rule, in that order. It shows which second pass is worth running.
+    """
     return linking.match_rule_yields(*read_sides(spark, data_dir))
 
 
@@ -49,12 +56,20 @@ GROUP BY step, rule
 
 
 def similar_name_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """People whom the sources spell slightly differently: the same birthdate, and names one or two edits apart."""
+    """People whom the sources spell slightly differently: the same birthdate, and names one or two edits apart.
+
+    One row per birthdate and two cleaned names; no such pair is missed. ``shares_key`` tells whether the key has
+    matched them already.
+    """
     return linking.near_identity_links(*read_sides(spark, data_dir))
 
 
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the keys of a person who changed e-mail address or name, through chains of any length."""
+    """Group the keys of a person who changed e-mail address or name, through chains of any length.
+
+    One row per key, with its cluster's lowest key and size. Two keys are linked by an equal name and birthdate. A key
+    with more than five of those is a shared mailbox, and stays alone.
+    """
     return linking.cluster_keys(*read_sides(spark, data_dir))
 
 

@@ -10,7 +10,10 @@ from rollmatch.sources.tables import Store
 
 
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gaps, variety, and the longest and commonest value of every text column of both sources."""
+    """Gaps, variety, and the longest and commonest value of every text column of both sources.
+
+    One row per source and column. The counts are exact, and null and empty values are counted apart.
+    """
     return quality.profile_columns(*read_sides(spark, data_dir))
 
 
@@ -38,7 +41,11 @@ GROUP BY side, column_name
 
 
 def key_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many keys of each source are malformed, in what way, and how many of those still match."""
+    """How many keys of each source are malformed, in what way, and how many of those still match.
+
+    One row per source and format: missing, blank, valid, repairable by trimming and lower case, too_long for the
+    profile table, or otherwise malformed.
+    """
     return quality.audit_key_formats(*read_sides(spark, data_dir))
 
 
@@ -56,7 +63,11 @@ GROUP BY ALL
 
 
 def feed_row_validation(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Split the feed into a table of usable rows and a quarantine; return the quarantined rows with their problems."""
+    """Split the feed into a table of usable rows and a quarantine; return the quarantined rows with their problems.
+
+    ``problems`` lists all that apply of bad_key, bad_id, reused_id, bad_birthdate, no_job and no_company. Nothing is
+    repaired, and the two tables add up to the feed.
+    """
     store = Store(spark, folder)
     quarantine = store.table("quarantined_rows")
     quality.split_by_validity(read_table(spark, data_dir, "feed_people"), store.table("usable_rows"), quarantine)
@@ -79,7 +90,11 @@ FROM feed_people LEFT JOIN reused USING (id) WHERE problems <> ''
 
 
 def feed_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collapse feed records that repeat a person and post, so that they no longer multiply pairs."""
+    """Collapse feed records that repeat a person and post, so that they no longer multiply pairs.
+
+    Of the records with one key, name, job and company, that with the lowest id as text stays, with ``n_copies``.
+    Records without a key are never merged.
+    """
     return quality.collapse_copies(read_table(spark, data_dir, "feed_people"))
 
 
@@ -92,7 +107,10 @@ QUALIFY emd5 IS NULL
 
 
 def shared_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys that stand for more than one name, whose matches cannot be trusted."""
+    """Keys that stand for more than one name, whose matches cannot be trusted.
+
+    One row per such key, over both sources. Names that differ only in case or spacing count as one.
+    """
     return quality.keys_with_several_names(*read_sides(spark, data_dir))
 
 
@@ -109,7 +127,10 @@ FROM named GROUP BY emd5 HAVING n_names > 1
 
 
 def normalized_key_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The matches that exact comparison loses to upper-case or padded keys."""
+    """The matches that exact comparison loses to upper-case or padded keys.
+
+    One row per cleaned key that gains rows. ``matched_before`` tells whether one of its spellings matched already.
+    """
     return quality.matches_gained_by_cleaning(*read_sides(spark, data_dir))
 
 
@@ -128,7 +149,11 @@ FROM marked GROUP BY clean_key HAVING bool_or(gained)
 
 
 def company_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map the spellings of each employer in both sources to one preferred spelling."""
+    """Map the spellings of each employer in both sources to one preferred spelling.
+
+    One row per spelling. Spellings belong together if their words are the same, apart from case and a closing legal
+    form; the commonest is preferred. For typos, see ``learned_company_aliases``.
+    """
     return quality.preferred_spellings(*read_sides(spark, data_dir))
 
 

@@ -13,7 +13,11 @@ from rollmatch.sources.tables import Store
 
 
 def reconcile_sources(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Run the whole job from the landed responses and the roster; return the profiles as read back from the CSV."""
+    """Run the whole job from the landed responses and the roster; return the profiles as read back from the CSV.
+
+    One row per matched key, with each source's posts once per pair of rows and unescaped. The report, the CSV and the
+    unreadable responses are left in ``folder``; the report and two previews are also logged.
+    """
     store = Store(spark, folder)
     feed = Source(lambda: land_feed(read_table(spark, data_dir, "feed_pages"), store))
     roster = Source(lambda: read_table(spark, data_dir, "roster"))
@@ -34,7 +38,11 @@ FROM tokens GROUP BY emd5
 
 
 def reconcile_from_snapshots(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Run the job with caching, which saves the roster's snapshot; return the report of a rerun from snapshots only."""
+    """Run the job with caching, which saves the roster's snapshot; return the report of a rerun from snapshots only.
+
+    The feed's table already is a snapshot. The rerun is given no way to read the sources, which shows that a restart
+    needs neither. The columns are those of :func:`reconcile_metrics`.
+    """
     store = Store(spark, folder)
     feed, roster = _cached_sources(store, data_dir)
     reconcile(spark, feed, roster, store.path, cache=True)
@@ -42,7 +50,11 @@ def reconcile_from_snapshots(spark: SparkSession, data_dir: str, folder: str | N
 
 
 def reconcile_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Only the job's one-row report, straight from the two tables and without storing anything."""
+    """Only the job's one-row report, straight from the two tables and without storing anything.
+
+    It counts the distinct keys in both sources or one, and the pairs of rows that share key and job. Its percentage
+    sets those pairs against the matched keys, so it can fall below zero; it is null if nothing matches.
+    """
     return overlap.overlap_report(overlap.key_ledger(*read_sides(spark, data_dir)))
 
 
@@ -50,7 +62,11 @@ OVERLAP_REPORT_SQL = f"WITH feed AS (FROM feed_people), {REPORT_OF_FEED} FROM re
 
 
 def reconcile_trial_run(spark: SparkSession, data_dir: str, folder: str | None = None, limit: int = 500) -> DataFrame:
-    """Match only ``limit`` rows of each source (0 for all) and show each row's presence. Snapshots stay whole."""
+    """Match only ``limit`` rows of each source (0 for all) and show each row's presence. Snapshots stay whole.
+
+    One row per row taken. Which rows are taken is arbitrary, so the overlap comes out too low; for a fair estimate,
+    use ``sampled_reconciliation``.
+    """
     sources = _cached_sources(Store(spark, folder), data_dir)
     return pairs.mark_presence(*(source.open(spark, cache=True, limit=limit) for source in sources))
 
@@ -62,7 +78,11 @@ def _cached_sources(store: Store, data_dir: str) -> tuple[Source, Source]:
 
 
 def reconcile_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both sources side by side on the key, with every row kept and marked as in both or in one only."""
+    """Both sources side by side on the key, with every row kept and marked as in both or in one only.
+
+    A key with m feed rows and n roster rows gives m * n rows. A row without a partner appears once, with nulls for
+    the other source; if it has no key, its ``presence`` is null too.
+    """
     return pairs.side_by_side(*read_sides(spark, data_dir))
 
 
@@ -76,7 +96,11 @@ FROM roster r FULL JOIN feed_people f ON f.emd5 = r.emd5
 
 
 def matched_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of records that share a key, and the fields in which they agree."""
+    """The pairs of records that share a key, and the fields in which they agree.
+
+    One row per pair. ``same_name``, ``same_job`` and ``same_company`` compare exactly, and are null if a value is
+    missing.
+    """
     return pairs.compare_matches(*read_sides(spark, data_dir))
 
 
@@ -88,7 +112,10 @@ FROM roster r JOIN feed_people f USING (emd5)
 
 
 def same_job_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of records that share a key and a job title."""
+    """The pairs of records that share a key and a job title.
+
+    These are the rows behind the report's count of that name. Names and companies may differ.
+    """
     return pairs.pairs_with_same_job(*read_sides(spark, data_dir))
 
 
@@ -96,7 +123,10 @@ SAME_JOB_PAIRS_SQL = f"SELECT * EXCLUDE (presence) FROM ({SIDE_BY_SIDE_SQL}) WHE
 
 
 def feed_only_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed records of people whom the roster does not know."""
+    """The feed records of people whom the roster does not know.
+
+    Repeated records stay repeated. A record without a key is nobody's, and is left out.
+    """
     feed, roster = read_sides(spark, data_dir)
     return with_prefix(pairs.unknown_to(feed.select(*PERSON_FIELDS), roster), FEED_PREFIX)
 
@@ -107,7 +137,10 @@ SELECT feed_emd5, feed_name, feed_job, feed_company FROM ({SIDE_BY_SIDE_SQL}) WH
 
 
 def roster_only_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The roster rows of people whom the feed does not know."""
+    """The roster rows of people whom the feed does not know.
+
+    Every row of such a key is listed. A row without a key is nobody's, and is left out.
+    """
     feed, roster = read_sides(spark, data_dir)
     return pairs.unknown_to(roster.select("row_id", *PERSON_FIELDS), feed)
 
@@ -118,7 +151,11 @@ SELECT row_id, emd5, name, job, company FROM roster ANTI JOIN feed_people USING
 
 
 def presence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Control totals: keys and rows in both sources, in one only, and without a key."""
+    """Control totals: keys and rows in both sources, in one only, and without a key.
+
+    Always four rows. ``feed_rows`` and ``roster_rows`` add up to the sizes of the tables, and ``joined_rows`` to that
+    of :func:`reconcile_pairs`, which shows that no row went missing.
+    """
     return overlap.control_totals(*read_sides(spark, data_dir))
 
 
@@ -140,7 +177,11 @@ GROUP BY c.presence
 
 
 def job_change_rate_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of matched people with a different job title, each person counted once."""
+    """The share of matched people with a different job title, each person counted once.
+
+    One row. A person has the same job if any title appears on both sides. Those with no title on one side count as
+    different, and are also given as ``unknown_job_keys``.
+    """
     return overlap.change_rate_by_key(*read_sides(spark, data_dir))
 
 
@@ -154,7 +195,10 @@ FROM feed_people f JOIN roster r USING (emd5)
 
 
 def key_status_ledger(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Store each key's outcome, partitioned by presence, so that every figure of the report can be traced."""
+    """Store each key's outcome, partitioned by presence, so that every figure of the report can be traced.
+
+    One row per key of either source, with its rows in each and its same-job pairs.
+    """
     ledger = overlap.key_ledger(*read_sides(spark, data_dir))
     return Store(spark, folder).save("ledger", ledger, partition_by=["presence"])
 
@@ -170,7 +214,10 @@ FROM both_sources LEFT JOIN same_job USING (emd5) WHERE emd5 IS NOT NULL GROUP B
 
 
 def key_multiplicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the match is from one-to-one, and how much repeated keys inflate the same-job count."""
+    """How far the match is from one-to-one, and how much repeated keys inflate the same-job count.
+
+    One row per combination of a key's number of feed rows and of roster rows.
+    """
     return overlap.multiplicities(overlap.key_ledger(*read_sides(spark, data_dir)))
 
 
@@ -182,7 +229,11 @@ FROM ({KEY_LEDGER_SQL}) GROUP BY feed_rows, roster_rows
 
 
 def join_fanout_top_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 100 keys that multiply into the most pairs."""
+    """The 100 keys that multiply into the most pairs.
+
+    ``pair_share`` is their share of all pairs, so it tells how much of the work and of the figures they account for.
+    Ties go to the lower key.
+    """
     return overlap.top_fanout_keys(*read_sides(spark, data_dir))
 
 

@@ -10,7 +10,10 @@ from rollmatch.streaming.feed_jobs import CurrentFeed, CurrentProfiles, HourlyMa
 
 
 def stream_feed_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Keep a table of the feed's current records as responses land, late and retried ones included."""
+    """Keep a table of the feed's current records as responses land, late and retried ones included.
+
+    One row per feed id, from its latest fetch. Records without an id and unreadable responses are set aside.
+    """
     return CurrentFeed(Store(spark, folder)).catch_up(stream_table(spark, data_dir, "feed_pages"))
 
 
@@ -22,7 +25,10 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, page_id DES
 
 
 def stream_reconcile_metrics(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Keep the overlap and job change report current while responses stream in."""
+    """Keep the overlap and job change report current while responses stream in.
+
+    The result is the report of ``reconcile_metrics`` over all records so far. Each batch's report stays stored.
+    """
     job = RunningReport(Store(spark, folder), read_table(spark, data_dir, "roster"))
     return job.catch_up(stream_table(spark, data_dir, "feed_pages"))
 
@@ -31,7 +37,10 @@ PAGES_REPORT_SQL = f"WITH {PAGE_RECORDS}, feed AS (FROM page_records), {REPORT_O
 
 
 def stream_profile_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Keep each matched person's JSON profiles of distinct posts current as responses land."""
+    """Keep each matched person's JSON profiles of distinct posts current as responses land.
+
+    One row per matched key, with every post that it ever had in each source, once. Retries therefore change nothing.
+    """
     job = CurrentProfiles(Store(spark, folder), read_table(spark, data_dir, "roster"))
     return job.catch_up(stream_table(spark, data_dir, "feed_pages"))
 
@@ -46,7 +55,10 @@ FROM json_profiles
 
 
 def stream_hourly_match_rate(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Watch the feed's health by hour: unreadable responses, rows delivered, and the share that the roster knows."""
+    """Watch the feed's health by hour: unreadable responses, rows delivered, and the share that the roster knows.
+
+    One row per hour in which pages were fetched. A page that lands late corrects the hour of its fetch.
+    """
     job = HourlyMatchRate(Store(spark, folder), read_table(spark, data_dir, "roster"))
     return job.catch_up(stream_table(spark, data_dir, "feed_pages"))
 
@@ -62,7 +74,11 @@ FROM feed_pages p LEFT JOIN readable_pages USING (page_id) LEFT JOIN marked USIN
 
 
 def stream_roster_presence(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Follow the roster's changes and keep each affected person's presence current, through deletes and new keys."""
+    """Follow the roster's changes and keep each affected person's presence current, through deletes and new keys.
+
+    One row per key that a change carries or that a changed row had, with its roster rows now. A late change never
+    undoes a newer one.
+    """
     job = RosterPresence(Store(spark, folder), *read_sides(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "roster_changes"))
 
@@ -78,7 +94,10 @@ FROM affected LEFT JOIN roster_after USING (emd5) WHERE emd5 IS NOT NULL GROUP B
 
 
 def stream_feed_change_pairs(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Pair each fetched record with the roster changes to its key within a day, and flag conflicting titles."""
+    """Pair each fetched record with the roster changes to its key within a day, and flag conflicting titles.
+
+    One row per record and insert or update, appended as soon as both have landed, however late that is.
+    """
     job = FeedChangePairs(Store(spark, folder))
     pages, changes = (stream_table(spark, data_dir, name) for name in ("feed_pages", "roster_changes"))
     return job.catch_up(job.interleave(pages, changes))

@@ -1,14 +1,18 @@
 """Shrinking a large table to about the keys of a small one while it is scanned, before any shuffle."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_HASHES = 2_000_000
-"""The most key hashes, of eight bytes each, that are sent to every executor."""
+"""The most key hashes that are sent to every executor, however much the session allows."""
+
+_HASH_BYTES = 8
+_BYTES_PER_UNIT = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p": 1 << 50}
 
 
 @dataclass(frozen=True)
@@ -21,7 +25,8 @@ class Prefilter:
     @classmethod
     def of(cls, rows: DataFrame, *on: str) -> Self:
         """``rows`` are counted now and read again later, so they should be stored or cached."""
-        fits = rows.count() <= MAX_BROADCAST_HASHES
+        max_hashes = min(MAX_BROADCAST_HASHES, _broadcast_bytes(rows.sparkSession) // _HASH_BYTES)
+        fits = max_hashes > 0 and rows.count() <= max_hashes
         return cls(F.broadcast(rows.select(F.xxhash64(*on).alias("_key_hash"))) if fits else None, on)
 
     def near(self, table: DataFrame) -> DataFrame:
@@ -34,3 +39,10 @@ class Prefilter:
 
     def _probe(self, table: DataFrame, how: str) -> DataFrame:
         return table.join(self.hashes, F.xxhash64(*self.on) == F.col("_key_hash"), how)
+
+
+def _broadcast_bytes(spark: SparkSession) -> int:
+    """The session's limit for a broadcast; negative where broadcasts are turned off."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.match(r"(-?\d+)([kmgtp]?)", setting).groups()
+    return int(number) * _BYTES_PER_UNIT[unit]

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rollmatch.skew.groups import Groups
-from rollmatch.skew.hot_keys import shuffle_partitions
 from rollmatch.workspace import materialize
 
 _SLICE, _SLICE_ID = "_slice", "_slice_id"
@@ -23,8 +22,7 @@ def slice_in_order(rows: DataFrame, order: Sequence[str], name: str) -> DataFram
 
     The cuts are sampled anew in each execution: materialize the result before using it twice.
     """
-    slices = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
-    return slices.withColumn(name, F.spark_partition_id())
+    return rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id())
 
 
 @dataclass(frozen=True)

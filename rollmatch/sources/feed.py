@@ -44,10 +44,10 @@ def ingest_pages(pages: DataFrame, store: Store) -> DataFrame:
         return store.save("feed_rows", with_prefix(records.drop("fetched_at"), FEED_PREFIX, FEED_FIELDS))
 
 
-def land_feed(pages: DataFrame, store: Store) -> DataFrame:
-    """Replace the table ``feed`` with the feed as the operators take it: the eight fields of the pages' records."""
+def land_feed(pages: DataFrame, store: Store, name: str = FEED) -> DataFrame:
+    """Replace the table ``name`` with the feed as the operators take it: the eight fields of the pages' records."""
     with _screened(pages, store) as records:
-        return store.save(FEED, records.select(*FEED_FIELDS))
+        return store.save(name, records.select(*FEED_FIELDS))
 
 
 @contextmanager

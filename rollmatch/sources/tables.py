@@ -1,6 +1,7 @@
 """Parquet tables that a stopped job never leaves half changed, and a repeated one never changes twice."""
 
 import json
+import logging
 from collections.abc import Callable, Sequence
 from typing import Self
 
@@ -20,6 +21,8 @@ Check = Callable[[DataFrame], None]
 
 _COMMIT, _DELETED = "_commit", "_deleted"
 
+log = logging.getLogger(__name__)
+
 
 class Table:
     """A table that is replaced as a whole or appended to."""
@@ -84,6 +87,7 @@ class Table:
             self._write_files(rows, folder, partition_by)
             if check:
                 check(self._read_files([folder], rows.schema))
+        log.info("Wrote %s", folder)
 
     def _stored_form(self, rows: DataFrame, commit: int) -> DataFrame:
         return rows

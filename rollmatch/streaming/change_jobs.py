@@ -14,7 +14,7 @@ from rollmatch.skew.prefilter import Prefilter
 from rollmatch.sources.feed import PAGE_QUARANTINE, page_records, parse_pages, unreadable_pages
 from rollmatch.sources.tables import Store, Table
 from rollmatch.streaming.base import StreamJob, state_before
-from rollmatch.workspace import persisted
+from rollmatch.workspace import materialize, persisted
 
 
 class RosterPresence(StreamJob):
@@ -30,12 +30,11 @@ class RosterPresence(StreamJob):
     def apply(self, batch: DataFrame, commit: int) -> None:
         # A deleted row stays stored, without a key, so that a late older change cannot bring it back.
         rows = batch.select("row_id", F.when(~is_delete(), F.col(KEY)).alias(KEY), *CHANGE_ORDER)
-        with persisted(last_changes(rows)) as incoming:
-            mentioned = batch.select(KEY, F.lit(0).alias("delta"))
-            deltas = filled(union_all([self._row_moves(incoming, commit), mentioned]), KEY)
-            with persisted(deltas.groupBy(KEY).agg(F.sum("delta").alias("delta"))) as key_deltas:
-                self.changed_rows.upsert(incoming, commit)
-                self.output.upsert(self._presence_after(key_deltas, commit), commit)
+        incoming = materialize(last_changes(rows))
+        mentioned = batch.select(KEY, F.lit(0).alias("delta"))
+        deltas = filled(union_all([self._row_moves(incoming, commit), mentioned]), KEY)
+        key_deltas = materialize(deltas.groupBy(KEY).agg(F.sum("delta").alias("delta")))
+        self._append(commit, (self.changed_rows, incoming), (self.output, self._presence_after(key_deltas, commit)))
 
     def _row_moves(self, incoming: DataFrame, commit: int) -> DataFrame:
         """A ``delta`` for the key that each changed row had and the one it gets; 0 where the change came too late."""
@@ -80,27 +79,28 @@ class FeedChangePairs(StreamJob):
         return union_all([pages.select(F.struct("*").alias("page")), changes.select(F.struct("*").alias("change"))])
 
     def apply(self, batch: DataFrame, commit: int) -> None:
+        changes = self._unseen_changes(batch.select("change.*"), commit)
+        with persisted(parse_pages(filled(batch, "page").select("page.*"))) as pages:
+            self.quarantine.append(unreadable_pages(pages), commit)
+            records = materialize(
+                filled(page_records(pages), KEY)
+                .select("page_id", "row_no", KEY, F.col("job").alias("feed_job"), "fetched_at")
+                .withColumn("day", day_number(F.col("fetched_at")))
+            )
+        all_changes = union_all([changes, self._logged_near(self.change_log, records, changes, commit)])
+        earlier_records = self._logged_near(self.record_log, changes, records, commit)
+        pairs = union_all([self._pair(records, all_changes), self._pair(earlier_records, changes)])
+        self._append(commit, (self.record_log, records), (self.change_log, changes), (self.output, pairs))
+
+    def _unseen_changes(self, changes: DataFrame, commit: int) -> DataFrame:
+        """The keyed inserts and updates that no earlier batch has logged, each once."""
         delivered = (
-            filled(batch.select("change.*").where(~is_delete()), KEY)
+            filled(changes.where(~is_delete()), KEY)
             .select("change_id", KEY, F.col("job").alias("roster_job"), "changed_at")
             .withColumn("day", day_number(F.col("changed_at")))
-            .distinct()
         )
         logged = self._logged_near(self.change_log, delivered, delivered, commit)
-        unseen = delivered.join(logged, "change_id", "left_anti")
-        with persisted(parse_pages(filled(batch, "page").select("page.*"))) as pages, persisted(unseen) as changes:
-            records = (
-                filled(page_records(pages), KEY)
-                .select("page_id", "row_no", KEY, F.col("job").alias("feed_job"), "fetched_at")
-                .withColumn("day", day_number(F.col("fetched_at")))
-            )
-            all_changes = union_all([changes, self._logged_near(self.change_log, records, changes, commit)])
-            earlier_records = self._logged_near(self.record_log, changes, records, commit)
-            pairs = union_all([self._pair(records, all_changes), self._pair(earlier_records, changes)])
-            self.quarantine.append(unreadable_pages(pages), commit)
-            self.record_log.append(records, commit)
-            self.change_log.append(changes, commit)
-            self.output.append(pairs, commit)
+        return materialize(delivered.distinct().join(logged, "change_id", "left_anti"))
 
     @staticmethod
     def _logged_near(log: Table, rows: DataFrame, like: DataFrame, commit: int) -> DataFrame:

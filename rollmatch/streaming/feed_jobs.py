@@ -15,7 +15,7 @@ from rollmatch.skew.prefilter import Prefilter
 from rollmatch.sources.feed import page_records
 from rollmatch.sources.tables import Store
 from rollmatch.streaming.base import PageStreamJob, state_before
-from rollmatch.workspace import materialize, persisted
+from rollmatch.workspace import materialize
 
 
 class CurrentFeed(PageStreamJob):
@@ -58,20 +58,23 @@ class RunningReport(PageStreamJob):
             .agg(*(total(f"{side}_rows").alias(f"{side}_rows") for side in SIDES))
         )
         seen = near_batch(state_before(self.feed_keys, commit, records.select(KEY))).withColumn("seen", F.lit(True))
-        with persisted(ledger_of_jobs(jobs).where(held_by(FEED)).join(seen, KEY, "left")) as ledger:
-            is_new = F.isnull("seen")
-            newly_matched = F.count_if(is_new & (F.col("presence") == BOTH))
-            change = ledger.agg(
-                newly_matched.alias("both_keys"),
-                F.count_if(is_new & (F.col("presence") == FEED_ONLY)).alias("feed_only_keys"),
-                (-newly_matched).alias("roster_only_keys"),
-                total("same_job_pairs").alias("same_job_pairs"),
-            )
-            counts = union_all([self._report_before(commit), change]).agg(
-                *(total(name).alias(name) for name in REPORT_COUNTS)
-            )
-            self.feed_keys.append(ledger.where(is_new).select(KEY), commit)
-            self.output.append(with_change_rate(counts).withColumn("batch", F.lit(commit).cast("bigint")), commit)
+        ledger = materialize(ledger_of_jobs(jobs).where(held_by(FEED)).join(seen, KEY, "left"))
+
+        is_new = F.isnull("seen")
+        newly_matched = F.count_if(is_new & (F.col("presence") == BOTH))
+        change = ledger.agg(
+            newly_matched.alias("both_keys"),
+            F.count_if(is_new & (F.col("presence") == FEED_ONLY)).alias("feed_only_keys"),
+            (-newly_matched).alias("roster_only_keys"),
+            total("same_job_pairs").alias("same_job_pairs"),
+        )
+        sums = (total(name).alias(name) for name in REPORT_COUNTS)
+        report = with_change_rate(union_all([self._report_before(commit), change]).agg(*sums))
+        self._append(
+            commit,
+            (self.feed_keys, ledger.where(is_new).select(KEY)),
+            (self.output, report.withColumn("batch", F.lit(commit).cast("bigint"))),
+        )
 
     def result(self) -> DataFrame:
         return self._latest(self.output.read())
@@ -103,15 +106,15 @@ class CurrentProfiles(PageStreamJob):
 
     def apply_pages(self, pages: DataFrame, commit: int) -> None:
         landed = filled(page_records(pages), KEY).select(*self.POST)
-        with persisted(self._known_posts(landed, commit)) as posts:
-            self.feed_posts.append(posts.where("is_new").select(*self.POST), commit)
-            touched = (
-                Groups.of(posts, [KEY])
-                .with_totals(feed_total=F.sum("feed_rows"), roster_total=F.sum("roster_rows"), gains=F.max("is_new"))
-                .where(is_matched() & F.col("gains"))
-                .map_hot(materialize)
-            )
-            self._store(profiles_of_groups(touched, VALID_JSON), commit)
+        posts = materialize(self._known_posts(landed, commit))
+        self.feed_posts.append(posts.where("is_new").select(*self.POST), commit)
+        touched = (
+            Groups.of(posts, [KEY])
+            .with_totals(feed_total=F.sum("feed_rows"), roster_total=F.sum("roster_rows"), gains=F.max("is_new"))
+            .where(is_matched() & F.col("gains"))
+            .map_hot(materialize)
+        )
+        self._upsert(profiles_of_groups(touched, VALID_JSON), commit)
 
     def _known_posts(self, landed: DataFrame, commit: int) -> DataFrame:
         """A tally, in counts of 0 or 1, of the posts of at least the batch's keys; ``is_new`` marks its additions."""
@@ -132,7 +135,7 @@ class CurrentProfiles(PageStreamJob):
             )
         )
 
-    def _store(self, profiles: Profiles, commit: int) -> None:
+    def _upsert(self, profiles: Profiles, commit: int) -> None:
         if profiles.oversized is None:
             self.output.upsert(profiles.whole, commit)
             return

@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from rollmatch.skew import hot_keys
+from rollmatch.skew import hot_keys, prefilter
 from tests.awkward import awkward_tables
 from tests.helpers import settings, write_tables
 
@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={tmp_path_factory.mktemp('derby')}")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.sql.artifact.isolation.enabled", False)
         .config("spark.sql.codegen.cache.maxEntries", 5000)
         .config("spark.sql.shuffle.partitions", 4)
         .config("spark.sql.session.timeZone", "America/New_York")
@@ -64,7 +65,9 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.fixture
-def awkward_dir(tmp_path_factory, eager_splitting, no_broadcasts):
+def awkward_dir(tmp_path_factory, monkeypatch, eager_splitting, no_broadcasts):
+    """Awkward tables on which every join is shuffled, except those of the prefilter."""
+    monkeypatch.setattr(prefilter, "_broadcast_bytes", lambda _: 1 << 20)
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 

@@ -100,6 +100,26 @@ def test_tokens_survive_a_trip_through_json(spark):
     assert evaluate(spark, there_and_back, texts) == {text: (text, text) for text in texts}
 
 
+def test_only_objects_of_one_string_member_are_posts(spark):
+    def posts_of(text):
+        match json.loads(text, object_pairs_hook=tuple):
+            case list(elements):
+                return [post_of(element) for element in elements]
+        return []
+
+    def post_of(element):
+        match element:
+            case tuple([(job, str(company))]):
+                return job, company
+        return None
+
+    seeds = ['[{"a":"b"},"{\\"c\\":\\"d\\"}",{"e\\\\":"\\":"}]', '[":",{"a":{"b":"c"}},{"":"","d":1},[{"e":"f"}]]']
+    texts = [text for text in mutations([*seeds, '{"a":"b"}'], '{}[]",:\\ _1', count=12_000) if strict_parse(text)]
+    found = evaluate(spark, parse_posts, texts)
+    assert len(texts) > 1000
+    assert {text: posts or [] for text, posts in found.items()} == {text: posts_of(text) for text in texts}
+
+
 def test_text_cleaning(spark):
     cleaned = {" Ann \t\r\n LEE ": "ann lee", "É\xa0K": "é\xa0k", "\n": "", None: None}
     assert evaluate(spark, clean_text, cleaned) == cleaned

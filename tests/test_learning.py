@@ -113,7 +113,7 @@ def test_crowded_block_costs_linear_work_and_keeps_the_best_match(spark, trained
     assert candidates.count() < 30 * size
     # Record 0 has the roster rows' own key, so it is no candidate.
     assert bag(candidates.where("record_id = row_id").select("row_id")) == bag((n,) for n in range(1, size))
-    links = matcher.best_links(Classifier.load(trained[1]), feed, roster).collect()
+    links = matcher.best_links(Classifier.load(trained[1]), matcher.pairs_to_score(feed, roster)).collect()
     assert len(links) == size
     assert "0" not in {link.feed_id for link in links}
 

@@ -8,8 +8,6 @@ from rollmatch.plans import breakdowns, comparison, estimates, reconciliation
 from rollmatch.sources.tables import KeyedTable
 from tests.helpers import plan_of
 
-pytestmark = pytest.mark.usefixtures("no_broadcasts")
-
 
 def columns_read(plan):
     return {name for schema in re.findall(r"ReadSchema: struct<(.*)>", plan) for name in re.findall(r"(\w+):", schema)}
@@ -32,6 +30,7 @@ def shuffle_keys(plan):
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
+@pytest.mark.usefixtures("no_broadcasts")
 def test_counts_need_no_join(spark, sample_dir, job, columns, shuffles):
     plan = plan_of(job(spark, sample_dir))
     assert columns_read(plan) == columns

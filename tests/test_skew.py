@@ -87,14 +87,16 @@ def test_key_with_few_rows_but_most_pairs_is_spread(spark):
     assert largest_share(joins.join_pairs(left, right, ["k"])) < 0.12
 
 
-def test_prefilter_broadcasts_only_below_its_bound(spark, monkeypatch):
-    table, wanted = spark.range(100), spark.range(10)
-    fitting = Prefilter.of(wanted, "id")
-    assert (fitting.near(table).count(), fitting.apart(table).count()) == (10, 90)
-    monkeypatch.setattr(prefilter, "MAX_BROADCAST_HASHES", 9)
-    too_many = Prefilter.of(wanted, "id")
-    assert (too_many.near(table).count(), too_many.apart(table).count()) == (100, 0)
-    assert "Broadcast" not in plan_of(too_many.near(table))
+@pytest.mark.parametrize(
+    "session_limit, own_limit, n_near",
+    [("10MB", 10, 10), ("80b", 10, 10), ("1g", 9, 100), (79, 10, 100), (-1, 10, 100)],
+)
+def test_prefilter_broadcasts_only_below_its_bounds(spark, monkeypatch, session_limit, own_limit, n_near):
+    monkeypatch.setattr(prefilter, "MAX_BROADCAST_HASHES", own_limit)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": session_limit}):
+        table, wanted = spark.range(100), Prefilter.of(spark.range(10), "id")
+    assert (wanted.near(table).count(), wanted.apart(table).count()) == (n_near, 100 - n_near)
+    assert ("Broadcast" in plan_of(wanted.near(table))) == (n_near == 10)
 
 
 @pytest.mark.usefixtures("eager_splitting")

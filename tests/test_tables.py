@@ -87,6 +87,12 @@ def test_snapshot_reads_its_source_only_when_missing_or_refreshed(spark, tmp_pat
     assert ids(snapshot(spark, path, None)) == [0]
 
 
+def test_source_that_stores_itself_as_the_snapshot_is_written_once(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    assert ids(snapshot(spark, table.path, lambda: table.replace(spark.range(2)).read())) == [0, 1]
+    assert len(list(tmp_path.iterdir())) == 1
+
+
 def test_unfinished_snapshot_is_not_used(spark, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(files, "publish_text", stop)
