@@ -98,10 +98,11 @@ def _match(feed: DataFrame, roster: DataFrame, store: Store, style: Style, singl
         report, same_job_preview, _ = run_together(
             store.spark,
             lambda: store.save("report", report_of_groups(keys)),
-            lambda: _preview(_some_same_job_pairs(feed, roster, shared_jobs(keys))),
+            lambda: _shortened(_some_same_job_pairs(feed, roster, shared_jobs(keys))).take(PREVIEW_ROWS),
             lambda: export.replace(profiles_of_groups(keys.where(is_matched()), style), single_file),
         )
-    return Reconciliation(report, export, same_job_preview, _preview(export.read()))
+    # Spark reads the largest file first, and that holds the longest profile; the last rows are the cheap ones.
+    return Reconciliation(report, export, same_job_preview, _shortened(export.read()).tail(PREVIEW_ROWS))
 
 
 def _without_unmatched_posts(rows: DataFrame) -> DataFrame:
@@ -125,9 +126,9 @@ def _some_same_job_pairs(feed: DataFrame, roster: DataFrame, jobs: DataFrame) ->
     return roster.join(with_prefix(feed, FEED_PREFIX), same)
 
 
-def _preview(rows: DataFrame) -> list[Row]:
-    """The first rows with long cells shortened, as ``show()`` would print them."""
-    return rows.select(*(F.left(name, F.lit(PREVIEW_WIDTH)).alias(name) for name in rows.columns)).take(PREVIEW_ROWS)
+def _shortened(rows: DataFrame) -> DataFrame:
+    """For display only: the rows with long cells cut, as ``show()`` would print them."""
+    return rows.select(*(F.left(name, F.lit(PREVIEW_WIDTH)).alias(name) for name in rows.columns))
 
 
 def _log_outcome(result: Reconciliation) -> None:

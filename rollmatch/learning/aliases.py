@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rollmatch.frames import filled, keep_last, union_all, with_prefix
 from rollmatch.functions.aggregates import commonest, total
 from rollmatch.functions.text import plain_words, without_legal_form
-from rollmatch.operators.graph import connected_components
+from rollmatch.operators.graph import roots_of
 from rollmatch.operators.near_text import near_pairs
 from rollmatch.operators.tallies import count_sides, pool, side_totals
 from rollmatch.schema import KEY, SIDES
@@ -45,11 +45,11 @@ def resolve_companies(feed: DataFrame, roster: DataFrame) -> DataFrame:
 
     judged = _with_confidence(_proposals(names, flows), flows).where(F.col("confidence") >= MIN_CONFIDENCE)
     aliases = materialize(keep_last(judged, ["name"], ["confidence", "other_name", "reason"]))
-    components = connected_components(aliases.select("name", "other_name").toDF("src", "dst")).toDF("name", "component")
+    # Every alias points to a commoner name, so its path ends at a name that is no alias.
+    components = roots_of(aliases.select("name", "other_name").toDF("src", "dst")).toDF("name", "component")
     members = lookup(spellings, components.join(aliases, "name", "left"), ["name"], "left")
     members = materialize(members.withColumn("component", F.coalesce("component", "name")))
 
-    # Every alias points to a commoner name, so exactly one name of a component is no alias.
     leaders = members.where(F.isnull("reason")).groupBy("component")
     resolved = lookup(members, leaders.agg(commonest("company", "n_rows").alias("canonical_company")), ["component"])
     plain_reason = F.when(F.col("company") == F.col("canonical_company"), "canonical").otherwise("spelling")

@@ -52,9 +52,13 @@ def learn_occupations(feed: DataFrame, roster: DataFrame) -> DataFrame:
     return named.select("job", "occupation", "n_rows")
 
 
-def change_rate_by_occupation(feed: DataFrame, roster: DataFrame, occupations: DataFrame) -> DataFrame:
+def matched_jobs(feed: DataFrame, roster: DataFrame) -> DataFrame:
+    """The stored tally by job of the matched keys, for :func:`change_rate_by_occupation`."""
+    return materialize(matched_tally(pool(feed, roster, KEY, "job"), "job").rows())
+
+
+def change_rate_by_occupation(jobs: DataFrame, occupations: DataFrame) -> DataFrame:
     """For each occupation in the feed, its matched people, and how many keep its exact title or just the occupation."""
-    jobs = materialize(matched_tally(pool(feed, roster, KEY, "job"), "job").rows())
     people = (
         lookup(filled(jobs, "job"), occupations, ["job"])
         .groupBy(KEY, "occupation")

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from rollmatch.frames import filled, union_all
 from rollmatch.functions.dates import calendar_date
-from rollmatch.operators.graph import page_rank
 from rollmatch.operators.overlap import different_job_percent
+from rollmatch.operators.page_rank import page_rank
 from rollmatch.operators.tallies import held_by, held_by_both, matched_tally, pool, tally
 from rollmatch.schema import FEED, KEY, ROSTER, SIDES, STAND_IN_BIRTHDATE
 from rollmatch.skew.groups import Groups, with_group_totals
@@ -15,25 +15,20 @@ from rollmatch.workspace import materialize
 
 ALL = "all"
 
-
-def transitions(feed: DataFrame, roster: DataFrame, column: str) -> DataFrame:
-    """``n_keys`` for each value of ``column`` in the feed and each value that the same key has in the roster."""
-    values = materialize(_known_values(feed, roster, column))
-    before, after = (values.where(held_by(side)).select(KEY, F.col(column).alias(f"{side}_{column}")) for side in SIDES)
-    moves = join_pairs(before, after, [KEY])
-    return moves.groupBy(f"feed_{column}", f"roster_{column}").agg(F.count("*").alias("n_keys"))
+FEW_EMPLOYERS = 100
+"""A key with more employers than this in each source is not expanded into its moves."""
 
 
 def job_transition_shares(feed: DataFrame, roster: DataFrame) -> DataFrame:
     """Matched people by feed title and roster title, with their ``share`` of the feed title's transitions."""
-    counts = materialize(transitions(feed, roster, "job"))
+    counts = materialize(_count_moves(materialize(_known_values(feed, roster, "job").rows()), "job"))
     share = (F.col("n_keys") / F.col("all_keys")).alias("share")
     return with_group_totals(counts, ["feed_job"], all_keys=F.sum("n_keys")).select(*counts.columns, share)
 
 
 def net_moves(feed: DataFrame, roster: DataFrame) -> DataFrame:
     """For each employer, the matched people that it keeps, loses and gains from the feed to the roster."""
-    employments = _known_values(feed, roster, "company")
+    employments = _known_values(feed, roster, "company").rows()
     return (
         employments.groupBy("company")
         .agg(
@@ -47,8 +42,13 @@ def net_moves(feed: DataFrame, roster: DataFrame) -> DataFrame:
 
 def rank_employers(feed: DataFrame, roster: DataFrame) -> DataFrame:
     """Weighted PageRank over the moves of matched people from their feed employer to their roster employer."""
-    moves = transitions(feed, roster, "company").toDF("src", "dst", "weight").where(F.col("src") != F.col("dst"))
-    return page_rank(moves).toDF("company", "score", "moves_in", "moves_out")
+    sizes = {"n_senders": F.count_if(held_by(FEED)), "n_receivers": F.count_if(held_by(ROSTER))}
+    employments = materialize(_known_values(feed, roster, "company").with_totals(**sizes).rows())
+    crowded = F.least(*sizes) > FEW_EMPLOYERS
+    moves = _count_moves(employments.where(~crowded), "company").toDF("src", "dst", "weight").where("src <> dst")
+    hubs = employments.where(crowded).select(KEY, "company", held_by(FEED), held_by(ROSTER), *sizes)
+    ranks = page_rank(moves, hubs.toDF("hub", "node", "sends", "receives", *sizes))
+    return ranks.toDF("company", "score", "moves_in", "moves_out")
 
 
 def by_company(feed: DataFrame, roster: DataFrame) -> DataFrame:
@@ -91,9 +91,16 @@ def job_mix(feed: DataFrame, roster: DataFrame) -> DataFrame:
     return jobs.withColumns(shares).withColumn("share_ratio", F.try_divide("roster_share", "feed_share"))
 
 
-def _known_values(feed: DataFrame, roster: DataFrame, column: str) -> DataFrame:
+def _known_values(feed: DataFrame, roster: DataFrame, column: str) -> Groups:
     """The tally by ``column`` of the keys for which both sources know a value of it."""
-    return matched_tally(filled(pool(feed, roster, KEY, column), column), column).rows()
+    return matched_tally(filled(pool(feed, roster, KEY, column), column), column)
+
+
+def _count_moves(values: DataFrame, column: str) -> DataFrame:
+    """From stored :func:`_known_values`, the ``n_keys`` that have one value in the feed and one in the roster."""
+    before, after = (values.where(held_by(side)).select(KEY, F.col(column).alias(f"{side}_{column}")) for side in SIDES)
+    moves = join_pairs(before, after, [KEY])
+    return moves.groupBy(f"feed_{column}", f"roster_{column}").agg(F.count("*").alias("n_keys"))
 
 
 def _mark_matches(rows: DataFrame, other: DataFrame) -> Groups:

@@ -1,6 +1,6 @@
-"""Iterative graph algorithms on an edge table with the columns ``src`` and ``dst``.
+"""Which nodes belong together, in an edge table with the columns ``src`` and ``dst``.
 
-Their state is regularly written to the shared folder, so plans stay short and a lost executor costs little.
+Each iteration is written to the shared folder, so plans stay short and a lost executor costs little.
 """
 
 from collections.abc import Iterator
@@ -9,9 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollmatch.frames import literal_rows, union_all
-from rollmatch.functions.aggregates import total
-from rollmatch.skew.groups import with_group_totals
+from rollmatch.frames import filled
 from rollmatch.skew.hot_keys import find_hot_keys
 from rollmatch.skew.joins import lookup
 from rollmatch.workspace import materialize
@@ -19,11 +17,6 @@ from rollmatch.workspace import materialize
 FEW_EDGES = 100_000
 """Once contraction has left this few edges, one task finishes them sooner than another iteration would start."""
 
-ITERATIONS_PER_WRITE = 5
-"""PageRank iterations that run as one query, and so share one shuffle of the edges."""
-
-_EVERY_NODE = -1
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of an undirected graph a ``component``, named after one of its nodes.
@@ -31,6 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     Every node merges into the node of its neighbourhood that has the lowest hash, and the graph shrinks by a
     constant factor. Even one long chain takes a logarithmic number of iterations, each cheaper than the last.
+    The whole graph is always contracted at least once; only a counted remainder is left to one task.
     """
     merges = []
     edges = materialize(_simple_edges(edges))
@@ -70,53 +64,16 @@ def _components_of_few(edges: DataFrame) -> DataFrame:
     return edges.coalesce(1).mapInArrow(label, edges.schema).toDF("node", "component")
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
-    """PageRank by edge ``weight`` from a uniform start: each ``node``, its ``score``, ``weight_in`` and ``weight_out``.
+def roots_of(forest: DataFrame) -> DataFrame:
+    """Where each ``src`` has one ``dst`` and there is no cycle, point each ``src`` to the end of its path.
 
-    A node without outgoing edges passes its score evenly to all nodes, so the scores add up to 1.
-    """
-    edges = materialize(edges)
-    ends = edges.select(F.stack(F.lit(2), "dst", "weight", F.lit(None), "src", F.lit(None), "weight"))
-    nodes = materialize(
-        ends.toDF("node", "weight_in", "weight_out")
-        .groupBy("node")
-        .agg(total("weight_in").alias("weight_in"), total("weight_out").alias("weight_out"))
-        .withColumn("id", F.monotonically_increasing_id())
-    )
-    n_nodes = max(nodes.count(), 1)
-    links = materialize(_links(edges, nodes, n_nodes, damping))
-    hot = find_hot_keys(links, ["src"])
-
-    is_common = F.col("id") == _EVERY_NODE
-    restart = F.when(is_common, (1 - damping) / n_nodes).otherwise(0.0)
-    held = edges.sparkSession.range(_EVERY_NODE, 0, numPartitions=1).withColumn("value", F.lit(1 / n_nodes))
-    for iteration in range(1, iterations + 1):
-        flows = lookup(links, held.toDF("src", "value"), ["src"], hot=hot).withColumnRenamed("dst", "id")
-        held = flows.groupBy("id").agg((F.sum(F.col("share") * F.col("value")) + restart).alias("value"))
-        if iteration % ITERATIONS_PER_WRITE == 0 or iteration == iterations:
-            held = materialize(held)
-    common = held.where(is_common).select(total("value")).first()[0]
-    score = (F.coalesce("value", F.lit(0.0)) + common).alias("score")
-    return nodes.join(held, "id", "left").select("node", score, "weight_in", "weight_out")
-
-
-def _links(edges: DataFrame, nodes: DataFrame, n_nodes: int, damping: float) -> DataFrame:
-    """The ``share`` of its value that each node id passes to another in an iteration.
-
-    A score is what the node received over its edges, plus a part that is equal for all nodes. One extra node holds
-    that common part and passes it on in every node's stead. So an iteration is a join and a sum, and never has to
-    stop for a total over all nodes.
+    Every iteration halves the paths, so a forest that is nearly flat is done in one or two.
     """
-    outgoing = with_group_totals(edges, ["src"], weight_out=F.sum("weight"))
-    shares = outgoing.select("src", "dst", (damping * F.col("weight") / F.col("weight_out")).alias("share"))
-    dead_ends = nodes.where(F.col("weight_out") == 0).select(
-        F.col("id").alias("src"), F.lit(_EVERY_NODE).alias("dst"), F.lit(damping / n_nodes).alias("share")
-    )
-    # Without dead ends, only this loop keeps the extra node in the result of an iteration.
-    loop = literal_rows(edges.sparkSession, [{"src": _EVERY_NODE, "dst": _EVERY_NODE, "share": 0.0}])
-    own = union_all([_rename_ends(materialize(shares), nodes.select("node", "id")), dead_ends, loop])
-    with_common = own.withColumn("src", F.explode(F.array("src", F.lit(_EVERY_NODE))))
-    return with_common.groupBy("src", "dst").agg(F.sum("share").alias("share"))
+    while True:
+        jumped = materialize(lookup(forest, forest.toDF("dst", "further"), ["dst"], "left"))
+        forest = jumped.select("src", F.coalesce("further", "dst").alias("dst"))
+        if filled(jumped, "further").isEmpty():
+            return forest
 
 
 def _rename_ends(edges: DataFrame, names: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from rollmatch.learning.change_risk import score_change_risk
 from rollmatch.skew.joins import lookup
 from rollmatch.sources.dataset import read_sides, read_table
 from rollmatch.sources.tables import Store
+from rollmatch.workspace import run_together
 
 
 def agreement_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +56,12 @@ def learned_job_title_groups(spark: SparkSession, data_dir: str, folder: str | N
     ``different_job_percent`` compares titles as written, and ``different_occupation_percent`` their occupations.
     """
     feed, roster = read_sides(spark, data_dir)
-    titles = Store(spark, folder).save("occupations", occupations.learn_occupations(feed, roster))
-    rated = lookup(titles, occupations.change_rate_by_occupation(feed, roster, titles), ["occupation"], "left")
+    titles, jobs = run_together(
+        spark,
+        lambda: Store(spark, folder).save("occupations", occupations.learn_occupations(feed, roster)),
+        lambda: occupations.matched_jobs(feed, roster),
+    )
+    rated = lookup(titles, occupations.change_rate_by_occupation(jobs, titles), ["occupation"], "left")
     return rated.fillna(0, ["matched_keys", "same_job_keys", "same_occupation_keys"])
 
 

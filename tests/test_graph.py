@@ -21,3 +21,9 @@ def test_long_chain_and_large_star_take_few_iterations(spark, monkeypatch, few_e
     assert sorted(map(sorted, members.values())) == [["a", "b"], chain, sorted([*star, "hub"])]
     assert all(component in nodes for component, nodes in members.items())
     assert len(writes) < 50
+
+
+def test_every_node_of_a_forest_points_to_its_root(spark):
+    edges = [*pairwise("abcdefg"), ("x", "c"), ("y", "z")]
+    found = graph.roots_of(frame(spark, "src string, dst string", edges))
+    assert dict(found.collect()) == dict.fromkeys("abcdefx", "g") | {"y": "z"}

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from rollmatch.operators import breakdowns
 from rollmatch.plans.breakdowns import company_move_rank
 from rollmatch.plans.comparison import cosmetic_job_differences
 from rollmatch.plans.learned import agreement_weights
@@ -62,6 +63,16 @@ def test_similar_names(spark, data_dir):
 
 
 def test_employer_rank(spark, data_dir):
+    assert_employer_rank_is_exact(spark, data_dir)
+
+
+@pytest.mark.parametrize("tables", ["small_sample_dir", "awkward_dir"])
+def test_employer_rank_where_keys_are_not_expanded_into_moves(spark, request, monkeypatch, tables):
+    monkeypatch.setattr(breakdowns, "FEW_EMPLOYERS", 1)
+    assert_employer_rank_is_exact(spark, request.getfixturevalue(tables))
+
+
+def assert_employer_rank_is_exact(spark, data_dir):
     moves = {(feed["emd5"], feed["company"], roster["company"]) for feed, roster in all_pairs(data_dir, "emd5")}
     edges = Counter((old, new) for _, old, new in moves if None not in (old, new) and old != new)
     moves_in, moves_out = Counter(), Counter()
