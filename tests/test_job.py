@@ -9,6 +9,7 @@ import pytest
 from rollmatch.cli import main
 from rollmatch.job import Source, reconcile
 from rollmatch.operators.profiles import VALID_JSON
+from rollmatch.plans import find_jobs
 from rollmatch.sources.database import embedded_database
 from rollmatch.sources.profile_csv import ProfileExport
 from rollmatch.sources.tables import Table
@@ -115,3 +116,8 @@ def test_command_line_runs_jobs_over_a_folder(spark, tmp_path, capsys):
     assert bag(spark.read.parquet(f"{data}/metrics")) == bag(Table(spark, f"{data}/out/report").read())
     main(["jobs"])
     assert "presence_counts: Control totals" in capsys.readouterr().out
+
+
+def test_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert not [name for name in find_jobs() if f"`{name}`" not in readme]
