@@ -77,4 +77,7 @@ class _Grid:
             lanes.append(_RIGHT_LANE)
         if self.multiplies_rows:
             left, right = spread(left, *on, *lanes), spread(right, *on, *lanes)
+        if lanes:
+            # Spark's size estimates ignore the copies, so it might broadcast a side that is no longer small.
+            right = right.hint("merge")
         return left.join(right, [*on, *lanes], how).drop(*lanes)
