@@ -1,0 +1,33 @@
+"""DataFrame steps that several operators share."""
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from rollmatch.workspace import materialize
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each step's shuffle files once its result is stored, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def with_total_before(rows: DataFrame, name: str, value: Column, order: Sequence[Column | str]) -> DataFrame:
+    """Add the sum of ``value`` over all earlier rows. Only one number per partition is collected."""
+    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    totals = dict(ranged.groupBy("_range").agg(F.sum(value)).collect())
+    bases = accumulate((totals.get(n, 0) for n in range(max(totals, default=0))), initial=0)
+    base = F.lit(list(bases)).cast("array<bigint>")[F.col("_range")]
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return ranged.withColumn(name, base + F.sum(value).over(so_far) - value).drop("_range")
