@@ -19,11 +19,16 @@ START = datetime(2024, 3, 9)
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
+    "binary": pa.binary(),
     "boolean": pa.bool_(),
     "date": pa.date32(),
+    "double": pa.float64(),
+    "float": pa.float32(),
+    "int": pa.int32(),
     "string": pa.string(),
     "timestamp_ntz": pa.timestamp("us"),
 }
+_ARROW_TYPES |= {f"array<{name}>": pa.list_(kind) for name, kind in _ARROW_TYPES.items()}
 
 
 def at(hours: float) -> datetime:
