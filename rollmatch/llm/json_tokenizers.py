@@ -70,9 +70,9 @@ def _word_style(tokenizer: Tokenizer) -> str | None:
 
 
 def _may_span_words(added: dict) -> bool:
-    """Whether an added token can reach across a cut, depend on its neighbours or hide inside a plain word."""
+    """Whether an added token can reach across a cut, depend on its neighbours or begin right after a cut."""
     has_cuts = not set(added["content"]).isdisjoint(" \n" + MARKS)
-    return has_cuts or added["lstrip"] or added["rstrip"] or added["single_word"] or added["content"].isalpha()
+    return has_cuts or added["lstrip"] or added["rstrip"] or added["single_word"] or added["content"][:1] != "<"
 
 
 def _steps(setting: dict | None, members: str) -> list[dict]:

@@ -22,8 +22,8 @@ MARKS = ".,;:!?\"()*#$%&/="
 BATCH_BYTES = 8 << 20
 """Segments need little working memory, and the more text a batch has, the more of them repeat within it."""
 
-# Every white space character beyond ASCII begins with one of these four bytes.
-_BEGINS_VISIBLE = np.array([byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256)])
+# White space beyond ASCII begins with one of four bytes. A special token, which ends the text before it, with "<".
+_BEGINS_VISIBLE = np.array([byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3<" for byte in range(256)])
 _IS_MARK = np.array([chr(byte) in MARKS for byte in range(256)])
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
