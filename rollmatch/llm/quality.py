@@ -99,7 +99,7 @@ def combine_with_sites(observed: DataFrame) -> DataFrame:
 
 def _prior_strength(sites: DataFrame) -> float:
     """The beta prior's size, by the method of moments, from how far sites stray beyond binomial chance."""
-    n, rate = F.col("n"), F.col("parent_good") / F.col("parent_n")
+    n, rate = F.col("n"), F.try_divide("parent_good", "parent_n")
     # A site is part of its parent, so the larger its share, the less it can stray. An only child says nothing.
     free = 1 - n / F.col("parent_n")
     by_chance = rate * (1 - rate) * free
