@@ -6,6 +6,7 @@ slice, and a second window over one summary row per slice carries values across
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -17,7 +18,7 @@ from rollmatch.workspace import materialize
 _SLICE, _SLICE_ID = "_slice", "_slice_id"
 
 
-def slice_in_order(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+def slice_in_order(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Cut rows into even slices, one per partition, whose numbers in the column ``name`` follow ``order``.
 
     The cuts are sampled anew in each execution: materialize the result before using it twice.
@@ -25,6 +26,16 @@ def slice_in_order(rows: DataFrame, order: Sequence[str], name: str) -> DataFram
     return rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id())
 
 
+def with_total_before(rows: DataFrame, name: str, value: Column, order: Sequence[Column | str]) -> DataFrame:
+    """Add the sum of ``value`` over all earlier rows. Only one number per slice is collected."""
+    sliced = materialize(slice_in_order(rows, order, _SLICE))
+    totals = dict(sliced.groupBy(_SLICE).agg(F.sum(value)).collect())
+    bases = accumulate((totals.get(n, 0) for n in range(max(totals, default=0))), initial=0)
+    base = F.lit(list(bases)).cast("array<bigint>")[F.col(_SLICE)]
+    so_far = Window.partitionBy(_SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return sliced.withColumn(name, base + F.sum(value).over(so_far) - value).drop(_SLICE)
+
+
 @dataclass(frozen=True)
 class _SlicedFunction:
     """A window function, and how to put it together from the slices of a hot group."""

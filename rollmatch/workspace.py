@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollmatch import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _short_lived_folders: ContextVar[list[str] | None] = ContextVar("short_lived_folders", default=None)
 
@@ -71,6 +72,17 @@ def short_lived_steps(spark: SparkSession) -> Iterator[None]:
             files.remove(spark, folder)
 
 
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each step's shuffle files once its result is stored, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 @contextmanager
 def persisted(rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions inside the block. The lineage stays, so lost blocks are recomputed."""
