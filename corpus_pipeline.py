@@ -15,8 +15,7 @@ from rollmatch.llm.mixing import mix_documents
 from rollmatch.llm.near_duplicates import drop_near_duplicates
 from rollmatch.llm.quality import keep_good
 from rollmatch.llm.secret_scan import redact_secrets
-from rollmatch.llm.steps import prompt_shuffle_cleanup
-from rollmatch.workspace import materialize
+from rollmatch.workspace import materialize, prompt_shuffle_cleanup
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
