@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from rollmatch.frames import union_all
 from rollmatch.llm.corpus import keyed_rows, whole_text
-from rollmatch.llm.steps import with_total_before
 from rollmatch.llm.tasks import Columns, map_groups
 from rollmatch.skew.joins import lookup
+from rollmatch.skew.timeline import with_total_before
 from rollmatch.workspace import materialize
 
 

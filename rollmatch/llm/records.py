@@ -22,10 +22,10 @@ from rollmatch.llm.corpus import whole_text
 from rollmatch.llm.json_tokenizers import batch_encoder
 from rollmatch.llm.record_files import Record, pick_from_shard, read_index, scan_shard, write_shard
 from rollmatch.llm.segments import BATCH_BYTES
-from rollmatch.llm.steps import prompt_shuffle_cleanup, with_total_before
 from rollmatch.llm.tasks import Columns, map_partitions
 from rollmatch.skew.hot_keys import shuffle_partitions, spread
-from rollmatch.workspace import materialize
+from rollmatch.skew.timeline import with_total_before
+from rollmatch.workspace import materialize, prompt_shuffle_cleanup
 
 _SEQUENCES = "doc_id bigint, start bigint, ids array<int>"
 _IDS_PER_BATCH = 1 << 20

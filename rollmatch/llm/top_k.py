@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from rollmatch.frames import filled
 from rollmatch.llm.arrays import offsets_of, owners, places
-from rollmatch.llm.steps import with_total_before
 from rollmatch.llm.tasks import Columns, map_group_pairs
 from rollmatch.skew.hot_keys import spread
+from rollmatch.skew.timeline import with_total_before
 
 
 def quantize(vector: Column, scale: int) -> Column:
