@@ -31,7 +31,10 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _resolve(spark, folder)
     if not file_system.isDirectory(location):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    # Asking the JVM for each entry on its own would take seconds in a folder of thousands.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.scala.collection.mutable.ArraySeq.make(paths).mkString("\0")
+    return [path.rpartition("/")[2] for path in listing.split("\0") if path]
 
 
 def count_and_size(spark: SparkSession, path: str) -> tuple[int, int]:
@@ -69,6 +72,15 @@ def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         raise OSError(f"Could not create {path}")
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not taken yet."""
+    file_system, location = _resolve(spark, path)
+    _, target = _resolve(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(location, target):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
 def remove(spark: SparkSession, own_folder: str) -> None:
     """Remove a folder that this application created."""
     file_system, location = _resolve(spark, own_folder)

@@ -2,8 +2,11 @@
 
 Spark's own ``overwrite`` deletes the old files before it writes the new ones, and its ``append`` repeats rows when
 a job is run again. Here every write goes to a new subfolder, ``<first commit>-<last commit>-<random>``, and counts
-only once its marker file exists. Nothing is overwritten or deleted, so a stop spoils nothing and readers are never
-disturbed; :meth:`Commits.superseded` lists what a retention job may remove. A path has one writer at a time.
+only once its marker file exists. Nothing is overwritten, so a stop spoils nothing. A path has one writer at a time.
+
+Before it writes again, a run removes the superseded subfolders that it made itself, so a stream piles up none and a
+reader outlasts at least one further commit. What other runs made is never removed; :meth:`Commits.superseded` lists
+it for a retention job.
 """
 
 import math
@@ -21,6 +24,8 @@ MARKER = "_COMMITTED"
 
 _FOLDER_NAME = re.compile(r"(\d+)-(\d+)-[0-9a-f]+")
 
+_made_by_this_run: set[str] = set()
+
 
 class Part(NamedTuple):
     """A subfolder with the content of the commits from ``first`` to ``last``."""
@@ -54,7 +59,11 @@ class Commits:
     @contextmanager
     def writing(self, first: int, last: int, note: str = "") -> Iterator[str]:
         """A new folder that stands for the given commits once the block has ended without an error."""
+        for spent in _made_by_this_run.intersection(self.superseded()):
+            files.remove(self.spark, spent)
+            _made_by_this_run.remove(spent)
         folder = f"{self.path}/{first:08d}-{last:08d}-{uuid4().hex[:12]}"
+        _made_by_this_run.add(folder)
         yield folder
         files.publish_text(self.spark, f"{folder}/{MARKER}", note)
 

@@ -64,6 +64,18 @@ def test_repeated_commits_add_nothing_and_compaction_loses_nothing(spark, tmp_pa
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
 
 
+def test_a_long_run_keeps_few_folders_and_removes_only_its_own(spark, tmp_path):
+    others = {"00000000-00000000-0123456789ab", "notes"}
+    for name in others:
+        (tmp_path / name).mkdir()
+    table = Table(spark, str(tmp_path))
+    for commit in range(100):
+        table.append(spark.range(commit, commit + 1, numPartitions=1), commit)
+    names = {path.name for path in tmp_path.iterdir()}
+    assert others <= names and len(names) < 15
+    assert ids(table.read()) == list(range(100))
+
+
 def test_late_older_row_undoes_neither_an_update_nor_a_delete(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["k"], newest=["version"])
 
