@@ -4,15 +4,17 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain, islice
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rollmatch.frames import with_prefix
 from rollmatch.operators.overlap import report_of_groups, shared_jobs
-from rollmatch.operators.profiles import PAIR_TOKENS, Style, profiles_of_groups
+from rollmatch.operators.profiles import PAIR_TOKENS, Profiles, Style, profiles_of_groups
 from rollmatch.operators.tallies import is_matched, key_groups, pool
 from rollmatch.schema import FEED_PREFIX, KEY, PERSON_FIELDS
+from rollmatch.skew.groups import Groups
 from rollmatch.sources.profile_csv import ProfileExport
 from rollmatch.sources.snapshots import snapshot
 from rollmatch.sources.tables import Store
@@ -93,16 +95,26 @@ def reconcile(
 def _match(feed: DataFrame, roster: DataFrame, store: Store, style: Style, single_file: bool) -> Reconciliation:
     grouped = key_groups(pool(feed, roster, KEY, "job", "company"), "job", "company")
     export = ProfileExport(store.spark, store.path)
-    # This is the run's only shuffle of the sources. The report, the profiles and the preview all start from it.
+
+    def export_profiles(matched: Groups) -> list[Row]:
+        profiles = profiles_of_groups(matched, style)
+        return run_together(store.spark, lambda: _preview(profiles), lambda: export.replace(profiles, single_file))[0]
+
+    # This is the run's only shuffle of the sources. The report, the profiles and the previews all start from it.
     with grouped.map_ordinary(_without_unmatched_posts).computed() as keys:
-        report, same_job_preview, _ = run_together(
+        report, same_job_preview, profile_preview = run_together(
             store.spark,
             lambda: store.save("report", report_of_groups(keys)),
             lambda: _shortened(_some_same_job_pairs(feed, roster, shared_jobs(keys))).take(PREVIEW_ROWS),
-            lambda: export.replace(profiles_of_groups(keys.where(is_matched()), style), single_file),
+            lambda: export_profiles(keys.where(is_matched())),
         )
-    # Spark reads the largest file first, and that holds the longest profile; the last rows are the cheap ones.
-    return Reconciliation(report, export, same_job_preview, _shortened(export.read()).tail(PREVIEW_ROWS))
+    return Reconciliation(report, export, same_job_preview, profile_preview)
+
+
+def _preview(profiles: Profiles) -> list[Row]:
+    """The costly profiles are built a second time only if the ordinary ones do not fill the preview."""
+    rows = chain.from_iterable(_shortened(size).take(PREVIEW_ROWS) for size in profiles.cheapest_first())
+    return list(islice(rows, PREVIEW_ROWS))
 
 
 def _without_unmatched_posts(rows: DataFrame) -> DataFrame:

@@ -65,9 +65,9 @@ def test_report_and_previews_of_twenty_rows_are_logged(run, caplog):
     assert caplog.text.count("roster_json") == caplog.text.count("feed_company") == 20
 
 
-def test_csv_replaces_earlier_output_and_what_a_stopped_run_left(run, tmp_path):
+def test_csv_replaces_earlier_output_and_what_a_stopped_run_left(spark, run, tmp_path):
     run(ROSTER, ROSTER)
-    stopped = tmp_path / "profiles_csv" / "00000000-00000001-0123456789ab"
+    stopped = tmp_path / "profiles_csv" / "_staged" / "0123456789ab"
     (stopped / "_temporary").mkdir(parents=True)
     (stopped / "part-left-over.csv").write_text("9,[],[")
     (tmp_path / "notes.txt").write_text("mine")
@@ -76,6 +76,8 @@ def test_csv_replaces_earlier_output_and_what_a_stopped_run_left(run, tmp_path):
     (file,) = export.glob("*.csv")
     assert file.read_text() == r'1,"[{\"Baker\":\"Y Inc\"}]","[{\"Clerk\":\"Z Plc\"}]"' + "\n"
     assert result.profiles.count() == 1
+    for fixed_path in ("profiles_csv/current", "profiles_csv/*"):
+        assert bag(spark.read.csv(f"{tmp_path}/{fixed_path}").select("_c0")) == bag([("1",)])
     assert not (export / "_temporary").exists()
     assert (tmp_path / "notes.txt").exists()
 
