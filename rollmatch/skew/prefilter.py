@@ -17,7 +17,7 @@ _BYTES_PER_UNIT = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40
 
 @dataclass(frozen=True)
 class Prefilter:
-    """The hashes of some rows' keys; None if the rows are too many to broadcast, and then every row counts as near."""
+    """The hashes of some rows' keys; None if they are too many to broadcast, and then every row counts as near."""
 
     hashes: DataFrame | None
     on: Sequence[str]
@@ -26,8 +26,10 @@ class Prefilter:
     def of(cls, rows: DataFrame, *on: str) -> Self:
         """``rows`` are counted now and read again later, so they should be stored or cached."""
         max_hashes = min(MAX_BROADCAST_HASHES, _broadcast_bytes(rows.sparkSession) // _HASH_BYTES)
-        fits = max_hashes > 0 and rows.count() <= max_hashes
-        return cls(F.broadcast(rows.select(F.xxhash64(*on).alias("_key_hash"))) if fits else None, on)
+        hashes = rows.select(F.xxhash64(*on).alias("_key_hash"))
+        # Making the hashes distinct costs a shuffle, so it is tried only if the rows are too many as they are.
+        fitting = (some for some in (hashes, hashes.distinct()) if max_hashes > 0 and some.count() <= max_hashes)
+        return cls(next(map(F.broadcast, fitting), None), on)
 
     def near(self, table: DataFrame) -> DataFrame:
         """All rows with one of the keys, and possibly others. An exact join or grouping has to follow."""

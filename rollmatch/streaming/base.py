@@ -6,14 +6,12 @@ its own commit number and writes under that number, so repeating it after a stop
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rollmatch.sources.feed import PAGE_QUARANTINE, parse_pages, unreadable_pages
-from rollmatch.sources.snapshots import snapshot
 from rollmatch.sources.tables import Store, Table
 from rollmatch.workspace import persisted, run_together, short_lived_steps
 
@@ -60,10 +58,6 @@ class StreamJob(ABC):
         """Add rows to several tables at once. Their order does not matter, since each table takes a commit once."""
         run_together(self.store.spark, *(partial(table.append, rows, commit) for table, rows in writes))
 
-    def _prepared(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """A digest of a fixed input, computed at the first start and not again for each batch or restart."""
-        return snapshot(self.store.spark, self.store.path_of(name), build)
-
 
 class PageStreamJob(StreamJob):
     """A job over landed feed pages. Each payload is parsed once; unreadable ones go to ``quarantine``."""

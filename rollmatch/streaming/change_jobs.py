@@ -14,6 +14,7 @@ from rollmatch.skew.prefilter import Prefilter
 from rollmatch.sources.feed import PAGE_QUARANTINE, page_records, parse_pages, unreadable_pages
 from rollmatch.sources.tables import Store, Table
 from rollmatch.streaming.base import StreamJob, state_before
+from rollmatch.streaming.digest import Digest
 from rollmatch.workspace import materialize, persisted
 
 
@@ -24,8 +25,8 @@ class RosterPresence(StreamJob):
         super().__init__(store)
         self.output = store.keyed_table("presence", [KEY])
         self.changed_rows = store.keyed_table("changed_rows", ["row_id"], CHANGE_ORDER)
-        self.extract = roster.select("row_id", KEY)
-        self.extract_counts = self._prepared("extract_counts", lambda: tally(feed, roster))
+        self.extract = Digest(store, "extract", "row_id", roster.select("row_id", KEY))
+        self.extract_counts = Digest(store, "extract_counts", KEY, tally(feed, roster))
 
     def apply(self, batch: DataFrame, commit: int) -> None:
         # A deleted row stays stored, without a key, so that a late older change cannot bring it back.
@@ -38,8 +39,8 @@ class RosterPresence(StreamJob):
 
     def _row_moves(self, incoming: DataFrame, commit: int) -> DataFrame:
         """A ``delta`` for the key that each changed row had and the one it gets; 0 where the change came too late."""
-        near_batch = Prefilter.of(incoming, "row_id").near
-        known = union_all(map(near_batch, (self.extract, state_before(self.changed_rows, commit, incoming))))
+        changed_before = Prefilter.of(incoming, "row_id").near(state_before(self.changed_rows, commit, incoming))
+        known = union_all([self.extract.matching(incoming), changed_before])
         current = keep_last(known, ["row_id"], CHANGE_ORDER).select(
             "row_id", F.col(KEY).alias("old_key"), F.struct(*CHANGE_ORDER).alias("old_change")
         )
@@ -49,8 +50,8 @@ class RosterPresence(StreamJob):
 
     def _presence_after(self, key_deltas: DataFrame, commit: int) -> DataFrame:
         near_batch = Prefilter.of(key_deltas, KEY).near
-        stored = state_before(self.output, commit, self.extract_counts).select(KEY, "roster_rows")
-        known = key_deltas.join(near_batch(self.extract_counts), KEY, "left").join(
+        stored = state_before(self.output, commit, self.extract_counts.rows()).select(KEY, "roster_rows")
+        known = key_deltas.join(self.extract_counts.matching(key_deltas), KEY, "left").join(
             near_batch(stored).withColumnRenamed("roster_rows", "stored_rows"), KEY, "left"
         )
         n_rows = F.coalesce("stored_rows", "roster_rows", F.lit(0)) + F.col("delta")

@@ -7,7 +7,7 @@ from rollmatch.frames import filled, keep_last, union_all
 from rollmatch.functions.aggregates import percent, total
 from rollmatch.functions.dates import hour_start
 from rollmatch.operators.overlap import REPORT_COUNTS, ledger_of_jobs, with_change_rate
-from rollmatch.operators.profiles import VALID_JSON, Profiles, profiles_of_groups
+from rollmatch.operators.profiles import VALID_JSON, profiles_of_groups
 from rollmatch.operators.tallies import held_by, is_matched
 from rollmatch.schema import BOTH, FEED, FEED_FIELDS, FEED_ONLY, KEY, SIDES
 from rollmatch.skew.groups import Groups
@@ -15,6 +15,7 @@ from rollmatch.skew.prefilter import Prefilter
 from rollmatch.sources.feed import page_records
 from rollmatch.sources.tables import Store
 from rollmatch.streaming.base import PageStreamJob, state_before
+from rollmatch.streaming.digest import Digest
 from rollmatch.workspace import materialize
 
 
@@ -45,15 +46,14 @@ class RunningReport(PageStreamJob):
         super().__init__(store)
         self.output = store.table("reports")
         self.feed_keys = store.table("feed_keys")
-        self.roster_jobs = self._prepared(
-            "roster_jobs", lambda: filled(roster, KEY).groupBy(KEY, "job").agg(F.count("*").alias("roster_rows"))
-        )
+        jobs = filled(roster, KEY).groupBy(KEY, "job").agg(F.count("*").alias("roster_rows"))
+        self.roster_jobs = Digest(store, "roster_jobs", KEY, jobs, skewed_like=roster)
 
     def apply_pages(self, pages: DataFrame, commit: int) -> None:
         records = filled(page_records(pages), KEY).select(KEY, "job", F.lit(1).alias("feed_rows"))
         near_batch = Prefilter.of(records, KEY).near
         jobs = (
-            union_all([records, near_batch(self.roster_jobs)])
+            union_all([records, self.roster_jobs.matching(records)])
             .groupBy(KEY, "job")
             .agg(*(total(f"{side}_rows").alias(f"{side}_rows") for side in SIDES))
         )
@@ -82,7 +82,7 @@ class RunningReport(PageStreamJob):
     def _report_before(self, commit: int) -> DataFrame:
         if self.output.exists(before=commit):
             return self._latest(self.output.read(before=commit))
-        return self.roster_jobs.agg(F.count_distinct(KEY).alias("roster_only_keys"))
+        return self.roster_jobs.rows().agg(F.count_distinct(KEY).alias("roster_only_keys"))
 
     @staticmethod
     def _latest(reports: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ class RunningReport(PageStreamJob):
 class CurrentProfiles(PageStreamJob):
     """Each matched key's distinct posts as JSON arrays. A batch rebuilds only the keys to which it adds a post.
 
-    A profile that outgrows a row moves, in parts, to the table ``oversized``.
+    A profile that outgrows a Spark row stops the stream with an error that names its key; its stored row stays.
     """
 
     POST = (KEY, "job", "company")
@@ -100,9 +100,9 @@ class CurrentProfiles(PageStreamJob):
     def __init__(self, store: Store, roster: DataFrame):
         super().__init__(store)
         self.output = store.keyed_table("profiles", [KEY])
-        self.oversized = store.keyed_table("oversized_profiles", [KEY, "side", "part_no"])
         self.feed_posts = store.table("feed_posts")
-        self.roster_posts = self._prepared("roster_posts", lambda: filled(roster, KEY).select(*self.POST).distinct())
+        posts = filled(roster, KEY).select(*self.POST).distinct()
+        self.roster_posts = Digest(store, "roster_posts", KEY, posts, skewed_like=roster)
 
     def apply_pages(self, pages: DataFrame, commit: int) -> None:
         landed = filled(page_records(pages), KEY).select(*self.POST)
@@ -114,7 +114,7 @@ class CurrentProfiles(PageStreamJob):
             .where(is_matched() & F.col("gains"))
             .map_hot(materialize)
         )
-        self._upsert(profiles_of_groups(touched, VALID_JSON), commit)
+        self.output.upsert(profiles_of_groups(touched, VALID_JSON).rows(), commit)
 
     def _known_posts(self, landed: DataFrame, commit: int) -> DataFrame:
         """A tally, in counts of 0 or 1, of the posts of at least the batch's keys; ``is_new`` marks its additions."""
@@ -122,7 +122,7 @@ class CurrentProfiles(PageStreamJob):
         origins = {
             "batch": landed,
             "earlier": near_batch(state_before(self.feed_posts, commit, landed)),
-            "roster": near_batch(self.roster_posts),
+            "roster": self.roster_posts.matching(landed),
         }
         origin = F.col("origin")
         return (
@@ -135,14 +135,6 @@ class CurrentProfiles(PageStreamJob):
             )
         )
 
-    def _upsert(self, profiles: Profiles, commit: int) -> None:
-        if profiles.oversized is None:
-            self.output.upsert(profiles.whole, commit)
-            return
-        parts = self.oversized.upsert(profiles.oversized, commit).read()
-        moved = parts.select(KEY, F.lit(True).alias("moved")).distinct()
-        self.output.upsert(union_all([profiles.whole, moved]), commit, delete_flag="moved")
-
 
 class HourlyMatchRate(PageStreamJob):
     """Pages, unreadable pages, rows and rows that the roster knows, by hour of fetch. Late pages correct their hour."""
@@ -152,7 +144,7 @@ class HourlyMatchRate(PageStreamJob):
     def __init__(self, store: Store, roster: DataFrame):
         super().__init__(store)
         self.output = store.keyed_table("hours", ["hour_start"])
-        self.roster_keys = self._prepared("roster_keys", lambda: filled(roster, KEY).select(KEY).distinct())
+        self.roster_keys = Digest(store, "roster_keys", KEY, filled(roster, KEY).select(KEY).distinct())
 
     def apply_pages(self, pages: DataFrame, commit: int) -> None:
         hour = hour_start(F.col("fetched_at")).alias("hour_start")
@@ -166,7 +158,7 @@ class HourlyMatchRate(PageStreamJob):
         records = filled(page_records(pages), KEY)
         # Counting first leaves a hot key one row per hour, so the join is not skewed.
         key_hours = records.groupBy(hour, KEY).agg(F.count("*").alias("matched_rows"))
-        matched = key_hours.join(Prefilter.of(records, KEY).near(self.roster_keys), KEY, "left_semi").drop(KEY)
+        matched = key_hours.join(self.roster_keys.matching(records), KEY, "left_semi").drop(KEY)
         hours = (
             union_all([delivered, matched, state_before(self.output, commit, matched)])
             .groupBy("hour_start")

@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 from rollmatch.skew import hot_keys, prefilter
 from tests.awkward import awkward_tables
-from tests.helpers import settings, write_tables
+from tests.helpers import plan_of, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -44,19 +44,39 @@ def no_broadcasts(spark):
         yield
 
 
+@pytest.fixture
+def stored_plans(spark, monkeypatch):
+    """The plans of all frames that the test writes, which the plan of a job's stored result no longer shows."""
+    plans, frame_type = [], type(spark.range(0))
+    writer_of = frame_type.write.fget
+
+    def recording(rows):
+        plans.append(plan_of(rows, "simple"))
+        return writer_of(rows)
+
+    monkeypatch.setattr(frame_type, "write", property(recording))
+    return plans
+
+
+def _sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def small_sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return _sample_folder("sf0.1")
 
 
 @pytest.fixture

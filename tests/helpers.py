@@ -1,10 +1,9 @@
 """Building small tables and comparing results."""
 
-import io
 import json
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -83,10 +82,9 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         assert bag(result) == bag(expected.fetchall())
 
 
-def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
+    """What ``explain`` prints. Catching its output would not work while other threads run."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
 
 
 def edit_distance(left: str, right: str) -> int:

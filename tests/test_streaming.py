@@ -1,6 +1,7 @@
 """Streams give the batch answer when their input comes shuffled, in many batches, and through stops."""
 
 import random
+import re
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -15,7 +16,7 @@ from rollmatch.sources.tables import Store
 from rollmatch.streaming.change_jobs import FeedChangePairs, RosterPresence
 from rollmatch.streaming.feed_jobs import CurrentFeed, CurrentProfiles, HourlyMatchRate, RunningReport
 from tests.awkward import UNREADABLE_PAYLOADS
-from tests.helpers import arrow_table, assert_matches_sql, bag, frame, page, people, read_rows
+from tests.helpers import arrow_table, assert_matches_sql, bag, frame, page, people, read_rows, settings
 
 # For each job: its fixed tables, its streams, and the SQL of its result.
 JOBS = {
@@ -74,6 +75,32 @@ def test_result_survives_batching_and_stops(spark, awkward_dir, tmp_path, monkey
         assert bag(job.quarantine.read().select("payload")) == bag((text,) for text in UNREADABLE_PAYLOADS)
 
 
+def is_shuffled_whole(plan):
+    """For each scan of buckets in a plan, whether it reaches a shuffle before a join has narrowed it."""
+    above = []
+    for line in plan.splitlines():
+        step = line.lstrip(" :+-*")
+        above = [(depth, name) for depth, name in above if depth < len(line) - len(step)]
+        if "FileScan" in step and ".rollmatch_" in step:
+            moves = [name for _, name in above if re.match(r"\w*(Exchange|Join)", name)]
+            yield "Exchange" in moves[-1]
+        above.append((len(line) - len(step), step))
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize("job_type", [RunningReport, CurrentProfiles, HourlyMatchRate, RosterPresence])
+def test_a_batch_does_not_shuffle_the_roster(spark, small_sample_dir, stored_plans, job_type):
+    fixed, (streamed,), _ = JOBS[job_type]
+    job = job_type(Store(spark), *(read_table(spark, small_sample_dir, name) for name in fixed))
+    batch = read_table(spark, small_sample_dir, streamed)
+    job.apply(batch.limit(0), 0)
+    stored_plans.clear()
+    with settings(spark, {"spark.sql.shuffle.partitions": 7}):
+        job.apply(batch, 1)
+    assert {shuffled for plan in stored_plans for shuffled in is_shuffled_whole(plan)} == {False}
+    assert not [plan for plan in stored_plans if "/roster.parquet" in plan]
+
+
 def test_report_exists_before_any_page_and_follows_the_pages(spark, tmp_path):
     (tmp_path / "feed_pages.parquet").mkdir()
     roster = frame(spark, "roster", people(("a", "Cook", "X"), ("b", "Cook", "X")))
@@ -84,6 +111,11 @@ def test_report_exists_before_any_page_and_follows_the_pages(spark, tmp_path):
     assert bag(job.catch_up(pages)) == bag([(1, 1, 1, 1, 0.0)])
 
 
+def test_ids_that_are_equal_only_as_numbers_stay_apart(spark, tmp_path):
+    land(tmp_path, "feed_pages", 0, [page(1, '{"rows":[{"id":1.10},{"id":1.1}]}')])
+    assert bag(streams.stream_feed_upsert(spark, str(tmp_path)).select("id")) == bag([("1.10",), ("1.1",)])
+
+
 def test_running_job_keeps_the_newer_record_and_sets_aside_those_without_id(spark, tmp_path):
     land(tmp_path, "feed_pages", 0, [page(1, [{"id": 17, "job": "new"}, {"job": "nobody"}], hours=5)])
     job = CurrentFeed(Store(spark, f"{tmp_path}/job"))
