@@ -3,19 +3,34 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rollmatch.functions.strict_json import is_valid_json, parse_strictly
+from rollmatch.functions.strict_json import Restore, is_valid_json, parse_keeping_numbers, parse_strictly
 from rollmatch.schema import FEED_FIELDS
 
 ROWS_SCHEMA = f"array<struct<{', '.join(f'{field}: string' for field in FEED_FIELDS)}>>"
 
 
-def payload_rows(payload: Column, schema: str = ROWS_SCHEMA) -> Column:
-    """The response's rows, by default with eight string fields each, or null if the payload is unreadable.
+def parse_response(payload: Column, *other_members: str) -> Column:
+    """A struct of the response's ``rows`` and of other members, such as ``"num_rows: bigint"``; null if unreadable.
 
-    A payload is readable if it is one valid JSON object whose ``rows`` is an array of objects. Missing fields are
-    null, unknown ones are dropped, and values that are not strings become their compact JSON text.
+    Rows have the eight string fields. Missing fields are null, unknown ones are dropped, and values that are not
+    strings become their compact JSON text, with numbers as they were written.
     """
-    rows = parse_strictly(payload, f"struct<rows: {schema}>")["rows"]
+
+    def finish(response: Column, restore: Restore) -> Column:
+        def restored(row: Column) -> Column:
+            return F.when(row.isNotNull(), F.struct(*(restore(row[field]).alias(field) for field in FEED_FIELDS)))
+
+        return response.withField("rows", F.transform(response["rows"], restored))
+
+    return parse_keeping_numbers(payload, f"struct<{', '.join([f'rows: {ROWS_SCHEMA}', *other_members])}>", finish)
+
+
+def payload_rows(payload: Column, schema: str | None = None) -> Column:
+    """The rows of :func:`parse_response`, or of another ``schema``; null if the payload is unreadable.
+
+    A payload is readable if it is one valid JSON object whose ``rows`` is an array of objects.
+    """
+    rows = (parse_strictly(payload, f"struct<rows: {schema}>") if schema else parse_response(payload))["rows"]
     return F.transform(F.array(rows), lambda parsed: F.when(F.forall(parsed, F.isnotnull), parsed))[0]
 
 

@@ -6,12 +6,23 @@ read exactly one value on the way, only if the text is one complete JSON value.
 levels deep are refused.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+type Restore = Callable[[Column], Column]
+
 # A string up to its closing quote; if it is invalid, up to the end of the text and without that quote.
 _STRING = r'(?s)"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+(?:(")|.*)'
 
+# The parser respells fractions, exponents and "-0". The second pattern steps over strings and other integers to each.
+_MAY_BE_RESPELLED = r"[:,\[]\s*+(?:-?\d++[.eE][\d+-]|-0)"
+_UP_TO_RESPELLED = (
+    r'(?s)\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
+)
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -26,6 +37,26 @@ def parse_strictly(text: Column, schema: str) -> Column:
     return _sole_value(text, schema, seal=F.xxhash64(text))[0]
 
 
+def parse_keeping_numbers(text: Column, schema: str, finish: Callable[[Column, Restore], Column]) -> Column:
+    """Like :func:`parse_strictly`, but a number that is read as a string keeps its text: ``1.50`` is not ``1.5``.
+
+    While the text is parsed, such numbers are strings between marks that hold the text's hash. ``finish`` is given
+    the parsed value and a function that takes the marks out of a string, and must apply that to each string.
+    """
+
+    def parse(mark: Column) -> Column:
+        def restore(value: Column) -> Column:
+            unmarked = F.regexp_replace(value, F.concat(F.lit('"?<'), mark, F.lit("|"), mark, F.lit('>"?')), "")
+            return F.when(value.contains(mark), unmarked).otherwise(value)
+
+        marked = F.regexp_replace(text, _UP_TO_RESPELLED, F.concat(F.lit('$1"<'), mark, F.lit("$2"), mark, F.lit('>"')))
+        parsed = _sole_value(F.when(mark.isNull(), text).otherwise(marked), schema, seal=F.xxhash64(text))
+        return F.transform(parsed, lambda value: F.when(mark.isNull(), value).otherwise(finish(value, restore)))[0]
+
+    mark = F.when(text.rlike(_MAY_BE_RESPELLED), F.concat(F.lit("#"), F.hex(F.xxhash64(text)), F.lit("#")))
+    return F.transform(F.array(mark), parse)[0]
+
+
 def is_valid_json(text: Column) -> Column:
     """One JSON value without raw control characters, unknown escapes or trailing text; false for null."""
     # Valid strings are emptied first: job titles are member names in a profile, and the parser limits their length.

@@ -3,7 +3,8 @@
 Spark's JSON reader gives a document to one task, but its text reader splits a file at any separator. The text
 between two rows, such as ``},{"id"``, is a safe one: a bare quote that follows a brace and precedes a letter opens
 a string, so this text cannot lie inside one. Each piece is then completed to a small response of its own and parsed
-strictly. A separator that also occurs in a nested array of objects makes the ingest fail; it never gives wrong rows.
+strictly. If the separator also occurs in a nested array of objects, some pieces do not parse. The file is then read
+again, and pieces are rejoined wherever the brackets before them show that they begin inside a row.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,13 +12,14 @@ from pyspark.sql import functions as F
 
 from rollmatch.frames import with_prefix
 from rollmatch.functions.aggregates import total
-from rollmatch.functions.payloads import ROWS_SCHEMA
-from rollmatch.functions.strict_json import parse_strictly
+from rollmatch.functions.payloads import parse_response
 from rollmatch.schema import FEED_PREFIX
+from rollmatch.skew.timeline import with_total_before
 from rollmatch.sources.tables import Table
 from rollmatch.workspace import persisted
 
 _ROW_END = "},"
+_ROW_DEPTH = 3
 
 
 class BrokenResponseError(ValueError):
@@ -26,10 +28,18 @@ class BrokenResponseError(ValueError):
 
 def ingest_response(spark: SparkSession, path: str, target: Table, prefix: str = FEED_PREFIX) -> DataFrame:
     """Replace ``target`` with the rows of the response file, under prefixed names. A broken one saves nothing."""
-    with persisted(_parse_pieces(spark, path)) as pieces:
-        _check_whole(pieces, path)
-        target.replace(with_prefix(pieces.select(F.inline("rows")), prefix))
-    return target.read()
+    opening = _row_opening(spark, path)
+    texts = spark.read.text(path, lineSep=_ROW_END + opening)
+
+    def save(cut: DataFrame) -> DataFrame:
+        with persisted(_parse_pieces(cut, opening)) as pieces:
+            _check_whole(pieces, path)
+            return target.replace(with_prefix(pieces.select(F.inline("rows")), prefix)).read()
+
+    try:
+        return save(texts)
+    except BrokenResponseError:
+        return save(_rejoin_nested(texts, _ROW_END + opening))
 
 
 def _row_opening(spark: SparkSession, path: str) -> str:
@@ -42,19 +52,33 @@ def _row_opening(spark: SparkSession, path: str) -> str:
     return max(found, key=found.count, default='{"id"')
 
 
-def _parse_pieces(spark: SparkSession, path: str) -> DataFrame:
+def _rejoin_nested(texts: DataFrame, separator: str) -> DataFrame:
+    """Join each piece to the one before unless exactly the response, its array and a row are open where it begins."""
+    brackets = F.regexp_replace("value", r'(?s)"(?:[^"\\]++|\\.)*+"?|[^"\[\]{}]++', "")
+    deepens_by = 2 * F.length(F.translate(brackets, "]}", "")) - F.length(brackets)
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    pieces = texts.select("value", place.alias("place"), deepens_by.alias("deepens_by"))
+    pieces = with_total_before(pieces, "depth", F.col("deepens_by"), ["place"])
+    ends_row = (F.col("depth") + F.col("deepens_by") == _ROW_DEPTH).cast("int")
+    # After a bracket that is never closed, all the rest of the file would be joined into one piece.
+    if pieces.select(F.sum("deepens_by")).first()[0]:
+        return texts
+    in_order = F.sort_array(F.collect_list(F.struct("place", "value")))["value"]
+    runs = with_total_before(pieces, "run", ends_row, ["place"]).groupBy("run")
+    return runs.agg(F.array_join(in_order, separator).alias("value"))
+
+
+def _parse_pieces(texts: DataFrame, opening: str) -> DataFrame:
     """One row per piece: its ``rows`` (null if unreadable), ``num_rows``, and whether it opens or closes the file."""
-    opening = _row_opening(spark, path)
     piece = F.col("value")
     opens = piece.rlike(r"\A\s*\{")
     headed = F.when(opens, piece).otherwise(F.concat(F.lit('{"rows":[' + opening), piece))
 
     def parse(text: Column) -> Column:
-        return parse_strictly(text, f"struct<rows: {ROWS_SCHEMA}, num_rows: bigint>")
+        return parse_response(text, "num_rows: bigint")
 
     return (
-        spark.read.text(path, lineSep=_ROW_END + opening)
-        .withColumn("inner", parse(F.concat(headed, F.lit("}]}"))))
+        texts.withColumn("inner", parse(F.concat(headed, F.lit("}]}"))))
         .withColumn("response", F.coalesce("inner", parse(headed)))
         .select("response.*", opens.alias("opens"), F.isnull("inner").alias("closes"))
     )

@@ -52,6 +52,12 @@ def test_single_response_with_few_or_sparse_rows(ingest, rows):
     assert bag(ingest(json.dumps({"num_rows": len(rows), "rows": rows}))) == fields_of(rows)
 
 
+@pytest.mark.parametrize("layout", LAYOUTS[:2])
+def test_single_response_whose_rows_hold_arrays_of_objects_like_themselves(ingest, layout):
+    rows = [{"id": str(n), "tags": [{"id": [{"id": "]}"}] * 2}] * (n % 4), "job": "{["} for n in range(200)]
+    assert bag(ingest(json.dumps({"rows": rows, "num_rows": len(rows)}, **layout))) == fields_of(rows)
+
+
 @pytest.mark.parametrize(
     "text",
     [
@@ -83,6 +89,24 @@ def test_unreadable_pages_are_quarantined_whole(spark):
     )
 
 
+NUMBERS = "1.50 1e3 12345678.5 0.12345678901234567891 1e400 -0 -0.0E+07 17 -5 123456789012345678901234567890".split()
+
+
+def test_numbers_keep_the_text_that_they_were_written_in(spark, ingest):
+    written = {text: text for text in [*NUMBERS, '{"a":1.10}', '[1.0,{"1.5":"x:2.50,"},true,-0]']}
+    written |= {'"1.50"': "1.50", r'"\":1.50,\\"': '":1.50,\\', " [ 2.50 , null ] ": "[2.50,null]"}
+    rows = ",".join(f'{{"id":{text},"extra":0.10,"job":{text}}}' for text in written)
+    response, expected = f'{{"rows":[{rows}],"num_rows":{len(written)}}}', bag([text] * 2 for text in written.values())
+    assert bag(page_records(parse_pages(frame(spark, "feed_pages", [page(1, response)]))).select("id", "job")) == expected
+    assert bag(ingest(response).select("feed_id", "feed_job")) == expected
+
+
+def test_keeping_numbers_makes_no_broken_payload_readable(spark):
+    rows = ['{"id":01.5}', '{"id":1.}', '{"id":+1.5}', '{"id":1.5e}', '{"id":1.5.5}', '{"id":1,1.5:2}', "1.5", "null"]
+    pages = [page(n, f'{{"rows":[{{"id":2.50}},{row}]}}') for n, row in enumerate(rows)]
+    assert page_records(parse_pages(frame(spark, "feed_pages", pages))).isEmpty()
+
+
 def test_each_payload_is_parsed_once(spark, sample_dir):
     records = page_records(parse_pages(read_table(spark, sample_dir, "feed_pages"))).where("emd5 IS NOT NULL")
     assert plan_of(records).count("from_json") == 1
