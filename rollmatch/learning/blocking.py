@@ -1,24 +1,20 @@
-"""Which feed records are worth scoring against a roster row, found in time linear in the two sources.
+"""Which feed records are worth scoring against a roster row.
 
-Records that agree in all traits of some rule form a *block*. A roster row meets every feed record of its ordinary
-blocks. In a crowded block most of those meetings would be alike, so there it meets, for every set of further
-traits, records that share exactly those values with it. Whichever record of the block agrees with the row in the
-most traits, one that agrees in at least the same traits is among the candidates.
+Records that agree in all traits of some rule form a *block*, and a roster row meets every feed record of its blocks,
+however crowded they are. A score depends on the traits alone, so *lookalikes*, whose traits are all equal, meet and
+are scored once for all of them. What is left of a crowded block is spread over many tasks.
 
-Only numbers are shuffled here: each record's id, and hashes of its key and traits.
+Only numbers are shuffled here: hashes of blocks and of whole traits.
 """
 
-from collections.abc import Iterator, Sequence
-from itertools import combinations
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollmatch.frames import filled, union_all
-from rollmatch.learning.person_features import TRAITS
-from rollmatch.schema import FEED, KEY, ROSTER, SIDES
-from rollmatch.skew.joins import lookup
-from rollmatch.workspace import materialize
+from rollmatch.frames import filled
+from rollmatch.schema import FEED, ROSTER
+from rollmatch.skew.joins import join_pairs
 
 RULES = (
     ("birthdate", "family"),
@@ -29,56 +25,28 @@ RULES = (
 )
 """A name alone, or a birthdate alone, is shared by too many strangers to propose a link."""
 
-CROWDED_ABOVE = 16
-"""Feed records per block up to which meeting them all costs no more than meeting those of the finer blocks."""
-
 
 def candidate_pairs(feed: DataFrame, roster: DataFrame) -> DataFrame:
-    """The distinct pairs of a ``record_id`` and a ``row_id`` that share a block, but not a key.
+    """The distinct pairs of a ``feed_hash`` and a ``roster_hash`` whose traits share a block.
 
-    Both inputs have their id, the key, and the struct of :func:`rollmatch.learning.person_features.with_traits`.
+    Both inputs have the struct of :func:`rollmatch.learning.person_features.with_traits`, without lookalikes.
     """
-    records, rows = _in_blocks(feed, FEED, "record_id"), _in_blocks(roster, ROSTER, "row_id")
-    crowded = materialize(records.groupBy("block").count().where(F.col("count") > CROWDED_ABOVE))
-    if not crowded.isEmpty():
-        records, rows = (_refine(lookup(blocks, crowded, ["block"], "left")) for blocks in (records, rows))
-        records = union_all([records.where(F.isnull("count")), _two_keys_per_block(filled(records, "count"))])
     # Spark does not know that blocks multiply the rows, and might broadcast them.
-    records = records.select("block", "record_id", "feed_key").hint("merge")
-    pairs = lookup(rows.select("block", "row_id", "roster_key"), records, ["block"])
-    return pairs.where(F.col("feed_key") != F.col("roster_key")).select("record_id", "row_id").distinct()
-
+    pairs = join_pairs(_in_blocks(feed, FEED).hint("merge"), _in_blocks(roster, ROSTER), ["block"])
+    return pairs.drop("block").distinct()
 
-def _in_blocks(rows: DataFrame, side: str, id_column: str) -> DataFrame:
-    """One row for each record and each ``rule`` whose traits it has, with the ``block``."""
-
-    def block(number: int, traits: Sequence[str]) -> Column:
-        return F.when(F.least(*map(F.isnotnull, traits)), F.xxhash64(F.lit(number), *traits))
 
-    # A null key equals none, so its stand-in differs between the sides.
-    key = F.when(F.isnull(KEY), SIDES.index(side)).otherwise(F.xxhash64(KEY)).alias(f"{side}_key")
-    traits = (F.when(F.isnotnull(f"{side}.{name}"), F.xxhash64(f"{side}.{name}")).alias(name) for name in TRAITS)
-    blocks = F.array(*(block(number, traits) for number, traits in enumerate(RULES)))
-    hashed = rows.select(id_column, key, *traits)
-    return filled(hashed.select("*", F.posexplode(blocks).alias("rule", "block")), "block")
+def traits_hash(side: str) -> Column:
+    """Should two traits have one hash, each merely meets the other's candidates too."""
+    return F.xxhash64(side).alias(f"{side}_hash")
 
 
-def _refine(blocks: DataFrame) -> DataFrame:
-    """Put each row of a crowded block, which has a ``count``, into one finer block per set of further traits."""
-    choices = F.when(F.isnull("count"), F.array("block"))
-    for number, rule in enumerate(RULES):
-        further = _subsets([trait for trait in TRAITS if trait not in rule])
-        finer = (F.xxhash64("block", F.lit(place), *traits) for place, traits in enumerate(further))
-        choices = choices.when(F.col("rule") == number, F.array(*finer))
-    return blocks.withColumn("block", F.explode(choices))
-
-
-def _two_keys_per_block(records: DataFrame) -> DataFrame:
-    """The records with the block's lowest and highest key, so that one of them has another key than any roster row."""
-    record = F.struct("feed_key", "record_id")
-    ends = records.groupBy("block").agg(F.array_distinct(F.array(F.min(record), F.max(record))).alias("records"))
-    return ends.select("block", F.inline("records"))
+def _in_blocks(rows: DataFrame, side: str) -> DataFrame:
+    """One row for each record and each rule whose traits it has, with the ``block``."""
 
+    def block(number: int, rule: Sequence[str]) -> Column:
+        traits = [f"{side}.{name}" for name in rule]
+        return F.when(F.least(*map(F.isnotnull, traits)), F.xxhash64(F.lit(number), *traits))
 
-def _subsets(items: Sequence[str]) -> Iterator[tuple[str, ...]]:
-    return (subset for size in range(len(items) + 1) for subset in combinations(items, size))
+    blocks = F.array(*(block(number, rule) for number, rule in enumerate(RULES)))
+    return filled(rows.select(traits_hash(side), F.explode(blocks).alias("block")), "block")

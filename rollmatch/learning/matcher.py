@@ -1,10 +1,10 @@
 """A matcher learned from clerks' verdicts on whether a feed record and a roster row are one person."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollmatch.frames import filled, keep_last
-from rollmatch.learning.blocking import candidate_pairs
+from rollmatch.learning.blocking import candidate_pairs, traits_hash
 from rollmatch.learning.classifier import Classifier, report_quality
 from rollmatch.learning.person_features import with_pair_features, with_traits
 from rollmatch.schema import FEED, KEY, ROSTER, SHARED_ATTRIBUTES
@@ -34,27 +34,42 @@ def score_reviews(reviews: DataFrame, feed: DataFrame, roster: DataFrame, store:
 def propose_links(reviews: DataFrame, feed: DataFrame, roster: DataFrame, store: Store) -> DataFrame:
     """Train a matcher and search both whole sources with it. The model and the links are saved in ``store``."""
     with short_lived_steps(store.spark):
+        rows = materialize(with_traits(roster, ROSTER, "row_id", KEY))
         matcher, pairs = run_together(
             store.spark,
             lambda: _train(_examples(reviews.where(~is_held_out()), feed, roster), store),
-            lambda: pairs_to_score(feed, roster),
+            lambda: pairs_to_score(feed, rows),
         )
-        return store.save("links", best_links(matcher, pairs if matcher.model else pairs.limit(0)))
-
-
-def pairs_to_score(feed: DataFrame, roster: DataFrame) -> DataFrame:
-    """The ``features`` of each ``row_id`` and ``feed_id`` that may be one person, although no key joins them."""
-    records = with_traits(filled(feed, "id"), FEED, F.col("id").alias("feed_id"), KEY).distinct()
-    records = materialize(records.withColumn("record_id", F.xxhash64("feed_id", KEY, FEED)))
-    rows = materialize(with_traits(roster, ROSTER, "row_id", KEY))
-    candidates = materialize(candidate_pairs(records, rows))
-    return with_pair_features(lookup(candidates, records.drop(KEY), ["record_id"]).join(rows.drop(KEY), "row_id"))
-
-
-def best_links(matcher: Classifier, pairs: DataFrame) -> DataFrame:
-    """For each roster row, the likeliest of its :func:`pairs_to_score`, if that is likely enough."""
-    scored = matcher.score(pairs, "score").select("row_id", "feed_id", "score")
-    return keep_last(scored, ["row_id"], ["score", "feed_id"]).where(F.col("score") >= LINK_THRESHOLD)
+        return store.save("links", best_links(matcher, pairs if matcher.model else pairs.limit(0), rows))
+
+
+def pairs_to_score(feed: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ``features`` of each ``roster`` traits among the ``rows`` against the feed ``records`` that may match them.
+
+    Of feed records with equal traits, those with the lowest and the highest key stand for all: if any of them has
+    another key than a roster row, then so has one of these two.
+    """
+    record = F.struct(F.col(KEY).alias("feed_key"), "feed_id")
+    lookalikes = with_traits(filled(feed, "id"), FEED, F.col("id").alias("feed_id"), KEY).groupBy(FEED)
+    records = lookalikes.agg(F.array_distinct(F.array(F.min(record), F.max(record))).alias("records"))
+    records = materialize(records.select("*", traits_hash(FEED)))
+    traits = materialize(rows.select(ROSTER).distinct().select("*", traits_hash(ROSTER)))
+    candidates = materialize(candidate_pairs(records, traits))
+    pairs = lookup(candidates, records, ["feed_hash"])
+    pairs = lookup(pairs, traits, ["roster_hash"], hot=find_hot_keys(candidates, ["roster_hash"]))
+    return with_pair_features(pairs).select(ROSTER, "records", "features")
+
+
+def best_links(matcher: Classifier, pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """For each of the ``rows``, the likeliest of its :func:`pairs_to_score` under another key, if likely enough."""
+    offers = matcher.score(pairs, "score").where(F.col("score") >= LINK_THRESHOLD)
+    offers = offers.select(ROSTER, "score", F.inline("records"))
+    # A row shares its key with at most one of the two best keys, so those serve all rows with these traits.
+    place = F.row_number().over(Window.partitionBy(ROSTER).orderBy(F.desc("score"), F.desc("feed_id"), "feed_key"))
+    by_key = keep_last(offers, [ROSTER, "feed_key"], ["score", "feed_id"])
+    offered = lookup(rows, by_key.withColumn("place", place).where("place <= 2"), [ROSTER])
+    links = offered.where(F.coalesce(F.col("feed_key") != F.col(KEY), F.lit(True))).select("row_id", "feed_id", "score")
+    return keep_last(links, ["row_id"], ["score", "feed_id"])
 
 
 def _examples(reviews: DataFrame, feed: DataFrame, roster: DataFrame) -> DataFrame:

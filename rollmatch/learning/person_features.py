@@ -32,7 +32,7 @@ def with_traits(rows: DataFrame, side: str, *kept: Column | str) -> DataFrame:
 
 
 def with_pair_features(pairs: DataFrame) -> DataFrame:
-    """Replace the two structs of :func:`with_traits` with the vector ``features``."""
+    """Add the vector ``features``, which compares the two structs of :func:`with_traits`."""
     feed, roster = F.col(FEED), F.col(ROSTER)
     equal = [feed[trait] == roster[trait] for trait in TRAITS]
     missing = [agrees.isNull() for agrees in equal]
@@ -45,4 +45,4 @@ def with_pair_features(pairs: DataFrame) -> DataFrame:
     job_overlap = F.array_size(F.array_intersect(*job_words)) / F.array_size(F.array_union(*job_words))
     signals = (*equal, *missing, *close, initial_fits, birthdate_slipped, job_overlap)
     features = array_to_vector(F.array(*(F.coalesce(signal.cast("double"), F.lit(0.0)) for signal in signals)))
-    return pairs.withColumn("features", features).drop(FEED, ROSTER)
+    return pairs.withColumn("features", features)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rollmatch.learning import blocking, matcher
 from rollmatch.learning.classifier import Classifier
-from rollmatch.learning.person_features import with_traits
+from rollmatch.learning.person_features import with_pair_features, with_traits
 from rollmatch.plans import learned
 from rollmatch.sources.dataset import read_sides, read_table
 from rollmatch.sources.tables import Store
@@ -101,21 +101,40 @@ def test_links_hit_true_held_out_reviews_and_few_false_ones(spark, large_sample_
     assert sum(hits[False]) / len(hits[False]) < 0.05
 
 
-def test_crowded_block_costs_linear_work_and_keeps_the_best_match(spark, trained):
-    size, born = 600, date(1980, 1, 2)
-    feed = [dict(id=str(n), emd5=f"f{n}", name="Ann Lee", birthdate="1980-01-02", job=f"job {n}") for n in range(size)]
-    roster = [dict(row_id=n, emd5="f0", name="Ann Lee", birthdate=born, job=f"job {n}") for n in range(size)]
+def search(matcher_model, feed, roster):
+    rows = with_traits(roster, "roster", "row_id", "emd5")
+    return matcher.best_links(matcher_model, matcher.pairs_to_score(feed, rows), rows)
+
+
+def test_true_record_with_typos_wins_in_blocks_of_any_size(spark, trained):
+    model, feed, roster = Classifier.load(trained[1]), [], []
+    for size, year in ((16, 1960), (17, 1970), (600, 1980)):
+        person, born = dict(name=f"Ann{size} Lee{size}"), date(year, 1, 2)
+        posts = {n: dict(job=f"job {n}" * (1 + n % 3), company=f"firm {n % 50}") for n in range(1, size)}
+        posts[size // 2] = dict(job="harbour pilod", company="Northwater Fleed")
+        posts[0] = dict(job="harbour pilot", company="Northwater Fleet")
+        feed += [dict(person, id=f"{size}-{n}", emd5=f"k{n}", birthdate=str(born), **post) for n, post in posts.items()]
+        # The exact record has the roster row's own key, so it is no candidate.
+        roster += [dict(person, row_id=1000 * size + n, emd5=f"k{n % 7}", birthdate=born, **posts[n]) for n in range(16)]
     feed, roster = frame(spark, "feed_people", feed), frame(spark, "roster", roster)
-    candidates = blocking.candidate_pairs(
-        with_traits(feed, "feed", F.col("id").cast("bigint").alias("record_id"), "emd5"),
-        with_traits(roster, "roster", "row_id", "emd5"),
-    )
-    assert candidates.count() < 30 * size
-    # Record 0 has the roster rows' own key, so it is no candidate.
-    assert bag(candidates.where("record_id = row_id").select("row_id")) == bag((n,) for n in range(1, size))
-    links = matcher.best_links(Classifier.load(trained[1]), matcher.pairs_to_score(feed, roster)).collect()
-    assert len(links) == size
-    assert "0" not in {link.feed_id for link in links}
+    links = search(model, feed, roster).collect()
+    assert {link.feed_id for link in links if link.row_id % 1000 == 0} == {"16-8", "17-8", "600-300"}
+
+    same_block = " OR ".join(" AND ".join(f"feed.{name} = roster.{name}" for name in rule) for rule in blocking.RULES)
+    records = with_traits(feed, "feed", F.col("emd5").alias("feed_key"))
+    pairs = records.join(with_traits(roster, "roster", "row_id", "emd5"), F.expr(f"({same_block}) AND feed_key != emd5"))
+    best = model.score(with_pair_features(pairs), "score").groupBy("row_id").agg(F.max("score").alias("score"))
+    assert bag((link.row_id, link.score) for link in links) == bag(best.where("score >= 0.5"))
+
+
+@pytest.mark.usefixtures("eager_splitting")
+def test_lookalikes_are_scored_once_and_each_linked_under_another_key(spark, trained):
+    person = dict(name="Ann Lee", job="Cook", company="X")
+    feed = frame(spark, "feed_people", [dict(person, id=str(n), emd5=str(n), birthdate="1980-01-02") for n in range(600)])
+    roster = frame(spark, "roster", [dict(person, row_id=n, emd5=str(n), birthdate=date(1980, 1, 2)) for n in range(600)])
+    assert matcher.pairs_to_score(feed, with_traits(roster, "roster")).count() == 1
+    links = search(Classifier.load(trained[1]), feed, roster).collect()
+    assert len(links) == 600 and all(link.feed_id != str(link.row_id) for link in links)
 
 
 def test_change_risk_labels_every_feed_key(spark, data_dir):
