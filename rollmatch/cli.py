@@ -60,7 +60,7 @@ def _define_reconcile(parser: argparse.ArgumentParser) -> None:
     roster.add_argument("--roster", metavar="PATH", help="Parquet table of the roster")
     roster.add_argument("--connection", metavar="FILE", type=Path, help=_CONNECTION_HELP)
     parser.add_argument("--table", default="roster", help="the roster's table in the database")
-    parser.add_argument("--split-by", default="row_id", help="integer or hash column that divides it among readers")
+    parser.add_argument("--split-by", help="integer or hash column that divides it among readers; default: id or key")
     parser.add_argument("--readers", type=int, default=8, help="parallel database connections")
     parser.add_argument("--fetch-size", type=int, default=DEFAULT_FETCH_SIZE, help="rows per request to the database")
     parser.add_argument("--output", required=True, help="folder for the report, the profile CSV and the snapshots")
