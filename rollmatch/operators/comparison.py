@@ -74,10 +74,11 @@ def job_difference_verdicts(feed: DataFrame, roster: DataFrame) -> DataFrame:
         title = null_if_empty(clean_text("job")).alias("title")
         return jobs.groupBy(KEY, title).agg(*side_totals(), F.bool_or(held_by_both()).alias("identical"))
 
-    titles = materialize(matched_tally(pool(feed, roster, KEY, "job"), "job").map(by_cleaned_title).rows())
-    near = near_pairs(filled(titles, "title"), "title", held_by(FEED), held_by(ROSTER), within=[KEY])
-    typos = near.select(KEY, F.lit(True).alias("typo"))
     titled = F.isnotnull("title")
+    by_title = matched_tally(pool(feed, roster, KEY, "job"), "job").map(by_cleaned_title)
+    titles = materialize(by_title.with_totals(settled=F.bool_or(titled & held_by_both())).rows())
+    near = near_pairs(titles.where(titled & ~F.col("settled")), "title", held_by(FEED), held_by(ROSTER), within=[KEY])
+    typos = near.select(KEY, F.lit(True).alias("typo"))
     verdict = (
         F.when(~F.bool_or(titled & held_by(FEED)) | ~F.bool_or(titled & held_by(ROSTER)), "unknown")
         .when(F.bool_or(titled & F.col("identical")), "identical")

@@ -67,9 +67,11 @@ def count_deltas(roster: DataFrame, changes: DataFrame, *columns: str) -> DataFr
     spans = row_timelines(_states(changes, values), changes, ["changed_at"])
     changed = spans.with_next("until", "changed_at").rows().select("state.*", "changed_at", "until")
     first_changes = changes.groupBy("row_id").agg(F.min("changed_at").alias("until"))
-    extracted = roster.join(first_changes, "row_id", "left").select(*values, "until")
+    touched = Prefilter.of(changes, "row_id").near(roster).join(first_changes, "row_id")
+    ended = touched.select(*values, F.col("until").alias("at"), F.lit(-1).alias("delta"))
+    extracted = roster.select(*values, F.lit(1).alias("delta"))
     ends = F.stack(F.lit(2), "changed_at", F.lit(1), "until", F.lit(-1)).alias("at", "delta")
-    deltas = filled(union_all([changed, extracted]), KEY).select(*values, ends)
+    deltas = filled(union_all([changed.select(*values, ends), ended, extracted]), KEY)
     return deltas.where(F.isnotnull("at") | (F.col("delta") > 0))
 
 

@@ -50,7 +50,8 @@ def estimate_overlap(feed_sketch: DataFrame, roster_sketch: DataFrame) -> DataFr
 def company_sketches(rows: DataFrame) -> DataFrame:
     """A HyperLogLog ``sketch`` of the distinct keys of each company of a source."""
     sketch = F.hll_sketch_agg(_key_hash(), HLL_LG_REGISTERS).alias("sketch")
-    return filled(rows, KEY, "company").groupBy("company").agg(sketch)
+    partial = _merge_groups(filled(rows, "company")).groupBy("company", "merge_group").agg(sketch)
+    return partial.groupBy("company").agg(F.hll_union_agg("sketch").alias("sketch"))
 
 
 def estimate_people(feed_sketches: DataFrame, roster_sketches: DataFrame) -> DataFrame:
