@@ -6,14 +6,13 @@ pattern is run only on the documents that satisfy its query. A rule without a ma
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_, or_
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollmatch.llm.corpus import whole_text
-from rollmatch.llm.spans import match_spans, replace_spans
+from rollmatch.llm.spans import match_spans, replace_spans, split_at_matches
 from rollmatch.llm.trigram_queries import EVERY_TEXT, AllOf, Query, required_trigrams, trigrams_in
 from rollmatch.workspace import materialize
 
@@ -61,7 +60,8 @@ def trigram_index(docs: DataFrame, only: Collection[str] | None = None) -> DataF
     if only is None:
         held = F.array_distinct(F.regexp_extract_all("text", F.lit("(?s)(?=(...))"), 1))
     else:
-        held = F.array(*(F.when(F.col("text").contains(trigram), trigram) for trigram in sorted(only)))
+        held = F.filter(F.lit(sorted(only)), lambda trigram: F.col("text").contains(trigram))
+    # An inner explode would make Spark infer a filter on the array, and so read each text twice.
     return folded.select(F.explode_outer(held).alias("trigram"), "doc_key").where(F.isnotnull("trigram"))
 
 
@@ -103,14 +103,13 @@ def candidates(index: DataFrame, queries: dict[int, Query]) -> DataFrame:
     word = "bit_or(if(bit div 64 = {0}, shiftleft(1L, bit % 64), 0)) AS held{0}"
     held = postings.groupBy("doc_key").agg(*(F.expr(word.format(n)) for n in range(len(wanted) // 64 + 1)))
 
-    def holds(query: Query) -> Column:
+    def holds(query: Query) -> str:
         if isinstance(query, str):
-            n, position = divmod(wanted.index(query), 64)
-            return F.getbit(f"held{n}", F.lit(position)) == 1
-        return reduce(and_ if isinstance(query, AllOf) else or_, map(holds, query.parts))
+            return "getbit(held{}, {}) = 1".format(*divmod(wanted.index(query), 64))
+        return f"({(' AND ' if isinstance(query, AllOf) else ' OR ').join(sorted(map(holds, query.parts)))})"
 
-    rules = F.array_compact(F.array(*(F.when(holds(query), number) for number, query in queries.items())))
-    return held.where(reduce(or_, map(holds, queries.values()))).select("doc_key", rules.alias("rules"))
+    rules = F.array_compact(F.array(*(F.when(F.expr(holds(query)), number) for number, query in queries.items())))
+    return held.select("doc_key", rules.alias("rules")).where(F.size("rules") > 0)
 
 
 def _with_spans(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None) -> DataFrame:
@@ -124,13 +123,16 @@ def _with_spans(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None)
         rows = rows.join(materialize(candidates(index, queries)), "doc_key", "left")
 
     def verified(number: int, rule: Rule) -> Column:
-        matches = match_spans(whole_text("row.text"), rule.pattern, rule.group)
-        secrets = F.filter(matches, lambda span: span["group_length"] >= rule.min_length)
-        ranked = F.transform(secrets, lambda span: F.array(span["start"], F.lit(number), span["end"]))
-        return F.when(F.array_contains("rules", number), ranked).otherwise(F.array()) if number in queries else ranked
+        parts = split_at_matches(whole_text("row.text"), rule.pattern, rule.group)
+        return F.when(F.array_contains("rules", number), parts) if number in queries else parts
 
-    kinds = F.lit([rule.kind for rule in rules])
-    found = F.sort_array(F.concat(*(verified(number, rule) for number, rule in enumerate(rules))))
+    def ranked_spans(parts: Column, number: Column) -> Column:
+        secrets = F.filter(match_spans(parts), lambda span: span["group_length"] >= min_lengths[number])
+        ranked = F.transform(secrets, lambda span: F.array(span["start"], number, span["end"]))
+        return F.when(parts.isNotNull(), ranked).otherwise(F.array())
+
+    kinds, min_lengths = F.lit([rule.kind for rule in rules]), F.lit([rule.min_length for rule in rules])
+    found = F.sort_array(F.flatten(F.transform(F.array(*starmap(verified, enumerate(rules))), ranked_spans)))
     spans = F.transform(found, lambda ranked: F.struct(kinds[ranked[1]], ranked[0], ranked[2]))
     return rows.select("row", spans.cast("array<struct<kind string, start int, end int>>").alias("spans"))
 

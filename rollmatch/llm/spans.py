@@ -11,24 +11,26 @@ from pyspark.sql import functions as F
 _UTF32_ORDER_MARK = b"\x00\x00\xfe\xff"
 
 
-def match_spans(text: Column, pattern: str, group: int = 0) -> Column:
-    """The leftmost matches that do not overlap, as structs of ``start``, ``end`` and the ``group_length``.
+def split_at_matches(text: Column, pattern: str, group: int = 0) -> Column:
+    """The text as structs of a ``gap`` and the ``match`` and ``group`` after it; null if nothing matches.
 
-    The pattern must not match the empty string. Positions follow from the lengths of the matches and of the gaps.
+    Matches are leftmost and do not overlap. The pattern must not match the empty string.
     """
+    matches, groups = (F.regexp_extract_all(text, F.lit(pattern), n) for n in (0, group))
+    parts = F.arrays_zip(F.split(text, pattern).alias("gap"), matches.alias("match"), groups.alias("group"))
+    return F.when(text.rlike(pattern), parts)
 
-    def placed(matches: Column) -> Column:
-        gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
-        ends = running_sums(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
-        parts = F.arrays_zip(matches.alias("match"), F.regexp_extract_all(text, F.lit(pattern), group).alias("group"))
-        return F.when(F.size(matches) > 0, F.zip_with(ends, parts, _span)).otherwise(F.array())
 
-    return let(F.regexp_extract_all(text, F.lit(pattern), 0), placed)
+def match_spans(parts: Column) -> Column:
+    """The ``start``, ``end`` and ``group_length`` of each match, from the lengths of :func:`split_at_matches`."""
 
+    def span(end: Column, part: Column) -> Column:
+        start = end - F.length(part["match"])
+        return F.struct(start.alias("start"), end.alias("end"), F.length(part["group"]).alias("group_length"))
 
-def _span(end: Column, part: Column) -> Column:
-    start = end - F.length(part["match"])
-    return F.struct(start.alias("start"), end.alias("end"), F.length(part["group"]).alias("group_length"))
+    ends = running_sums(F.transform(parts, lambda part: F.length(part["gap"]) + F.length(part["match"])))
+    # No match follows the last gap.
+    return F.slice(F.zip_with(ends, parts, span), 1, F.size(parts) - 1)
 
 
 def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
