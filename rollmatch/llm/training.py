@@ -24,7 +24,10 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, column: str, max_rows: in
 
     That bound is what allows the labels to be broadcast, so that no text is moved.
     """
-    sample = materialize(verdicts(labels, column).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
+    known, draw = materialize(verdicts(labels, column)), F.xxhash64("doc_id")
+    # The lowest hashes are chosen by one task, so only ids that can be among them are sent to it.
+    near_lowest = draw / 2.0**64 + 0.5 <= (2 * max_rows + 100) / max(known.count(), 1)
+    sample = materialize(known.where(near_lowest).orderBy(draw, "doc_id").limit(max_rows))
     return docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", whole_text(), "label")
 
 
