@@ -78,8 +78,9 @@ def test_stream_decoder_emits_each_character_once_it_is_complete():
 def test_stream_decoder_replaces_broken_bytes_wherever_the_stream_is_cut():
     # The byte streams are corrupted on purpose.
     rng, decoder = random.Random(0), StreamDecoder(Vocabulary(BYTES))
+    edge_bytes = b"a\x80\x8f\x90\xa0\xbf\xc0\xc3\xe0\xe2\xed\xf0\xf4\xff"
     for _ in range(2000):
-        parts = [rng.choices(b"a\x80\x8f\x90\xa0\xbf\xc0\xc3\xe0\xe2\xed\xf0\xf4\xff", k=rng.randrange(5)) for _ in "abcd"]
+        parts = [rng.choices(edge_bytes, k=rng.randrange(5)) for _ in range(4)]
         decoded = "".join(map(decoder.feed, parts)) + decoder.finish()
         assert decoded == codecs.decode(b"".join(map(bytes, parts)), errors="replace")
 

@@ -16,7 +16,7 @@ def site() -> dict:
 
 
 def test_site_of_an_address(spark):
-    urls = frame(spark, "url string", [("https://WWW.Example.org/blog/1?x",), ("http://a.example/x",), ("::",), (None,)])
+    urls = frame(spark, "url string", zip(["https://WWW.Example.org/blog/1?x", "http://a.example/x", "::", None]))
     assert list(map(tuple, urls.select(*site_of("url")).collect())) == [
         ("example.org", "blog"),
         ("a.example", ""),

@@ -37,7 +37,8 @@ def test_many_segments_and_batches_equal_brute_force(spark, largest):
 
 
 def test_odd_vectors(spark):
-    rows = [(1, [1, 2]), (1, [1, 2]), (1, [-5, 0]), (2, None), (3, [1, None]), (None, [9, 9]), (4, []), (-5, [3, -1, 7])]
+    rows = [(1, [1, 2]), (1, [1, 2]), (1, [-5, 0]), (4, []), (-5, [3, -1, 7])]
+    rows += [(2, None), (3, [1, None]), (None, [9, 9])]
     assert bag(search(spark, rows, rows, 4, block_size=2, segment_size=2)) == bag(brute_force(rows, rows, 4))
 
 
