@@ -97,7 +97,8 @@ def test_numbers_keep_the_text_that_they_were_written_in(spark, ingest):
     written |= {'"1.50"': "1.50", r'"\":1.50,\\"': '":1.50,\\', " [ 2.50 , null ] ": "[2.50,null]"}
     rows = ",".join(f'{{"id":{text},"extra":0.10,"job":{text}}}' for text in written)
     response, expected = f'{{"rows":[{rows}],"num_rows":{len(written)}}}', bag([text] * 2 for text in written.values())
-    assert bag(page_records(parse_pages(frame(spark, "feed_pages", [page(1, response)]))).select("id", "job")) == expected
+    records = page_records(parse_pages(frame(spark, "feed_pages", [page(1, response)])))
+    assert bag(records.select("id", "job")) == expected
     assert bag(ingest(response).select("feed_id", "feed_job")) == expected
 
 

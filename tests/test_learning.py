@@ -115,23 +115,24 @@ def test_true_record_with_typos_wins_in_blocks_of_any_size(spark, trained):
         posts[0] = dict(job="harbour pilot", company="Northwater Fleet")
         feed += [dict(person, id=f"{size}-{n}", emd5=f"k{n}", birthdate=str(born), **post) for n, post in posts.items()]
         # The exact record has the roster row's own key, so it is no candidate.
-        roster += [dict(person, row_id=1000 * size + n, emd5=f"k{n % 7}", birthdate=born, **posts[n]) for n in range(16)]
+        for n in range(16):
+            roster.append(dict(person, row_id=1000 * size + n, emd5=f"k{n % 7}", birthdate=born, **posts[n]))
     feed, roster = frame(spark, "feed_people", feed), frame(spark, "roster", roster)
     links = search(model, feed, roster).collect()
     assert {link.feed_id for link in links if link.row_id % 1000 == 0} == {"16-8", "17-8", "600-300"}
 
     same_block = " OR ".join(" AND ".join(f"feed.{name} = roster.{name}" for name in rule) for rule in blocking.RULES)
     records = with_traits(feed, "feed", F.col("emd5").alias("feed_key"))
-    pairs = records.join(with_traits(roster, "roster", "row_id", "emd5"), F.expr(f"({same_block}) AND feed_key != emd5"))
+    pairs = records.join(with_traits(roster, "roster", "row_id", "emd5"), F.expr(same_block)).where("feed_key != emd5")
     best = model.score(with_pair_features(pairs), "score").groupBy("row_id").agg(F.max("score").alias("score"))
     assert bag((link.row_id, link.score) for link in links) == bag(best.where("score >= 0.5"))
 
 
 @pytest.mark.usefixtures("eager_splitting")
 def test_lookalikes_are_scored_once_and_each_linked_under_another_key(spark, trained):
-    person = dict(name="Ann Lee", job="Cook", company="X")
-    feed = frame(spark, "feed_people", [dict(person, id=str(n), emd5=str(n), birthdate="1980-01-02") for n in range(600)])
-    roster = frame(spark, "roster", [dict(person, row_id=n, emd5=str(n), birthdate=date(1980, 1, 2)) for n in range(600)])
+    rows = [dict(id=str(n), row_id=n, emd5=str(n), name="Ann Lee", job="Cook", company="X") for n in range(600)]
+    feed = frame(spark, "feed_people", [dict(row, birthdate="1980-01-02") for row in rows])
+    roster = frame(spark, "roster", [dict(row, birthdate=date(1980, 1, 2)) for row in rows])
     assert matcher.pairs_to_score(feed, with_traits(roster, "roster")).count() == 1
     links = search(Classifier.load(trained[1]), feed, roster).collect()
     assert len(links) == 600 and all(link.feed_id != str(link.row_id) for link in links)
