@@ -23,9 +23,14 @@ class Prefilter:
     on: Sequence[str]
 
     @classmethod
-    def of(cls, rows: DataFrame, *on: str) -> Self:
-        """``rows`` are counted now and read again later, so they should be stored or cached."""
-        max_hashes = min(MAX_BROADCAST_HASHES, _broadcast_bytes(rows.sparkSession) // _HASH_BYTES)
+    def of(cls, rows: DataFrame, *on: str, for_wide_rows: bool = False) -> Self:
+        """``rows`` are counted now and read again later, so they should be stored or cached.
+
+        The session's broadcast limit suits narrow rows. ``for_wide_rows``, such as whole documents, the shuffle that
+        is saved is worth up to :data:`MAX_BROADCAST_HASHES`, unless the session has turned broadcasts off.
+        """
+        allowed = _broadcast_bytes(rows.sparkSession) // _HASH_BYTES
+        max_hashes = MAX_BROADCAST_HASHES if for_wide_rows and allowed > 0 else min(MAX_BROADCAST_HASHES, allowed)
         hashes = rows.select(F.xxhash64(*on).alias("_key_hash"))
         # Making the hashes distinct costs a shuffle, so it is tried only if the rows are too many as they are.
         fitting = (some for some in (hashes, hashes.distinct()) if max_hashes > 0 and some.count() <= max_hashes)
