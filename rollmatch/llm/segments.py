@@ -11,7 +11,7 @@ from struct import pack
 import numpy as np
 import pyarrow as pa
 
-from rollmatch.llm.arrays import as_lists, utf8_bytes
+from rollmatch.llm.arrays import as_lists, flat_bytes
 
 # The published split patterns of byte-level BPE vocabularies, and of those that mark word ends and drop blanks.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -43,7 +43,7 @@ class SegmentEncoder:
         segments, text_offsets = cut_segments(texts)
         coded = segments.dictionary_encode()
         packed = pa.array(self._packed_ids(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
-        ids, byte_offsets = utf8_bytes(packed.take(coded.indices))
+        ids, byte_offsets = flat_bytes(packed.take(coded.indices))
         return as_lists(ids.view(np.int32), byte_offsets[text_offsets] // 4)
 
     def _packed_ids(self, segments: list[bytes], longest_kept: int = 48) -> list[bytes]:
@@ -62,7 +62,7 @@ class SegmentEncoder:
 
 def cut_segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The segments of all texts as bytes, and the offsets of each text among them."""
-    data, offsets = utf8_bytes(texts)
+    data, offsets = flat_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     at = np.flatnonzero(data[:-1] < ord("A"))
     byte = data[at]

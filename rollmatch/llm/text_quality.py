@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollmatch.llm.arrays import owners, row_sums, utf8_bytes
+from rollmatch.llm.arrays import owners, row_sums, flat_bytes
 from rollmatch.llm.tasks import map_rows
 from rollmatch.llm.training import Logistic
 from rollmatch.llm.words import split_words
@@ -46,7 +46,7 @@ class TextClassifier:
 
 def statistics(texts: pa.Array) -> np.ndarray:
     """One row per text, of values from 0 to 1 that describe its characters, length, words and repetition."""
-    data, offsets = utf8_bytes(texts)
+    data, offsets = flat_bytes(texts)
     kinds, n_kinds = _KIND_OF_BYTE[data], len(_CHARACTER_KINDS) + 1
     at = np.flatnonzero(kinds)
     counts = np.bincount(owners(np.searchsorted(at, offsets)) * n_kinds + kinds[at], minlength=len(texts) * n_kinds)

@@ -15,7 +15,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 
-from rollmatch.llm.arrays import utf8_bytes
+from rollmatch.llm.arrays import flat_bytes
 
 type Tokens = tuple[int, ...]
 
@@ -70,7 +70,7 @@ class Vocabulary:
         spellings = self._spellings.take(pa.array(ids, pa.int32()))
         if spellings.null_count:
             raise IndexError("An id is not in the vocabulary")
-        return utf8_bytes(spellings)[0].tobytes()
+        return flat_bytes(spellings)[0].tobytes()
 
 
 def _last_merge(token: bytes, ranks: Mapping[bytes, int]) -> list[bytes] | None:

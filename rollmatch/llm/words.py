@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from rollmatch.llm.arrays import odd_constants, offsets_of, owners, places, scramble, utf8_bytes
+from rollmatch.llm.arrays import odd_constants, offsets_of, owners, places, scramble, flat_bytes
 
 _IN_WORD = np.array([chr(byte).isalnum() or byte >= 0x80 for byte in range(256)])
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -36,7 +36,7 @@ class Words(NamedTuple):
 
 def split_words(texts: pa.Array) -> Words:
     """Lower-case the texts and cut them at blanks and punctuation. Scripts without blanks are cut into clauses."""
-    data, text_offsets = utf8_bytes(pc.utf8_lower(texts))
+    data, text_offsets = flat_bytes(pc.utf8_lower(texts))
     data = np.concatenate([data, np.zeros(8, np.uint8)])
     in_word = _IN_WORD[data]
     for beginning, length in _WIDE_PUNCTUATION:
