@@ -4,8 +4,8 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
+from tokenizers import Regex, pre_tokenizers
 
 from rollmatch.llm.corpus import whole_text
 from rollmatch.llm.segments import BATCH_BYTES, BYTE_LEVEL_PATTERN, SegmentEncoder
@@ -53,9 +53,9 @@ class Codec:
     """Encodes and decodes batches of texts."""
 
     def __init__(self, vocabulary: Vocabulary, pattern: str = BYTE_LEVEL_PATTERN):
-        self._vocabulary, self._transducer, self._pattern = vocabulary, Transducer(vocabulary), regex.compile(pattern)
-        if self._pattern.groups:
-            raise ValueError("The split pattern must not capture groups")
+        self._vocabulary, self._transducer = vocabulary, Transducer(vocabulary)
+        # This engine agrees with tiktoken on what is a letter or a digit; the regex module knows a newer Unicode.
+        self._matches = pre_tokenizers.Split(Regex(pattern), "removed", invert=True).pre_tokenize_str
         self._by_segment = SegmentEncoder(self._transduce) if pattern == BYTE_LEVEL_PATTERN else None
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -74,7 +74,7 @@ class Codec:
     def _transduce(self, texts: list[str]) -> Iterator[list[int]]:
         for text in texts:
             ids = []
-            for piece in self._pattern.findall(text):
+            for piece, _ in self._matches(text):
                 ids += self._transducer.encode(piece.encode())
             yield ids
 

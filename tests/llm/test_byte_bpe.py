@@ -57,6 +57,11 @@ def test_lookahead_does_not_grow_with_the_input(unit):
     assert longest <= 3 * max(vocabulary().lengths.values())
 
 
+def test_letters_and_digits_of_all_planes_are_split_alike():
+    texts = [f"a{chr(point)}'s 1{chr(point)}'t" for point in range(0, 0x40000, 61) if not 0xD800 <= point < 0xE000]
+    assert Codec(vocabulary()).encode(pa.array(texts)).to_pylist() == list(map(merge_loop(vocabulary().ranks), texts))
+
+
 def test_another_split_pattern():
     pattern, texts = r"\p{N}{1,3}|[^\p{N}\n]+|\n", tricky_texts(200, 40)
     expected = list(map(merge_loop(vocabulary().ranks, pattern), texts))
