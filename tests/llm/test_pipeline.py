@@ -6,10 +6,11 @@ import pytest
 from corpus_pipeline import STAGES, run
 from rollmatch.llm.byte_bpe import decode_ids
 from rollmatch.llm.corpus import read_documents, tokenizer_file
-from rollmatch.llm.jobs import BYTE_RANKS_FILE
+from rollmatch.llm.jobs import BYTE_RANKS_FILE, duplicate_classes, source_mix, token_records
 from rollmatch.workspace import materialize
 from tests.helpers import bag, read_rows
 from tests.llm.samples import documents, odd_documents
+from tests.test_reruns import losing_shuffle_output
 
 
 def test_each_stage_takes_effect_and_the_run_encodes_what_is_left(spark, sample_dir):
@@ -33,9 +34,16 @@ def test_each_stage_takes_effect_and_the_run_encodes_what_is_left(spark, sample_
 
 
 @pytest.mark.parametrize(("name", "stage"), STAGES)
-def test_each_stage_takes_odd_and_empty_tables(spark, small_sample_dir, name, stage):
+def test_each_stage_takes_odd_and_empty_tables(spark, small_sample_dir, no_broadcasts, name, stage):
     docs = documents(spark, odd_documents())
     result = stage(spark, docs, small_sample_dir)
     assert set() < {row.doc_id for row in result.collect()} <= {row.get("doc_id") for row in odd_documents()}
     assert result.dtypes == docs.dtypes or name == STAGES[-1][0]
     assert stage(spark, documents(spark, []), small_sample_dir).collect() == []
+
+
+def test_lost_shuffle_output_changes_no_result(spark, small_sample_dir, no_broadcasts):
+    jobs = duplicate_classes, source_mix, token_records
+    undisturbed = [bag(job(spark, small_sample_dir)) for job in jobs]
+    with losing_shuffle_output(spark):
+        assert [bag(job(spark, small_sample_dir)) for job in jobs] == undisturbed
