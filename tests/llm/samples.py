@@ -16,8 +16,8 @@ CLASHING_COLUMNS = (
 # Pieces that tokenizers treat specially: blanks, marks, contractions, accents, other scripts and special tokens.
 TRICKY_PIECES = [
     *"ab A  \n\t\r.,!=-*'0<|>",
-    *("'s", "'ll", "th", " the", "ing", "é", "é", "ß", "İ", "Σ", "\xa0", "\x1c", "\x85", "\x00", "　"),
-    *("😀", "中文", "ｆ", "▁", "﻿", "\U000e0001", "<s>", "<|endoftext|>", "<0x41>"),
+    *("'s", "'ll", "th", " the", "ing", "é", "e\u0301", "ß", "İ", "Σ", "\xa0", "\x1c", "\x85", "\x00", "\u3000"),
+    *("😀", "中文", "ｆ", "▁", "\ufeff", "\U000e0001", "<s>", "<|endoftext|>", "<0x41>"),
 ]
 
 

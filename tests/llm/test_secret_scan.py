@@ -14,7 +14,7 @@ from tests.llm.samples import documents, ids_and_texts, numbered, odd_documents
 
 HEX, ACCESS = "0123456789abcdef" * 2, "AKIA" + "TEST" * 4
 PIECES = [
-    *("password", "PassWD", "Secret", "token", "api_key", "APIKEY", "toKen", "=", ": ", " ", '"', "'", "\n", "😀"),
+    *("password", "PassWD", "Secret", "token", "api_key", "APIKEY", "to\u212aen", "=", ": ", " ", '"', "'", "\n", "😀"),
     *("abc", "hunter22", HEX, HEX[:23], ACCESS, ACCESS[:19], "ghp_" + "x" * 36, "xoxb-" + "0" * 10, "ftp://me:pw@"),
     "-----BEGIN TEST PRIVATE KEY-----\nAAAA\n-----END TEST PRIVATE KEY-----",
     f"eyJ{'a' * 8}.eyJ{'b' * 8}.{'c' * 16}",
@@ -89,7 +89,7 @@ def test_redaction_replaces_secrets_and_nothing_else(spark):
     changes = {
         f'😀 token = "{HEX}" é': '😀 [SECRET]" é',
         ACCESS: "[SECRET]",
-        f"﻿{HEX}{ACCESS}﻿ and {HEX}": "﻿[SECRET]﻿ and [SECRET]",
+        f"\ufeff{HEX}{ACCESS}\ufeff and {HEX}": "\ufeff[SECRET]\ufeff and [SECRET]",
         f"{HEX}api_key=hunter22 stays": "[SECRET] stays",
     }
     redacted = redact_secrets(documents(spark, odd_documents() + numbered(changes)), length_column="n_chars")
