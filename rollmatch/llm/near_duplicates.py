@@ -1,27 +1,19 @@
-"""Classes of near-duplicate documents, by weighted MinHash over :mod:`tf_idf` shingles.
+"""Classes of near-duplicate documents, by weighted MinHash over word shingles.
 
-Two texts are *linked* if they share a bucket and their weighted Jaccard similarity reaches the threshold. Classes are
-the connected groups of all such links, although few pairs are ever formed:
-
-1. Equal texts become one.
-2. Each bucket's members are compared with its *pivot*, its most typical text. That joins most copies in linear time.
-3. Where a bucket still spans several groups, members of different groups are compared, unless their weights or their
-   distances from the pivot prove them too far apart. No bucket is capped.
+Equal texts first become one. Each text then gets a :mod:`tf_idf` vector, whose :mod:`weighted_minhash` samples put
+it into buckets, and :mod:`similarity_links` joins the texts of a bucket that are similar enough.
 """
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollmatch.frames import with_prefix
 from rollmatch.llm.corpus import keyed_rows, text_digest, whole_text
-from rollmatch.llm.tasks import Columns, map_rows
+from rollmatch.llm.similarity_links import linked_groups
 from rollmatch.llm.tf_idf import shingle_vectors
-from rollmatch.llm.weighted_minhash import Banding, weighted_overlap
-from rollmatch.operators.graph import connected_components
+from rollmatch.llm.weighted_minhash import Banding
+from rollmatch.skew.groups import with_group_totals
 from rollmatch.skew.hot_keys import find_hot_keys
-from rollmatch.skew.joins import join_pairs, lookup
+from rollmatch.skew.joins import lookup
 from rollmatch.workspace import materialize, prompt_shuffle_cleanup
 
 _ROUNDING = 1e-6
@@ -38,8 +30,8 @@ def near_duplicate_classes(
     classed by their own texts. A class of null ids alone has a null ``class_id``.
     """
     members = _classify(docs, threshold, shingle_words, banding)
-    classes = members.groupBy("class").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
-    return lookup(members, classes, ["class"]).select("doc_id", "class_id", "class_size")
+    classed = with_group_totals(members, ["class"], class_id=F.min("doc_id"), class_size=F.count("*"))
+    return classed.select("doc_id", "class_id", "class_size")
 
 
 def drop_near_duplicates(
@@ -68,84 +60,3 @@ def _classify(docs: DataFrame, threshold: float, shingle_words: int, banding: Ba
         groups = linked_groups(vectors, threshold)
         classed = lookup(rows, groups, ["digest"], "left", hot)
         return materialize(classed.select("doc_id", "digest", F.coalesce("group", "digest").alias("class")))
-
-
-def linked_groups(vectors: DataFrame, threshold: float) -> DataFrame:
-    """The ``group`` of each ``digest`` that has a link."""
-    members = vectors.select("digest", "total", "private", "rarity", F.explode("buckets").alias("bucket"))
-    pivot = F.min_by("digest", F.struct("rarity", "digest")).alias("pivot")
-    pivots = members.groupBy("bucket").agg(pivot, F.count("*").alias("size")).where("size > 1")
-    spokes = materialize(lookup(members.drop("rarity"), pivots, ["bucket"]).where("digest != pivot"))
-    measured = materialize(_with_similarity(spokes.select("digest", F.col("pivot").alias("other")), vectors))
-    groups = materialize(_groups(_links(measured, threshold)))
-
-    crowded = spokes.where("size > 2").join(measured.withColumnRenamed("other", "pivot"), ["digest", "pivot"])
-    grouped = crowded.join(groups, "digest", "left").withColumn("group", F.coalesce("group", "digest"))
-    further = materialize(_links(_with_similarity(_open_pairs(grouped, threshold), vectors), threshold))
-    return groups if further.isEmpty() else _groups(further.union(groups))
-
-
-def _open_pairs(members: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of a bucket's members that are in different groups and may yet be linked.
-
-    A member is first held against a summary of each larger group, so a large group is never paired with itself.
-    """
-    members = materialize(members.select("bucket", "group", "digest", "total", "private", "similarity"))
-    summaries = members.groupBy("bucket", "group").agg(
-        F.count("*").alias("size"),
-        F.min("private").alias("private"),
-        F.min("similarity").alias("farthest"),
-        F.max("similarity").alias("nearest"),
-    )
-    summaries = materialize(summaries)
-    split = summaries.groupBy("bucket").agg(F.count("*").alias("n_groups"), F.min("private").alias("least_private"))
-    members = lookup(members, split.where("n_groups > 1"), ["bucket"]).where(_could_reach("least_private", threshold))
-    members = materialize(lookup(members, summaries.select("bucket", "group", "size"), ["bucket", "group"]))
-    summaries = materialize(summaries.join(members.select("bucket", "group").distinct(), ["bucket", "group"]))
-
-    # One minus the similarity is a metric, so texts differ by at least as much as their distances from the pivot do.
-    slack = 1 - threshold
-    probes = join_pairs(members, _as_other(summaries), ["bucket"]).where(
-        (F.struct("size", "group") < F.struct(F.col("other_size").alias("size"), F.col("other_group").alias("group")))
-        & F.col("similarity").between(F.col("other_farthest") - slack, F.col("other_nearest") + slack)
-        & _could_reach("other_private", threshold)
-    )
-    probes = materialize(probes.select("bucket", "other_group", "digest", "total", "private", "similarity"))
-    most_shared = F.least(F.col("total") - F.col("private"), F.col("other_total") - F.col("other_private"))
-    pairs = join_pairs(probes, _as_other(members), ["bucket", "other_group"]).where(
-        (F.abs(F.col("similarity") - F.col("other_similarity")) <= slack)
-        & (most_shared >= threshold * (F.col("total") + F.col("other_total") - most_shared))
-    )
-    return pairs.select(F.col("other_digest").alias("digest"), F.col("digest").alias("other"))
-
-
-def _could_reach(other_private: str, threshold: float) -> Column:
-    """Whether a text would be similar enough to one that has all its shared weight and so much of its own."""
-    return F.col("total") - F.col("private") >= threshold * (F.col("total") + F.col(other_private))
-
-
-def _as_other(rows: DataFrame) -> DataFrame:
-    return with_prefix(rows, "other_", [name for name in rows.columns if name != "bucket"])
-
-
-def _with_similarity(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Each distinct pair of ``digest`` and ``other``, with the exact weighted Jaccard ``similarity``."""
-
-    def measure(batch: pa.RecordBatch) -> Columns:
-        sides = batch.select(["features", "weights", "other_features", "other_weights"]).to_pydict().values()
-        kinds = [np.uint64, np.float32] * 2
-        shared = np.array([weighted_overlap(*map(np.frombuffer, pair, kinds)) for pair in zip(*sides, strict=True)])
-        return [shared / (batch["total"].to_numpy() + batch["other_total"].to_numpy() - shared)]
-
-    pairs, vectors = materialize(pairs.distinct()), vectors.select("digest", "total", "features", "weights")
-    others = with_prefix(vectors, "other_").withColumnRenamed("other_digest", "other")
-    both = lookup(lookup(pairs, others, ["other"]), vectors, ["digest"], hot=find_hot_keys(pairs, ["digest"]))
-    return map_rows(both, measure, "similarity double", keep=["digest", "other"])
-
-
-def _links(measured: DataFrame, threshold: float) -> DataFrame:
-    return measured.where(F.col("similarity") >= threshold).select("digest", "other")
-
-
-def _groups(links: DataFrame) -> DataFrame:
-    return connected_components(links.toDF("src", "dst")).select("node", "component").toDF("digest", "group")

@@ -32,8 +32,9 @@ _KEY_BITS = 40
 """Within a shard, a shingle is known by this many bits. About one in a million is thus counted with another."""
 
 _CELL = "shard int, block int, keys binary, counts binary"
-_VECTOR = (
-    "digest binary, total double, private double, rarity double, features binary, weights binary, buckets array<bigint>"
+VECTOR_SCHEMA = (
+    "digest binary, total double, rarity double, features binary, weights binary, buckets array<bigint>, "
+    "rarest array<bigint>, heaviest_partner array<double>"
 )
 
 
@@ -42,9 +43,9 @@ def shingle_vectors(
 ) -> DataFrame:
     """The vectors of those rows of ``digest`` and ``text`` that could be ``threshold`` similar to another text.
 
-    ``total`` is a text's weight, and ``private`` the part in shingles that no other text has. That part can match
-    nothing, so a text with too much of it is left out, and ``features`` and ``weights`` list only the rest.
-    ``buckets`` come from the whole vector. ``rarity`` is the mean inverse document frequency.
+    A shingle that no other text has can match nothing, so a text with too many is left out, and ``features`` and
+    ``weights`` list only the others. The ``total`` weight and the ``buckets`` come from the whole vector. ``rarity``
+    is the mean inverse document frequency. For ``rarest`` and ``heaviest_partner``, see :func:`rarest_shingles`.
     """
     n_blocks = max(math.ceil(n_bytes / BLOCK_BYTES), min(shuffle_partitions(texts.sparkSession), n_texts), 1)
     census = _Census(min(n_blocks, 1 << 64 - _KEY_BITS), n_texts, width, threshold, banding)
@@ -53,7 +54,20 @@ def shingle_vectors(
     blocks = spread(dealt, "block").dropDuplicates(["block", "digest"])
     asked = spread(map_groups(blocks, ["block"], census.count_block, _CELL), "shard")
     answered = spread(map_groups(asked, ["shard"], census.sum_shard, _CELL), "block")
-    return map_group_pairs(blocks, answered, "block", census.weigh_block, _VECTOR)
+    return map_group_pairs(blocks, answered, "block", census.weigh_block, VECTOR_SCHEMA)
+
+
+def rarest_shingles(weights: np.ndarray, df: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the shingles that could be the rarest one that a text has in common with a similar text.
+
+    If it is, the two share no more than it and the commoner ones. That caps the other text's total weight, which is
+    returned too (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", 2008).
+    """
+    order = np.argsort(df, kind="stable")
+    from_here_on = np.cumsum(weights[order[::-1]], dtype=np.float64)[::-1]
+    total = from_here_on[0]
+    possible = (df[order] > 1) & (from_here_on >= threshold * total)
+    return order[possible], from_here_on[possible] * (1 + 1 / threshold) - total
 
 
 @dataclass(frozen=True)
@@ -84,15 +98,16 @@ class _Census:
 
     def weigh_block(self, block: pa.Table, answers: pa.Table) -> Columns:
         keys, frequencies, _ = _unpack_cells(answers.sort_by("shard"))
-        columns = [[] for _ in _VECTOR.split(",")]
+        columns = [[] for _ in VECTOR_SCHEMA.split(",")]
         for digest, (features, tf) in zip(block["digest"].to_pylist(), self._term_counts(block), strict=True):
             df = look_up(keys, frequencies, self._keys(features), 1)
             idf = 2 - np.log(df) / math.log(self.n_texts + 1)
             weights = ((1 + np.log(tf)) * idf).astype(np.float32)
-            total, private = weights.sum(dtype=np.float64), weights.sum(dtype=np.float64, where=df == 1)
-            if total and total - private >= self.threshold * total:
-                listed = features[df > 1].tobytes(), weights[df > 1].tobytes()
-                row = digest, total, private, idf.mean(), *listed, self.banding.buckets(features, weights)
+            total, shared = weights.sum(dtype=np.float64), df > 1
+            if total and weights.sum(dtype=np.float64, where=shared) >= self.threshold * total:
+                rarest, heaviest = rarest_shingles(weights, df, self.threshold)
+                row = digest, total, idf.mean(), features[shared].tobytes(), weights[shared].tobytes()
+                row += self.banding.buckets(features, weights), features[rarest].view(np.int64), heaviest
                 for column, value in zip(columns, row, strict=True):
                     column.append(value)
         return columns

@@ -5,7 +5,7 @@ from functools import cache
 
 import numpy as np
 
-from rollmatch.llm.arrays import odd_constants, scramble
+from rollmatch.llm.arrays import look_up, odd_constants, scramble
 
 _FEATURES_AT_ONCE = 256
 
@@ -45,13 +45,11 @@ def consistent_samples(features: np.ndarray, weights: np.ndarray, count: int) ->
     return samples
 
 
-def weighted_overlap(
+def smaller_weights(
     features: np.ndarray, weights: np.ndarray, other_features: np.ndarray, other_weights: np.ndarray
-) -> float:
-    """The sum of the smaller weights of the features that two non-empty vectors share. Features are ascending."""
-    partners = np.minimum(other_features.searchsorted(features), len(other_features) - 1)
-    shared = other_features[partners] == features
-    return np.minimum(weights, other_weights[partners]).sum(dtype=np.float64, where=shared)
+) -> np.ndarray:
+    """For each of some features, the smaller of its weight and its weight in a vector with ascending features."""
+    return np.minimum(weights, look_up(other_features, other_weights, features, 0))
 
 
 def _uniforms(features: np.ndarray, count: int) -> np.ndarray:

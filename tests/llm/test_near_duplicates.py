@@ -1,14 +1,17 @@
 import math
+import random
 import re
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from rollmatch.llm import jobs, near_duplicates, tf_idf
-from rollmatch.llm.near_duplicates import drop_near_duplicates, linked_groups, near_duplicate_classes
+from rollmatch.llm import jobs, similarity_links, tf_idf
+from rollmatch.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from rollmatch.llm.similarity_links import linked_groups
 from rollmatch.llm.weighted_minhash import consistent_samples
 from rollmatch.llm.words import split_words
 from tests.helpers import bag, frame, read_rows
@@ -70,30 +73,40 @@ def test_classes_equal_brute_force_on_chains_and_near_misses(spark, monkeypatch,
     assert 25 < len({class_id for _, class_id in expected}) < 80
 
 
-def test_a_link_that_passes_the_pivot_by_is_found(spark):
-    def vector(name: bytes, features: range, rarity: float) -> tuple:
-        listed = np.array(features, np.uint64).tobytes(), np.ones(len(features), np.float32).tobytes()
-        return name, float(len(features)), 0.0, rarity, *listed, [7]
-
-    schema = "digest binary, total double, private double, rarity double, features binary, weights binary, "
-    members = [vector(b"p", range(100), 1.0), vector(b"a", range(40, 140), 2.0), vector(b"b", range(45, 145), 2.0)]
-    vectors = frame(spark, schema + "buckets array<bigint>", [*members, vector(b"c", range(70, 170), 2.0)])
-    groups = {bytes(digest): group for digest, group in linked_groups(vectors, 0.8).collect()}
-    assert groups.keys() == {b"a", b"b"} and groups[b"a"] == groups[b"b"]
-
-
-def test_a_large_group_of_near_copies_costs_few_comparisons(spark, monkeypatch):
-    measure, n_pairs = near_duplicates._with_similarity, []
-
-    def counting(pairs, vectors):
-        n_pairs.append(pairs.distinct().count())
-        return measure(pairs, vectors)
-
-    monkeypatch.setattr(near_duplicates, "_with_similarity", counting)
-    rows = numbered([*(edited(prose(150, 0), 1, seed) for seed in range(1000)), *(prose(50, n) for n in range(1, 2001))])
-    sizes = Counter(row.class_size for row in near_duplicate_classes(documents(spark, rows)).collect())
-    assert sizes == {1000: 1000, 1: 2000}
-    assert sum(n_pairs) < 5000
+def test_links_that_pass_the_pivot_by_are_all_found(spark, monkeypatch, eager_splitting):
+    monkeypatch.setattr(similarity_links, "TILE_WEIGHT", 150)
+    rng = random.Random(0)
+    sets = [frozenset(range(start, start + rng.randint(30, 50))) for start in rng.choices(range(1, 300), k=150)]
+    df, rows = Counter(feature for features in sets for feature in features), []
+    for n, members in enumerate(map(sorted, sets)):
+        features, weights = np.array(members, np.int64), np.ones(len(members), np.float32)
+        rarest, heaviest = tf_idf.rarest_shingles(weights, np.array([df[member] for member in members]), 0.8 - 1e-9)
+        listed = features.tobytes(), weights.tobytes()
+        rows.append((bytes([n]), len(members), n, *listed, [7], features[rarest], heaviest))
+
+    expected = {n: frozenset([n]) for n in range(len(sets))}
+    for one, other in combinations(expected, 2):
+        if 5 * len(sets[one] & sets[other]) >= 4 * len(sets[one] | sets[other]):
+            expected |= dict.fromkeys(merged := expected[one] | expected[other], merged)
+    found = defaultdict(set)
+    for digest, group in linked_groups(frame(spark, tf_idf.VECTOR_SCHEMA, rows), 0.8 - 1e-9).collect():
+        found[group[0]].add(digest[0])
+    assert set(map(frozenset, found.values())) == {group for group in expected.values() if len(group) > 1}
+    assert len(found) > 10
+
+
+def test_large_groups_and_a_common_passage_cost_few_comparisons(spark, monkeypatch):
+    counts = []
+    for name in ("_verified", "_links_in_tiles"):
+        step = getattr(similarity_links, name)
+        counting = partial(lambda step, rows, *rest: counts.append(rows.count()) or step(rows, *rest), step)
+        monkeypatch.setattr(similarity_links, name, counting)
+    near_copies = [edited(prose(150, 0), 1, seed) for seed in range(1000)]
+    twins = [f"{prose(40, n)} {prose(100, 9999)} {ending}" for n in range(1, 1001) for ending in "ab"]
+    classes = near_duplicate_classes(documents(spark, numbered(near_copies + twins))).collect()
+    assert Counter(row.class_size for row in classes) == {1000: 1000, 2: 2000}
+    n_pairs, n_probes = counts
+    assert n_pairs < 30_000 and n_probes < 300
 
 
 def test_one_row_of_each_class_of_odd_documents_stays(spark):
@@ -109,4 +122,5 @@ def test_empty_table(spark):
 
 
 def test_job_equals_brute_force(spark, sample_dir):
-    assert bag(jobs.duplicate_classes(spark, sample_dir)) == bag(brute_force_classes(read_rows(sample_dir, "documents")))
+    expected = brute_force_classes(read_rows(sample_dir, "documents"))
+    assert bag(jobs.duplicate_classes(spark, sample_dir)) == bag(expected)
