@@ -48,4 +48,6 @@ def keyed_rows(docs: DataFrame, *key: Column | str) -> DataFrame:
 
     The key is a struct too, because equal structs join even where they hold nulls.
     """
-    return docs.select(F.struct(*key).alias("key"), F.struct("*").alias("row"))
+    rows = docs.select(F.struct(*key).alias("key"), F.struct("*").alias("row"))
+    # A stored key's fields are nullable. Left to the join, this cast would cost it a shuffle of its own.
+    return rows.withColumn("key", F.col("key").cast(rows.schema["key"].dataType.toNullable()))

@@ -14,6 +14,7 @@ from rollmatch.llm.weighted_minhash import Banding
 from rollmatch.skew.groups import with_group_totals
 from rollmatch.skew.hot_keys import find_hot_keys
 from rollmatch.skew.joins import lookup
+from rollmatch.skew.prefilter import Prefilter
 from rollmatch.workspace import materialize, prompt_shuffle_cleanup
 
 _ROUNDING = 1e-6
@@ -38,11 +39,12 @@ def drop_near_duplicates(
     docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, banding: Banding = Banding()
 ) -> DataFrame:
     """One document of each of the :func:`near_duplicate_classes`: the smallest id, null last, ties by text digest."""
-    key = F.struct("doc_id", "digest")
-    members = _classify(docs, threshold, shingle_words, banding)
-    kept = members.groupBy("class").agg(F.min_by(key, F.struct(F.isnull("doc_id"), key)).alias("key"))
-    rows = keyed_rows(docs, "doc_id", text_digest()).dropDuplicates(["key"])
-    return rows.join(kept, "key", "left_semi").select("row.*")
+    members = _classify(docs, threshold, shingle_words, banding).withColumn("key", F.struct("doc_id", "digest"))
+    classed = with_group_totals(members, ["class"], size=F.count("*"), first=F.min(F.struct(F.isnull("doc_id"), "key")))
+    copies = materialize(classed.where("size > 1").select("key", (F.col("key") != F.col("first.key")).alias("goes")))
+    rows, copied = keyed_rows(docs, "doc_id", text_digest()), Prefilter.of(copies, "key", for_wide_rows=True)
+    firsts = copied.near(rows).dropDuplicates(["key"]).join(copies.where("goes").distinct(), "key", "left_anti")
+    return copied.apart(rows).union(firsts).select("row.*")
 
 
 def _classify(docs: DataFrame, threshold: float, shingle_words: int, banding: Banding) -> DataFrame:

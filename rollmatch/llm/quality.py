@@ -17,6 +17,7 @@ from rollmatch.llm.tasks import map_rows
 from rollmatch.llm.text_quality import TextClassifier
 from rollmatch.llm.training import labelled_texts, verdicts
 from rollmatch.skew.joins import lookup
+from rollmatch.skew.prefilter import Prefilter
 from rollmatch.workspace import materialize
 
 PRIOR_STRENGTHS = (2.0, 1e9)
@@ -46,7 +47,8 @@ def score_quality(
 def keep_good(docs: DataFrame, labels: DataFrame, host: Column, path: Column, min_score: float = 0.5) -> DataFrame:
     """The documents to which :func:`score_quality` gives at least ``min_score``."""
     rejected = materialize(_score(docs, labels, host, path).where(F.col("score") < min_score).select("key"))
-    return keyed_rows(docs, *_identity(host, path)).join(rejected, "key", "left_anti").select("row.*")
+    rows, suspects = keyed_rows(docs, *_identity(host, path)), Prefilter.of(rejected, "key", for_wide_rows=True)
+    return suspects.apart(rows).union(suspects.near(rows).join(rejected, "key", "left_anti")).select("row.*")
 
 
 def _identity(host: Column, path: Column) -> list[Column | str]:

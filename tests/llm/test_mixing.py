@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from rollmatch.llm import jobs
+from rollmatch.llm.corpus import read_corpus_table
 from rollmatch.llm.mixing import Mix, mix_documents, pivotal_round, plan_mix
-from tests.helpers import bag, frame, read_rows
+from tests.helpers import bag, frame, plan_of, read_rows
 from tests.llm.samples import documents, odd_documents, prose
 
 
@@ -38,7 +39,7 @@ def test_pivotal_rounding_keeps_each_mean_and_the_weighted_sum():
 
 
 def test_a_deep_tree_meets_each_target_whatever_the_partitions(spark):
-    sources = ["hot"] * 6 + ["é", "😀", "￿", "Z", None]
+    sources = ["hot"] * 6 + ["é", "😀", "\uffff", "Z", None]
     rows = [{"doc_id": n + 10, "text": prose(5 + n % 40, n), "source": sources[n % 11]} for n in range(600)]
     rows += odd_documents(long_words=100)
     mix = Mix(weights=(1, 2, 3), fan_in=8)
@@ -65,6 +66,11 @@ def test_mixed_documents_follow_the_plan_and_a_table_of_weights(spark):
     assert {row.source for row in taken} == {"b", None}
 
 
+def test_mixing_shuffles_the_documents_once(spark, sample_dir, no_broadcasts):
+    plan = plan_of(mix_documents(read_corpus_table(spark, sample_dir, "documents"), Mix()), "simple")
+    assert plan.count("Exchange") == 2
+
+
 @pytest.mark.parametrize("rows", [[], [{"doc_id": 1}]])
 def test_nothing_to_take(spark, rows):
     assert bag(plan_mix(documents(spark, rows), Mix())) == bag((1, None, 0, 0, 0.0, 0) for _ in rows)
