@@ -24,6 +24,7 @@ from rollmatch.operators.graph import connected_components
 from rollmatch.skew.groups import Groups, with_group_totals
 from rollmatch.skew.hot_keys import find_hot_keys
 from rollmatch.skew.joins import join_pairs, lookup
+from rollmatch.skew.prefilter import Prefilter
 from rollmatch.workspace import materialize
 
 TILE_WEIGHT = 200_000
@@ -61,7 +62,7 @@ def _verified(pairs: DataFrame, weighted: DataFrame, threshold: float) -> DataFr
         return [_jaccard(shared, batch["total"].to_numpy(), batch["other_total"].to_numpy())]
 
     others = with_prefix(weighted, "other_", _WEIGHTED).withColumnRenamed("digest", "other")
-    both = lookup(pairs, others, ["other"]).join(weighted, "digest")
+    both = lookup(pairs, _needed(others, pairs, "other"), ["other"]).join(_needed(weighted, pairs, "digest"), "digest")
     measured = map_rows(both, measure, "similarity double", keep=["digest", "other"])
     return measured.where(F.col("similarity") >= threshold).drop("similarity")
 
@@ -90,8 +91,9 @@ def _links_in_tiles(probes: DataFrame, members: DataFrame, weighted: DataFrame,
     is_probe = F.col("is_probe")
     targets = members.join(probes.select("group").distinct(), "group", "left_semi")
     both = probes.withColumn("is_probe", F.lit(True)).union(targets.withColumn("is_probe", F.lit(False)))
+    both = materialize(both.join(weighted.select("digest", "total"), "digest"))
     sized = with_group_totals(
-        materialize(both.join(weighted.select("digest", "total"), "digest")),
+        both,
         ["group"],
         probe_weight=F.sum(F.when(is_probe, F.col("total"))),
         target_weight=F.sum(F.when(~is_probe, F.col("total"))),
@@ -103,7 +105,8 @@ def _links_in_tiles(probes: DataFrame, members: DataFrame, weighted: DataFrame,
         own = F.array(F.pmod(F.xxhash64("digest"), count))
         return F.explode(F.when(is_own_side, own).otherwise(F.sequence(F.lit(0), count - 1)))
 
-    tiles = sized.drop("total").join(weighted, "digest").withColumn("row", strips("probe_weight", is_probe))
+    tiles = sized.drop("total").join(_needed(weighted, both, "digest"), "digest")
+    tiles = tiles.withColumn("row", strips("probe_weight", is_probe))
     tiles = tiles.withColumn("column", strips("target_weight", ~is_probe))
     link = partial(_link_tile, threshold=threshold)
     return map_groups(tiles, ["group", "row", "column"], link, "digest binary, other binary")
@@ -122,6 +125,11 @@ def _link_tile(tile: pa.Table, threshold: float) -> Columns:
     return [list(links), list(links.values())]
 
 
+def _needed(vectors: DataFrame, stored: DataFrame, on: str) -> DataFrame:
+    """Drop, before they are shuffled, the vectors that no stored row asks for, if those rows are few enough."""
+    return Prefilter.of(stored, on, for_wide_rows=True).near(vectors)
+
+
 def _jaccard(shared: np.ndarray, total: np.ndarray | float, other_total: np.ndarray) -> np.ndarray:
     return shared / (total + other_total - shared)
 
