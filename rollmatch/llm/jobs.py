@@ -1,9 +1,5 @@
 """Ready-made corpus jobs. Each is a function of ``(spark, data_dir)`` that runs one operator over a whole table."""
 
-import zlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +10,6 @@ from rollmatch.llm.near_duplicates import near_duplicate_classes
 from rollmatch.llm.quality import score_quality
 from rollmatch.llm.records import read_token_records, write_token_records
 from rollmatch.llm.secret_scan import BASE_RULES, find_secrets
-from rollmatch.llm.tasks import Columns, map_rows
 from rollmatch.llm.token_counts import count_tokens
 from rollmatch.llm.top_k import quantize, search_top_k
 from rollmatch.llm.toxicity import ToxicityModel
@@ -100,13 +95,8 @@ def token_records(spark: SparkSession, data_dir: str, folder: str | None = None)
     folder = folder or run_folder(spark, "token_records")
     docs = read_corpus_table(spark, data_dir, "documents")
     write_token_records(docs, tokenizer_file("word_bpe_49k.json"), folder, END_ID)
-
-    def summary(batch: pa.RecordBatch) -> Columns:
-        ids, offsets = batch["ids"].values.to_numpy().astype("<u4"), batch["ids"].offsets.to_pylist()
-        return [batch["ids"].value_lengths(), [zlib.crc32(ids[start:end]) for start, end in pairwise(offsets)]]
-
-    added = "n_tokens bigint, ids_crc32 bigint"
-    return map_rows(read_token_records(spark, folder), summary, added, keep=["doc_id", "start"])
+    n_tokens, checksum = F.expr("octet_length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    return read_token_records(spark, folder, packed=True).select("doc_id", "start", n_tokens, checksum)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ task attempt writes under names of its own, and only what the manifest lists bel
 tasks therefore do no harm.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain, groupby
 from operator import itemgetter
 from uuid import uuid4
@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollmatch import files
-from rollmatch.llm.arrays import as_lists, offsets_of
 from rollmatch.llm.corpus import whole_text
 from rollmatch.llm.json_tokenizers import batch_encoder
 from rollmatch.llm.record_files import Record, pick_from_shard, read_index, scan_shard, write_shard
@@ -27,7 +26,6 @@ from rollmatch.skew.hot_keys import shuffle_partitions, spread
 from rollmatch.skew.timeline import with_total_before
 from rollmatch.workspace import materialize, prompt_shuffle_cleanup
 
-_SEQUENCES = "doc_id bigint, start bigint, ids array<int>"
 _IDS_PER_BATCH = 1 << 20
 
 
@@ -70,10 +68,11 @@ def write_token_records(
     manifest.drop("part", "number").write.parquet(f"{folder}/manifest")
 
 
-def read_token_records(spark: SparkSession, folder: str) -> DataFrame:
+def read_token_records(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
     """Each record's ``doc_id``, its ``ids``, and as ``start`` the number of ids in all records before it.
 
-    Every checksum is verified; a damaged or cut file is an error.
+    If ``packed``, the ids are not an array but the bytes of little-endian unsigned 32-bit integers, as a tensor takes
+    them. Every checksum is verified; a damaged or cut file is an error.
     """
     folder = files.qualified(spark, folder)
 
@@ -84,10 +83,10 @@ def read_token_records(spark: SparkSession, folder: str) -> DataFrame:
                 yield start, record
                 start += len(record.ids)
 
-    return map_partitions(_manifest(spark, folder), lambda batches: _as_columns(scan(batches)), _SEQUENCES)
+    return _sequences(_manifest(spark, folder), scan, packed)
 
 
-def read_shuffled(spark: SparkSession, folder: str, seed: int) -> DataFrame:
+def read_shuffled(spark: SparkSession, folder: str, seed: int, packed: bool = False) -> DataFrame:
     """The rows of :func:`read_token_records` in a random order that ``seed`` fixes.
 
     Only index entries are shuffled. Each record is then fetched by its offset.
@@ -109,7 +108,7 @@ def read_shuffled(spark: SparkSession, folder: str, seed: int) -> DataFrame:
     index = map_partitions(_manifest(spark, folder), list_entries, "shard string, offset bigint, start bigint")
     order = [F.xxhash64(F.lit(seed), "start"), "start"]
     shuffled = index.repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)
-    return map_partitions(shuffled, lambda batches: _as_columns(fetch(batches)), _SEQUENCES)
+    return _sequences(shuffled, fetch, packed)
 
 
 def _manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,9 +117,15 @@ def _manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spread(spark.read.parquet(f"{folder}/manifest"), "shard")
 
 
-def _as_columns(placed: Iterable[tuple[int, Record]]) -> Iterator[Columns]:
+def _sequences(
+    requests: DataFrame, read: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[int, Record]]], packed: bool
+) -> DataFrame:
+    schema = f"doc_id bigint, start bigint, ids {'binary' if packed else 'array<int>'}"
+    return map_partitions(requests, lambda batches: _as_columns(read(batches), packed), schema)
+
+
+def _as_columns(placed: Iterator[tuple[int, Record]], packed: bool) -> Iterator[Columns]:
     """Gather records and their starts into batches of bounded size."""
-    placed = iter(placed)
     for first in placed:
         doc_ids, starts, sequences, n_ids = [], [], [], 0
         for start, record in chain([first], placed):
@@ -130,5 +135,7 @@ def _as_columns(placed: Iterable[tuple[int, Record]]) -> Iterator[Columns]:
             n_ids += len(record.ids)
             if n_ids >= _IDS_PER_BATCH or len(starts) >= 10_000:
                 break
-        ids = as_lists(np.concatenate(sequences).astype(np.int32), offsets_of(list(map(len, sequences))))
-        yield [doc_ids, starts, ids]
+        if packed:
+            yield [doc_ids, starts, [ids.astype("<u4").tobytes() for ids in sequences]]
+        else:
+            yield [doc_ids, starts, [ids.astype(np.int32) for ids in sequences]]
