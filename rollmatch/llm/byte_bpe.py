@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame
 from tokenizers import Regex, pre_tokenizers
 
 from rollmatch.llm.corpus import whole_text
-from rollmatch.llm.segments import BATCH_BYTES, BYTE_LEVEL_PATTERN, SegmentEncoder
+from rollmatch.llm.segments import BYTE_LEVEL_PATTERN, SegmentEncoder
 from rollmatch.llm.tasks import Columns, map_rows
 from rollmatch.llm.transducer import StreamDecoder, Transducer, Vocabulary
 
 _DECODED_AT_ONCE = 8192
 
+_GENERATION_SIZE = 120_000
+"""Fewer segments are remembered than for other tokenizers, since the transducer's arcs need room as well."""
+
 
 def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = BYTE_LEVEL_PATTERN) -> DataFrame:
     """Give each document its token ``ids``, each match of ``pattern`` being encoded on its own.
@@ -25,7 +28,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = BYTE_LEVEL_PAT
     def encode(batch: pa.RecordBatch) -> Columns:
         return [_codec(ranks_path, pattern).encode(batch["text"])]
 
-    return map_rows(docs.select("doc_id", whole_text()), encode, "ids array<int>", piece_bytes=BATCH_BYTES)
+    return map_rows(docs.select("doc_id", whole_text()), encode, "ids array<int>")
 
 
 def decode_ids(sequences: DataFrame, ranks_path: str) -> DataFrame:
@@ -46,7 +49,7 @@ def round_trip(docs: DataFrame, ranks_path: str, pattern: str = BYTE_LEVEL_PATTE
         return [ids, codec.decode(ids)]
 
     texts = docs.select("doc_id", whole_text())
-    return map_rows(texts, there_and_back, "ids array<int>, decoded string", piece_bytes=BATCH_BYTES)
+    return map_rows(texts, there_and_back, "ids array<int>, decoded string")
 
 
 class Codec:
@@ -56,7 +59,7 @@ class Codec:
         self._vocabulary, self._transducer = vocabulary, Transducer(vocabulary)
         # This engine agrees with tiktoken on what is a letter or a digit; the regex module knows a newer Unicode.
         self._matches = pre_tokenizers.Split(Regex(pattern), "removed", invert=True).pre_tokenize_str
-        self._by_segment = SegmentEncoder(self._transduce) if pattern == BYTE_LEVEL_PATTERN else None
+        self._by_segment = SegmentEncoder(self._transduce, _GENERATION_SIZE) if pattern == BYTE_LEVEL_PATTERN else None
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if self._by_segment:

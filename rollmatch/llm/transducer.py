@@ -92,7 +92,7 @@ class Transducer:
 
     START = b""
 
-    def __init__(self, vocabulary: Vocabulary, max_arcs: int = 200_000):
+    def __init__(self, vocabulary: Vocabulary, max_arcs: int = 150_000):
         self._vocabulary, self._max_arcs = vocabulary, max_arcs
         self._arcs: dict[bytes, tuple[Tokens, bytes]] = {}
         self._finals: dict[bytes, Tokens] = {}
