@@ -5,7 +5,7 @@ import inspect
 import json
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from pathlib import Path
 
@@ -66,6 +66,7 @@ def _define_reconcile(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", required=True, help="folder for the report, the profile CSV and the snapshots")
     parser.add_argument("--cache", action="store_true", help="use the sources' snapshots, and save missing ones")
     parser.add_argument("--refresh", action="store_true", help="with --cache, save the snapshots anew")
+    parser.add_argument("--publish-in", metavar="DATABASE", help="with --cache, name the snapshots in Spark's catalog")
     parser.add_argument("--limit", type=int, default=0, help="take only this many rows of each source; 0 for all")
     parser.add_argument("--single-file", action="store_true", help="write the CSV as one file")
     parser.add_argument("--valid-json", action="store_true", help="escape the profiles, and list each row's post once")
@@ -87,10 +88,13 @@ def _reconcile(args: argparse.Namespace) -> None:
         database, extract = _database(spark, args.connection), store.table(roster_table)
         return extract_table(database, args.table, extract, args.split_by, args.readers, args.fetch_size)
 
+    def source(load: Callable[[], DataFrame] | None, table: str) -> Source:
+        return Source(load, store.path_of(table), f"{args.publish_in}.{table}" if args.publish_in else None)
+
     result = reconcile(
         spark,
-        Source(load_feed if args.feed_pages or args.feed_response else None, store.path_of(feed_table)),
-        Source(load_roster if args.roster or args.connection else None, store.path_of(roster_table)),
+        source(load_feed if args.feed_pages or args.feed_response else None, feed_table),
+        source(load_roster if args.roster or args.connection else None, roster_table),
         args.output,
         cache=args.cache,
         limit=args.limit,

@@ -16,7 +16,7 @@ from rollmatch.operators.tallies import is_matched, key_groups, pool
 from rollmatch.schema import FEED_PREFIX, KEY, PERSON_FIELDS
 from rollmatch.skew.groups import Groups
 from rollmatch.sources.profile_csv import ProfileExport
-from rollmatch.sources.snapshots import snapshot
+from rollmatch.sources.snapshots import publish_snapshot, snapshot
 from rollmatch.sources.tables import Store
 from rollmatch.workspace import materialize, run_together, short_lived_steps
 
@@ -31,16 +31,19 @@ class Source:
     """One side of the reconciliation. Its rows need the columns ``emd5``, ``name``, ``job`` and ``company``.
 
     ``load`` reads the source itself and is called only if no snapshot is used. ``snapshot_path`` is where a
-    caching run keeps its copy.
+    caching run keeps its copy, and ``snapshot_name`` a name under which it enters that copy in the catalog.
     """
 
     load: Callable[[], DataFrame] | None = None
     snapshot_path: str | None = None
+    snapshot_name: str | None = None
 
     def open(self, spark: SparkSession, cache: bool = False, limit: int = 0, refresh: bool = False) -> DataFrame:
         """The source's rows, cut to ``limit`` unless that is 0. A snapshot always holds the whole source."""
         if cache and self.snapshot_path:
             rows = snapshot(spark, self.snapshot_path, self.load, refresh)
+            if self.snapshot_name:
+                publish_snapshot(spark, self.snapshot_path, self.snapshot_name)
         elif self.load and not cache:
             rows = self.load()
         else:

@@ -120,6 +120,20 @@ def test_command_line_runs_jobs_over_a_folder(spark, tmp_path, capsys):
     assert "presence_counts: Control totals" in capsys.readouterr().out
 
 
+def test_snapshots_can_be_queried_by_name_and_follow_a_refresh(spark, tmp_path):
+    data = write_tables(tmp_path, feed_people=FEED, roster=ROSTER, feed_pages=[page(1, [])])
+    command = f"reconcile --feed-pages {data}/feed_pages.parquet --output {data}/o`ut --cache --publish-in default"
+    try:
+        for table, rows in (("roster", ROSTER), ("feed_people", FEED)):
+            main(f"{command} --roster {data}/{table}.parquet --refresh".split())
+            assert bag(spark.newSession().sql("SELECT job FROM roster_snapshot")) == bag([row["job"]] for row in rows)
+        assert spark.table("feed_snapshot").isEmpty()
+    finally:
+        for name in ("feed_snapshot", "roster_snapshot"):
+            spark.sql(f"DROP VIEW IF EXISTS {name}")
+    assert Table(spark, f"{data}/o`ut/roster_snapshot").read().count() == len(FEED)
+
+
 def test_readme_names_every_job():
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     assert not [name for name in find_jobs() if f"`{name}`" not in readme]
