@@ -16,9 +16,13 @@ _WIDE_PUNCTUATION = ((b"\xc2", 2), (b"\xe2\x80", 3), (b"\xe3\x80", 3))
 
 
 class Words(NamedTuple):
-    """The words of some texts. Those of text ``i`` lie between ``offsets[i]`` and ``offsets[i + 1]``."""
+    """The words of some texts. Those of text ``i`` lie between ``offsets[i]`` and ``offsets[i + 1]``.
+
+    A word's *head* is its first eight bytes as a little-endian number.
+    """
 
     hashes: np.ndarray
+    heads: np.ndarray
     n_bytes: np.ndarray
     offsets: np.ndarray
 
@@ -48,15 +52,16 @@ def split_words(texts: pa.Array) -> Words:
     continued[text_offsets] = False
     starts = np.flatnonzero(in_word & ~continued)
     n_bytes = np.flatnonzero(in_word[:-1] & ~continued[1:]) + 1 - starts
-    return Words(_hash_slices(data, starts, n_bytes), n_bytes, np.searchsorted(starts, text_offsets))
+    return Words(*_hashes_and_heads(data, starts, n_bytes), n_bytes, np.searchsorted(starts, text_offsets))
 
 
-def _hash_slices(padded: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Hash non-empty slices of bytes, eight bytes at a time."""
+def _hashes_and_heads(padded: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash non-empty slices of bytes, eight bytes at a time, and give the first eight of each as well."""
     eights = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
     counts = (lengths + 7) // 8
     offsets = offsets_of(counts)
     skipped = 8 * places(offsets)
     parts = eights[np.repeat(starts, counts) + skipped]
     parts &= _LOW_BYTES[np.minimum(np.repeat(lengths, counts) - skipped, 8)]
-    return np.add.reduceat(scramble(parts + skipped.astype(np.uint64) * odd_constants(1, 2)), offsets[:-1])
+    hashes = np.add.reduceat(scramble(parts + skipped.astype(np.uint64) * odd_constants(1, 2)), offsets[:-1])
+    return hashes, parts[offsets[:-1]].view(np.int64)
