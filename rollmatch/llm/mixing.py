@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from rollmatch.frames import union_all
 from rollmatch.llm.corpus import keyed_rows, whole_text
+from rollmatch.llm.repeats import repeat_rows
 from rollmatch.llm.tasks import Columns, map_groups
 from rollmatch.skew.joins import lookup
 from rollmatch.skew.timeline import with_total_before
@@ -48,7 +49,7 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     rows are rounded as one and share their copies evenly. The result depends on the rows and the seed alone, not on
     their order or partitions.
     """
-    units = _round_units(docs, mix).withColumn("nth", F.explode(F.sequence(F.lit(0), F.col("n_rows") - 1)))
+    units = repeat_rows(_round_units(docs, mix), "n_rows")
     copies = F.expr("(copies + nth) div n_rows").alias("copies")
     return units.select("key.doc_id", "key.source", "size", "source_size", "target", copies)
 
@@ -57,7 +58,7 @@ def mix_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """The documents themselves, each as often as :func:`plan_mix` says."""
     taken = materialize(_round_units(docs, mix).where("copies > 0").select("key", "copies"))
     rows = keyed_rows(docs, *_identity()).dropDuplicates(["key"]).join(taken, "key")
-    return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    return repeat_rows(rows, "copies", counted_in=taken).select("row.*")
 
 
 def word_count() -> Column:

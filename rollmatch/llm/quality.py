@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollmatch.llm.corpus import keyed_rows, whole_text
+from rollmatch.llm.repeats import repeat_rows
 from rollmatch.llm.tasks import map_rows
 from rollmatch.llm.text_quality import TextClassifier
 from rollmatch.llm.training import labelled_texts, verdicts
@@ -40,7 +41,7 @@ def score_quality(
     path is one site of its own. A null text is scored as an empty one, and repeated rows are each returned but count
     once. Without any labels every score is 0.5.
     """
-    scored = _score(docs, labels, host, path, max_labelled).withColumn("nth", F.explode(F.sequence(F.lit(1), "n_rows")))
+    scored = repeat_rows(_score(docs, labels, host, path, max_labelled), "n_rows")
     return scored.select("key.doc_id", "text_score", "host_rate", "path_rate", "score")
 
 

@@ -20,6 +20,7 @@ from sentencepiece import SentencePieceProcessor
 from rollmatch.frames import union_all
 from rollmatch.llm.corpus import text_digest, whole_text
 from rollmatch.llm.json_tokenizers import load_json_tokenizer, respects_segments
+from rollmatch.llm.repeats import repeat_rows
 from rollmatch.llm.tasks import Columns, map_partitions, map_rows
 from rollmatch.skew.hot_keys import spread
 from rollmatch.workspace import materialize
@@ -54,7 +55,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, chunk_chars: int = 32_768
     pending = huge = texts.where(is_huge).withColumn("digest", text_digest())
     while True:
         spliced = materialize(_splice(_encode_chunks(pending, tokenizer_path, chunk_chars, overlap)))
-        done = spliced.where("aligned").withColumn("copy", F.explode(F.sequence(F.lit(1), "n_copies")))
+        done = repeat_rows(spliced.where("aligned"), "n_copies")
         counted.append(done.select("doc_id", "n_bytes", "n_tokens", "n_chunks"))
         failed = spliced.where(~F.col("aligned"))
         if failed.isEmpty():
