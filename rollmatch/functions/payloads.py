@@ -3,7 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rollmatch.functions.strict_json import Restore, is_valid_json, parse_keeping_numbers, parse_strictly
+from rollmatch.functions.strict_json import (
+    Restore,
+    is_valid_json,
+    parse_keeping_numbers,
+    parse_strictly,
+    without_long_names,
+)
 from rollmatch.schema import FEED_FIELDS
 
 ROWS_SCHEMA = f"array<struct<{', '.join(f'{field}: string' for field in FEED_FIELDS)}>>"
@@ -30,15 +36,19 @@ def payload_rows(payload: Column, schema: str | None = None) -> Column:
 
     A payload is readable if it is one valid JSON object whose ``rows`` is an array of objects.
     """
-    rows = (parse_strictly(payload, f"struct<rows: {schema}>") if schema else parse_response(payload))["rows"]
+    rows = _member(payload, "rows", schema) if schema else parse_response(payload)["rows"]
     return F.transform(F.array(rows), lambda parsed: F.when(F.forall(parsed, F.isnotnull), parsed))[0]
 
 
 def declared_rows(payload: Column) -> Column:
     """The response's ``num_rows``; null unless that is a JSON integer that fits 64 bits."""
-    return parse_strictly(payload, "struct<num_rows: bigint>")["num_rows"]
+    return _member(payload, "num_rows", "bigint")
 
 
 def why_unreadable(payload: Column) -> Column:
     """For an unreadable payload: ``no_rows`` if it is JSON of another shape, else ``not_json``."""
     return F.when(is_valid_json(payload), "no_rows").otherwise("not_json")
+
+
+def _member(payload: Column, name: str, schema: str) -> Column:
+    return parse_strictly(without_long_names(payload), f"struct<{name}: {schema}>")[name]

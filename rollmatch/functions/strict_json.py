@@ -2,8 +2,8 @@
 
 ``from_json`` stops reading after the first value, so it accepts trailing text. Here the text is embedded in a
 document that ends with a seal, the text's own hash. The parser reaches the right seal without an error, having
-read exactly one value on the way, only if the text is one complete JSON value. Values nested about a thousand
-levels deep are refused.
+read exactly one value on the way, only if the text is one complete JSON value. A value that is read as a string
+is refused if it is nested about a thousand levels deep; one that the schema skips may be of any depth.
 """
 
 from collections.abc import Callable
@@ -23,9 +23,18 @@ _UP_TO_RESPELLED = (
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
 )
 
+# The parser refuses member names of over 50,000 UTF-16 units. The pattern steps to each name that may be so long.
+_MAX_NAME_UNITS = 50_000
+_WHOLE_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_SHORT_STRING = r'"(?:[^"\\]|\\.){0,20000}+"'
+_UP_TO_LONG_NAME = rf'(?s)\G((?:[^"]++|{_WHOLE_STRING}(?!\s*+:)|{_SHORT_STRING})*+)({_WHOLE_STRING})'
+
+LONG_NAME = "(long name)"
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxNestingDepth": str(2**31 - 1),
     "maxNumLen": str(2**31 - 1),
     "maxStringLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": "fault",
@@ -37,23 +46,31 @@ def parse_strictly(text: Column, schema: str) -> Column:
     return _sole_value(text, schema, seal=F.xxhash64(text))[0]
 
 
+def without_long_names(text: Column) -> Column:
+    """The text, valid or not as before, with :data:`LONG_NAME` for each member name that the parser might refuse."""
+    return _long_names_as_values(text, F.lit(LONG_NAME), F.lit(LONG_NAME))
+
+
 def parse_keeping_numbers(text: Column, schema: str, finish: Callable[[Column, Restore], Column]) -> Column:
     """Like :func:`parse_strictly`, but a number that is read as a string keeps its text: ``1.50`` is not ``1.5``.
 
-    While the text is parsed, such numbers are strings between marks that hold the text's hash. ``finish`` is given
-    the parsed value and a function that takes the marks out of a string, and must apply that to each string.
+    While the text is parsed, such numbers are strings between marks that hold the text's hash, and so are member
+    names that are too long for the parser. ``finish`` is given the parsed value and a function that takes the marks
+    out of a string, and must apply that to each string.
     """
 
     def parse(mark: Column) -> Column:
         def restore(value: Column) -> Column:
-            unmarked = F.regexp_replace(value, F.concat(F.lit('"?<'), mark, F.lit("|"), mark, F.lit('>"?')), "")
+            unmarked = F.regexp_replace(value, F.format_string('"<%1$s":|,"%1$s>"|"?<%1$s|%1$s>"?', mark), "")
             return F.when(value.contains(mark), unmarked).otherwise(value)
 
         marked = F.regexp_replace(text, _UP_TO_RESPELLED, F.concat(F.lit('$1"<'), mark, F.lit("$2"), mark, F.lit('>"')))
+        marked = _long_names_as_values(marked, F.concat(F.lit("<"), mark), F.concat(mark, F.lit(">")))
         parsed = _sole_value(F.when(mark.isNull(), text).otherwise(marked), schema, seal=F.xxhash64(text))
         return F.transform(parsed, lambda value: F.when(mark.isNull(), value).otherwise(finish(value, restore)))[0]
 
-    mark = F.when(text.rlike(_MAY_BE_RESPELLED), F.concat(F.lit("#"), F.hex(F.xxhash64(text)), F.lit("#")))
+    needs_marks = text.rlike(_MAY_BE_RESPELLED) | _has_long_name(text)
+    mark = F.when(needs_marks, F.concat(F.lit("#"), F.hex(F.xxhash64(text)), F.lit("#")))
     return F.transform(F.array(mark), parse)[0]
 
 
@@ -63,6 +80,20 @@ def is_valid_json(text: Column) -> Column:
     return _sole_value(F.regexp_replace(text, _STRING, '"$1'), "string", seal=F.xxhash64(text)).isNotNull()
 
 
+def _has_long_name(text: Column) -> Column:
+    return (F.octet_length(text) > _MAX_NAME_UNITS) & text.rlike(_UP_TO_LONG_NAME)
+
+
+def _long_names_as_values(text: Column, before: Column, after: Column) -> Column:
+    """Turn ``"long name":value`` into ``"before":"long name","after":value``, as values may have any length."""
+    members = F.concat(F.lit('$1"'), before, F.lit('":$2,"'), after, F.lit('"'))
+
+    def moved(bound: Column) -> Column:
+        return F.when(_has_long_name(bound), F.regexp_replace(bound, _UP_TO_LONG_NAME, members)).otherwise(bound)
+
+    return F.transform(F.array(text), moved)[0]
+
+
 def _sole_value(text: Column, schema: str, seal: Column) -> Column:
     """An array that holds the text's one value (which may be JSON's null), or null."""
     sealed = F.concat(F.lit('{"values":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))

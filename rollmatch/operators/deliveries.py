@@ -38,7 +38,10 @@ def audit_pages(pages: DataFrame) -> DataFrame:
 
 
 def count_fields(pages: DataFrame) -> DataFrame:
-    """For each ``field`` of the fixed schema or of any readable row: the rows with and without it, and when it came."""
+    """For each ``field`` of the fixed schema or of any readable row: the rows with and without it, and when it came.
+
+    Names of tens of thousands of characters are counted together, as "(long name)".
+    """
     rows = payload_rows(F.col("payload"), "array<map<string, string>>")
     delivered = filled(pages.select("fetched_at", F.explode_outer(rows).alias("row")), "row")
     # Every row also gets a null field, whose count is then that of all rows.

@@ -4,6 +4,8 @@ import json
 
 import pytest
 
+from rollmatch.functions.strict_json import LONG_NAME
+from rollmatch.operators.deliveries import audit_pages, count_fields
 from rollmatch.operators.quality import split_by_validity
 from rollmatch.schema import FEED_FIELDS
 from rollmatch.sources.dataset import read_table
@@ -108,6 +110,24 @@ def test_keeping_numbers_makes_no_broken_payload_readable(spark):
     assert page_records(parse_pages(frame(spark, "feed_pages", pages))).isEmpty()
 
 
+@pytest.mark.parametrize("name", ["n" * 60_000, "🌿" * 26_000, '":\\' * 20_000], ids=["plain", "wide", "escaped"])
+def test_very_long_member_names_lose_no_record(spark, name):
+    nested = json.dumps({"a": 1, name: {name: name}}, separators=(",", ":"), ensure_ascii=False)
+    quoted = json.dumps(name, ensure_ascii=False)
+    response = f'{{{quoted} :0,"rows":[{{"id":1.50,{quoted}:2}},{{"id":{quoted},"job":{nested}}}],"num_rows":2}}'
+    broken = [f'{{"rows":[{{"id":{quoted}:1}}]}}', f'{{"rows":[{{{quoted[:-1]}\\x":1}}]}}']
+    pages = frame(spark, "feed_pages", [page(n, payload) for n, payload in enumerate([response, *broken])])
+    first, second = page_records(parse_pages(pages)).orderBy("row_no").collect()
+    assert (first.id, first.job, second.id, json.loads(second.job)) == ("1.50", None, name, json.loads(nested))
+    assert bag(audit_pages(pages).select("page_id", "status")) == bag([(0, "ok"), (1, "not_json"), (2, "not_json")])
+    assert bag(count_fields(pages).where("NOT in_schema").select("field", "rows_with")) == bag([(LONG_NAME, 1)])
+
+
+def test_a_deeply_nested_unknown_field_loses_no_record(spark):
+    pages = frame(spark, "feed_pages", [page(1, f'{{"rows":[{{"x":{"[" * 50_000}{"]" * 50_000},"id":9}}]}}')])
+    assert bag(page_records(parse_pages(pages)).select("id")) == bag([("9",)])
+
+
 def test_each_payload_is_parsed_once(spark, sample_dir):
     records = page_records(parse_pages(read_table(spark, sample_dir, "feed_pages"))).where("emd5 IS NOT NULL")
     assert plan_of(records).count("from_json") == 1
