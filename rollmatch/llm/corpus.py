@@ -51,3 +51,12 @@ def keyed_rows(docs: DataFrame, *key: Column | str) -> DataFrame:
     rows = docs.select(F.struct(*key).alias("key"), F.struct("*").alias("row"))
     # A stored key's fields are nullable. Left to the join, this cast would cost it a shuffle of its own.
     return rows.withColumn("key", F.col("key").cast(rows.schema["key"].dataType.toNullable()))
+
+
+def one_row_per_key(rows: DataFrame) -> DataFrame:
+    """Of the :func:`keyed_rows` that share a key and a text, the one whose other columns have the lowest hash.
+
+    ``dropDuplicates`` would keep whichever came first, which can change when a lost task is run again.
+    """
+    ranked = rows.withColumn("rank", F.xxhash64(F.to_json(F.col("row").dropFields("text"))))
+    return ranked.groupBy("key").agg(F.min_by("row", "rank").alias("row"))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollmatch.frames import union_all
-from rollmatch.llm.corpus import keyed_rows, whole_text
+from rollmatch.llm.corpus import keyed_rows, one_row_per_key, whole_text
 from rollmatch.llm.repeats import repeat_rows
 from rollmatch.llm.tasks import Columns, map_groups
 from rollmatch.skew.joins import lookup
@@ -55,9 +55,13 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The documents themselves, each as often as :func:`plan_mix` says."""
+    """The documents themselves, each as often as :func:`plan_mix` says.
+
+    Rows with the same source, id and text are one document. If their other columns differ, a hash of those picks the
+    row that stands for them all.
+    """
     taken = materialize(_round_units(docs, mix).where("copies > 0").select("key", "copies"))
-    rows = keyed_rows(docs, *_identity()).dropDuplicates(["key"]).join(taken, "key")
+    rows = one_row_per_key(keyed_rows(docs, *_identity())).join(taken, "key")
     return repeat_rows(rows, "copies", counted_in=taken).select("row.*")
 
 

@@ -7,7 +7,7 @@ it into buckets, and :mod:`similarity_links` joins the texts of a bucket that ar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollmatch.llm.corpus import keyed_rows, text_digest, whole_text
+from rollmatch.llm.corpus import keyed_rows, one_row_per_key, text_digest, whole_text
 from rollmatch.llm.similarity_links import linked_groups
 from rollmatch.llm.tf_idf import shingle_vectors
 from rollmatch.llm.weighted_minhash import Banding
@@ -38,12 +38,15 @@ def near_duplicate_classes(
 def drop_near_duplicates(
     docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, banding: Banding = Banding()
 ) -> DataFrame:
-    """One document of each of the :func:`near_duplicate_classes`: the smallest id, null last, ties by text digest."""
+    """One document of each of the :func:`near_duplicate_classes`: the one with the smallest id, null last.
+
+    Ties go by the text's digest and then by a hash of the other columns, never by the order of the rows.
+    """
     members = _classify(docs, threshold, shingle_words, banding).withColumn("key", F.struct("doc_id", "digest"))
     classed = with_group_totals(members, ["class"], size=F.count("*"), first=F.min(F.struct(F.isnull("doc_id"), "key")))
     copies = materialize(classed.where("size > 1").select("key", (F.col("key") != F.col("first.key")).alias("goes")))
     rows, copied = keyed_rows(docs, "doc_id", text_digest()), Prefilter.of(copies, "key", for_wide_rows=True)
-    firsts = copied.near(rows).dropDuplicates(["key"]).join(copies.where("goes").distinct(), "key", "left_anti")
+    firsts = one_row_per_key(copied.near(rows)).join(copies.where("goes").distinct(), "key", "left_anti")
     return copied.apart(rows).union(firsts).select("row.*")
 
 

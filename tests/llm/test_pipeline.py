@@ -2,14 +2,15 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, drop_copies, mix_sources, run
 from rollmatch.llm.byte_bpe import decode_ids
-from rollmatch.llm.corpus import read_documents, tokenizer_file
+from rollmatch.llm.corpus import SCHEMAS, read_documents, tokenizer_file
 from rollmatch.llm.jobs import BYTE_RANKS_FILE, duplicate_classes, source_mix, token_records
 from rollmatch.workspace import materialize
-from tests.helpers import bag, read_rows
-from tests.llm.samples import documents, odd_documents
+from tests.helpers import bag, frame, read_rows
+from tests.llm.samples import documents, odd_documents, prose
 from tests.test_reruns import losing_shuffle_output
 
 
@@ -42,6 +43,16 @@ def test_each_stage_takes_odd_and_empty_tables(spark, small_sample_dir, no_broad
     assert stage(spark, documents(spark, []), small_sample_dir).collect() == []
 
 
+@pytest.mark.parametrize("stage", [drop_copies, mix_sources])
+def test_the_order_of_rows_that_tie_in_id_and_text_changes_no_result(spark, small_sample_dir, stage):
+    def kept(langs: list[str | None]) -> list:
+        rows = [{"doc_id": 1, "text": prose(30, 0), "lang": lang} for lang in langs]
+        docs = frame(spark, SCHEMAS["documents"], rows).coalesce(1)
+        return stage(spark, docs.withColumn("tags", F.create_map(F.lit("lang"), "lang")), small_sample_dir).collect()
+
+    assert kept(["de", None, "en"]) == kept(["en", "de", None]) != []
+
+
 def test_lost_shuffle_output_changes_no_result(spark, small_sample_dir, no_broadcasts):
     jobs = duplicate_classes, source_mix, token_records
     undisturbed = [bag(job(spark, small_sample_dir)) for job in jobs]
