@@ -34,6 +34,8 @@ class ToxicityModel:
 
         Null labels and labels without a document are ignored, and repeated labels vote. If no expression is telling,
         every text with words gets the share of toxic ones among those held back, or 0.5 if there are none.
+        The model is sent to every task, so each of its tables keeps only its ``max_expressions`` strongest entries.
+        The probability of the others goes to the backoff.
         """
         labelled = labelled_texts(docs, labels, "toxic", max_labelled)
         held_back = F.pmod(F.xxhash64("text"), CALIBRATION_FOLDS) == 0
