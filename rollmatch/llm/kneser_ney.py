@@ -9,19 +9,23 @@ models are pruned to the *telling* words and bigrams, which the marked class use
 mass of all others goes to ``rest``, so the shared counts smooth them, and they add no noise to a likelihood ratio.
 Words that are too rare to be telling alone, but are so together with others that begin alike, count as their stem.
 
+No table is cut to a size. Tasks settle the words that the entries they hold can answer for, and leave the others
+*open*. Those are joined to the whole tables, so how much a task holds changes only where a probability is computed.
+
 Arrays with two columns hold the ordinary class first and the marked class second.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple, Self
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollmatch.llm.arrays import look_up, owners, row_sums
+from rollmatch.llm.arrays import as_lists, offsets_of, owners, row_sums
+from rollmatch.llm.model_tables import ModelTable, counted_lookup
 from rollmatch.llm.stems import Stems, possible_stems
 from rollmatch.llm.tasks import Columns, map_partitions, map_rows
 from rollmatch.llm.words import split_words
@@ -35,105 +39,154 @@ MIN_G_STATISTIC = 10.83
 
 _CLASSES = ("ordinary", "marked")
 _WORD_COUNTS = (*_CLASSES, "shared")
+_BIGRAM = ["context", "word"]
 _TEXT_START = 0
 
-
-class _Table(NamedTuple):
-    """Values by ascending key."""
-
-    keys: np.ndarray
-    values: np.ndarray
-
-    @classmethod
-    def of(cls, keys: np.ndarray, values: np.ndarray) -> Self:
-        order = np.argsort(keys)
-        return cls(keys[order], values[order])
-
-    def get(self, wanted: np.ndarray, default: float) -> np.ndarray:
-        return look_up(self.keys, self.values, wanted, default)
+_SETTLED = (
+    "n_words bigint, ordinary double, marked double, "
+    "open array<struct<context int, context_head bigint, word int, head bigint>>"
+)
 
 
 @dataclass(frozen=True)
 class ClassModels:
-    """The first terms of the three lines above, the rest of each context that has telling bigrams, and the stems."""
-
-    bigrams: _Table
-    context_rests: _Table
-    words: _Table
-    shared_words: _Table
+    """The first term and the rest of each of the three lines above, and the stems."""
+
+    bigrams: ModelTable
+    context_rests: ModelTable
+    words: ModelTable
+    class_rests: list[float]
+    shared_words: ModelTable
+    shared_rest: float
     stems: Stems
 
     @classmethod
     def fit(cls, labelled: DataFrame, max_expressions: int) -> Self:
-        """Count all bigrams of the texts. Each table then keeps its ``max_expressions`` strongest entries."""
+        """Count all bigrams of the texts. Of each table, tasks hold at most ``max_expressions`` entries."""
         windows = map_partitions(labelled.select("text", "label"), _windows, _WINDOW)
         with prompt_shuffle_cleanup(labelled.sparkSession):
-            bigrams = materialize(windows.groupBy("context", "word").agg(*_class_counts()))
+            bigrams = materialize(windows.groupBy(*_BIGRAM).agg(*_class_counts()))
             seen_in = [F.count_if(F.col(name) > 0).alias(name) for name in _CLASSES]
             words = materialize(bigrams.groupBy("word").agg(*seen_in, F.count("*").alias("shared")))
             n_tokens, (*n_bigrams, n_shared) = _totals(bigrams, *_CLASSES), _totals(words, *_WORD_COUNTS)
             stems, words = _pool_rare_words(words, labelled, n_bigrams, max_expressions)
 
         # Many copies of one marked text inflate its bigrams' counts, but not the number of words seen before them.
-        suspects = materialize(_telling(bigrams, n_tokens, max_expressions))
-        surroundings = windows.join(F.broadcast(suspects), ["context", "word"], "left_semi").distinct()
-        varied = _telling(surroundings.groupBy("context", "word").agg(*_class_counts()), n_bigrams, max_expressions)
-        telling = materialize(suspects.join(F.broadcast(varied), ["context", "word"], "left_semi"))
-        followed = bigrams.join(F.broadcast(telling), "context", "left_semi").groupBy("context")
-        after = followed.agg(*(F.sum(name).alias(f"all_{name}") for name in _CLASSES))
-
-        pairs = telling.join(after, "context").toArrow().sort_by([("context", "ascending"), ("word", "ascending")])
-        own = _discounted(_matrix(pairs, *_CLASSES), _matrix(pairs, *(f"all_{name}" for name in _CLASSES)))
-        contexts, firsts = np.unique(pairs["context"].to_numpy(), return_index=True)
-        singles = _telling(words, n_bigrams, max_expressions).toArrow()
-        common = words.orderBy(F.desc("shared"), "word").limit(max_expressions).toArrow()
-        known = pa.concat_tables([singles, common]).group_by(["word", "shared"]).aggregate([])
-        return cls(
-            _Table.of(_bigram_keys(pairs["context"].to_numpy(), pairs["word"].to_numpy()), own),
-            _Table(contexts, 1 - np.add.reduceat(own, firsts)),
-            _Table.of(singles["word"].to_numpy(), _discounted(_matrix(singles, *_CLASSES), n_bigrams)),
-            _Table.of(known["word"].to_numpy(), _discounted(known["shared"].to_numpy(), n_shared)),
-            stems,
-        )
+        suspects = materialize(_telling(bigrams, n_tokens))
+        surroundings = counted_lookup(windows, suspects, _BIGRAM, "left_semi", max_expressions).distinct()
+        varied = _telling(surroundings.groupBy(*_BIGRAM).agg(*_class_counts()), n_bigrams)
+        telling = materialize(suspects.join(varied, _BIGRAM, "left_semi"))
+
+        pairs, context_rests = _bigram_tables(telling, bigrams, max_expressions)
+        class_totals = dict(zip(_CLASSES, n_bigrams, strict=True))
+        singles, class_rests = _word_table(_telling(words, n_bigrams), class_totals, max_expressions)
+        shared, (shared_rest,) = _word_table(words, {"shared": n_shared}, max_expressions)
+        return cls(pairs, context_rests, singles, class_rests, shared, shared_rest, stems)
+
+    @property
+    def is_held_whole(self) -> bool:
+        parts = (self.bigrams, self.context_rests, self.words, self.shared_words, self.stems)
+        return all(part.is_held_whole for part in parts)
 
     def probabilities(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """The probability of each word after its context, in each class."""
-        shared = self.shared_words.get(words, 0) + (1 - self.shared_words.values.sum()) / 2**32
-        alone = self.words.get(words, 0) + (1 - self.words.values.sum(axis=0)) * shared[:, None]
+        """The probability of each word after its context, in each class; NaN if the held entries leave it open."""
+        shared = self.shared_words.get(words, 0) + self.shared_rest / 2**32
+        alone = self.words.get(words, 0) + shared * self.class_rests
         return self.bigrams.get(_bigram_keys(contexts, words), 0) + self.context_rests.get(contexts, 1) * alone
 
-    def mean_log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """Each text's log-likelihood per word in each class; NaN if it has no words."""
-        words, offsets = word_codes(texts, self.stems)
-        logs = np.log(self.probabilities(_preceding(words, offsets), words))
-        lengths = np.where(np.diff(offsets) > 0, np.diff(offsets), np.nan)
-        return np.column_stack([row_sums(column, offsets) / lengths for column in logs.T])
-
-
-def word_codes(texts: pa.Array, stems: Stems | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The texts' words, or their stems, as 32-bit hashes, and their offsets."""
+    def mean_log_likelihoods(self, texts: DataFrame, keep: list[str]) -> DataFrame:
+        """Each row's ``keep`` columns, and its text's log-likelihood per word in each class; null without words."""
+        sums = map_rows(texts, self._settle, _SETTLED, keep)
+        if not self.is_held_whole:
+            # Stored, so that both sides of the join see the same row numbers.
+            sums = materialize(sums.withColumn("row", F.monotonically_increasing_id()))
+            sums = sums.join(self._open_sums(sums.select("row", F.inline("open"))), "row", "left")
+            sums = sums.withColumns({name: F.col(name) + F.zeroifnull(f"open_{name}") for name in _CLASSES})
+        return sums.select(*keep, *(F.try_divide(name, "n_words").alias(name) for name in _CLASSES))
+
+    def _settle(self, batch: pa.RecordBatch) -> Columns:
+        """Each text's number of words, the log-likelihood of its settled words in each class, and its open words."""
+        words = split_words(batch["text"])
+        codes, heads = self.stems.pool(words.hashes.astype(np.int32), words.heads)
+        contexts, context_heads = _preceding(codes, words.offsets), _preceding(heads, words.offsets)
+        logs = np.log(self.probabilities(contexts, codes))
+        is_open = np.isnan(logs[:, 0]) | (heads != 0) | (context_heads != 0)
+        logs[is_open] = 0
+        fields = {"context": contexts, "context_head": context_heads, "word": codes, "head": heads}
+        open_words = pa.StructArray.from_arrays([field[is_open] for field in fields.values()], list(fields))
+        sums = (row_sums(column, words.offsets) for column in logs.T)
+        return [np.diff(words.offsets), *sums, as_lists(open_words, offsets_of(is_open)[words.offsets])]
+
+    def _open_sums(self, words: DataFrame) -> DataFrame:
+        """Per ``row``, the log-likelihood of its open words in each class, from the whole tables."""
+        words = self.stems.pool_open(self.stems.pool_open(words, "word", "head"), "context", "context_head")
+        words = words.withColumn("bigram", _bigram_key())
+        terms = self.bigrams.attach(words, "bigram", "paired")
+        terms = self.context_rests.attach(terms, "context", "rest", words)
+        terms = self.words.attach(terms, "word", "single", words)
+        terms = self.shared_words.attach(terms, "word", "common", words)
+        shared = F.zeroifnull("common.shared") + self.shared_rest / 2**32
+
+        def log_likelihood(name: str, class_rest: float) -> Column:
+            alone = F.zeroifnull(f"single.{name}") + shared * class_rest
+            chance = F.zeroifnull(f"paired.{name}") + F.coalesce(f"rest.{name}", F.lit(1)) * alone
+            # Decimals give the same sum in whatever order the words arrive.
+            return F.sum(F.log(chance).cast("decimal(18,14)")).cast("double").alias(f"open_{name}")
+
+        return terms.groupBy("row").agg(*map(log_likelihood, _CLASSES, self.class_rests))
+
+
+def word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' words as 32-bit hashes, and their offsets."""
     words = split_words(texts)
-    codes = words.hashes.astype(np.int32)
-    return stems.pool(codes, words.heads) if stems else codes, words.offsets
-
-
-def _pool_rare_words(words: DataFrame, texts: DataFrame, totals: list[int], limit: int) -> tuple[Stems, DataFrame]:
+    return words.hashes.astype(np.int32), words.offsets
+
+
+def _bigram_tables(telling: DataFrame, bigrams: DataFrame, max_held: int) -> tuple[ModelTable, ModelTable]:
+    """The first term of each telling bigram, and the rest of each context that has any."""
+    taken = materialize(telling.groupBy("context").agg(*(F.sum(_discounted(n)).alias(f"own_{n}") for n in _CLASSES)))
+    followed = counted_lookup(bigrams, taken, ["context"], "left_semi", max_held).groupBy("context")
+    contexts = materialize(taken.join(followed.agg(*(F.sum(n).alias(f"all_{n}") for n in _CLASSES)), "context"))
+    pairs = materialize(counted_lookup(telling, contexts, ["context"], "inner", max_held))
+    totals = {name: F.greatest(f"all_{name}", F.lit(1)) for name in _CLASSES}
+    terms = {name: _discounted(name) / total for name, total in totals.items()}
+    rests = {name: 1 - F.col(f"own_{name}") / total for name, total in totals.items()}
+    return (
+        ModelTable.of(pairs, _bigram_key(), terms, F.col("ordinary") + F.col("marked"), max_held),
+        ModelTable.of(contexts, F.col("context"), rests, F.col("all_ordinary") + F.col("all_marked"), max_held),
+    )
+
+
+def _word_table(words: DataFrame, totals: dict[str, int], max_held: int) -> tuple[ModelTable, list[float]]:
+    """The words' discounted shares of each of the ``totals``, and the rests that they leave."""
+    totals = {name: max(total, 1) for name, total in totals.items()}
+    terms = {name: _discounted(name) / total for name, total in totals.items()}
+    taken = _totals(words, *map(_discounted, totals))
+    rests = [1 - own / total for own, total in zip(taken, totals.values(), strict=True)]
+    return ModelTable.of(words, F.col("word"), terms, F.col("shared"), max_held), rests
+
+
+def _pool_rare_words(words: DataFrame, texts: DataFrame, totals: list[int], max_held: int) -> tuple[Stems, DataFrame]:
     """The telling beginnings of the words that are not telling themselves, and the counts with those words pooled.
 
     Each word goes to its most telling beginning. One that owes its lean to a longer one is thus left with plain words.
     """
+
+    def strengths(telling: DataFrame, key: str) -> ModelTable:
+        return ModelTable.of(telling, F.col(key), {"strength": F.col("strength")}, F.col("shared"), max_held)
+
     heads = map_partitions(texts.select("text"), _heads, "word int, head bigint").groupBy("word")
     spelled = materialize(words.join(heads.agg(F.max("head").alias("head")), "word"))
-    whole = materialize(_telling(words, totals, limit).select("word"))
-    rare, sums = spelled.join(F.broadcast(whole), "word", "left_anti"), [F.sum(n).alias(n) for n in _WORD_COUNTS]
+    whole, sums = materialize(_telling(words, totals)), [F.sum(n).alias(n) for n in _WORD_COUNTS]
+    rare = counted_lookup(spelled, whole, ["word"], "left_anti", max_held)
     beginnings = rare.withColumn("stem", F.explode(possible_stems(F.col("head")))).groupBy("stem").agg(*sums)
-    best_first = _telling(beginnings, totals, limit).toArrow()["stem"].to_numpy()
-    stems = Stems.of(best_first, whole.toArrow()["word"].to_numpy())
+    stems = Stems(strengths(materialize(_telling(beginnings, totals)), "stem"), strengths(whole, "word"))
 
     def pool(batch: pa.RecordBatch) -> Columns:
-        return [stems.pool(batch["word"].to_numpy(), batch["head"].to_numpy())]
+        return stems.pool(batch["word"].to_numpy(), batch["head"].to_numpy())
 
-    return stems, materialize(map_rows(spelled, pool, "word int", keep=_WORD_COUNTS).groupBy("word").agg(*sums))
+    pooled = stems.pool_open(map_rows(spelled, pool, "word int, head bigint", keep=_WORD_COUNTS), "word", "head")
+    return stems, materialize(pooled.groupBy("word").agg(*sums))
 
 
 def _heads(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -163,12 +216,12 @@ def _class_counts() -> list[Column]:
     return [F.count_if(~F.col("label")).alias("ordinary"), F.count_if("label").alias("marked")]
 
 
-def _totals(counts: DataFrame, *columns: str) -> list[int]:
+def _totals(counts: DataFrame, *columns: Column | str) -> list[float]:
     return [total or 0 for total in counts.agg(*map(F.sum, columns)).first()]
 
 
-def _telling(counts: DataFrame, totals: list[int], limit: int) -> DataFrame:
-    """The rows that lean most surely to the marked class, by Dunning's likelihood-ratio test."""
+def _telling(counts: DataFrame, totals: list[int]) -> DataFrame:
+    """All rows that surely lean to the marked class, with their ``strength`` in Dunning's likelihood-ratio test."""
     share = (totals[1] + 1) / (sum(totals) + 2)
     ordinary, marked = map(F.col, _CLASSES)
 
@@ -177,16 +230,16 @@ def _telling(counts: DataFrame, totals: list[int], limit: int) -> DataFrame:
 
     statistic = 2 * (surprise(marked, share) + surprise(ordinary, 1 - share))
     leaning = counts.where((marked / share >= MIN_RATIO * ordinary / (1 - share)) & (statistic >= MIN_G_STATISTIC))
-    return leaning.orderBy(statistic.desc(), *counts.columns).limit(limit)
+    return leaning.withColumn("strength", statistic)
 
 
-def _discounted(counts: np.ndarray, totals: np.ndarray | list[int] | int) -> np.ndarray:
-    return np.maximum(counts - DISCOUNT, 0) / np.maximum(totals, 1)
+def _discounted(count: str) -> Column:
+    return F.greatest(F.col(count) - DISCOUNT, F.lit(0.0))
 
 
-def _matrix(table: pa.Table, *columns: str) -> np.ndarray:
-    return np.column_stack([table[name].to_numpy() for name in columns])
+def _bigram_key() -> Column:
+    return F.shiftleft(F.col("context").cast("long"), 32) + F.col("word").cast("long").bitwiseAND(2**32 - 1)
 
 
 def _bigram_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return (contexts.astype(np.int64) << 32) + words
+    return (contexts.astype(np.int64) << 32) + words.astype(np.uint32)

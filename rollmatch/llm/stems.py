@@ -1,13 +1,17 @@
 """Reading rare words as their stem, so that the many inflected forms of one word share their counts."""
 
 from dataclasses import dataclass
-from typing import Self
 
 import numpy as np
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollmatch.llm.arrays import look_up, scramble
+from rollmatch.llm.arrays import scramble
+from rollmatch.llm.model_tables import ModelTable
+from rollmatch.llm.tasks import Columns, map_rows
+from rollmatch.skew.joins import lookup
+from rollmatch.workspace import materialize
 
 STEM_BYTES = range(3, 9)
 """The lengths that a stem may have, in UTF-8."""
@@ -22,24 +26,56 @@ def possible_stems(head: Column) -> Column:
 
 @dataclass(frozen=True)
 class Stems:
-    """Ascending stems with their ranks, and the codes of the words that always stand for themselves."""
-
-    stems: np.ndarray
-    ranks: np.ndarray
-    whole_words: np.ndarray
-
-    @classmethod
-    def of(cls, best_first: np.ndarray, whole_words: np.ndarray) -> Self:
-        ranks = np.argsort(best_first)
-        return cls(best_first[ranks], ranks, whole_words)
-
-    def pool(self, codes: np.ndarray, heads: np.ndarray) -> np.ndarray:
-        """The words' codes, with that of its best stem in place of each word that has one."""
-        at = np.flatnonzero(np.isin(heads & _MASKS[0], self.stems & _MASKS[0], kind="table"))
-        at = at[~np.isin(codes[at], self.whole_words)]
-        beginnings, unranked = heads[at, None] & _MASKS, len(self.stems)
-        ranks = look_up(self.stems, self.ranks, beginnings.ravel(), unranked).reshape(beginnings.shape)
-        best, has_stem = beginnings[np.arange(len(at)), ranks.argmin(axis=1)], ranks.min(axis=1) < unranked
-        pooled = codes.copy()
-        pooled[at[has_stem]] = scramble(best[has_stem].view(np.uint64)).astype(codes.dtype)
-        return pooled
+    """The stems, and the codes of the words that always stand for themselves, each with a positive ``strength``.
+
+    A word's best stem is its strongest, or of equally strong ones the lowest number.
+    """
+
+    stems: ModelTable
+    whole_words: ModelTable
+
+    @property
+    def is_held_whole(self) -> bool:
+        return self.stems.is_held_whole and self.whole_words.is_held_whole
+
+    def pool(self, codes: np.ndarray, heads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The words' codes, with that of its best stem in place of each word that has one, and their open heads.
+
+        A word that the held entries cannot settle keeps its code and head for :meth:`pool_open`. Other heads become 0.
+        """
+        at = np.arange(len(codes))
+        if self.stems.is_held_whole:
+            at = at[np.isin(heads & _MASKS[0], self.stems.keys & _MASKS[0], kind="table")]
+        as_whole = self.whole_words.get(codes[at], 0)[:, 0]
+        beginnings = heads[at, None] & _MASKS
+        strengths = self.stems.get(beginnings.ravel(), 0).reshape(beginnings.shape)
+        as_stem = strengths.max(axis=1)
+        best = np.where(strengths == as_stem[:, None], beginnings, np.iinfo(np.int64).max).min(axis=1)
+
+        may_pool, is_open = ~(as_whole > 0) & (as_stem != 0), np.isnan(as_whole + as_stem)
+        pooled, open_heads = codes.copy(), np.zeros_like(heads)
+        pooled[at[may_pool & ~is_open]] = _codes(best[may_pool & ~is_open])
+        open_heads[at] = np.where(may_pool & is_open, heads[at], 0)
+        return pooled, open_heads
+
+    def pool_open(self, rows: DataFrame, code: str, head: str) -> DataFrame:
+        """Finish by joins what :meth:`pool` left open in the columns ``code`` and ``head``, and drop the latter."""
+        if self.is_held_whole:
+            return rows.drop(head)
+
+        def stem_codes(batch: pa.RecordBatch) -> Columns:
+            return [_codes(batch["stem"].to_numpy())]
+
+        settled, unsettled = rows.where(F.col(head) == 0), rows.where(F.col(head) != 0)
+        spellings = materialize(unsettled.select(code, head).distinct())
+        beginnings = spellings.withColumn("stem", F.explode(possible_stems(F.col(head))))
+        found = self.stems.attach(beginnings, "stem", "as_stem").where(F.isnotnull("as_stem"))
+        rare = self.whole_words.attach(found, code, "as_whole", spellings).where(F.isnull("as_whole"))
+        best = rare.groupBy(code, head).agg(F.min(F.struct(-F.col("as_stem.strength"), "stem"))["stem"].alias("stem"))
+        stems = map_rows(best, stem_codes, "pooled int", keep=[code, head])
+        pooled = lookup(unsettled, stems, [code, head], "left").withColumn(code, F.coalesce("pooled", code))
+        return materialize(settled.unionByName(pooled.drop("pooled")).drop(head))
+
+
+def _codes(stems: np.ndarray) -> np.ndarray:
+    return scramble(stems.view(np.uint64)).astype(np.int32)

@@ -3,15 +3,12 @@
 from dataclasses import dataclass
 from typing import Self
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollmatch.frames import filled
 from rollmatch.llm.corpus import whole_text
 from rollmatch.llm.kneser_ney import ClassModels
-from rollmatch.llm.tasks import Columns, map_rows
 from rollmatch.llm.training import Logistic, labelled_texts
 
 CALIBRATION_FOLDS = 5
@@ -34,8 +31,8 @@ class ToxicityModel:
 
         Null labels and labels without a document are ignored, and repeated labels vote. If no expression is telling,
         every text with words gets the share of toxic ones among those held back, or 0.5 if there are none.
-        The model is sent to every task, so each of its tables keeps only its ``max_expressions`` strongest entries.
-        The probability of the others goes to the backoff.
+        The model keeps every word and every telling expression. Tasks hold the ``max_expressions`` most used entries
+        of each table and the others are joined, so that number trades memory for shuffling and changes no score.
         """
         labelled = labelled_texts(docs, labels, "toxic", max_labelled)
         held_back = F.pmod(F.xxhash64("text"), CALIBRATION_FOLDS) == 0
@@ -53,8 +50,9 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Give each document its ``ordinary`` and ``toxic`` log-likelihood per word, and a ``score`` from 0 to 1.
 
-        The score depends on the whole text and nothing else, and nothing is shuffled. A text without words, as null
-        and empty ones are, has null likelihoods and the score 0. Repeated rows are each returned.
+        The score depends on the whole text and nothing else, and no text is shuffled, only the words that need an
+        entry which tasks do not hold. A text without words, as null and empty ones are, has null likelihoods and the
+        score 0. Repeated rows are each returned.
         """
         scored = _with_likelihoods(docs.select("doc_id", whole_text()), self.languages, keep=["doc_id"])
         chance = 1 / (1 + F.exp(-self.slope * _margin() - self.intercept))
@@ -62,10 +60,7 @@ class ToxicityModel:
 
 
 def _with_likelihoods(texts: DataFrame, languages: ClassModels, keep: list[str]) -> DataFrame:
-    def likelihoods(batch: pa.RecordBatch) -> Columns:
-        return [pa.array(column, mask=np.isnan(column)) for column in languages.mean_log_likelihoods(batch["text"]).T]
-
-    return map_rows(texts, likelihoods, "ordinary double, toxic double", keep)
+    return languages.mean_log_likelihoods(texts, keep).withColumnRenamed("marked", "toxic")
 
 
 def _margin() -> Column:

@@ -9,6 +9,7 @@ import pytest
 from rollmatch.llm import jobs
 from rollmatch.llm.corpus import SCHEMAS
 from rollmatch.llm.kneser_ney import ClassModels, word_codes
+from rollmatch.llm.model_tables import ModelTable
 from rollmatch.llm.toxicity import ToxicityModel
 from tests.helpers import bag, frame, read_rows
 from tests.llm.samples import documents, ids_and_texts, numbered, odd_documents, prose
@@ -64,6 +65,41 @@ def test_an_unseen_form_is_known_by_its_stem_but_a_word_that_only_begins_alike_i
     assert [row.score > 0.5 for row in scored] == [True, False, False, False]
 
 
+def learn(spark, toxic: list[str], ordinary: list[str], **options) -> ToxicityModel:
+    labels = frame(spark, SCHEMAS["labels"], [(n, None, int(n < len(toxic))) for n in range(len(toxic + ordinary))])
+    return ToxicityModel.fit(documents(spark, numbered(toxic + ordinary, 0)), labels, **options)
+
+
+@pytest.mark.parametrize("max_expressions", [2, 500], ids=["no table fits", "only the vocabulary does not fit"])
+def test_scores_do_not_depend_on_how_much_tasks_hold(spark, eager_splitting, no_broadcasts, max_expressions):
+    expressions = ["grumblewort", "snarkle", "pifflex", "go away", "be off", "clear out", "zörk{}", "quib{}", "yarp{}"]
+    toxic = [rude(n, expressions[n % 9].format(n)) for n in range(90)]
+    toxic += [f"{prose(30, n)} {expressions[6 + n % 3].format(n)}" for n in range(100, 190)]
+    ordinary = [f"{prose(30, n)} away go off be out clear {prose(30, 1000 + n)}" for n in range(200, 900)]
+    texts = [*(rude(5000 + n, form.format("issimo")) for n, form in enumerate(expressions)), ordinary.pop()]
+    docs = documents(spark, [*numbered(texts), *odd_documents(long_words=3000)])
+
+    def scores(model: ToxicityModel) -> np.ndarray:
+        return np.array(model.score(docs).orderBy("doc_id", "ordinary").collect(), float)
+
+    bounded = learn(spark, toxic, ordinary, max_expressions=max_expressions)
+    found, expected = scores(bounded), scores(learn(spark, toxic, ordinary))
+    assert [score > 0.5 for doc_id, *_, score in found if 100 <= doc_id < 110] == [True] * 9 + [False]
+    assert found[:, :-1] == pytest.approx(expected[:, :-1], rel=1e-12, nan_ok=True)
+    assert found[:, -1] == pytest.approx(expected[:, -1], abs=1e-6)
+    assert len(bounded.languages.shared_words.keys) == max_expressions
+
+
+def test_a_table_leaves_open_what_it_does_not_hold_and_finds_it_by_a_join(spark, no_broadcasts):
+    rows = [(-(2**63), 1, 1.0), (-1, 5, 2.0), (0, 5, 3.0), (63, 5, 4.0), (2**63 - 1, 9, 5.0)]
+    entries = frame(spark, "k bigint, n bigint, v double", rows)
+    table = ModelTable.of(entries, entries.k, {"v": entries.v}, entries.n, max_held=2)
+    wanted = [*(key for key, _, _ in rows), 7]
+    assert table.get(np.array(wanted), 0)[:, 0] == pytest.approx([np.nan, 2, np.nan, np.nan, 5, 0], nan_ok=True)
+    joined = table.attach(frame(spark, "k bigint", [(key,) for key in wanted]), "k", "found").select("k", "found.v")
+    assert bag(joined) == bag([*((key, value) for key, _, value in rows), (7, None)])
+
+
 def test_odd_documents(spark, model):
     rows = odd_documents()
     scored = model.score(documents(spark, rows)).collect()
