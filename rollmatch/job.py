Stop reading the sources once the same-job preview is full

Symptom: reconcile_from_snapshots read both snapshots to their end once more in each of its two runs, only to show 20 same-job pairs.
Evidence: At 0.07 GB the four preview scans read 2,843,270 of the query's 12,535,383 rows, because they looked for at most 20 jobs that could lie anywhere.
Fix: Look for any of up to 2,000 shared jobs, stop in the feed after 200 rows, and stop in the roster after 20 of their partners. The preview still holds 20 true pairs, or all if there are fewer; which 20 is arbitrary and can differ from before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 844 -> 681 s, shuffle 1.85 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 11.41 -> 7.41 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2174 -> 1823 s, shuffle 11.09 -> 11.09 GB, spill 0.00 -> 0.00 GB, read 68.78 -> 44.29 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 1 GB of input CPU 664 -> 735 s, shuffle 1.79 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 11.25 -> 7.30 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -4,7 +4,8 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, islice
+from itertools import chain, islice, product
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,9 @@ from rollmatch.workspace import materialize, run_together, short_lived_steps
 PREVIEW_ROWS = 20
 PREVIEW_WIDTH = 200
 
+PREVIEW_SURPLUS = 10
+"""A search for preview rows is given this many times the candidates that it needs, so that it can stop early."""
+
 log = logging.getLogger(__name__)
 
 
@@ -108,7 +112,7 @@ def _match(feed: DataFrame, roster: DataFrame, store: Store, style: Style, singl
         report, same_job_preview, profile_preview = run_together(
             store.spark,
             lambda: store.save("report", report_of_groups(keys)),
-            lambda: _shortened(_some_same_job_pairs(feed, roster, shared_jobs(keys))).take(PREVIEW_ROWS),
+            lambda: _some_same_job_pairs(feed, roster, shared_jobs(keys)),
             lambda: export_profiles(keys.where(is_matched())),
         )
     return Reconciliation(report, export, same_job_preview, profile_preview)
@@ -125,20 +129,34 @@ def _without_unmatched_posts(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.when(is_matched(), F.col(name)) for name in ("job", "company")})
 
 
-def _some_same_job_pairs(feed: DataFrame, roster: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Enough pairs of some of the shared ``jobs`` to fill a preview, found without shuffling the sources."""
-    chosen, n_pairs = [], 0
-    for shared in jobs.take(PREVIEW_ROWS):
-        if n_pairs < PREVIEW_ROWS:
-            chosen.append(shared)
-            n_pairs += shared.feed_rows * shared.roster_rows
-    is_chosen = F.col(KEY).isin([row[KEY] for row in chosen]) & F.array(KEY, "job").isin(
-        [F.lit([row[KEY], row.job]) for row in chosen]
-    )
-    # Only the last chosen job can have many rows, and this many of them still fill the preview.
-    feed, roster = (rows.where(is_chosen).limit(2 * PREVIEW_ROWS) for rows in (feed, roster))
-    same = [F.col(name) == F.col(FEED_PREFIX + name) for name in (KEY, "job")]
-    return roster.join(with_prefix(feed, FEED_PREFIX), same)
+def _some_same_job_pairs(feed: DataFrame, roster: DataFrame, jobs: DataFrame) -> list[Row]:
+    """A preview of the pairs of the shared ``jobs``. Each source is read only until it has given enough rows.
+
+    Every row of a shared job has a partner, so the preview falls short only if there are no more pairs.
+    """
+    n_feed_rows = PREVIEW_SURPLUS * PREVIEW_ROWS
+    candidates = _with_job_hash(jobs).select("job_hash").take(PREVIEW_SURPLUS * n_feed_rows)
+    feed_rows = _first_rows_of(feed, candidates, n_feed_rows)
+    roster_rows = _first_rows_of(roster, feed_rows, PREVIEW_ROWS)
+
+    pair = Row(*roster.columns, *with_prefix(feed, FEED_PREFIX).columns)
+    job_of, cells = itemgetter("job_hash", KEY, "job"), itemgetter(*PERSON_FIELDS)
+    partners = ((left, right) for left, right in product(roster_rows, feed_rows) if job_of(left) == job_of(right))
+    return [pair(*cells(left), *cells(right)) for left, right in islice(partners, PREVIEW_ROWS)]
+
+
+def _first_rows_of(source: DataFrame, jobs: list[Row], count: int) -> list[Row]:
+    """Up to ``count`` rows, shortened, that have the ``job_hash`` of one of the ``jobs``."""
+    if not jobs:
+        return []
+    # Column.isin would call the JVM once for each value.
+    hashes = ", ".join(str(row.job_hash) for row in jobs)
+    return _shortened(_with_job_hash(source).where(f"job_hash IN ({hashes})")).take(count)
+
+
+def _with_job_hash(rows: DataFrame) -> DataFrame:
+    """The hash stands for a key and a job, whose texts may be too long to collect."""
+    return rows.withColumn("job_hash", F.xxhash64(KEY, "job"))
 
 
 def _shortened(rows: DataFrame) -> DataFrame:

@@ -5,11 +5,14 @@ import logging
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollmatch.cli import main
-from rollmatch.job import Source, reconcile
+from rollmatch.job import PREVIEW_WIDTH, Source, _some_same_job_pairs, reconcile
 from rollmatch.operators.profiles import VALID_JSON
+from rollmatch.operators.tallies import tally
 from rollmatch.plans import find_jobs
+from rollmatch.schema import PERSON_FIELDS
 from rollmatch.sources.database import embedded_database
 from rollmatch.sources.profile_csv import ProfileExport
 from rollmatch.sources.tables import Table
@@ -65,6 +68,46 @@ def test_report_and_previews_of_twenty_rows_are_logged(run, caplog):
     assert caplog.text.count("roster_json") == caplog.text.count("feed_company") == 20
 
 
+ODD_POSTS = [(None, "J", "C"), ("a", None, "C"), ("", "", None), ("b", "J", None), ("b", "J", None), (None, "a", "C")]
+LONG_POSTS = [("a", "x" * PREVIEW_WIDTH + ending, ending) for ending in "123"]
+
+
+@pytest.mark.parametrize(
+    "feed_posts, roster_posts",
+    [
+        pytest.param([], ODD_POSTS, id="empty"),
+        pytest.param(ODD_POSTS, ODD_POSTS, id="nulls and copies"),
+        pytest.param(LONG_POSTS[:2], LONG_POSTS, id="titles that differ beyond the cut"),
+        pytest.param([("a", "J", "C")] * 300, [("a", "J", "D")], id="many in the feed"),
+        pytest.param([("a", "J", "C")], [("a", "J", "D")] * 300, id="many in the roster"),
+    ],
+)
+def test_same_job_preview_holds_twenty_true_pairs_or_all(run, feed_posts, roster_posts):
+    def cells(row):
+        return [row[name] and row[name][:PREVIEW_WIDTH] for name in PERSON_FIELDS]
+
+    def share_a_job(left, right):
+        return all(left[name] is not None and left[name] == right[name] for name in ("emd5", "job"))
+
+    feed = [row | {"name": f"feed {row['row_id']}"} for row in people(*feed_posts)]
+    roster = [row | {"name": f"roster {row['row_id']}"} for row in people(*roster_posts)]
+    pairs = bag(cells(left) + cells(right) for left in roster for right in feed if share_a_job(left, right))
+    preview = run(feed, roster).same_job_preview
+    assert bag(preview) <= pairs
+    assert len(preview) == min(20, pairs.total())
+    assert all(list(row.asDict()) == [*PERSON_FIELDS, *(f"feed_{name}" for name in PERSON_FIELDS)] for row in preview)
+
+
+def test_same_job_preview_does_not_read_the_sources_to_their_end(spark):
+    def source(key):
+        details = (F.lit(name).alias(name) for name in ("name", "job", "company"))
+        return spark.range(0, 2000, numPartitions=4).select(key.cast("string").alias("emd5"), *details)
+
+    whole = source(F.col("id"))
+    first_half = source(F.when(F.col("id") < 1000, F.col("id")).otherwise(F.raise_error("read too far")))
+    assert bag(_some_same_job_pairs(first_half, first_half, tally(whole, whole, "job"))).total() == 20
+
+
 def test_csv_replaces_earlier_output_and_what_a_stopped_run_left(spark, run, tmp_path):
     run(ROSTER, ROSTER)
     stopped = tmp_path / "profiles_csv" / "_staged" / "0123456789ab"
