Pick out the keys with many pairs while the groups are cached

Symptom: reconcile_sources went through all its cached key groups six times, and worked out the same few large keys in two of those passes.
Evidence: At 0.08 GB each pass read the whole 48 MB cache: one was a count that only filled it, one sized the large profiles and one built them.
Fix: The pass that fills the cache now stores those keys together with the hot ones, and their profiles are sized and built from that small table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 604 -> 552 s, shuffle 0.94 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 6.58 -> 4.64 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 1846 -> 1522 s, shuffle 5.62 -> 5.61 GB, spill 0.00 -> 0.00 GB, read 39.32 -> 27.87 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 1 GB of input CPU 668 -> 569 s, shuffle 0.92 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 6.56 -> 4.63 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rollmatch.frames import with_prefix
 from rollmatch.operators.overlap import report_of_groups, shared_jobs
-from rollmatch.operators.profiles import PAIR_TOKENS, Profiles, Style, profiles_of_groups
+from rollmatch.operators.profiles import PAIR_TOKENS, Profiles, Style, has_many_pairs, profiles_of_groups
 from rollmatch.operators.tallies import is_matched, key_groups, pool
 from rollmatch.schema import FEED_PREFIX, KEY, PERSON_FIELDS
 from rollmatch.skew.groups import Groups
@@ -101,6 +101,7 @@ def reconcile(
 
 def _match(feed: DataFrame, roster: DataFrame, store: Store, style: Style, single_file: bool) -> Reconciliation:
     grouped = key_groups(pool(feed, roster, KEY, "job", "company"), "job", "company")
+    grouped = grouped.map_ordinary(_without_unmatched_posts)
     export = ProfileExport(store.spark, store.path)
 
     def export_profiles(matched: Groups) -> list[Row]:
@@ -108,11 +109,13 @@ def _match(feed: DataFrame, roster: DataFrame, store: Store, style: Style, singl
         return run_together(store.spark, lambda: _preview(profiles), lambda: export.replace(profiles, single_file))[0]
 
     # This is the run's only shuffle of the sources. The report, the profiles and the previews all start from it.
-    with grouped.map_ordinary(_without_unmatched_posts).computed() as keys:
+    with grouped.computed(apart=has_many_pairs(style)) as keys:
+        # Without hot keys the cache holds every group, and counting them there needs no further shuffle.
+        counted = grouped if grouped.hot is None else keys
         report, same_job_preview, profile_preview = run_together(
             store.spark,
-            lambda: store.save("report", report_of_groups(keys)),
-            lambda: _some_same_job_pairs(feed, roster, shared_jobs(keys)),
+            lambda: store.save("report", report_of_groups(counted)),
+            lambda: _some_same_job_pairs(feed, roster, shared_jobs(counted)),
             lambda: export_profiles(keys.where(is_matched())),
         )
     return Reconciliation(report, export, same_job_preview, profile_preview)

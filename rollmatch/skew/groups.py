@@ -38,11 +38,23 @@ class Groups:
         return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
 
     @contextmanager
-    def computed(self) -> Iterator[Self]:
-        """Compute the groups once for all actions in the block. A cache, unlike a table, keeps the partitioning."""
+    def computed(self, apart: Column | None = None) -> Iterator[Self]:
+        """Compute the groups once for all actions in the block. A cache, unlike a table, keeps the partitioning.
+
+        The groups that ``apart`` chooses are stored with the hot ones, by the same pass that fills the cache.
+        """
         with persisted(self.ordinary) as cached:
-            stored, _ = run_together(cached.sparkSession, lambda: self.map_hot(materialize), cached.count)
-            yield stored
+            steps = [lambda: self.set_apart(apart).map_hot(materialize)]
+            if apart is None:
+                steps.append(cached.count)
+            yield run_together(cached.sparkSession, *steps)[0]
+
+    def set_apart(self, condition: Column | None) -> Self:
+        """Count more groups as hot. The condition must be true for all rows of a group, or false for all."""
+        if condition is None:
+            return self
+        hot = self.map_ordinary(lambda rows: rows.where(condition)).rows()
+        return replace(self, ordinary=self.ordinary.where(~condition), hot=hot)
 
     def map(self, step: Callable[[DataFrame], DataFrame]) -> Self:
         """Apply a step that treats each group alone.
