@@ -51,6 +51,11 @@ class Commits:
                 bound = part.first
         return live
 
+    def only(self, commit: int) -> Part | None:
+        """The finished part that holds just this commit. Once compaction has superseded it, it may be gone."""
+        parts = (part for part in self._all() if part.first == part.last == commit)
+        return next((part for part in parts if files.exists(self.spark, f"{part.path}/{MARKER}")), None)
+
     def upcoming(self) -> int:
         """The number of the next commit."""
         parts = self.live()

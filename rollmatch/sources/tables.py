@@ -59,6 +59,14 @@ class Table:
             self._compact_recent(commit)
         return self
 
+    def append_and_read(self, rows: DataFrame, commit: int) -> DataFrame:
+        """:meth:`append`, and give the rows from their files, so that later steps need not compute them again.
+
+        A batch that comes again after those files were compacted and removed gets ``rows`` as they are.
+        """
+        part = self.append(rows, commit).commits.only(commit)
+        return rows if part is None else self._scan([part]).select(*rows.columns)
+
     def compact(self, since: int = 0) -> Self:
         """Rewrite the commits from ``since`` on as one folder. The table's content stays the same."""
         parts = [part for part in self.commits.live() if part.first >= since]

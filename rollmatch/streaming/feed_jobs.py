@@ -9,7 +9,7 @@ from rollmatch.functions.dates import hour_start
 from rollmatch.operators.overlap import REPORT_COUNTS, ledger_of_jobs, with_change_rate
 from rollmatch.operators.profiles import VALID_JSON, profiles_of_groups
 from rollmatch.operators.tallies import held_by, is_matched
-from rollmatch.schema import BOTH, FEED, FEED_FIELDS, FEED_ONLY, KEY, SIDES
+from rollmatch.schema import BOTH, FEED, FEED_FIELDS, FEED_ONLY, KEY, ROSTER, SIDES
 from rollmatch.skew.groups import Groups
 from rollmatch.skew.prefilter import Prefilter
 from rollmatch.sources.feed import page_records
@@ -106,36 +106,45 @@ class CurrentProfiles(PageStreamJob):
 
     def apply_pages(self, pages: DataFrame, commit: int) -> None:
         landed = filled(page_records(pages), KEY).select(*self.POST)
-        posts = materialize(self._known_posts(landed, commit))
-        self.feed_posts.append(posts.where("is_new").select(*self.POST), commit)
+        earlier = self._earlier_posts(landed, commit)
+        new = self.feed_posts.append_and_read(self._new_posts(landed, earlier), commit)
+        roster = materialize(self.roster_posts.matching(landed))
+        posts = union_all([_tallied(roster, ROSTER), _tallied(earlier, FEED), _tallied(new, FEED, is_new=True)])
         touched = (
             Groups.of(posts, [KEY])
+            # The totals read the hot rows twice, so these are picked out of the posts first.
+            .map_hot(materialize)
             .with_totals(feed_total=F.sum("feed_rows"), roster_total=F.sum("roster_rows"), gains=F.max("is_new"))
             .where(is_matched() & F.col("gains"))
             .map_hot(materialize)
         )
         self.output.upsert(profiles_of_groups(touched, VALID_JSON).rows(), commit)
 
-    def _known_posts(self, landed: DataFrame, commit: int) -> DataFrame:
-        """A tally, in counts of 0 or 1, of the posts of at least the batch's keys; ``is_new`` marks its additions."""
-        near_batch = Prefilter.of(landed, KEY).near
-        origins = {
-            "batch": landed,
-            "earlier": near_batch(state_before(self.feed_posts, commit, landed)),
-            "roster": self.roster_posts.matching(landed),
-        }
-        origin = F.col("origin")
+    def _earlier_posts(self, landed: DataFrame, commit: int) -> DataFrame:
+        """What earlier batches stored of at least this batch's keys."""
+        stored = state_before(self.feed_posts, commit, landed)
+        if not self.feed_posts.exists(before=commit):
+            return stored
+        batch = Prefilter.of(landed, KEY)
+        return stored if batch.hashes is None else materialize(batch.near(stored))
+
+    def _new_posts(self, landed: DataFrame, earlier: DataFrame) -> DataFrame:
+        """The batch's posts that the feed has not had before, each once."""
         return (
-            union_all(posts.withColumn("origin", F.lit(name)) for name, posts in origins.items())
+            union_all([landed.withColumn("is_new", F.lit(True)), earlier.withColumn("is_new", F.lit(False))])
             .groupBy(*self.POST)
-            .agg(
-                F.bool_or(origin != "roster").cast("int").alias("feed_rows"),
-                F.bool_or(origin == "roster").cast("int").alias("roster_rows"),
-                (F.bool_or(origin == "batch") & ~F.bool_or(origin == "earlier")).alias("is_new"),
-            )
+            .agg(F.bool_and("is_new").alias("is_new"))
+            .where("is_new")
+            .select(*self.POST)
         )
 
 
+def _tallied(posts: DataFrame, side: str, is_new: bool = False) -> DataFrame:
+    """One side's distinct posts as rows of a tally; ``is_new`` marks what the batch adds."""
+    counts = {f"{name}_rows": F.lit(int(name == side)) for name in SIDES}
+    return posts.withColumns(counts | {"is_new": F.lit(is_new)})
+
+
 class HourlyMatchRate(PageStreamJob):
     """Pages, unreadable pages, rows and rows that the roster knows, by hour of fetch. Late pages correct their hour."""
 

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from rollmatch import files
 from rollmatch.plans import streams
+from rollmatch.skew.prefilter import Prefilter
 from rollmatch.sources import tables
 from rollmatch.sources.dataset import read_table, stream_table
 from rollmatch.sources.tables import Store
@@ -101,6 +102,38 @@ def test_a_batch_does_not_shuffle_the_roster(spark, small_sample_dir, stored_pla
     assert not [plan for plan in stored_plans if "/roster.parquet" in plan]
 
 
+def test_first_profiles_need_no_prefilter_and_no_regrouping_of_the_roster(
+    spark, small_sample_dir, stored_plans, monkeypatch
+):
+    job = CurrentProfiles(Store(spark), read_table(spark, small_sample_dir, "roster"))
+    monkeypatch.setattr(Prefilter, "of", lambda *_: pytest.fail("the batch was counted to filter an empty state"))
+    job.apply(read_table(spark, small_sample_dir, "feed_pages"), 1)
+    (lookup,) = (plan for plan in stored_plans if ".rollmatch_" in plan)
+    assert not re.search(r"hashpartitioning\(emd5#\d+, job", lookup)
+
+
+@pytest.mark.parametrize("variant", [None, "no_broadcasts", "eager_splitting"])
+def test_odd_and_repeated_posts_are_stored_once_and_rebuild_only_their_keys(spark, request, variant):
+    if variant:
+        request.getfixturevalue(variant)
+    known = [("a", "J", "X"), ("a", "J", "X"), ("b", None, "X"), ("", "J", None), (None, "J", "X"), ("c", "J", "X")]
+    job = CurrentProfiles(Store(spark), frame(spark, "roster", people(*known, *[("a", "K", None)] * 4)))
+
+    def rebuilt_by(commit, *posts):
+        job.apply(frame(spark, "feed_pages", [page(commit, people(*posts))]), commit)
+        return sorted(row.emd5 for row in spark.read.parquet(job.output.commits.live()[0].path).collect())
+
+    first = [("a", "J", "X"), ("a", None, None), ("b", None, None), ("", "", ""), ("z", "J", "X")]
+    second = [("a", "I", "Y"), ("c", None, "X")]
+    assert rebuilt_by(1, *first, *first, (None, "J", "X")) == ["", "a", "b"]
+    assert rebuilt_by(2, *first, *second) == ["a", "c"]
+    assert rebuilt_by(3, *second) == rebuilt_by(4) == []
+    assert bag(job.feed_posts.read()) == bag(first + second)
+    post = '[{"J":"X"}]'
+    expected = [("a", '[{"I":"Y"},{"J":"X"}]', post), ("b", "[]", "[]"), ("", '[{"":""}]', "[]"), ("c", "[]", post)]
+    assert bag(job.result()) == bag(expected)
+
+
 def test_report_exists_before_any_page_and_follows_the_pages(spark, tmp_path):
     (tmp_path / "feed_pages.parquet").mkdir()
     roster = frame(spark, "roster", people(("a", "Cook", "X"), ("b", "Cook", "X")))

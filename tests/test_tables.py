@@ -64,6 +64,17 @@ def test_repeated_commits_add_nothing_and_compaction_loses_nothing(spark, tmp_pa
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
 
 
+def test_appended_rows_are_read_back_also_after_compaction(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    for commit in range(8):
+        added = table.append_and_read(spark.range(commit, commit + 1), commit)
+        assert added.inputFiles() and ids(added) == [commit]
+    for folder in table.commits.superseded():
+        shutil.rmtree(urlparse(folder).path)
+    assert ids(table.append_and_read(spark.range(7, 8), 7)) == [7]
+    assert ids(table.read()) == list(range(8))
+
+
 def test_a_long_run_keeps_few_folders_and_removes_only_its_own(spark, tmp_path):
     others = {"00000000-00000000-0123456789ab", "notes"}
     for name in others:
